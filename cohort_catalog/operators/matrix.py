@@ -1,0 +1,19 @@
+"""The frame of a report that has one cell per pair of codes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from cohort_catalog.operators.numbering import number_rows
+from cohort_catalog.operators.relational import distinct_keys
+
+
+def matrix_cells(codes: DataFrame, column: str) -> DataFrame:
+    """One `low, high` row for each cell above the diagonal of a code-by-code matrix.
+
+    This is for code lists, such as assessments or variants, whose length does not follow the size
+    of the data, and where empty cells belong in the report. The cells are made where the codes lie.
+    """
+    axis = number_rows(distinct_keys(codes, column), [column], "place")
+    earlier = axis.where("place > 0").selectExpr(f"{column} AS high", "explode(sequence(0, place - 1)) AS place")
+    return earlier.join(axis.selectExpr("place", f"{column} AS low"), "place").select("low", "high")
