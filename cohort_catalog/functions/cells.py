@@ -39,11 +39,9 @@ def ends_in_quotes(line: str) -> str:
 
 def unquote(field: str) -> str:
     """A field's text without its enclosing quotes and the doubling of inner ones."""
-    return f"""
-        CASE WHEN startswith({field}, '"')
-             THEN replace(regexp_replace({field}, r'{_ENCLOSING_QUOTES}', '$1'), '""', '"')
-             ELSE {field}
-        END"""
+    inside = f"regexp_extract({field}, r'{_ENCLOSING_QUOTES}', 1)"
+    after = f"regexp_replace({field}, r'{_ENCLOSING_QUOTES}', '')"
+    return f"""IF(startswith({field}, '"'), concat(replace({inside}, '""', '"'), {after}), {field})"""
 
 
 def is_marked(cell: str, marks: Sequence[str]) -> str:

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_catalog.cohort.participation import facts
-from cohort_catalog.operators.frames import labelled, materialize_measured
+from cohort_catalog.learning.logistic import fit_logistic
+from cohort_catalog.operators.frames import labelled
 from cohort_catalog.operators.numbering import number_rows
-from cohort_catalog.operators.relational import count_per_key, lookup
+from cohort_catalog.operators.relational import lookup
 from cohort_catalog.plans.variables import variants_of
 from cohort_catalog.sources.release import Release
 
@@ -32,7 +29,7 @@ def return_chances(release: Release, baseline: str, followup: str, penalty: floa
     The logistic regression minimises mean log loss plus `penalty` times the sum of squared weights.
     """
     participants = number_rows(_examples(release, baseline, followup), ["row_pos"], "ll_nr")
-    probability = _fit(participants, list(FEATURES), "returned", penalty)
+    probability = fit_logistic(participants, list(FEATURES), "returned", penalty)
     return participants.select("ll_nr", "returned", probability.alias("probability"))
 
 
@@ -49,21 +46,3 @@ def _examples(release: Release, baseline: str, followup: str) -> DataFrame:
     features = [f"double({expression}) AS {name}" for name, expression in FEATURES.items()]
     participants = lookup(release.who, attendance, "participant_id")
     return participants.selectExpr("row_pos", "coalesce(returned, false) AS returned", *features)
-
-
-def _fit(examples: DataFrame, features: Sequence[str], label: str, penalty: float) -> Column:
-    """The fitted probability as a plain expression over the features.
-
-    Features take few values, so equal examples are merged into weighted ones first. The optimiser's
-    many passes then cost the same for a million participants as for a billion.
-    """
-    merged = count_per_key(examples, *features, F.col(label).cast("double").alias("label"))
-    merged, seen = materialize_measured(merged, lowest=F.min("label"), highest=F.max("label"))
-    if seen["lowest"] == seen["highest"]:
-        return F.lit(seen["highest"]).cast("double")
-    regression = LogisticRegression(
-        weightCol="n_rows", regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=500
-    )
-    model = regression.fit(VectorAssembler(inputCols=features, outputCol="features").transform(merged))
-    margin = sum(float(weight) * F.col(name) for name, weight in zip(features, model.coefficients.toArray()))
-    return 1 / (1 + F.exp(-(margin + model.intercept)))

@@ -21,6 +21,8 @@ _DIALECT = {
     "lineSep": "\n",
     "header": True,
     "escape": '"',
+    # Left at its default, the reader loses a NUL character that follows a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

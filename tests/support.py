@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import inspect
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -15,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 import cohort_catalog
 from cohort_catalog.expected import expected_sql
+from cohort_catalog.storage import Location
+
+# Makes tiny tables behave like large ones: many partitions after each shuffle, and no broadcasts.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def ready_made_queries() -> list[Callable[[SparkSession, str], DataFrame]]:
@@ -71,3 +76,23 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def tsv_rows(folder: Location) -> tuple[list[str], list[list[str]]]:
+    """The header and rows of a folder of tab-separated files, read without Spark."""
+    parts = []
+    for path in sorted(local_path(folder).glob("*.tsv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            parts.append(list(csv.reader(file, delimiter="\t")))
+    assert len({tuple(part[0]) for part in parts}) == 1
+    return parts[0][0], [row for part in parts for row in part[1:]]
+
+
+def local_path(location: Location) -> Path:
+    return Path(str(location).removeprefix("file:"))
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as it stands after adaptive execution has run it."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
