@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 from cohort_catalog.functions.id_lists import id_set
 from cohort_catalog.functions.text import mentions, words
 from cohort_catalog.model import ENTITIES, READ
-from cohort_catalog.operators.frames import labelled, local_table, materialize_measured
-from cohort_catalog.operators.relational import distinct_keys, lookup
+from cohort_catalog.operators.frames import labelled, local_table, materialize_measured, union_all
+from cohort_catalog.operators.relational import count_per_key, distinct_keys, drop_null_keys, lookup
 from cohort_catalog.plans import variables
 from cohort_catalog.plans.catalog import row_for_row
 from cohort_catalog.sources.release import Release
@@ -57,58 +56,52 @@ def ranked_variables(release: Release, searches: Sequence[str], top: int = 10) -
     """The best variables for each free-text search: `search, rank, variable_id, name, label, score`.
 
     Scores are BM25 with weighted fields (Robertson, Zaragoza and Taylor, 2004) over the whole name,
-    label, definitions and answer labels. Texts are reduced to counts of the searched words as they
-    are scanned, so no text is shuffled, and each task passes on only its own best rows.
+    label, definitions and answer labels. Definitions are reduced to the searched words as they are
+    scanned, so they are never shuffled, and each task passes on only its own best rows.
     """
     asked = local_table(release.spark, zip(dict.fromkeys(searches)), "search string")
-    terms_of = dict(asked.select("search", F.array_distinct(words("search"))).collect())
-    terms = sorted({term for own in terms_of.values() for term in own})
-
-    counted, corpus = materialize_measured(
-        _term_counts(release, terms),
-        n_variables=F.count("*"),
-        n_words=F.sum("n_words"),
-        **{f"term_{nr}": F.expr(f"count_if(term_{nr} > 0)") for nr in range(len(terms))},
+    asked = asked.select("search", F.explode(F.array_distinct(words("search"))).alias("term"))
+    counts = _term_counts(release, sorted({row.term for row in asked.collect()}))
+    counts, corpus = materialize_measured(
+        counts, n_variables=F.expr("count_if(term IS NULL)"), mean_words=F.expr("avg(IF(term IS NULL, n, NULL))")
+    )
+
+    rarities = count_per_key(drop_null_keys(counts, "term"), "term").selectExpr(
+        "term", f"ln(1 + ({corpus['n_variables']} - n_rows + 0.5D) / (n_rows + 0.5D)) AS rarity"
+    )
+    length = 1 - LENGTH_EFFECT + LENGTH_EFFECT * F.col("n_words") / (corpus["mean_words"] or 1)
+    gain = F.col("rarity") * F.col("n") / (F.col("n") + SATURATION * length)
+    scored = (
+        lookup(counts, rarities.join(asked, "term"), "term", "inner")
+        .groupBy("search", "variable_id", "name", "label")
+        .agg(F.round(F.sum(gain), 6).alias("score"))
     )
-    mean_words = (corpus["n_words"] or 1) / (corpus["n_variables"] or 1)
-    damping = SATURATION * (1 - LENGTH_EFFECT + LENGTH_EFFECT * F.col("n_words") / mean_words)
-    gain = {}
-    for nr, term in enumerate(terms):
-        n_with, count = corpus[f"term_{nr}"], F.col(f"term_{nr}")
-        rarity = math.log(1 + (corpus["n_variables"] - n_with + 0.5) / (n_with + 0.5))
-        gain[term] = rarity * count / (count + damping)
-
-    scores = [
-        F.struct(F.lit(search).alias("search"), F.round(sum(map(gain.get, own), F.lit(0.0)), 6).alias("score"))
-        for search, own in terms_of.items()
-    ]
-    scored = counted.select("variable_id", "name", "label", F.inline(F.array(*scores))).where("score > 0")
     rank = F.row_number().over(Window.partitionBy("search").orderBy(F.desc("score"), "variable_id"))
     best = scored.withColumn("rank", rank).where(F.col("rank") <= top)
     return best.select("search", "rank", "variable_id", "name", "label", "score")
 
 
 def _term_counts(release: Release, terms: Sequence[str]) -> DataFrame:
-    """Per variable: `name, label`, its weighted `n_words`, and the weighted count `term_<nr>` of each term."""
-    counts = ["n_words", *(f"term_{nr}" for nr in range(len(terms)))]
-    rows = release.replace(variable=_count_words(release.variable, FIELD_WEIGHTS, terms))
-    own = variables.first_variables(rows, "variable_name AS name", "label", *counts)
-
+    """`variable_id, name, label, n_words, term, n`: weighted counts. The null term counts all words."""
+    described = release.replace(variable=_with_hits(release.variable, FIELD_WEIGHTS, terms))
+    own = variables.first_variables(described, "variable_name AS name", "label", "hits")
     answers = release.enumeration.selectExpr("variable_id", "explode(array(enumeration_en, enumeration_nl)) AS answer")
-    in_answers = _count_words(distinct_keys(answers, "variable_id", "answer"), {"answer": OPTION_WEIGHT}, terms)
-    of_options = in_answers.groupBy("variable_id").agg(*(F.sum(count).alias(f"option_{count}") for count in counts))
-    totals = [f"{count} + coalesce(option_{count}, 0) AS {count}" for count in counts]
-    return own.join(of_options, "variable_id", "left").selectExpr("variable_id", "name", "label", *totals)
+    in_answers = _with_hits(distinct_keys(answers, "variable_id", "answer"), {"answer": OPTION_WEIGHT}, terms)
 
+    hits = union_all(rows.selectExpr("variable_id", "inline_outer(hits)") for rows in (own, in_answers))
+    counts = hits.groupBy("variable_id", "term").agg(F.sum("n").alias("n"))
+    sized = counts.withColumn("n_words", F.max("n").over(Window.partitionBy("variable_id")))
+    return sized.join(own.drop("hits"), "variable_id")
 
-def _count_words(rows: DataFrame, weights: dict[str, int], terms: Sequence[str]) -> DataFrame:
-    def weighted(size: str) -> str:
-        return " + ".join(f"{weight} * {size.format(words=f'{field}_words')}" for field, weight in weights.items())
 
-    # A term holds only letters and digits, so it can stand in SQL text as it is.
-    counts = {"n_words": weighted("size({words})")} | {
-        f"term_{nr}": weighted(f"(size({{words}}) - size(array_remove({{words}}, '{term}')))")
-        for nr, term in enumerate(terms)
-    }
+def _with_hits(rows: DataFrame, weights: dict[str, int], terms: Sequence[str]) -> DataFrame:
+    """Add `hits`: a `term, n` entry per use of a searched word, and one with a null term per field."""
     split = rows.withColumns({f"{field}_words": words(F.coalesce(field, F.lit(""))) for field in weights})
-    return split.selectExpr("*", *(f"{count} AS {name}" for name, count in counts.items()))
+    entries = [
+        f"""array(struct(string(NULL) AS term, {weight} * size({field}_words) AS n)),
+            transform(filter({field}_words, word -> array_contains(terms, word)),
+                      word -> struct(word AS term, {weight} AS n))"""
+        for field, weight in weights.items()
+    ]
+    searched = split.withColumn("terms", F.lit(terms).cast("array<string>"))
+    return searched.withColumn("hits", F.expr(f"concat({', '.join(entries)})"))

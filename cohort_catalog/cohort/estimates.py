@@ -8,31 +8,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_catalog.cohort.participation import facts, participants_per_id, with_variants
-from cohort_catalog.operators.frames import materialize, write_table
-from cohort_catalog.operators.matrix import matrix_cells
+from cohort_catalog.operators.frames import write_table
 from cohort_catalog.operators.relational import distinct_keys, drop_null_keys, stack_roles
 from cohort_catalog.plans import filing, variables
+from cohort_catalog.session import n_compute_tasks
 from cohort_catalog.sources.release import Release
 from cohort_catalog.storage import Location
 
-# Sketch sizes as powers of two. The standard error is 0.8% for a count, and for an overlap at most
-# 0.55% of the two variants' participants together.
+# The sketch size as a power of two. This one has a standard error of 0.8%.
 HLL_LOG_SIZE = 14
-THETA_LOG_SIZE = 15
 
 
 def store_variant_sketches(release: Release, folder: Location) -> DataFrame:
     """Write and return `variant_id, sketch`: a HyperLogLog summary of at most 16 KB, free of participant ids."""
+    attendance = with_variants(release).selectExpr("row_pos", "explode(variant_ids) AS variant_id")
     sketch = F.hll_sketch_agg("row_pos", HLL_LOG_SIZE).alias("sketch")
-    return write_table(_attendance(release).groupBy("variant_id").agg(sketch), folder)
+    return write_table(attendance.groupBy("variant_id").agg(sketch), folder)
 
 
 def estimate_unions(sketches: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
     """Estimate the `approx_participants` in any variant of each group of `by, variant_id` rows."""
     merged = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_participants")
     # With each group in one task beforehand, sketches are merged where they are joined and never shuffled.
-    n_tasks = sketches.sparkSession.sparkContext.defaultParallelism
-    members = distinct_keys(groups, *by, "variant_id").repartition(n_tasks, *by)
+    members = distinct_keys(groups, *by, "variant_id").repartition(n_compute_tasks(groups.sparkSession), *by)
     return members.join(sketches, "variant_id").groupBy(*by).agg(merged)
 
 
@@ -43,17 +41,6 @@ def participants_per_subsection(release: Release, sketches: DataFrame) -> DataFr
     return names.join(estimate_unions(sketches, asked, ["subsection_name"]), "subsection_name", "left").fillna(0)
 
 
-def variant_overlaps(release: Release) -> DataFrame:
-    """Estimate `approx_both` for each pair of known, attended variants by intersecting theta sketches."""
-    sketch = F.theta_sketch_agg("row_pos", THETA_LOG_SIZE).alias("sketch")
-    sketches = _attendance(release).groupBy("variant_id").agg(sketch)
-    sketches = materialize(sketches.join(release.variant, "variant_id", "left_semi"))
-    cells = matrix_cells(sketches, "variant_id").repartition(release.spark.sparkContext.defaultParallelism)
-    paired = cells.join(sketches.toDF("low", "low_sketch"), "low").join(sketches.toDF("high", "high_sketch"), "high")
-    both = F.theta_sketch_estimate(F.theta_intersection("low_sketch", "high_sketch"))
-    return paired.select("low", "high", both).toDF("variant_a", "variant_b", "approx_both")
-
-
 def birth_year_quantiles(release: Release, shares: dict[str, float]) -> DataFrame:
     """Each variant's `n_years`, and the birth year at each named share of its distinct participants.
 
@@ -71,8 +58,3 @@ def birth_year_quantiles(release: Release, shares: dict[str, float]) -> DataFram
         for name, share in shares.items()
     ]
     return running.groupBy("variant_id", "n_years").agg(*quantiles)
-
-
-def _attendance(release: Release) -> DataFrame:
-    """Distinct `row_pos, variant_id` pairs: participants are told apart by position, never by id."""
-    return with_variants(release).selectExpr("row_pos", "explode(variant_ids) AS variant_id")

@@ -91,8 +91,11 @@ def approx_participants_by_subsection(spark: SparkSession, data_dir: str) -> Dat
 
 
 def approx_variant_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many participants did both of two variants, to judge whether their data can be combined."""
-    return estimates.variant_overlaps(parquet_release(spark, data_dir))
+    """How many participants did both of two variants, to judge whether their data can be combined.
+
+    An estimate would do, but bitmaps give the exact number faster than sketches can be intersected.
+    """
+    return availability.variant_overlaps(parquet_release(spark, data_dir)).toDF("variant_a", "variant_b", "approx_both")
 
 
 def approx_birth_year_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Spark's CSV reader binds columns by position, takes a single null token and treats a record that is
 too short like one that is too long. Releases need all three done differently, so records are cut
 up with built-in expressions instead. Each function takes and returns SQL expression text, so they
-nest freely and stay inside generated code.
+nest freely.
 """
 
 from __future__ import annotations
@@ -24,12 +24,9 @@ _ENCLOSING_QUOTES = r'\A"((?:[^"]++|"")*+)"?'
 
 
 def split_fields(record: str) -> str:
-    """The record's fields, still in their quotes. A comma inside quotes separates nothing."""
-    return f"""
-        CASE WHEN contains({record}, '"')
-             THEN regexp_extract_all(concat(',', {record}), r'{_FIELD_AFTER_COMMA}', 1)
-             ELSE split({record}, ',')
-        END"""
+    """The record's cells, without enclosing quotes. A comma inside quotes separates nothing."""
+    fields = f"regexp_extract_all(concat(',', {record}), r'{_FIELD_AFTER_COMMA}', 1)"
+    return f"""IF(contains({record}, '"'), transform({fields}, field -> {_unquote("field")}), split({record}, ','))"""
 
 
 def ends_in_quotes(line: str) -> str:
@@ -37,13 +34,6 @@ def ends_in_quotes(line: str) -> str:
     return f"""(contains({line}, '"') AND {line} RLIKE r'{_ENDS_IN_QUOTES}')"""
 
 
-def unquote(field: str) -> str:
-    """A field's text without its enclosing quotes and the doubling of inner ones."""
-    inside = f"regexp_extract({field}, r'{_ENCLOSING_QUOTES}', 1)"
-    after = f"regexp_replace({field}, r'{_ENCLOSING_QUOTES}', '')"
-    return f"""IF(startswith({field}, '"'), concat(replace({inside}, '""', '"'), {after}), {field})"""
-
-
 def is_marked(cell: str, marks: Sequence[str]) -> str:
     return f"{cell} IN ({', '.join(map(_literal, marks))})" if marks else "false"
 
@@ -85,6 +75,12 @@ def to_type(cell: str, spark_type: str, marks: Sequence[str] = ()) -> str:
     return {"bigint": to_number, "boolean": to_flag}[spark_type](cell)
 
 
+def _unquote(field: str) -> str:
+    inside = f"regexp_extract({field}, r'{_ENCLOSING_QUOTES}', 1)"
+    after = f"regexp_replace({field}, r'{_ENCLOSING_QUOTES}', '')"
+    return f"""IF(startswith({field}, '"'), concat(replace({inside}, '""', '"'), {after}), {field})"""
+
+
 def _literal(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -13,7 +13,7 @@ from cohort_catalog.jobs.refresh import RunReport, Settings, backfill, refresh,
 from cohort_catalog.jobs.status import Status
 from cohort_catalog.model import ENTITIES
 from cohort_catalog.operators.frames import labelled, local_table
-from cohort_catalog.sinks.bundle import Bundle, count_rows
+from cohort_catalog.sinks.bundle import Bundle
 from cohort_catalog.sources.bucket import Bucket
 from cohort_catalog.sources.layout import SOURCE_FILES
 from cohort_catalog.storage import Location, workspace
@@ -85,9 +85,12 @@ def backfill_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform every complete release in one run, and give each written table's size and highest id."""
     work = workspace(spark, "backfill")
     source = download(Bucket.from_parquet(spark, data_dir), work / "source", *SOURCE_FILES.values())
-    if bundles := backfill(source, work / "archive"):
-        return count_rows(bundles)
-    return local_table(spark, [], "release string, entity string, n_rows bigint, max_id bigint")
+    written = [
+        (bundle.origin.release, entity, size.n_rows, size.max_id)
+        for bundle in backfill(source, work / "archive")
+        for entity, size in bundle.sizes.items()
+    ]
+    return local_table(spark, written, "release string, entity string, n_rows bigint, max_id bigint")
 
 
 def _settings(spark: SparkSession, data_dir: str, **choices: Any) -> Settings:

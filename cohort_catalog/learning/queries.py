@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohort_catalog.learning.followup import return_chances
-from cohort_catalog.learning.sections import WORDING, suggest_sections
+from cohort_catalog.learning.sections import learn_sections, suggest_sections
+from cohort_catalog.operators.frames import write_table
 from cohort_catalog.sources.release import parquet_release
+from cohort_catalog.storage import workspace
 
 
 def suggest_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a section for each unfiled variable, and for a held-out fifth of the filed ones to measure by."""
-    role = "CASE WHEN section_name IS NULL THEN 'unfiled' WHEN row_pos % 5 = 0 THEN 'test' ELSE 'train' END AS role"
-    rows = parquet_release(spark, data_dir).variable.selectExpr("row_pos", "variable_id", "section_name", role, *WORDING)
-    suggested = suggest_sections(rows.where("role = 'train'"), rows.where("role <> 'train'").drop("section_name"))
+    role = F.expr("CASE WHEN section_name IS NULL THEN 'unfiled' WHEN row_pos % 5 = 0 THEN 'test' ELSE 'train' END")
+    rows = parquet_release(spark, data_dir).variable.withColumn("role", role)
+    model = write_table(learn_sections(rows.where("role = 'train'")), workspace(spark, "section_model"))
+    suggested = suggest_sections(model, rows.where("role <> 'train'").drop("section_name"))
     return suggested.select("row_pos", "variable_id", "role", "suggested_section")
 
 

@@ -13,46 +13,43 @@ from pyspark.sql import functions as F
 from cohort_catalog.functions.text import words
 from cohort_catalog.operators.frames import materialize_measured
 from cohort_catalog.operators.relational import count_per_key, lookup
+from cohort_catalog.session import n_compute_tasks
 
 WORDING = ("variable_name", "label", "definition_en")
 OWN_SHARE = 0.5
 
+# Every row has this word, so its weight can carry how common a section is.
+_ANY_ROW = ""
 # Scores are summed as whole numbers, so that the order of summing cannot change a suggestion.
 _SCALE = 1_000_000
 
 
-def suggest_sections(filed: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add to `rows` the `suggested_section` that `filed` rows with similar wording have.
+def learn_sections(filed: DataFrame) -> DataFrame:
+    """The model `word, section_name, weight`: by how much, in logs, a word speaks for a section."""
+    counts = count_per_key(_words(filed, "section_name"), "section_name", "word")
+    n_words = F.sum(F.when(F.col("word") != _ANY_ROW, F.col("n_rows")))
+    counts, seen = materialize_measured(counts, n_all=n_words)
+    per_word = counts.groupBy("word").agg(n_words.alias("n_word"))
+    per_section = counts.groupBy("section_name").agg(n_words.alias("n_section"))
 
-    Of `rows`, only `row_pos` and the wording are used. One without any known word gets the
-    commonest section; the suggestion is null only if nothing is filed.
-    """
-    sizes = filed.groupBy("section_name").agg(F.expr(f"bigint({_SCALE} * ln(count(*))) AS prior"))
-    sizes, seen = materialize_measured(sizes, commonest=F.expr("max(struct(prior, section_name)).section_name"))
+    lift = f"(n_rows / n_section) / (n_word / {seen['n_all'] or 1})"
+    weight = f"IF(word = '{_ANY_ROW}', ln(n_rows), log1p({OWN_SHARE / (1 - OWN_SHARE)} * {lift}))"
+    weighed = lookup(lookup(counts, per_word, "word"), per_section, "section_name")
+    return weighed.selectExpr("word", "section_name", f"bigint({_SCALE} * {weight}) AS weight")
 
-    evidence = _words(rows, "row_pos").join(_word_weights(filed), "word")
-    scores = evidence.groupBy("row_pos", "section_name").agg(F.sum("weight").alias("evidence"))
-    best = (
-        scores.join(sizes, "section_name")
-        .groupBy("row_pos")
-        .agg(F.expr("max(struct(prior + evidence, section_name)).section_name AS suggested_section"))
-    )
-    suggestion = F.coalesce("suggested_section", F.lit(seen["commonest"]))
-    return rows.join(best, "row_pos", "left").withColumn("suggested_section", suggestion)
 
+def suggest_sections(model: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add `suggested_section` to rows with a `row_pos` and the wording columns.
 
-def _words(rows: DataFrame, keep: str) -> DataFrame:
-    return rows.select(keep, F.explode(F.array_distinct(words(F.concat_ws(" ", *WORDING)))).alias("word"))
+    A row without any known word gets the commonest section, and null only if the model is empty.
+    """
+    spread = rows.repartition(n_compute_tasks(rows.sparkSession), "row_pos")
+    evidence = lookup(_words(spread, "row_pos"), model, "word")
+    scores = evidence.groupBy("row_pos", "section_name").agg(F.sum("weight").alias("score"))
+    best = scores.groupBy("row_pos").agg(F.expr("max(struct(score, section_name)).section_name AS suggested_section"))
+    return rows.join(best, "row_pos")
 
 
-def _word_weights(filed: DataFrame) -> DataFrame:
-    """`word, section_name, weight`: the log of how much likelier the word is for having been seen there."""
-    counts, seen = materialize_measured(
-        count_per_key(_words(filed, "section_name"), "section_name", "word"), n_all=F.sum("n_rows")
-    )
-    per_word = counts.groupBy("word").agg(F.sum("n_rows").alias("n_word"))
-    per_section = counts.groupBy("section_name").agg(F.sum("n_rows").alias("n_section"))
-    lift = f"(n_rows / n_section) / (n_word / {seen['n_all'] or 1})"
-    return lookup(lookup(counts, per_word, "word"), per_section, "section_name").selectExpr(
-        "word", "section_name", f"bigint({_SCALE} * log1p({OWN_SHARE / (1 - OWN_SHARE)} * {lift})) AS weight"
-    )
+def _words(rows: DataFrame, keep: str) -> DataFrame:
+    own = F.array_distinct(words(F.concat_ws(" ", *WORDING)))
+    return rows.select(keep, F.explode(F.array_append(own, _ANY_ROW)).alias("word"))

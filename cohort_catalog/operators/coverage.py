@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from cohort_catalog.operators.frames import materialize, materialize_measured
 from cohort_catalog.operators.relational import count_per_key, lookup
+from cohort_catalog.session import n_compute_tasks
 
-# Ships the two small kernels below with their tasks, so executors need not have this package.
+# Ships the small kernels below with their tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BYTES_PER_TILE = 4 * 2**20
@@ -61,6 +62,15 @@ def count_holding_all(
     return partial.groupBy("key").agg(F.sum("n_members").alias("n_members"))
 
 
+def count_holding_both(members: DataFrame) -> DataFrame:
+    """The item-by-item matrix `low, high, n_members` up to its diagonal, without its empty cells.
+
+    Each task adds up the matrix of its own members, so no member's items are ever expanded to pairs.
+    """
+    partial = members.select("items").mapInArrow(_sum_matrix, "low bigint, high bigint, n_members bigint")
+    return partial.groupBy("low", "high").agg(F.sum("n_members").alias("n_members"))
+
+
 def _count_tiles(members: DataFrame, sets: DataFrame, n_shards: int, bytes_per_tile: int) -> DataFrame:
     """Meet each band of members with each shard of sets, giving `key, band, n_members, holders`."""
     blocks = members.select("items").mapInArrow(_pack_blocks, "items array<bigint>, bits binary")
@@ -79,22 +89,39 @@ def _count_tiles(members: DataFrame, sets: DataFrame, n_shards: int, bytes_per_t
         "items",
         "n_pieces > 1 AS in_pieces",
     )
-    # Tiles are small but slow, so adaptive execution must not merge them by size.
-    n_tasks = min(2 * n_bands * n_shards - 1, 16 * members.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = min(n_bands * n_shards, 4 * n_compute_tasks(members.sparkSession))
     bands, shards = (side.repartition(n_tasks, "band", "shard").groupBy("band", "shard") for side in (bands, shards))
     schema = f"key {dict(sets.dtypes)['key']}, band int, n_members bigint, holders array<bigint>"
     return bands.cogroup(shards).applyInArrow(_count_tile, schema)
 
 
-def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each batch of members into one row: its items, and for each a bitmap of who holds it."""
+def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each batch of members: its items in ascending order, and a row of bits for who holds each."""
     for batch in batches:
         holdings = batch.column("items")
         held = holdings.flatten().dictionary_encode()
         if len(held):
             bits = np.zeros((len(held.dictionary), (len(holdings) + 63) // 64 * 64), dtype=bool)
             bits[held.indices.to_numpy(), pc.list_parent_indices(holdings).to_numpy()] = True
-            yield pa.record_batch({"items": [held.dictionary.to_numpy()], "bits": [np.packbits(bits).tobytes()]})
+            items = held.dictionary.to_numpy()
+            yield np.sort(items), np.packbits(bits, axis=1).view(np.uint64)[np.argsort(items)]
+
+
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for items, bits in _bitmaps(batches):
+        yield pa.record_batch({"items": [items], "bits": [bits.tobytes()]})
+
+
+def _sum_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    axis, total = np.zeros(0, dtype=np.int64), np.zeros((0, 0), dtype=np.int64)
+    for items, bits in _bitmaps(batches):
+        new = np.searchsorted(axis, np.setdiff1d(items, axis))
+        axis, total = np.union1d(axis, items), np.insert(np.insert(total, new, 0, axis=0), new, 0, axis=1)
+        places = np.searchsorted(axis, items)
+        for row, place in enumerate(places):
+            total[place, places[row:]] += np.bitwise_count(bits[row:] & bits[row]).sum(axis=1, dtype=np.int64)
+    low, high = np.nonzero(total)
+    yield pa.record_batch({"low": axis[low], "high": axis[high], "n_members": total[low, high]})
 
 
 def _count_tile(blocks: pa.Table, sets: pa.Table) -> pa.Table:

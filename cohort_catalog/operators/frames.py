@@ -66,5 +66,13 @@ def labelled(column: str, frames: dict[str, DataFrame]) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(column), "*") for name, frame in frames.items())
 
 
+def row_counts(column: str, frames: dict[str, DataFrame]) -> DataFrame:
+    """The `n_rows` of each named frame, zero included, from one job."""
+    spark = next(iter(frames.values())).sparkSession
+    ones = labelled(column, {name: frame.selectExpr("1 AS n") for name, frame in frames.items()})
+    zeros = local_table(spark, [(name, 0) for name in frames], f"{column} string, n int").coalesce(1)
+    return ones.union(zeros).groupBy(column).agg(F.sum("n").alias("n_rows"))
+
+
 def _to_arrow(rows: Iterable[Sequence[Any]], struct: StructType) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))

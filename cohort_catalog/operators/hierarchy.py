@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_catalog.operators.frames import materialize, materialize_measured
+from cohort_catalog.operators.frames import materialize, materialize_measured, union_all
 from cohort_catalog.operators.relational import distinct_keys, drop_null_keys, lookup
 
 
@@ -68,21 +68,28 @@ def subtree_totals(nodes: DataFrame, items: DataFrame) -> DataFrame:
     endless = jumps.table.drop("lowest").join(landings, "ancestor")
     on_loop = endless.selectExpr("ancestor AS node", "loop").distinct()
 
-    held = drop_null_keys(items, "item").join(nodes, "node", "left_semi").selectExpr("node", "item", "0L AS n_nodes")
-    own = held.unionByName(nodes.selectExpr("node", "1L AS n_nodes"), allowMissingColumns=True)
-    own = materialize(_merge(own))
+    held = drop_null_keys(items, "item").selectExpr("node", "item", "0L AS n_nodes")
+    entries = _merge(held.unionByName(nodes.selectExpr("node", "1L AS n_nodes"), allowMissingColumns=True))
+    own = materialize(entries.join(_longest_jumps(nodes, levels), "node"))
 
-    gathered = own
-    for level in levels:
+    # Jumps can be taken in any order. Longest first, a node joins in only once one starts or ends at it.
+    gathered = own.where(f"longest = {len(levels) - 1}").drop("longest")
+    for power, level in reversed(list(enumerate(levels))):
         handed_up = gathered.join(level, "node", "left").selectExpr(
             "explode(IF(ancestor IS NULL, array(node), array(node, ancestor))) AS node", "item", "n_nodes"
         )
-        gathered = _merge(handed_up)
+        gathered = _merge(handed_up).union(own.where(f"longest = {power - 1}").drop("longest"))
     off_loop = _totals(gathered, "node").join(on_loop, "node", "left_anti")
     whole_loops = _totals(_merge(own.join(endless, "node"), "loop"), "loop")
     return off_loop.unionByName(lookup(on_loop, whole_loops, "loop").drop("loop"))
 
 
+def _longest_jumps(nodes: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """`node, longest`: the last jump table that has the node at either end, or -1."""
+    ends = [level.selectExpr("explode(array(node, ancestor)) AS node", f"{k} AS k") for k, level in enumerate(levels)]
+    return union_all([nodes.selectExpr("node", "-1 AS k"), *ends]).groupBy("node").agg(F.max("k").alias("longest"))
+
+
 def _merge(entries: DataFrame, key: str = "node") -> DataFrame:
     return entries.groupBy(key, "item").agg(F.sum("n_nodes").alias("n_nodes"))
 

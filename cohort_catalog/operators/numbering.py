@@ -22,26 +22,30 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str = "id", within
     Numbering restarts for each value of the non-null `within` columns. They are meant for few,
     large groups such as releases or files: one count per range and group is collected.
     """
-    keys = [*within, *order]
-    in_order = frame.orderBy(*keys).selectExpr(
+    in_order = frame.orderBy(*within, *order).selectExpr(
         "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
     )
     ranged, seen = materialize_measured(in_order, last_range=F.max("_range"))
-    columns = [ranged[index] for index in range(len(frame.columns))]
-    if not within and not seen["last_range"]:
-        return ranged.select(F.col("_serial").alias(name), *columns)
-    shifted = ranged.join(_shifts(ranged, within), [*within, "_range"])
-    return shifted.select(F.expr("_serial + _shift").alias(name), *columns)
-
-
-def _shifts(ranged: DataFrame, within: Sequence[str]) -> DataFrame:
-    """What to add to `_serial` in each stretch of rows that share a range and a group."""
+    if within:
+        keys = [*within, "_range"]
+        schema = ", ".join(f"{column} {kind}" for column, kind in [*ranged.select(keys).dtypes, ("_shift", "bigint")])
+        shifts = [(*stretch, shift) for stretch, shift in _shifts(ranged, within).items()]
+        ranged, shift = ranged.join(local_lookup(frame.sparkSession, shifts, schema), keys), F.col("_shift")
+    elif seen["last_range"]:
+        by_range = _shifts(ranged, ())
+        listed = ",".join(str(by_range.get((nr,), 0)) for nr in range(seen["last_range"] + 1))
+        shift = F.get(F.split(F.lit(listed), ",").cast("array<bigint>"), "_range")
+    else:
+        shift = F.lit(0)
+    return ranged.select((F.col("_serial") + shift).alias(name), *frame.columns)
+
+
+def _shifts(ranged: DataFrame, within: Sequence[str]) -> dict[tuple, int]:
+    """What to add to `_serial` in each stretch of rows that share a group and a range."""
     stretches = ranged.groupBy(*within, "_range").agg(F.min("_serial").alias("first"), F.count("*"))
     numbered: Counter[tuple] = Counter()
-    shifts = []
+    shifts = {}
     for *group, range_nr, first, size in sorted(stretches.collect(), key=lambda stretch: stretch["first"]):
-        shifts.append((*group, range_nr, numbered[tuple(group)] - first))
+        shifts[*group, range_nr] = numbered[tuple(group)] - first
         numbered[tuple(group)] += size
-    types = dict(ranged.dtypes)
-    schema = ", ".join([*(f"{column} {types[column]}" for column in within), "_range int", "_shift bigint"])
-    return local_lookup(ranged.sparkSession, shifts, schema)
+    return shifts

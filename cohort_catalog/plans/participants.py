@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cohort_catalog.operators.numbering import number_rows
+from cohort_catalog.operators.relational import drop_null_keys
+from cohort_catalog.operators.skew import salted_join
 from cohort_catalog.sources.release import Release
 
 # Source column and published name of each participant attribute.
@@ -37,7 +39,8 @@ def who(participants: DataFrame) -> DataFrame:
 def rekey(facts: DataFrame, participants: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Swap `participant_id` for `ll_nr`. Unknown ids go; an id on two participants gives two rows."""
     keys = [*scope, "participant_id"]
-    return facts.join(participants.select(*keys, "ll_nr"), keys).drop("participant_id")
+    matched = salted_join(drop_null_keys(facts, *keys), participants.select(*keys, "ll_nr"), keys, spread_by="row_pos")
+    return matched.drop("participant_id")
 
 
 def numbered_facts(release: Release, participants: DataFrame) -> DataFrame:

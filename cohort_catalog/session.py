@@ -33,6 +33,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def n_compute_tasks(spark: SparkSession) -> int:
+    """How many tasks to give a step that is slow for its size, which adaptive execution would merge too far."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit `work(item)` for all items at once and return the results in order.
 

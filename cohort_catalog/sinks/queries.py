@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_catalog.operators.frames import local_table, union_all
+from cohort_catalog.operators.frames import local_table, row_counts, union_all
 from cohort_catalog.operators.relational import count_per_key
 from cohort_catalog.plans import code_lists
 from cohort_catalog.plans.catalog import build_tables
 from cohort_catalog.session import concurrently
-from cohort_catalog.sinks.bundle import Bundle, Origin, count_empty_cells, count_rows, spread_extras, write_bundle
+from cohort_catalog.sinks.bundle import Bundle, count_empty_cells, free_names, spread_extras, write_bundle
 from cohort_catalog.sinks.tsv import export_tsv, read_export
 from cohort_catalog.sources.bucket import Bucket
 from cohort_catalog.sources.csv_files import CsvFile
@@ -20,7 +20,8 @@ from cohort_catalog.storage import workspace
 
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write all twelve tables of the Parquet release in one run, and count the rows written."""
-    return count_rows([_bundle(spark, data_dir)]).select("entity", "n_rows")
+    bundle = _bundle(spark, data_dir)
+    return row_counts("entity", {entity: bundle.cells(entity) for entity in bundle.sizes})
 
 
 def sink_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def pass_through_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def extra_values(file: CsvFile) -> DataFrame:
         entity = file.source.passes_to
-        names = Origin(extra_columns={entity: file.extra_columns}).extra_names(entity)
+        names = free_names(entity, file.extra_columns)
         export_tsv(spread_extras(entity, code_lists.BUILDERS[entity](files.release(file.release)), names), folder / entity)
         written = read_export(folder / entity)
         by_place = written.toDF(*(f"column_{place}" for place in range(len(written.columns))))

@@ -33,20 +33,19 @@ def write_tsv(frame: DataFrame, folder: Location, partition_by: Sequence[str] =
     frame.write.partitionBy(*partition_by).options(**_DIALECT, emptyValue="", extension="tsv").csv(str(folder))
 
 
-def write_small_tsv(rows: Iterable[Sequence[object]], file: Location) -> None:
+def write_small_tsv(rows: Iterable[Iterable[object]], file: Location) -> None:
     """Write a header and a few rows of metadata as a single file."""
     text = io.StringIO()
     csv.writer(text, delimiter="\t", lineterminator="\n").writerows(rows)
     file.write_text(text.getvalue())
 
 
-def read_tsv(folders: Location | Sequence[Location], schema: StructType) -> DataFrame:
+def read_tsv(folder: Location, schema: StructType) -> DataFrame:
     """Read what `write_tsv` wrote. A wrong header or a value that does not fit fails the read."""
-    folders = [folders] if isinstance(folders, Location) else folders
     # Only text can hold line breaks; without any, a large file can be read in splits.
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    reader = folders[0].spark.read.options(**_DIALECT, multiLine=has_text, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(schema).csv([folder.pattern for folder in folders])
+    reader = folder.spark.read.options(**_DIALECT, multiLine=has_text, enforceSchema=False, mode="FAILFAST")
+    return reader.schema(schema).csv(folder.pattern)
 
 
 def export_tsv(frame: DataFrame, root: Location) -> Location:

@@ -114,10 +114,10 @@ class CsvFiles:
         of_source = self.only({file.key for file in self.files if file.source is source})
         texts, typed = [], []
         for index, (column, spark_type) in enumerate(source.columns.items()):
-            texts.append(f"{cell_at(f'listed_places[{index}]')} AS {column}")
+            texts.append(f"get(fields, listed_places[{index}]) AS {column}")
             typed.append(f"{cells.to_type(column, spark_type, source.marks)} AS {column}")
         if source.passes_to:
-            texts.append(f"transform(extra_places, place -> {cell_at('place')}) AS extras")
+            texts.append("transform(extra_places, place -> get(fields, place)) AS extras")
             typed.append(f"transform(extras, cell -> {cells.to_text('cell', source.marks)}) AS extras")
         kept = of_source.fields().where("NOT overlong")
         return kept.selectExpr("release", "record_pos AS row_pos", *texts).selectExpr("release", "row_pos", *typed)
@@ -131,11 +131,6 @@ class CsvFiles:
         return Release(self.spark, lambda source: own.rows(source).drop("release"))
 
 
-def cell_at(place: str) -> str:
-    """SQL for the text at a place in `CsvFiles.fields`; null if the record has no such field."""
-    return cells.unquote(f"get(fields, {place})")
-
-
 def _header_row(file: CsvFile) -> tuple:
     source = file.source
     places = file.places(source.listed)

@@ -9,6 +9,7 @@ from cohort_catalog.cohort.participation import participants_per_id
 from cohort_catalog.functions.id_lists import format_id_set, id_set
 from cohort_catalog.operators.frames import materialize, stored_table
 from cohort_catalog.operators.relational import count_per_key, drop_null_keys, lookup
+from cohort_catalog.operators.skew import salted_join
 from cohort_catalog.plans.participants import numbered_participants
 from cohort_catalog.plans.variables import variant_assessments
 from cohort_catalog.sinks.versions import VersionedFolder
@@ -25,13 +26,13 @@ class FactRekeying(StreamJob):
 
     def __init__(self, folder: Location, release: Release):
         super().__init__(folder)
-        self._participants = numbered_participants(release)
+        self._participants = numbered_participants(release).drop("row_pos")
         self._facts = AppendTable(folder / "facts", "fact_pos bigint, ll_nr bigint, variant_id bigint")
         self._unmatched = AppendTable(folder / "quarantine", "fact_pos bigint, participant_id string, variant_id bigint")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         facts = batch.withColumnRenamed("row_pos", "fact_pos")
-        matched = materialize(facts.join(self._participants, "participant_id", "left"))
+        matched = materialize(salted_join(facts, self._participants, ["participant_id"], "fact_pos", "left"))
         self._unmatched.append(matched.where("ll_nr IS NULL").drop("ll_nr"), batch_id)
         self._facts.append(matched.where("ll_nr IS NOT NULL").drop("participant_id"), batch_id)
 

@@ -43,7 +43,7 @@ def test_any_jumble_of_quotes_and_line_breaks_is_read_alike_however_the_file_is_
     # Deliberately garbled text, made up for the test. Its ending closes any quote that is still open.
     jumble = "".join(Random(seed).choices('""\n\n,,ab \\é', k=700)) + '\nz"\n'
     expected = [fields or [""] for fields in csv.reader(io.StringIO(jumble, newline=""))]
-    fields = f"transform({cells.split_fields('record_text')}, field -> {cells.unquote('field')})"
+    fields = cells.split_fields("record_text")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 5}):
         records = opened(work, HEADER + jumble).records().orderBy("record_pos")
         assert [row[0] for row in records.selectExpr(fields).collect()] == expected

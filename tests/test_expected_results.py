@@ -25,7 +25,6 @@ def test_only_estimates_and_models_lack_sql():
     assert {query.__name__ for query in UNSTATED} == {
         "approx_participants_by_subsection",
         "approx_participants_by_variant",
-        "approx_variant_overlap",
         "followup_propensity",
         "ranked_variable_search",
         "suggest_section",

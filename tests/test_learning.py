@@ -5,7 +5,7 @@ import pytest
 
 from cohort_catalog.learning import queries
 from cohort_catalog.learning.followup import return_chances
-from cohort_catalog.learning.sections import suggest_sections
+from cohort_catalog.learning.sections import learn_sections, suggest_sections
 from cohort_catalog.operators.frames import local_table
 from cohort_catalog.sources.release import parquet_release
 from tests.support import AS_IF_LARGE, assert_same_rows, duckdb_over, settings
@@ -51,9 +51,9 @@ def test_rows_without_known_words_get_the_commonest_section_if_there_is_one(spar
         spark, [(1, "meal", None, None, "Diet"), (2, None, None, None, "Diet"), (3, "nap_q1", "", "", "Sleep")], WORDED
     )
     rows = local_table(spark, [(4, None, "A NAP", None), (5, "new", None, None), (6, None, None, None)], WORDED)
-    chosen = ["row_pos", "suggested_section"]
-    assert_same_rows(suggest_sections(filed, rows).select(chosen), [(4, "Sleep"), (5, "Diet"), (6, "Diet")])
-    assert_same_rows(suggest_sections(filed.limit(0), rows).select(chosen), [(4, None), (5, None), (6, None)])
+    for training, expected in [(filed, ["Sleep", "Diet", "Diet"]), (filed.limit(0), [None] * 3)]:
+        suggested = suggest_sections(learn_sections(training), rows).orderBy("row_pos")
+        assert [row.suggested_section for row in suggested.collect()] == expected
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])

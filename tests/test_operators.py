@@ -14,6 +14,7 @@ from cohort_catalog.operators.frames import local_table
 from cohort_catalog.operators.hierarchy import chain_ends, subtree_totals
 from cohort_catalog.operators.numbering import number_rows
 from cohort_catalog.operators.relational import count_per_key, first_per_key, lookup
+from cohort_catalog.operators.skew import salted_join
 from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, settings
 
 
@@ -57,6 +58,17 @@ def test_a_lookup_in_a_grouped_table_lets_a_hot_key_be_split(spark):
         assert "skew=true" in final_plan(lookup(rows, table, "key").agg(F.max("payload"), F.sum("n_rows")))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_but_spreads_hot_keys(spark, how):
+    rows = spark.range(1_200_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END AS key")
+    table = spark.range(4000).selectExpr("id % 3000 AS key", "id AS partner")
+    salted = salted_join(rows, table, ["key"], "id", how)
+    summary = ["count(*)", "count(partner)", "bit_xor(xxhash64(id, key, partner))"]
+    assert_same_rows(salted.selectExpr(*summary), rows.join(table, "key", how).selectExpr(*summary))
+    tasks = salted.selectExpr("key", "spark_partition_id() AS task").where("key = 7").distinct()
+    assert tasks.count() >= 4
+
+
 def tangled_parents(seed):
     """A long chain, a hub, loops of several lengths with tails, and random links, under shuffled ids."""
     random = Random(seed)
