@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from cohort_catalog.operators.relational import count_per_key, distinct_keys, lookup, nest
 from cohort_catalog.plans import filing, variables
 from cohort_catalog.plans.catalog import with_computed_columns
-from cohort_catalog.session import concurrently
+from cohort_catalog.session import together
 from cohort_catalog.sources.release import Release
 
 
 def section_menu(release: Release) -> DataFrame:
     """Each section's `id, name`, its `subsections` with their sizes, and its distinct `n_variables`."""
-    sections, subsections = concurrently(
-        release.spark, lambda build: build(release), [filing.section, filing.sub_section]
+    sections, subsections = together(
+        release.spark, lambda: filing.section(release), lambda: filing.sub_section(release)
     )
     members = filing.memberships(release)
     paths = filing.paths(release)

@@ -14,13 +14,14 @@ from pyspark.sql import SparkSession
 from cohort_catalog import __version__
 from cohort_catalog.jobs.download import download
 from cohort_catalog.jobs.refresh import Settings, backfill, refresh
+from cohort_catalog.jobs.transform import REPORTS
 from cohort_catalog.quality.dry_run import validate_releases
 from cohort_catalog.session import build_session
 from cohort_catalog.sources.bucket import Bucket
 from cohort_catalog.sources.csv_files import gaps
 from cohort_catalog.sources.faults import OverlongRecords, strict
 from cohort_catalog.sources.folder import SourceFolder
-from cohort_catalog.sources.release import choose_release
+from cohort_catalog.sources.store import choose_release
 from cohort_catalog.storage import Location
 
 log = logging.getLogger(__name__)
@@ -55,7 +56,7 @@ def _validate(spark: SparkSession, settings: Settings) -> tuple[bool, dict]:
     files = store.files(releases=[release])
     if absent := gaps(files, release):
         return False, {"release": release, "absent": absent}
-    report = (Location.of(spark, settings.target_dir) / "_reports").fresh("violations")
+    report = (Location.of(spark, settings.target_dir) / REPORTS).fresh("violations")
     try:
         counts = {row.rule: row.n_violations for row in validate_releases(strict(store.open(files)), report).collect()}
     except OverlongRecords as error:

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_catalog.cohort.participation import with_assessments
-from cohort_catalog.operators.frames import materialize
-from cohort_catalog.operators.matrix import matrix_cells
+from cohort_catalog.operators.coverage import count_holding_both
 from cohort_catalog.operators.relational import count_per_key
 from cohort_catalog.sources.release import Release
 
 
 def patterns(release: Release) -> DataFrame:
     """Participants by the exact set of assessments attended: `pattern, n_assessments, n_participants`."""
-    return _pattern_sizes(release).selectExpr(
+    return count_per_key(with_assessments(release), "assessment_ids", name="n_participants").selectExpr(
         "array_join(CAST(assessment_ids AS ARRAY<STRING>), ',') AS pattern",
         "size(assessment_ids) AS n_assessments",
         "n_participants",
@@ -22,23 +21,9 @@ def patterns(release: Release) -> DataFrame:
 
 
 def retention(release: Release) -> DataFrame:
-    """For each ordered pair of attended assessments, the share of the first's attendants also at the second.
-
-    The matrix is filled from the sizes of the attendance patterns, not from single participants.
-    """
-    rows = _pattern_sizes(release).selectExpr("*", "posexplode(assessment_ids) AS (place, high)")
-    cells = rows.selectExpr("n_participants", "high", "explode(slice(assessment_ids, 1, place + 1)) AS low")
-    filled = materialize(cells.groupBy("low", "high").agg(F.sum("n_participants").alias("n_both")))
-
-    attendants = filled.where("low = high").selectExpr("low AS from_assessment_id", "n_both AS n_from")
-    matrix = matrix_cells(attendants, "from_assessment_id").join(filled, ["low", "high"], "left")
-    both_ways = matrix.selectExpr(
-        "stack(2, low, high, high, low) AS (from_assessment_id, to_assessment_id)", "coalesce(n_both, 0) AS n_both"
-    )
-    return both_ways.join(attendants, "from_assessment_id").selectExpr(
-        "from_assessment_id", "to_assessment_id", "n_from", "n_both", "n_both / n_from AS retention"
+    """For each ordered pair of attended assessments, the share of the first's attendants also at the second."""
+    overlaps = count_holding_both(with_assessments(release).selectExpr("assessment_ids AS items"))
+    both_ways = overlaps.selectExpr(
+        "stack(2, low, high, n_low, high, low, n_high) AS (from_assessment_id, to_assessment_id, n_from)", "n_both"
     )
-
-
-def _pattern_sizes(release: Release) -> DataFrame:
-    return count_per_key(with_assessments(release), "assessment_ids", name="n_participants")
+    return both_ways.withColumn("retention", F.col("n_both") / F.col("n_from"))

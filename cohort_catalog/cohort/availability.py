@@ -9,7 +9,6 @@ from cohort_catalog.cohort.participation import EVERYONE, facts, participants_pe
 from cohort_catalog.functions.id_lists import id_set
 from cohort_catalog.operators.coverage import count_holding_all, count_holding_any, count_holding_both
 from cohort_catalog.operators.frames import materialize
-from cohort_catalog.operators.matrix import matrix_cells
 from cohort_catalog.operators.relational import count_per_key, lookup
 from cohort_catalog.plans import filing, variables
 from cohort_catalog.sources.release import Release
@@ -56,10 +55,10 @@ def variant_sizes(release: Release) -> DataFrame:
 
 def variant_overlaps(release: Release) -> DataFrame:
     """For each pair of known variants that anyone did, the number who did both: `low, high, n_both`."""
-    filled = materialize(count_holding_both(_members(release, EVERYONE)))
-    done = filled.where("low = high").selectExpr("low AS variant_id").join(release.variant, "variant_id", "left_semi")
-    cells = matrix_cells(done, "variant_id").join(filled, ["low", "high"], "left")
-    return cells.selectExpr("low", "high", "coalesce(n_members, 0) AS n_both")
+    overlaps = count_holding_both(_members(release, EVERYONE))
+    for side in ("low", "high"):
+        overlaps = overlaps.join(release.variant.selectExpr(f"variant_id AS {side}"), side, "left_semi")
+    return overlaps.select("low", "high", "n_both")
 
 
 def _members(release: Release, cohort: str) -> DataFrame:

@@ -91,7 +91,7 @@ def approx_participants_by_subsection(spark: SparkSession, data_dir: str) -> Dat
 
 
 def approx_variant_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many participants did both of two variants, to judge whether their data can be combined.
+    """How many participants did both of two variants, which tells whether their data can be combined.
 
     An estimate would do, but bitmaps give the exact number faster than sketches can be intersected.
     """

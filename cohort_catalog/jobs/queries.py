@@ -74,9 +74,10 @@ def publish_replace(spark: SparkSession, data_dir: str) -> DataFrame:
             sizes[current.release] = current.row_counts(["who", "who_when"])
 
     nothing = local_table(spark, [], "current_release string, entity string, n_rows bigint")
-    counts = (labelled("current_release", sizes) if sizes else nothing).groupBy("current_release")
+    stacked = labelled("current_release", sizes) if sizes else nothing
+    counts = stacked.groupBy("current_release").pivot("entity", ["who", "who_when"])
     verdicts = local_table(spark, attempts, "release string, status string, current_release string")
-    return verdicts.join(counts.pivot("entity", ["who", "who_when"]).sum("n_rows"), "current_release", "left").selectExpr(
+    return verdicts.join(counts.sum("n_rows"), "current_release", "left").selectExpr(
         "release", "status", "current_release", "who AS n_participants", "who_when AS n_facts"
     )
 

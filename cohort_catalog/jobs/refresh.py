@@ -16,7 +16,7 @@ from cohort_catalog.session import concurrently
 from cohort_catalog.sinks.bundle import Bundle
 from cohort_catalog.sources.bucket import Bucket
 from cohort_catalog.sources.folder import SourceFolder
-from cohort_catalog.sources.release import LATEST, choose_release
+from cohort_catalog.sources.store import LATEST, choose_release
 from cohort_catalog.storage import Location
 
 log = logging.getLogger(__name__)

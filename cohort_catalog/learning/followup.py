@@ -34,9 +34,9 @@ def return_chances(release: Release, baseline: str, followup: str, penalty: floa
 
 
 def _examples(release: Release, baseline: str, followup: str) -> DataFrame:
-    waves = labelled("wave", {"baseline": variants_of(release, [baseline]), "followup": variants_of(release, [followup])})
+    waves = {"baseline": variants_of(release, [baseline]), "followup": variants_of(release, [followup])}
     attendance = (
-        lookup(facts(release), waves, "variant_id", "inner")
+        lookup(facts(release), labelled("wave", waves), "variant_id", "inner")
         .groupBy("participant_id")
         .agg(
             F.expr("size(collect_set(IF(wave = 'baseline', variant_id, NULL))) AS n_baseline"),

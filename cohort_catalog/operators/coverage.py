@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_catalog.operators.frames import materialize, materialize_measured
+from cohort_catalog.operators.numbering import number_rows
 from cohort_catalog.operators.relational import count_per_key, lookup
 from cohort_catalog.session import n_compute_tasks
 
@@ -63,12 +64,21 @@ def count_holding_all(
 
 
 def count_holding_both(members: DataFrame) -> DataFrame:
-    """The item-by-item matrix `low, high, n_members` up to its diagonal, without its empty cells.
+    """The overlap matrix of the items that anyone holds: `low, high, n_low, n_high, n_both`, zeros included.
 
-    Each task adds up the matrix of its own members, so no member's items are ever expanded to pairs.
+    Each task adds up the matrix of its own members, so no member's items are ever expanded to pairs,
+    and what is shuffled depends only on the length of the code list.
     """
-    partial = members.select("items").mapInArrow(_sum_matrix, "low bigint, high bigint, n_members bigint")
-    return partial.groupBy("low", "high").agg(F.sum("n_members").alias("n_members"))
+    partial = members.select("items").mapInArrow(_sum_matrix, "low bigint, high bigint, n_both bigint")
+    filled = materialize(partial.groupBy("low", "high").agg(F.sum("n_both").alias("n_both")))
+    diagonal = number_rows(filled.where("low = high"), ["low"], "place")
+    columns = diagonal.where("place > 0").selectExpr(
+        "high", "n_both AS n_high", "explode(sequence(0, place - 1)) AS place"
+    )
+    cells = columns.join(diagonal.selectExpr("place", "low", "n_both AS n_low"), "place")
+    return cells.join(filled, ["low", "high"], "left").selectExpr(
+        "low", "high", "n_low", "n_high", "coalesce(n_both, 0) AS n_both"
+    )
 
 
 def _count_tiles(members: DataFrame, sets: DataFrame, n_shards: int, bytes_per_tile: int) -> DataFrame:

@@ -19,7 +19,9 @@ SAMPLE_SHARE = 0.002
 MAX_SALTED_KEYS = 16
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """An inner or left join with the same result as a plain one, but no task gets all rows of a hot key.
 
     A sample shows which keys of `rows` are hot, null included. Their rows are dealt out by the hash

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from operator import call
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,41 +9,19 @@ from cohort_catalog.model import ENTITIES
 from cohort_catalog.operators.frames import materialize
 from cohort_catalog.operators.numbering import number_rows
 from cohort_catalog.plans import code_lists, filing, participants, variables
-from cohort_catalog.session import concurrently
+from cohort_catalog.session import together
 from cohort_catalog.sources.release import Release
 
 
 def build_tables(release: Release) -> dict[str, DataFrame]:
     """The twelve tables by entity name, as `published_columns` leaves them. Nothing is validated."""
-
-    def variable_side() -> dict[str, DataFrame]:
-        # Four tables need only the filing, so the long definitions are parsed just once for them.
-        filed = release.replace(variable=materialize(filing.filing_columns(release)))
-        sections, subsections = concurrently(
-            release.spark, lambda build: build(filed), [filing.section, filing.sub_section]
-        )
-        tree, bridge = concurrently(
-            release.spark,
-            call,
-            [lambda: filing.tree(filed, sections, subsections), lambda: filing.subsection_variable(filed, subsections)],
-        )
-        return {
-            "section": sections,
-            "sub_section": subsections,
-            "tree": tree,
-            "subsection_variable": bridge,
-            "variable": variables.variable(release, subsections),
-        }
-
-    def participant_side() -> dict[str, DataFrame]:
-        numbered = participants.numbered_participants(release, *participants.PUBLISHED_NAMES)
-        return {"who": participants.who(numbered), "who_when": participants.numbered_facts(release, numbered)}
-
-    def lists() -> dict[str, DataFrame]:
-        return {entity: build(release) for entity, build in code_lists.BUILDERS.items()}
-
-    sides = concurrently(release.spark, call, [variable_side, participant_side, lists])
-    built = {entity: table for side in sides for entity, table in side.items()}
+    of_variables, of_participants, lists = together(
+        release.spark,
+        lambda: _variable_tables(release),
+        lambda: _participant_tables(release),
+        lambda: code_lists.build_all(release),
+    )
+    built = of_variables | of_participants | lists
     return {entity: published_columns(entity, built[entity], release.scope) for entity in ENTITIES}
 
 
@@ -54,8 +30,8 @@ def row_for_row(release: Release) -> dict[str, DataFrame]:
 
     `variable` therefore lacks its two lists, and `who` its `ll_nr`.
     """
-    tables = {entity: build(release) for entity, build in code_lists.BUILDERS.items()}
-    return tables | {"variable": variables.renamed(release.variable), "who": participants.who(release.who)}
+    renamed = {"variable": variables.renamed(release.variable), "who": participants.who(release.who)}
+    return code_lists.build_all(release) | renamed
 
 
 def published_columns(entity: str, table: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
@@ -84,3 +60,27 @@ def with_generated_key(entity: str, table: DataFrame) -> DataFrame:
     told_apart = table.toDF(*places).withColumn("copy", F.monotonically_increasing_id())
     numbered = number_rows(told_apart, [*places, "copy"], key.name)
     return numbered.selectExpr(f"CAST({key.name} AS STRING)", *places).toDF(key.name, *table.columns)
+
+
+def _variable_tables(release: Release) -> dict[str, DataFrame]:
+    # Four tables need only the filing, so the long definitions are parsed just once for them.
+    filed = release.replace(variable=materialize(filing.filing_columns(release)))
+    sections, subsections = together(release.spark, lambda: filing.section(filed), lambda: filing.sub_section(filed))
+    tree, bridge, variable = together(
+        release.spark,
+        lambda: filing.tree(filed, sections, subsections),
+        lambda: filing.subsection_variable(filed, subsections),
+        lambda: variables.variable(release, subsections),
+    )
+    return {
+        "section": sections,
+        "sub_section": subsections,
+        "tree": tree,
+        "subsection_variable": bridge,
+        "variable": variable,
+    }
+
+
+def _participant_tables(release: Release) -> dict[str, DataFrame]:
+    numbered = participants.numbered_participants(release, *participants.PUBLISHED_NAMES)
+    return {"who": participants.who(numbered), "who_when": participants.numbered_facts(release, numbered)}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohort_catalog.operators.frames import labelled, materialize
 from cohort_catalog.plans import code_lists, filing, participants, variables
 from cohort_catalog.plans.catalog import published_columns, with_generated_key
-from cohort_catalog.session import concurrently
+from cohort_catalog.session import concurrently, together
 from cohort_catalog.sinks.tsv import write_tsv
 from cohort_catalog.sources.release import parquet_release
 from cohort_catalog.storage import workspace
@@ -61,7 +61,7 @@ def build_sub_section(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges from sections to subsections that the catalogue is browsed by."""
     release = parquet_release(spark, data_dir)
-    dimensions = concurrently(spark, lambda build: build(release), [filing.section, filing.subsection_ids])
+    dimensions = together(spark, lambda: filing.section(release), lambda: filing.subsection_ids(release))
     return _written("tree", filing.tree(release, *dimensions))
 
 

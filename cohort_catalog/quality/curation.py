@@ -28,7 +28,8 @@ def hidden_links(release: Release) -> DataFrame:
     kept = first_per_key(
         links.selectExpr("subsection_name", "row_pos", "wiki_hyperlink AS kept_link"), ["subsection_name"], ["row_pos"]
     )
-    hidden = lookup(links, kept, "subsection_name").where("wiki_hyperlink IS NOT NULL AND NOT wiki_hyperlink <=> kept_link")
+    compared = lookup(drop_null_keys(links, "wiki_hyperlink"), kept, "subsection_name")
+    hidden = compared.where("wiki_hyperlink IS DISTINCT FROM kept_link")
     return hidden.groupBy("subsection_name", "kept_link").agg(
         F.sort_array(F.collect_list("wiki_hyperlink")).alias("hidden_links"), F.sum("n_rows").alias("n_rows")
     )

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohort_catalog.operators.frames import local_table, row_counts, union_all
-from cohort_catalog.operators.relational import count_per_key
 from cohort_catalog.plans import code_lists
 from cohort_catalog.plans.catalog import build_tables
 from cohort_catalog.session import concurrently
-from cohort_catalog.sinks.bundle import Bundle, count_empty_cells, free_names, spread_extras, write_bundle
+from cohort_catalog.sinks.bundle import Bundle, count_empty_cells, write_bundle
+from cohort_catalog.sinks.extras import count_extra_values, extra_names, spread_extras
 from cohort_catalog.sinks.tsv import export_tsv, read_export
 from cohort_catalog.sources.bucket import Bucket
 from cohort_catalog.sources.csv_files import CsvFile
@@ -43,19 +42,14 @@ def pass_through_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     files = bucket.open([file for file in bucket.files(releases=bucket.releases()[-1:]) if file.source.passes_to])
     folder = workspace(spark, "tables")
 
-    def extra_values(file: CsvFile) -> DataFrame:
+    def write_and_count(file: CsvFile) -> DataFrame:
         entity = file.source.passes_to
-        names = free_names(entity, file.extra_columns)
-        export_tsv(spread_extras(entity, code_lists.BUILDERS[entity](files.release(file.release)), names), folder / entity)
-        written = read_export(folder / entity)
-        by_place = written.toDF(*(f"column_{place}" for place in range(len(written.columns))))
-        values = F.array(*by_place.columns[len(written.columns) - len(names) :]).cast("array<string>")
-        named = F.map_from_arrays(F.lit(file.extra_columns).cast("array<string>"), values)
-        return by_place.select(F.lit(entity).alias("entity"), F.explode(named).alias("column_name", "value"))
-
-    nothing = local_table(spark, [], "entity string, column_name string, value string")
-    cells = union_all([nothing, *concurrently(spark, extra_values, files.files)])
-    return count_per_key(cells.fillna("", "value"), "entity", "column_name", "value")
+        table = code_lists.BUILDERS[entity](files.release(file.release))
+        export_tsv(spread_extras(entity, table, extra_names(file)), folder / entity)
+        return count_extra_values(file, read_export(folder / entity))
+
+    nothing = local_table(spark, [], "entity string, column_name string, value string, n_rows bigint")
+    return union_all([nothing, *concurrently(spark, write_and_count, files.files)])
 
 
 def _bundle(spark: SparkSession, data_dir: str) -> Bundle:

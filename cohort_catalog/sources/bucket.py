@@ -11,12 +11,12 @@ from cohort_catalog.operators.frames import local_table
 from cohort_catalog.operators.relational import count_per_key
 from cohort_catalog.sources.csv_files import RECORD_SCHEMA, CsvFile, CsvFiles
 from cohort_catalog.sources.layout import SOURCE_FILES, SourceFile
-from cohort_catalog.sources.release import LATEST
+from cohort_catalog.sources.store import LATEST, ReleaseStore
 
 OBJECT_SCHEMA = "object_key string, last_modified timestamp_ntz, header_line string"
 
 
-class Bucket:
+class Bucket(ReleaseStore):
     """Objects whose content is their `header_line` followed by their records in `record_pos` order.
 
     The text before a key's first slash names its release. An object with a null header is empty.
@@ -49,23 +49,16 @@ class Bucket:
         return self.records.where(F.col("object_key").isin(*object_keys))
 
     def files(self, *sources: SourceFile, releases: Collection[str] | None = None) -> list[CsvFile]:
-        """The given source files, or all nine, as far as the releases have them: a header each."""
         listed = self.listing(sources or SOURCE_FILES.values(), releases)
         files = (CsvFile(*row) for row in listed.select("release", "path", "header_line").collect())
         return sorted(files, key=lambda file: (file.release, file.name))
 
     def open(self, files: list[CsvFile]) -> CsvFiles:
-        """Read files where they lie, without copying them first."""
-
         def records(chosen: list[CsvFile]) -> DataFrame:
             return self.records_of([file.key for file in chosen if file.header_line is not None])
 
         return CsvFiles(self.spark, files, records)
 
-    def read(self, *sources: SourceFile) -> CsvFiles:
-        """Open the given source files, or all nine, of every release."""
-        return self.open(self.files(*sources))
-
 
 def resolve_settings(bucket: Bucket, settings: Sequence[str]) -> DataFrame:
     """What each release setting would choose, as `setting, release, n_objects`; null if nothing."""

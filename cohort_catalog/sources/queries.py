@@ -11,7 +11,7 @@ from cohort_catalog.plans.code_lists import variable_enum
 from cohort_catalog.sources import faults
 from cohort_catalog.sources.bucket import Bucket, last_releases, resolve_settings
 from cohort_catalog.sources.layout import ENUMERATION, SOURCE_FILES, VARIABLE
-from cohort_catalog.sources.release import LATEST
+from cohort_catalog.sources.store import LATEST
 from cohort_catalog.storage import workspace
 
 

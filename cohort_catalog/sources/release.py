@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cohort_catalog.sources import layout
 from cohort_catalog.sources.layout import SourceFile
 
-LATEST = "latest"
-
 
 def _table(source: SourceFile) -> cached_property[DataFrame]:
     return cached_property(lambda release: release._load(source))
@@ -68,10 +66,3 @@ def parquet_schema(source: SourceFile) -> str:
     # The order of the links between variables and variants means nothing, so it is not stored.
     position = {} if source is layout.WHATWHEN else {"row_pos": layout.NUMBER}
     return ", ".join(f"{column} {spark_type}" for column, spark_type in (position | source.columns).items())
-
-
-def choose_release(names: Sequence[str], setting: str = LATEST) -> str | None:
-    """The last name in code-point order for `latest`, else exactly the pinned name, if it exists."""
-    if setting == LATEST:
-        return max(names, default=None)
-    return setting if setting in names else None

@@ -94,9 +94,6 @@ class Location:
         """A child that no other run uses."""
         return self / f"{label}-{uuid.uuid4().hex[:16]}"
 
-    def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)
-
     def move_to(self, target: Location) -> None:
         """Rename, refusing to replace anything."""
         if target.exists():

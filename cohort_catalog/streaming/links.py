@@ -18,7 +18,10 @@ from cohort_catalog.storage import Location
 from cohort_catalog.streaming.job import StreamJob
 from cohort_catalog.streaming.tables import AppendTable, KeyedTable
 
+_FACT_SCHEMA = "fact_pos bigint, ll_nr bigint, variant_id bigint"
+_UNMATCHED_SCHEMA = "fact_pos bigint, participant_id string, variant_id bigint"
 _COUNT_SCHEMA = "assessment_id bigint, n_rows bigint, n_participants bigint"
+_LIST_SCHEMA = "variable_id bigint, variants string, n_variants bigint"
 
 
 class FactRekeying(StreamJob):
@@ -27,8 +30,8 @@ class FactRekeying(StreamJob):
     def __init__(self, folder: Location, release: Release):
         super().__init__(folder)
         self._participants = numbered_participants(release).drop("row_pos")
-        self._facts = AppendTable(folder / "facts", "fact_pos bigint, ll_nr bigint, variant_id bigint")
-        self._unmatched = AppendTable(folder / "quarantine", "fact_pos bigint, participant_id string, variant_id bigint")
+        self._facts = AppendTable(folder / "facts", _FACT_SCHEMA)
+        self._unmatched = AppendTable(folder / "quarantine", _UNMATCHED_SCHEMA)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         facts = batch.withColumnRenamed("row_pos", "fact_pos")
@@ -87,7 +90,7 @@ class VariantLists(StreamJob):
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self._lists = KeyedTable(folder / "lists", "variable_id bigint, variants string, n_variants bigint", "variable_id")
+        self._lists = KeyedTable(folder / "lists", _LIST_SCHEMA, "variable_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         links = drop_null_keys(stream, "variable_id", "variant_id")

@@ -14,6 +14,7 @@ from cohort_catalog.storage import Location
 from cohort_catalog.streaming.job import StreamJob
 from cohort_catalog.streaming.tables import AppendTable
 
+_FACT_SCHEMA = "release string, participant_id string, variant_id bigint"
 _VARIABLE_SCHEMA = "id bigint, release string, name string, label string, subvariable_of bigint, row_pos bigint"
 
 
@@ -23,7 +24,7 @@ class FactLanding(StreamJob):
     def __init__(self, folder: Location, source: SourceFolder):
         super().__init__(folder)
         self._source = source
-        self._facts = AppendTable(folder / "facts", "release string, participant_id string, variant_id bigint", "release")
+        self._facts = AppendTable(folder / "facts", _FACT_SCHEMA, partition_by="release")
         self._overlong = AppendTable(folder / "quarantine", "release string, record_text string")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -107,7 +107,7 @@ def _bucket(random: Random) -> dict[str, list[tuple]]:
     contents["r10/who.csv"].insert(3, contents["r10/who.csv"][0])
     contents["r11/variable.csv"] = [None]
     contents["../who.csv"] = contents["2022/who.csv"]
-    for path in ["old/who.csv", "_notes/../a b.txt"]:
+    for path in ["old", "old/who.csv", "who.csv/copy", "_notes/../a b.txt"]:
         contents[f"{LATEST_RELEASE}/{path}"] = ["", 'an "odd quote', "", "één"]
     contents[f"{LATEST_RELEASE}/"] = [None, "belongs to no object"]
 
@@ -165,6 +165,7 @@ def _as_csv(random: Random, listed: list[str], rows: list[list[str]], overlong:
     lines: list[str | None] = [record([listed[place] for place in order] + extras)]
     for row in rows:
         surplus = random.randrange(1, 3) if overlong and random.random() < 0.15 else -random.randrange(3)
-        cells = [row[place] for place in order] + random.choices([*TEXTS, "", "", "NA"], k=max(len(extras) + surplus, 0))
+        cells = [row[place] for place in order]
+        cells += random.choices([*TEXTS, "", "", "NA"], k=max(len(extras) + surplus, 0))
         lines += [record(cells), *random.choice([[], [], [], [], [""], ["  "]])]
     return lines

@@ -16,7 +16,7 @@ from cohort_catalog.sources.faults import OverlongRecords, strict
 from cohort_catalog.sources.folder import SourceFolder
 from cohort_catalog.sources.layout import VARIANT
 from cohort_catalog.sources.lines import UnclosedQuote
-from cohort_catalog.sources.release import choose_release
+from cohort_catalog.sources.store import choose_release
 from tests import awkward
 from tests.support import local_path, settings
 

@@ -1,19 +1,89 @@
 """Every ready-made query against its SQL statement, on realistic, awkward and empty tables."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor, wait
+
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
-from cohort_catalog.expected import has_expected_sql
-from tests.support import assert_matches_sql, ready_made_queries
+from cohort_catalog.expected import expected_sql, has_expected_sql
+from cohort_catalog.jobs.queries import publish_replace
+from tests import awkward
+from tests.support import assert_matches_sql, duckdb_over, ready_made_queries
 
 STATED = [query for query in ready_made_queries() if has_expected_sql(query)]
 UNSTATED = [query for query in ready_made_queries() if not has_expected_sql(query)]
 
+UNSCALABLE = {
+    "a join without keys": r"CartesianProduct|BroadcastNestedLoopJoin",
+    "a row-at-a-time Python function": r"BatchEvalPython",
+    "a window over a whole table": r"Window .*\n.*Sort .*\n.*Exchange SinglePartition",
+}
+
+
+@pytest.fixture(scope="module")
+def plans():
+    """The physical plan of every frame that is checkpointed, collected or written meanwhile."""
+    seen = []
+
+    def recording(action):
+        def record(frame, *arguments):
+            seen.append(frame._jdf.queryExecution().executedPlan().toString())
+            return action(frame, *arguments)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint))
+        patch.setattr(DataFrame, "collect", recording(DataFrame.collect))
+        patch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+        yield seen
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, plans):
+    """The selected comparisons, started ahead of their tests: one small query leaves most cores idle."""
+
+    def compare(query, folder):
+        assert_matches_sql(query, query(spark, folder), folder)
+
+    selected = [item.callspec.params for item in request.session.items if item.obj is test_query_matches_its_sql]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (each["query"], each["tables"]): pool.submit(compare, each["query"], request.getfixturevalue(each["tables"]))
+        for each in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", STATED)
-def test_query_matches_its_sql(spark, request, query, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(query, query(spark, folder), folder)
+def test_query_matches_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
+
+
+@pytest.mark.parametrize("step", UNSCALABLE)
+def test_no_plan_has_a_step_that_cannot_scale(comparisons, plans, step):
+    wait(comparisons.values())
+    assert [plan for plan in plans if re.search(UNSCALABLE[step], plan)] == []
+
+
+def test_such_steps_would_be_recognised(spark):
+    numbers = spark.range(9)
+    spark.udf.register("same", lambda value: value, "long")
+    examples = [
+        numbers.crossJoin(numbers),
+        numbers.selectExpr("same(id)"),
+        numbers.selectExpr("rank() OVER (ORDER BY -id)"),
+    ]
+    for pattern, example in zip(UNSCALABLE.values(), examples):
+        assert re.search(pattern, example._jdf.queryExecution().executedPlan().toString())
+
+
+def test_the_awkward_bucket_has_releases_of_every_verdict(awkward_dir):
+    verdicts = dict(row[:2] for row in duckdb_over(awkward_dir).sql(expected_sql(publish_replace)).fetchall())
+    assert set(verdicts.values()) == {"published", "invalid", "bad_lines", "incomplete"}
+    assert verdicts[awkward.LATEST_RELEASE] == verdicts["2023-12_fix"] == "published"
 
 
 @pytest.mark.parametrize("query", UNSTATED)

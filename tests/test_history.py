@@ -19,7 +19,13 @@ def test_merging_opens_and_closes_versions_and_merging_again_changes_nothing(spa
         VariableHistory(work).merge(name, release_of(spark, releases[name]))
     assert_same_rows(
         VariableHistory(work).table().select("variable_id", "valid_from", "valid_to", "name"),
-        [(1, "r1", "r2", "a"), (1, "r2", None, "changed"), (2, "r1", None, None), (3, "r1", "r2", "c"), (3, "r3", None, "c")],
+        [
+            (1, "r1", "r2", "a"),
+            (1, "r2", None, "changed"),
+            (2, "r1", None, None),
+            (3, "r1", "r2", "c"),
+            (3, "r3", None, "c"),
+        ],
     )
     with pytest.raises(ValueError, match="comes before r3"):
         VariableHistory(work).merge("r2b", release_of(spark, {}))

@@ -43,7 +43,8 @@ def test_numbering_spreads_a_dominant_value_over_tasks(spark):
 
 
 def test_the_first_row_wins_even_with_a_null_value(spark):
-    rows = local_table(spark, [("a", 2, "x"), ("a", 1, None), ("b", 5, "y"), (None, 0, "z")], "k string, at int, v string")
+    values = [("a", 2, "x"), ("a", 1, None), ("b", 5, "y"), (None, 0, "z")]
+    rows = local_table(spark, values, "k string, at int, v string")
     assert_same_rows(first_per_key(rows, ["k"], ["at"]), [("a", None), ("b", "y")])
 
 
@@ -127,7 +128,9 @@ def test_components_match_merging_sets_edge_by_edge(spark):
 def test_coverage_counts_match_checking_every_member(spark, tile):
     random = Random(5)
     members = [random.sample(range(-3, 12), random.randrange(12)) for _ in range(700)]
-    sets = [(random.choice("aaaaaabcd"), sorted(random.sample(range(-3, 15), random.randrange(1, 9)))) for _ in range(40)]
+    sets = [
+        (random.choice("aaaaaabcd"), sorted(random.sample(range(-3, 15), random.randrange(1, 9)))) for _ in range(40)
+    ]
     sets += [("nobody", [99]), ("nothing", [])]
     member_frame = local_table(spark, zip(members), "items array<bigint>")
     set_frame = local_table(spark, sets, "key string, items array<bigint>")

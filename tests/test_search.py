@@ -23,8 +23,9 @@ def weighted_words(folder):
         answers = connection.sql(
             "SELECT DISTINCT variable_id, unnest([enumeration_en, enumeration_nl]) FROM raw_enumeration"
         ).fetchall()
+    weights = search.FIELD_WEIGHTS.values()
     words = {
-        variable: Counter(word for text, weight in zip(texts, search.FIELD_WEIGHTS.values()) for word in split(text) * weight)
+        variable: Counter(word for text, weight in zip(texts, weights) for word in split(text) * weight)
         for variable, *texts in rows
         if variable is not None
     }
@@ -55,7 +56,8 @@ def test_ranking_matches_brute_force(spark, request, tables):
     for text in searches:
         expected = best_by_brute_force(words, text, 7)
         own = [row for row in found if row.search == text]
-        assert [(row.rank, row.variable_id) for row in own] == list(enumerate((variable for variable, _ in expected), 1))
+        assert [row.rank for row in own] == list(range(1, len(expected) + 1))
+        assert [row.variable_id for row in own] == [variable for variable, _ in expected]
         assert [row.score for row in own] == pytest.approx([score for _, score in expected], abs=1e-6)
 
 
