@@ -9,7 +9,7 @@ from cohort_catalog.cohort.participation import EVERYONE, facts, participants_pe
 from cohort_catalog.functions.id_lists import id_set
 from cohort_catalog.operators.coverage import count_holding_all, count_holding_any, count_holding_both
 from cohort_catalog.operators.frames import materialize
-from cohort_catalog.operators.relational import count_per_key, lookup
+from cohort_catalog.operators.relational import count_per_key, distinct_keys, lookup
 from cohort_catalog.plans import filing, variables
 from cohort_catalog.sources.release import Release
 
@@ -34,7 +34,7 @@ def complete_cases(release: Release) -> DataFrame:
     """Per subsection: the `n_variables` that are ever asked, and the `n_complete` participants asked them all."""
     asked = materialize(lookup(filing.memberships(release), variables.variant_sets(release), "variable_id", "inner"))
     complete = count_holding_all(
-        _members(release, EVERYONE), asked.selectExpr("subsection_name AS key", "variant_ids AS items")
+        _members(release, release.whatwhen), asked.selectExpr("subsection_name AS key", "variant_ids AS items")
     )
     sizes = count_per_key(asked, "subsection_name", name="n_variables")
     return sizes.join(complete.toDF("subsection_name", "n_complete"), "subsection_name")
@@ -55,18 +55,17 @@ def variant_sizes(release: Release) -> DataFrame:
 
 def variant_overlaps(release: Release) -> DataFrame:
     """For each pair of known variants that anyone did, the number who did both: `low, high, n_both`."""
-    overlaps = count_holding_both(_members(release, EVERYONE))
-    for side in ("low", "high"):
-        overlaps = overlaps.join(release.variant.selectExpr(f"variant_id AS {side}"), side, "left_semi")
-    return overlaps.select("low", "high", "n_both")
+    return count_holding_both(_members(release, release.variant)).select("low", "high", "n_both")
 
 
-def _members(release: Release, cohort: str) -> DataFrame:
-    return with_variants(release, cohort).selectExpr("variant_ids AS items")
+def _members(release: Release, relevant: DataFrame, cohort: str = EVERYONE) -> DataFrame:
+    """Each participant's variants as `items`, without the stray ids that the `relevant` table lacks."""
+    done = lookup(release.whowhen, distinct_keys(relevant, "variant_id"), "variant_id", "left_semi")
+    return with_variants(release.replace(whowhen=done), cohort).selectExpr("variant_ids AS items")
 
 
 def _with_participants(release: Release, rows: DataFrame, cohort: str) -> DataFrame:
     """Add `n_participants` for the rows' `variant_ids`. Rows with equal sets share one count."""
     sets = rows.where("variant_ids IS NOT NULL").selectExpr("variant_ids AS items")
-    counts = count_holding_any(_members(release, cohort), sets).toDF("variant_ids", "n_participants")
-    return lookup(rows, counts, "variant_ids").fillna(0, "n_participants")
+    counts = count_holding_any(_members(release, release.whatwhen, cohort), sets)
+    return lookup(rows, counts.toDF("variant_ids", "n_participants"), "variant_ids").fillna(0, "n_participants")

@@ -7,10 +7,12 @@ neighbours in a single task.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_catalog.operators.frames import materialize, materialize_measured
+from cohort_catalog.operators.frames import materialize, materialize_pass
 from cohort_catalog.operators.relational import lookup
 
 
@@ -18,8 +20,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each `node` with the lowest node, `component`, that undirected `a, b` edges connect it to."""
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
     links = materialize(links)
-    while True:
-        links, seen = materialize_measured(_small_star(materialize(_large_star(links))), moved=F.count_if("moved"))
+    for pass_nr in count(1):
+        relinked = _small_star(materialize(_large_star(links)))
+        links, seen = materialize_pass(relinked, pass_nr, moved=F.count_if("moved"))
         if not seen["moved"]:
             break
     centres = links.selectExpr("high AS node", "low")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import Any
 
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohort_catalog.storage import Location, shared_folder
+from cohort_catalog.storage import Location, shared_folder, workspace
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+PASSES_PER_TABLE = 4
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -25,9 +26,18 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, also returning whole-table aggregates taken in the same pass."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(frame.observe(observation, *named)), observation.get
+    return _measured(materialize, frame, metrics)
+
+
+def materialize_pass(frame: DataFrame, pass_nr: int, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize_measured` for the passes of a loop, counted from 1.
+
+    A checkpoint inherits the estimated size of its plan. Every self-join squares that number, until
+    planning stalls on its digits. So every few passes a table is written instead, whose size is known.
+    """
+    if pass_nr % PASSES_PER_TABLE:
+        return _measured(materialize, frame, metrics)
+    return _measured(lambda rows: write_table(rows, workspace(frame.sparkSession, "pass")), frame, metrics)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
@@ -70,9 +80,17 @@ def row_counts(column: str, frames: dict[str, DataFrame]) -> DataFrame:
     """The `n_rows` of each named frame, zero included, from one job."""
     spark = next(iter(frames.values())).sparkSession
     ones = labelled(column, {name: frame.selectExpr("1 AS n") for name, frame in frames.items()})
-    zeros = local_table(spark, [(name, 0) for name in frames], f"{column} string, n int").coalesce(1)
+    zeros = local_table(spark, [(name, 0) for name in frames], f"{column} string, n int")
     return ones.union(zeros).groupBy(column).agg(F.sum("n").alias("n_rows"))
 
 
+def _measured(
+    store: Callable[[DataFrame], DataFrame], frame: DataFrame, metrics: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    stored = store(frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    return stored, observation.get
+
+
 def _to_arrow(rows: Iterable[Sequence[Any]], struct: StructType) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))

@@ -7,14 +7,14 @@ one long chain would be quadratic.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from itertools import count, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_catalog.operators.frames import materialize, materialize_measured, union_all
+from cohort_catalog.operators.frames import materialize, materialize_pass, union_all
 from cohort_catalog.operators.relational import distinct_keys, drop_null_keys, lookup
 
 
@@ -33,12 +33,8 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     the parent it names, which is null or unknown. All three are null if the chain runs into a loop.
     """
     nodes = materialize(nodes)
-    levels = []
-    for jumps, further in pairwise(_jump_tables(nodes)):
-        if jumps.n_rows == further.n_rows:
-            break
-        levels.append(jumps.table)
-    endless = jumps.table.select("node")
+    *levels, last = _jump_tables(nodes, until=_outruns_every_chain)
+    endless = last.select("node")
 
     climbers = nodes.where("parent IS NOT NULL").join(endless, "node", "left_anti")
     climbers = climbers.selectExpr("node", "node AS top", "0 AS depth")
@@ -58,14 +54,10 @@ def subtree_totals(nodes: DataFrame, items: DataFrame) -> DataFrame:
     node and those together. A node on a loop has everything else on and below that loop under it.
     """
     nodes = materialize(nodes)
-    levels = []
-    for jumps, further in pairwise(_jump_tables(nodes)):
-        if _circles_every_loop(jumps, further):
-            break
-        levels.append(jumps.table)
+    *levels, last = _jump_tables(nodes, until=_circles_every_loop)
     # Each remaining jump lands on a loop, and a jump from there passes the loop's lowest id.
-    landings = jumps.table.selectExpr("node AS ancestor", "lowest AS loop")
-    endless = jumps.table.drop("lowest").join(landings, "ancestor")
+    landings = last.selectExpr("node AS ancestor", "lowest AS loop")
+    endless = last.drop("lowest").join(landings, "ancestor")
     on_loop = endless.selectExpr("ancestor AS node", "loop").distinct()
 
     held = drop_null_keys(items, "item").selectExpr("node", "item", "0L AS n_nodes")
@@ -98,13 +90,21 @@ def _totals(entries: DataFrame, key: str) -> DataFrame:
     return entries.groupBy(key).agg(F.expr("sum(n_nodes) - 1 AS n_descendants"), F.count("item").alias("n_items"))
 
 
-def _jump_tables(nodes: DataFrame) -> Iterator[_Jumps]:
+def _jump_tables(nodes: DataFrame, until: Callable[[_Jumps, _Jumps], bool]) -> Iterator[DataFrame]:
+    """Ever longer jumps, up to the first that passes a test against the one twice as long."""
+    for jumps, further in pairwise(_doubling_jumps(nodes)):
+        yield jumps.table
+        if until(jumps, further):
+            return
+
+
+def _doubling_jumps(nodes: DataFrame) -> Iterator[_Jumps]:
     """Jumps of 1, 2, 4, ... steps. A node drops out once its chain is shorter than the jump."""
     links = nodes.selectExpr("node", "parent AS ancestor", "parent AS lowest")
     table = links.join(nodes.selectExpr("node AS ancestor"), "ancestor", "left_semi")
-    while True:
-        table, seen = materialize_measured(
-            table, n_rows=F.count("*"), lowest_total=F.expr("sum(CAST(lowest AS DECIMAL(28, 0)))")
+    for pass_nr in count(1):
+        table, seen = materialize_pass(
+            table, pass_nr, n_rows=F.count("*"), lowest_total=F.expr("sum(CAST(lowest AS DECIMAL(28, 0)))")
         )
         yield _Jumps(table, **seen)
         onward = table.selectExpr("node AS ancestor", "ancestor AS next", "lowest AS next_lowest")
@@ -113,6 +113,11 @@ def _jump_tables(nodes: DataFrame) -> Iterator[_Jumps]:
         )
 
 
+def _outruns_every_chain(jumps: _Jumps, further: _Jumps) -> bool:
+    """Whether only nodes whose chain never ends are left."""
+    return jumps.n_rows == further.n_rows
+
+
 def _circles_every_loop(jumps: _Jumps, further: _Jumps) -> bool:
     """Whether `jumps` outruns every finite chain and every path to a loop, and is as long as any loop.
 

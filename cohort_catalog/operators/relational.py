@@ -14,11 +14,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
     Adaptive execution broadcasts a small `table` and otherwise splits hot keys over several tasks,
     but it only splits when both sides come straight out of a shuffle. A table that was just grouped
-    by the key would skip its shuffle, so the key is restated as an expression to keep it.
+    by the key would skip its shuffle, so it is made to keep it.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    restated = table.withColumn(keys[-1], F.expr(f"IF({keys[-1]} IS NULL, NULL, {keys[-1]})"))
-    return rows.join(restated, keys, how)
+    return rows.join(_forget_partitioning(table, keys[-1]), keys, how)
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -65,6 +64,11 @@ def nest(parents: DataFrame, key: str, *children: DataFrame) -> DataFrame:
     """
     elements = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), children)
     names = [column for column in elements.columns if column != key]
-    adopted = lookup(elements, parents.select(key), key, "left_semi")
+    adopted = _forget_partitioning(lookup(elements, parents.select(key), key, "left_semi"), key)
     lists = adopted.groupBy(key).agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in names))
     return parents.join(lists, key, "left").withColumns({name: F.coalesce(name, F.array()) for name in names})
+
+
+def _forget_partitioning(frame: DataFrame, key: str) -> DataFrame:
+    """The same rows, with `key` restated so that Spark no longer takes them to be partitioned by it."""
+    return frame.withColumn(key, F.expr(f"IF({key} IS NULL, NULL, {key})"))

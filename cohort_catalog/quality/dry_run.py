@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_catalog.operators.frames import local_table, write_table
-from cohort_catalog.operators.relational import count_per_key, drop_null_keys
-from cohort_catalog.plans import variables
+from cohort_catalog.operators.relational import count_per_key, distinct_keys, drop_null_keys, lookup
 from cohort_catalog.plans.catalog import row_for_row
 from cohort_catalog.quality.rules import TABLE_RULES, TYPES, violations
 from cohort_catalog.sources.csv_files import CsvFiles
@@ -21,15 +20,21 @@ from cohort_catalog.storage import Location
 def release_violations(release: Release, rules: Collection[str] = TABLE_RULES) -> DataFrame:
     """What `violations` would find in the release's built tables.
 
-    Generated ids, and references to them, are right by construction. Leaving them out saves every
-    sort of the build, and rows that a join would repeat are counted instead of made.
+    Generated ids, and references to them, are right by construction, and leaving them out saves every
+    sort of the build. Of the two large link tables only rows with a null or unknown variant can be at
+    fault, so only those are joined to anything.
     """
     scope = release.scope
-    listed = _variants_times_owners(variables.links(release), release.variable, "variable_id", scope)
+    known = distinct_keys(release.variant, *scope, "variant_id")
+
+    def stray(links: DataFrame, owner: str) -> DataFrame:
+        return lookup(links.select(*scope, owner, "variant_id"), known, known.columns, "left_anti")
+
+    listed = _times_owners(stray(release.whatwhen, "variable_id").distinct(), release.variable, "variable_id", scope)
     tables = [
         *row_for_row(release).items(),
         ("variable", listed.selectExpr(*scope, "CAST(variant_id AS STRING) AS variants", "copies")),
-        ("who_when", _variants_times_owners(release.whowhen, release.who, "participant_id", scope)),
+        ("who_when", _times_owners(stray(release.whowhen, "participant_id"), release.who, "participant_id", scope)),
     ]
     return violations(tables, rules, scope)
 
@@ -50,7 +55,7 @@ def validate_releases(files: CsvFiles, report: Location) -> DataFrame:
     return counts.groupBy("release", "rule").agg(F.sum("n_rows").alias("n_violations"))
 
 
-def _variants_times_owners(links: DataFrame, owners: DataFrame, key: str, scope: tuple[str, ...]) -> DataFrame:
+def _times_owners(links: DataFrame, owners: DataFrame, key: str, scope: tuple[str, ...]) -> DataFrame:
     """How many rows, as `copies`, each `variant_id` would have in the join of links and their owners."""
     owner_rows = count_per_key(drop_null_keys(owners, key), *scope, key, name="n_owners")
     joined = count_per_key(links, *scope, key, "variant_id").join(owner_rows, [*scope, key])

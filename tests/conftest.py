@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from cohort_catalog.session import build_session
 from cohort_catalog.storage import Location
-from tests import awkward
+from tests import awkward, support
 
 # Every example costs Spark jobs, so the properties get few but large examples.
 hypothesis.settings.register_profile(
@@ -61,3 +61,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def work(spark: SparkSession, tmp_path: Path) -> Location:
     """The test's own `tmp_path`, as the library takes it."""
     return Location.of(spark, tmp_path)
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with support.settings(spark, support.AS_IF_LARGE):
+        yield
