@@ -2,7 +2,7 @@
 
 from cohort_catalog.jobs.publish import Catalog
 from cohort_catalog.jobs.refresh import Settings, refresh
-from cohort_catalog.plans.catalog import build_tables
+from cohort_catalog.plans.catalog import CatalogTables
 from cohort_catalog.session import build_session
 from cohort_catalog.sources.bucket import Bucket
 from cohort_catalog.sources.folder import SourceFolder
@@ -14,12 +14,12 @@ __version__ = "0.1.0"
 __all__ = [
     "Bucket",
     "Catalog",
+    "CatalogTables",
     "Location",
     "Release",
     "Settings",
     "SourceFolder",
     "build_session",
-    "build_tables",
     "parquet_release",
     "refresh",
 ]

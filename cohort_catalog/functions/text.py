@@ -20,9 +20,9 @@ def mentions(term: str, *columns: str) -> Column:
 
 def plain_form(name: str) -> Column:
     """The name in Unicode form NFC, without outer spaces, in lower case."""
-    # Spark has no built-in Unicode normalisation.
-    compose = F.pandas_udf(lambda names: names.str.normalize("NFC"), "string")
-    return F.lower(F.trim(compose(name)))
+    # Spark has no function for Unicode normalisation, but it ships the ICU library for its collations.
+    composed = F.expr(f"IF({name} IS NULL, NULL, java_method('com.ibm.icu.text.Normalizer', 'compose', {name}, false))")
+    return F.lower(F.trim(composed))
 
 
 def code_text(column: str) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,20 +12,43 @@ from cohort_catalog.model import ENTITIES
 from cohort_catalog.operators.frames import materialize
 from cohort_catalog.operators.numbering import number_rows
 from cohort_catalog.plans import code_lists, filing, participants, variables
-from cohort_catalog.session import together
+from cohort_catalog.session import once
 from cohort_catalog.sources.release import Release
 
 
-def build_tables(release: Release) -> dict[str, DataFrame]:
-    """The twelve tables by entity name, as `published_columns` leaves them. Nothing is validated."""
-    of_variables, of_participants, lists = together(
-        release.spark,
-        lambda: _variable_tables(release),
-        lambda: _participant_tables(release),
-        lambda: code_lists.build_all(release),
-    )
-    built = of_variables | of_participants | lists
-    return {entity: published_columns(entity, built[entity], release.scope) for entity in ENTITIES}
+class CatalogTables(Mapping[str, DataFrame]):
+    """The twelve tables by entity name, as `published_columns` leaves them. Nothing is validated.
+
+    A table, and the numberings it rests on, are built once, when first asked for. Threads may ask at
+    the same time, so small tables can be written while the large ones are still being sorted.
+    """
+
+    def __init__(self, release: Release):
+        self._scope = release.scope
+        # Four tables need only the filing, so the long definitions are parsed just once for them.
+        filed = once(lambda: release.replace(variable=materialize(filing.filing_columns(release))))
+        sections = once(lambda: filing.section(filed()))
+        subsections = once(lambda: filing.sub_section(filed()))
+        numbered = once(lambda: participants.numbered_participants(release, *participants.PUBLISHED_NAMES))
+        self._builders = {
+            **{entity: partial(build, release) for entity, build in code_lists.BUILDERS.items()},
+            "section": sections,
+            "sub_section": subsections,
+            "tree": once(lambda: filing.tree(filed(), sections(), subsections())),
+            "subsection_variable": once(lambda: filing.subsection_variable(filed(), subsections())),
+            "variable": lambda: variables.variable(release, subsections()),
+            "who": lambda: participants.who(numbered()),
+            "who_when": once(lambda: participants.numbered_facts(release, numbered())),
+        }
+
+    def __getitem__(self, entity: str) -> DataFrame:
+        return published_columns(entity, self._builders[entity](), self._scope)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(ENTITIES)
+
+    def __len__(self) -> int:
+        return len(ENTITIES)
 
 
 def row_for_row(release: Release) -> dict[str, DataFrame]:
@@ -31,7 +57,7 @@ def row_for_row(release: Release) -> dict[str, DataFrame]:
     `variable` therefore lacks its two lists, and `who` its `ll_nr`.
     """
     renamed = {"variable": variables.renamed(release.variable), "who": participants.who(release.who)}
-    return code_lists.build_all(release) | renamed
+    return {entity: build(release) for entity, build in code_lists.BUILDERS.items()} | renamed
 
 
 def published_columns(entity: str, table: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
@@ -60,27 +86,3 @@ def with_generated_key(entity: str, table: DataFrame) -> DataFrame:
     told_apart = table.toDF(*places).withColumn("copy", F.monotonically_increasing_id())
     numbered = number_rows(told_apart, [*places, "copy"], key.name)
     return numbered.selectExpr(f"CAST({key.name} AS STRING)", *places).toDF(key.name, *table.columns)
-
-
-def _variable_tables(release: Release) -> dict[str, DataFrame]:
-    # Four tables need only the filing, so the long definitions are parsed just once for them.
-    filed = release.replace(variable=materialize(filing.filing_columns(release)))
-    sections, subsections = together(release.spark, lambda: filing.section(filed), lambda: filing.sub_section(filed))
-    tree, bridge, variable = together(
-        release.spark,
-        lambda: filing.tree(filed, sections, subsections),
-        lambda: filing.subsection_variable(filed, subsections),
-        lambda: variables.variable(release, subsections),
-    )
-    return {
-        "section": sections,
-        "sub_section": subsections,
-        "tree": tree,
-        "subsection_variable": bridge,
-        "variable": variable,
-    }
-
-
-def _participant_tables(release: Release) -> dict[str, DataFrame]:
-    numbered = participants.numbered_participants(release, *participants.PUBLISHED_NAMES)
-    return {"who": participants.who(numbered), "who_when": participants.numbered_facts(release, numbered)}

@@ -42,7 +42,3 @@ BUILDERS = {
     "variant": variant,
     "variable_enum": variable_enum,
 }
-
-
-def build_all(release: Release) -> dict[str, DataFrame]:
-    return {entity: build(release) for entity, build in BUILDERS.items()}

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from operator import call
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -53,3 +55,14 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps `concurrently`."""
     return concurrently(spark, call, steps)
+
+
+def once(step: Callable[[], Result]) -> Callable[[], Result]:
+    """Share a step between concurrent callers: the first runs it, and the others wait for its result."""
+    remembered, lock = cache(step), Lock()
+
+    def shared() -> Result:
+        with lock:
+            return remembered()
+
+    return shared

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohort_catalog.operators.frames import local_table, row_counts, union_all
 from cohort_catalog.plans import code_lists
-from cohort_catalog.plans.catalog import build_tables
+from cohort_catalog.plans.catalog import CatalogTables
 from cohort_catalog.session import concurrently
 from cohort_catalog.sinks.bundle import Bundle, count_empty_cells, write_bundle
 from cohort_catalog.sinks.extras import count_extra_values, extra_names, spread_extras
@@ -53,4 +53,4 @@ def pass_through_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bundle(spark: SparkSession, data_dir: str) -> Bundle:
-    return write_bundle(build_tables(parquet_release(spark, data_dir)), workspace(spark, "bundle"))
+    return write_bundle(CatalogTables(parquet_release(spark, data_dir)), workspace(spark, "bundle"))

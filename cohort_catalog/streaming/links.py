@@ -12,6 +12,7 @@ from cohort_catalog.operators.relational import count_per_key, drop_null_keys, l
 from cohort_catalog.operators.skew import salted_join
 from cohort_catalog.plans.participants import numbered_participants
 from cohort_catalog.plans.variables import variant_assessments
+from cohort_catalog.session import together
 from cohort_catalog.sinks.versions import VersionedFolder
 from cohort_catalog.sources.release import Release
 from cohort_catalog.storage import Location
@@ -36,8 +37,11 @@ class FactRekeying(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         facts = batch.withColumnRenamed("row_pos", "fact_pos")
         matched = materialize(salted_join(facts, self._participants, ["participant_id"], "fact_pos", "left"))
-        self._unmatched.append(matched.where("ll_nr IS NULL").drop("ll_nr"), batch_id)
-        self._facts.append(matched.where("ll_nr IS NOT NULL").drop("participant_id"), batch_id)
+        together(
+            self.spark,
+            lambda: self._unmatched.append(matched.where("ll_nr IS NULL").drop("ll_nr"), batch_id),
+            lambda: self._facts.append(matched.where("ll_nr IS NOT NULL").drop("participant_id"), batch_id),
+        )
 
     def table(self) -> DataFrame:
         return self._facts.read()

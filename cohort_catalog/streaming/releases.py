@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohort_catalog.operators.frames import materialize_measured, stored_table
 from cohort_catalog.operators.relational import drop_null_keys, first_per_key
+from cohort_catalog.session import together
 from cohort_catalog.sinks.versions import VersionedFolder
 from cohort_catalog.sources.folder import SourceFolder
 from cohort_catalog.sources.layout import VARIABLE, WHOWHEN
@@ -29,8 +30,11 @@ class FactLanding(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         files = self._source.open(self._source.files(WHOWHEN), lines=batch)
-        self._overlong.append(files.fields().where("overlong").select("release", "record_text"), batch_id)
-        self._facts.append(files.rows(WHOWHEN).drop("row_pos"), batch_id)
+        together(
+            self.spark,
+            lambda: self._overlong.append(files.fields().where("overlong").select("release", "record_text"), batch_id),
+            lambda: self._facts.append(files.rows(WHOWHEN).drop("row_pos"), batch_id),
+        )
 
     def table(self) -> DataFrame:
         return self._facts.read().select("release", "participant_id", "variant_id")
