@@ -12,8 +12,9 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from cohort_catalog import __version__
+from cohort_catalog.jobs.archive import backfill
 from cohort_catalog.jobs.download import download
-from cohort_catalog.jobs.refresh import Settings, backfill, refresh
+from cohort_catalog.jobs.refresh import Settings, refresh
 from cohort_catalog.jobs.transform import REPORTS
 from cohort_catalog.quality.dry_run import validate_releases
 from cohort_catalog.session import build_session

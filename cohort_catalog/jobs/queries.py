@@ -7,10 +7,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohort_catalog.jobs.archive import backfill, replay
 from cohort_catalog.jobs.download import describe_copies, download
 from cohort_catalog.jobs.publish import Catalog
-from cohort_catalog.jobs.refresh import RunReport, Settings, backfill, refresh, replay
-from cohort_catalog.jobs.status import Status
+from cohort_catalog.jobs.refresh import Settings, refresh
+from cohort_catalog.jobs.status import RunReport, Status
 from cohort_catalog.model import ENTITIES
 from cohort_catalog.operators.frames import labelled, local_table
 from cohort_catalog.sinks.bundle import Bundle

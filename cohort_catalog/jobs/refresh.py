@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from cohort_catalog.jobs.download import download
-from cohort_catalog.jobs.publish import Catalog, PublishedVersion
-from cohort_catalog.jobs.status import Refused, Status
+from cohort_catalog.jobs.publish import Catalog
+from cohort_catalog.jobs.status import Refused, RunReport, Status
 from cohort_catalog.jobs.transform import transform
-from cohort_catalog.session import concurrently
 from cohort_catalog.sinks.bundle import Bundle
 from cohort_catalog.sources.bucket import Bucket
 from cohort_catalog.sources.folder import SourceFolder
@@ -47,18 +45,6 @@ class Settings:
             raise ValueError("the download stage needs a bucket_dir")
 
 
-@dataclass(frozen=True)
-class RunReport:
-    release: str | None
-    status: Status
-    failed_stage: str | None = None
-    reason: str | None = None
-
-    @property
-    def succeeded(self) -> bool:
-        return self.failed_stage is None
-
-
 def refresh(spark: SparkSession, settings: Settings) -> RunReport:
     """Run the stages that are switched on, stopping at the first that fails."""
     source, target = Location.of(spark, settings.source_dir), Location.of(spark, settings.target_dir)
@@ -97,37 +83,3 @@ def refresh(spark: SparkSession, settings: Settings) -> RunReport:
         log.exception("the %s stage failed on release %s", stage, release)
         return RunReport(release, Status.FAILED, stage, str(error))
     return RunReport(release, status)
-
-
-def replay(source: SourceFolder, target: Location, catalog: Catalog) -> Iterator[RunReport]:
-    """Refresh from every release in name order, reporting after each attempt.
-
-    The outcome is that of one refresh per release. Only the switches need to happen in order, so
-    the releases are transformed in one pass and then delivered and validated side by side.
-    """
-    outcomes = transform(source, source.releases(), target)
-
-    def prepare(release: str) -> PublishedVersion | RunReport:
-        outcome = outcomes[release]
-        if isinstance(outcome, Refused):
-            return RunReport(release, outcome.status, "transform", str(outcome))
-        try:
-            return catalog.prepare(outcome)
-        except Refused as refusal:
-            return RunReport(release, refusal.status, "upload", str(refusal))
-
-    for prepared in concurrently(source.spark, prepare, outcomes):
-        if isinstance(prepared, RunReport):
-            log.error("the %s stage refused release %s: %s", prepared.failed_stage, prepared.release, prepared.reason)
-            yield prepared
-        else:
-            yield RunReport(catalog.switch_to(prepared).release, Status.PUBLISHED)
-
-
-def backfill(source: SourceFolder, archive: Location, releases: list[str] | None = None) -> list[Bundle]:
-    """Transform some or all complete releases, however faulty, into `<archive>/<release>`.
-
-    Running a release again replaces its own bundle and no other.
-    """
-    outcomes = transform(source, source.releases() if releases is None else releases, archive, debug=True)
-    return [outcome for outcome in outcomes.values() if isinstance(outcome, Bundle)]
