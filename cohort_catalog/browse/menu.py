@@ -27,9 +27,7 @@ def section_menu(release: Release) -> DataFrame:
     listed = lookup(paths, entries, "subsection_name").selectExpr(
         "section_name AS name", "struct(id, name, wiki, coalesce(n_variables, 0) AS n_variables) AS subsections"
     )
-    reached = members.join(paths, "subsection_name").groupBy(F.col("section_name").alias("name"))
-    totals = reached.agg(F.count_distinct("variable_id").alias("n_variables"))
-    menu = nest(sections, "name", listed).join(totals, "name", "left")
+    menu = nest(sections, "name", listed).join(_variables_per_section(members, paths), "name", "left")
     return menu.selectExpr("id", "name", "subsections", "coalesce(n_variables, 0) AS n_variables")
 
 
@@ -46,3 +44,17 @@ def subsection_sizes(release: Release, assessments: Sequence[str]) -> DataFrame:
     return with_computed_columns("subsection_variable", numbered).selectExpr(
         "subsection_agg", "subsection_name AS name", "n_variables", "n_matching"
     )
+
+
+def _variables_per_section(members: DataFrame, paths: DataFrame) -> DataFrame:
+    """Each section `name` with the distinct `n_variables` of all its subsections.
+
+    A large subsection is under many sections, so its variables are not paired with those one by one.
+    One variable stands for all that have the same one or two subsections.
+    """
+    filed_as = "struct(min(subsection_name), max(subsection_name), IF(count(*) > 2, variable_id, NULL)) AS filed_as"
+    alike = members.groupBy("variable_id").agg(F.expr(filed_as)).groupBy("filed_as")
+    stand_ins = alike.agg(F.min("variable_id").alias("variable_id"), F.count("*").alias("n_alike"))
+    reached = members.join(stand_ins, "variable_id").join(paths, "subsection_name")
+    distinct = reached.selectExpr("section_name AS name", "variable_id", "n_alike").distinct()
+    return distinct.groupBy("name").agg(F.sum("n_alike").alias("n_variables"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohort_catalog.cohort.participation import EVERYONE, facts, participants_per_id, with_variants
 from cohort_catalog.functions.id_lists import id_set
 from cohort_catalog.operators.coverage import count_holding_all, count_holding_any, count_holding_both
-from cohort_catalog.operators.frames import materialize
+from cohort_catalog.operators.frames import materialize, materialize_as_table
 from cohort_catalog.operators.relational import count_per_key, distinct_keys, lookup
 from cohort_catalog.plans import filing, variables
 from cohort_catalog.sources.release import Release
@@ -33,9 +33,8 @@ def assessment_grid(release: Release, cohort: str) -> DataFrame:
 def complete_cases(release: Release) -> DataFrame:
     """Per subsection: the `n_variables` that are ever asked, and the `n_complete` participants asked them all."""
     asked = materialize(lookup(filing.memberships(release), variables.variant_sets(release), "variable_id", "inner"))
-    complete = count_holding_all(
-        _members(release, release.whatwhen), asked.selectExpr("subsection_name AS key", "variant_ids AS items")
-    )
+    sets = asked.selectExpr("subsection_name AS key", "variant_ids AS items")
+    complete = count_holding_all(_members(release, _asking_variants(release)), sets)
     sizes = count_per_key(asked, "subsection_name", name="n_variables")
     return sizes.join(complete.toDF("subsection_name", "n_complete"), "subsection_name")
 
@@ -58,14 +57,19 @@ def variant_overlaps(release: Release) -> DataFrame:
     return count_holding_both(_members(release, release.variant)).select("low", "high", "n_both")
 
 
-def _members(release: Release, relevant: DataFrame, cohort: str = EVERYONE) -> DataFrame:
-    """Each participant's variants as `items`, without the stray ids that the `relevant` table lacks."""
-    done = lookup(release.whowhen, distinct_keys(relevant, "variant_id"), "variant_id", "left_semi")
+def _members(release: Release, variants: DataFrame, cohort: str = EVERYONE) -> DataFrame:
+    """As `items`, each participant's share of the given variants. Stray ids would only widen the bitmaps."""
+    done = lookup(release.whowhen, variants, "variant_id", "left_semi")
     return with_variants(release.replace(whowhen=done), cohort).selectExpr("variant_ids AS items")
 
 
+def _asking_variants(release: Release) -> DataFrame:
+    """Stored, so that Spark sees how few they are and does not shuffle the facts to meet them."""
+    return materialize_as_table(distinct_keys(release.whatwhen, "variant_id"))
+
+
 def _with_participants(release: Release, rows: DataFrame, cohort: str) -> DataFrame:
     """Add `n_participants` for the rows' `variant_ids`. Rows with equal sets share one count."""
     sets = rows.where("variant_ids IS NOT NULL").selectExpr("variant_ids AS items")
-    counts = count_holding_any(_members(release, release.whatwhen, cohort), sets)
+    counts = count_holding_any(_members(release, _asking_variants(release), cohort), sets)
     return lookup(rows, counts.toDF("variant_ids", "n_participants"), "variant_ids").fillna(0, "n_participants")

@@ -17,8 +17,7 @@ def suggest_section(spark: SparkSession, data_dir: str) -> DataFrame:
     role = F.expr("CASE WHEN section_name IS NULL THEN 'unfiled' WHEN row_pos % 5 = 0 THEN 'test' ELSE 'train' END")
     rows = parquet_release(spark, data_dir).variable.withColumn("role", role)
     model = write_table(learn_sections(rows.where("role = 'train'")), workspace(spark, "section_model"))
-    suggested = suggest_sections(model, rows.where("role <> 'train'").drop("section_name"))
-    return suggested.select("row_pos", "variable_id", "role", "suggested_section")
+    return suggest_sections(model, rows.where("role <> 'train'"), key=["row_pos", "variable_id", "role"])
 
 
 def followup_propensity(spark: SparkSession, data_dir: str) -> DataFrame:

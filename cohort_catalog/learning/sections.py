@@ -7,6 +7,8 @@ words of a variable: it need not fit in memory, however large the vocabulary gro
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,18 +40,17 @@ def learn_sections(filed: DataFrame) -> DataFrame:
     return weighed.selectExpr("word", "section_name", f"bigint({_SCALE} * {weight}) AS weight")
 
 
-def suggest_sections(model: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add `suggested_section` to rows with a `row_pos` and the wording columns.
+def suggest_sections(model: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `suggested_section` for each row, beside the `key` columns that tell the rows apart.
 
     A row without any known word gets the commonest section, and null only if the model is empty.
     """
-    spread = rows.repartition(n_compute_tasks(rows.sparkSession), "row_pos")
-    evidence = lookup(_words(spread, "row_pos"), model, "word")
-    scores = evidence.groupBy("row_pos", "section_name").agg(F.sum("weight").alias("score"))
-    best = scores.groupBy("row_pos").agg(F.expr("max(struct(score, section_name)).section_name AS suggested_section"))
-    return rows.join(best, "row_pos")
+    spread = rows.repartition(n_compute_tasks(rows.sparkSession), *key)
+    evidence = lookup(_words(spread, *key), model, "word")
+    scores = evidence.groupBy(*key, "section_name").agg(F.sum("weight").alias("score"))
+    return scores.groupBy(*key).agg(F.expr("max(struct(score, section_name)).section_name AS suggested_section"))
 
 
-def _words(rows: DataFrame, keep: str) -> DataFrame:
+def _words(rows: DataFrame, *keep: str) -> DataFrame:
     own = F.array_distinct(words(F.concat_ws(" ", *WORDING)))
-    return rows.select(keep, F.explode(F.array_append(own, _ANY_ROW)).alias("word"))
+    return rows.select(*keep, F.explode(F.array_append(own, _ANY_ROW)).alias("word"))

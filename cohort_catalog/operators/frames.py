@@ -24,6 +24,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but later plans know the real size; a checkpoint inherits its plan's estimate."""
+    return write_table(frame, workspace(frame.sparkSession, "step"))
+
+
 def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, also returning whole-table aggregates taken in the same pass."""
     return _measured(materialize, frame, metrics)
@@ -32,12 +37,10 @@ def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
 def materialize_pass(frame: DataFrame, pass_nr: int, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize_measured` for the passes of a loop, counted from 1.
 
-    A checkpoint inherits the estimated size of its plan. Every self-join squares that number, until
-    planning stalls on its digits. So every few passes a table is written instead, whose size is known.
+    Every self-join squares the estimated size, until planning stalls on its digits. So every few
+    passes the slower `materialize_as_table` is used, which resets it.
     """
-    if pass_nr % PASSES_PER_TABLE:
-        return _measured(materialize, frame, metrics)
-    return _measured(lambda rows: write_table(rows, workspace(frame.sparkSession, "pass")), frame, metrics)
+    return _measured(materialize if pass_nr % PASSES_PER_TABLE else materialize_as_table, frame, metrics)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -72,9 +72,9 @@ def with_computed_columns(entity: str, table: DataFrame) -> DataFrame:
 
 
 def with_generated_key(entity: str, table: DataFrame) -> DataFrame:
-    """Add the key that an entity declares but its source lacks; the same input gives the same keys.
+    """Add the key that an entity declares but its source lacks; the same rows give the same keys.
 
-    A row's place in its file is unique already. Rows that no longer have one are numbered in the
+    A row's `row_pos` is unique already. Rows that no longer have one are numbered in the
     order of their values, where it cannot matter which of two equal rows comes first.
     """
     key = ENTITIES[entity].key

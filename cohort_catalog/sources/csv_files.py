@@ -98,10 +98,10 @@ class CsvFiles:
         """Every record, blank ones too, unparsed."""
         return self._read_records(self.files) if self.files else local_table(self.spark, [], RECORD_SCHEMA)
 
-    def fields(self) -> DataFrame:
-        """The records that are not blank, cut into `fields`, beside what their header says."""
-        filled = self.records().where("trim(record_text) <> ''")
-        split = filled.selectExpr("*", f"{cells.split_fields('record_text')} AS fields")
+    def fields(self, keep_blank: bool = False) -> DataFrame:
+        """The records cut into `fields`, beside what their header says. A blank record is no row."""
+        records = self.records() if keep_blank else self.records().where("trim(record_text) <> ''")
+        split = records.selectExpr("*", f"{cells.split_fields('record_text')} AS fields")
         headers = local_lookup(self.spark, map(_header_row, self.files), _HEADER_SCHEMA)
         return split.join(headers, "object_key").selectExpr("*", "size(fields) > n_expected AS overlong")
 

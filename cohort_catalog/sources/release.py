@@ -19,7 +19,8 @@ class Release:
     """The nine source tables, each opened on first use.
 
     Tables have their file's columns in lower case, and `row_pos`, which rises in file order. Nothing
-    else is assumed: any value may be null, repeat or refer to nothing.
+    else is assumed: any value may be null, repeat or refer to nothing. Order by `row_pos` but do not
+    join on it, since in CSV files its values depend on how each scan is split.
 
     With a `scope`, the tables hold several releases side by side, told apart by those columns, and
     the builders and checks treat each release on its own in the same pass.

@@ -12,13 +12,13 @@ from hypothesis import strategies as st
 
 from cohort_catalog.functions import cells
 from cohort_catalog.operators.frames import local_table
-from cohort_catalog.sources.faults import OverlongRecords, strict
+from cohort_catalog.sources.faults import OverlongRecords, overlong_records, strict
 from cohort_catalog.sources.folder import SourceFolder
 from cohort_catalog.sources.layout import VARIANT
 from cohort_catalog.sources.lines import UnclosedQuote
 from cohort_catalog.sources.store import choose_release
-from tests import awkward
-from tests.support import local_path, settings
+from tests import awkward, golden
+from tests.support import assert_same_rows, local_path, settings
 
 HEADER = "VARIANT_ID,NAME,ASSESSMENT_ID\n"
 
@@ -107,3 +107,10 @@ def test_latest_is_the_last_name_and_a_pin_must_match_exactly():
     assert choose_release(["2023-12", "2023-12_fix"], "2023-12") == "2023-12"
     assert choose_release(["2023-12"], "2023") is None
     assert choose_release([]) is None
+
+
+def test_overlong_records_get_their_place_also_when_files_share_a_task(spark, work, tmp_path):
+    golden.write_release(tmp_path / "r1", golden.appended("gender.csv", "", "3,other,", "4,fine", "5,x,y,z"))
+    with settings(spark, {"spark.sql.files.minPartitionNum": 1}):
+        found = overlong_records(SourceFolder(work).read()).select("file", "record_nr", "n_fields")
+        assert_same_rows(found, [("gender.csv", 4, 3), ("gender.csv", 6, 4)])
