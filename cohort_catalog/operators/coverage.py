@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -135,27 +134,45 @@ def _sum_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_tile(blocks: pa.Table, sets: pa.Table) -> pa.Table:
-    """Per key: OR the bitmaps within each of its sets, AND the sets, and count what is left."""
+    """One row per key, with the count of its holders and, if the key comes in pieces, their bitmap."""
     sets = sets.sort_by("key")
     wanted = sets["items"].combine_chunks()
     items, rows = np.unique(wanted.flatten().to_numpy(), return_inverse=True)
     rows_per_set = np.split(rows, np.cumsum(wanted.value_lengths().to_numpy()))
-
-    bitmaps = [np.zeros((len(items), 0), dtype=np.uint64)]
-    for held, bits in zip(blocks["items"].to_pylist(), blocks["bits"].to_pylist()):
-        block = np.frombuffer(bits, dtype=np.uint64).reshape(len(held), -1)
-        _, wanted_rows, block_rows = np.intersect1d(items, held, return_indices=True)
-        bitmaps.append(np.zeros((len(items), block.shape[1]), dtype=np.uint64))
-        bitmaps[-1][wanted_rows] = block[block_rows]
-    matrix = np.hstack(bitmaps)
+    matrix = _join_blocks(blocks, items)
 
     firsts, counts, pieces = [], [], []
     for _, group in groupby(enumerate(sets["key"].to_pylist()), key=itemgetter(1)):
         places = [place for place, _ in group]
-        holders = reduce(np.bitwise_and, (np.bitwise_or.reduce(matrix[rows_per_set[place]]) for place in places))
+        holders = _holders_of_all(matrix, [rows_per_set[place] for place in places])
         firsts.append(places[0])
         counts.append(int(np.bitwise_count(holders).sum()))
         pieces.append(holders.view(np.int64) if sets["in_pieces"][places[0]].as_py() else None)
     keys = sets.select(["key", "band"]).take(pa.array(firsts, pa.int64()))
     counted = keys.append_column("n_members", pa.array(counts, pa.int64()))
     return counted.append_column("holders", pa.array(pieces, pa.list_(pa.int64())))
+
+
+def _join_blocks(blocks: pa.Table, items: np.ndarray) -> np.ndarray:
+    """One row of bits per item, running over the members of all the blocks."""
+    bitmaps = [np.zeros((len(items), 0), dtype=np.uint64)]
+    for held, bits in zip(blocks["items"].to_pylist(), blocks["bits"].to_pylist()):
+        block = np.frombuffer(bits, dtype=np.uint64).reshape(len(held), -1)
+        _, wanted_rows, block_rows = np.intersect1d(items, held, return_indices=True)
+        bitmaps.append(np.zeros((len(items), block.shape[1]), dtype=np.uint64))
+        bitmaps[-1][wanted_rows] = block[block_rows]
+    return np.hstack(bitmaps)
+
+
+def _holders_of_all(matrix: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+    """OR the rows within each set and AND the sets, skipping any that contains a smaller one."""
+    smallest, *others = sorted(sets, key=len)
+    holders, applied = np.bitwise_or.reduce(matrix[smallest]), [set(smallest.tolist())]
+    for rows in others:
+        own = set(rows.tolist())
+        if not any(map(own.issuperset, applied)):
+            holders &= np.bitwise_or.reduce(matrix[rows])
+            applied.append(own)
+            if not holders.any():
+                break
+    return holders
