@@ -1,4 +1,4 @@
-"""The command line. Every command takes the same JSON file of refresh settings."""
+"""The command line: jobs, which take a JSON file of settings and print their outcome as JSON, and queries."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from cohort_catalog.jobs.download import download
 from cohort_catalog.jobs.refresh import Settings, refresh
 from cohort_catalog.jobs.transform import REPORTS
 from cohort_catalog.quality.dry_run import validate_releases
+from cohort_catalog.ready_made import ready_made_queries
 from cohort_catalog.session import build_session
 from cohort_catalog.sources.bucket import Bucket
 from cohort_catalog.sources.csv_files import gaps
@@ -29,18 +30,39 @@ log = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, print its outcome as JSON, and return the exit status."""
+    """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(options.log_level)
+    return options.run(options)
+
+
+def _run_job(options: argparse.Namespace) -> int:
     settings = Settings(**json.loads(options.settings.read_text(encoding="utf-8")))
     if options.release:
         settings = replace(settings, release=options.release)
-    succeeded, outcome = _COMMANDS[options.command](build_session(), settings)
+    succeeded, outcome = options.job(build_session(), settings)
     print(json.dumps(outcome, ensure_ascii=False))
     return 0 if succeeded else 1
 
 
+def _list_queries(options: argparse.Namespace) -> int:
+    """List the ready-made queries."""
+    for name, query in ready_made_queries().items():
+        print(f"{name:35}{query.__doc__.splitlines()[0]}")
+    return 0
+
+
+def _run_query(options: argparse.Namespace) -> int:
+    """Run a ready-made query on a folder of input tables."""
+    result = ready_made_queries()[options.name](build_session(), options.data_dir)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+    return 0
+
+
 def _refresh(spark: SparkSession, settings: Settings) -> tuple[bool, dict]:
     """Download, transform and publish one release."""
     report = refresh(spark, settings)
@@ -74,18 +96,23 @@ def _backfill(spark: SparkSession, settings: Settings) -> tuple[bool, dict]:
     return True, {bundle.origin.release: str(bundle.folder) for bundle in bundles}
 
 
-_COMMANDS = {"refresh": _refresh, "validate": _validate, "backfill": _backfill}
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohort-catalog", description="Maintain a cohort study's data catalogue.")
     parser.add_argument("--version", action="version", version=__version__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, run in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__)
-        command.set_defaults(release=None)
+    parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    for name, job in {"refresh": _refresh, "validate": _validate, "backfill": _backfill}.items():
+        command = commands.add_parser(name, help=job.__doc__)
+        command.set_defaults(run=_run_job, job=job, release=None)
         command.add_argument("settings", type=Path, help="JSON file of settings")
-        command.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
-        if run is not _backfill:
+        if job is not _backfill:
             command.add_argument("--release", help="use this release instead of the one in the settings")
+
+    commands.add_parser("list", help=_list_queries.__doc__).set_defaults(run=_list_queries)
+    query = commands.add_parser("query", help=_run_query.__doc__)
+    query.set_defaults(run=_run_query)
+    query.add_argument("name", choices=ready_made_queries(), metavar="name")
+    query.add_argument("data_dir", help="folder of raw_*.parquet and bucket_*.parquet tables")
+    query.add_argument("--output", help="new folder for the whole result as Parquet; else its first rows are shown")
     return parser

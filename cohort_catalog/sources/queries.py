@@ -47,7 +47,10 @@ def scan_verbatim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the records with too many fields, which fail a strict run and are skipped in debug mode."""
+    """Quarantine the records with too many fields.
+
+    A read through `faults.strict` fails on any of them; `CsvFiles.rows` on its own keeps all other rows.
+    """
     overlong = faults.overlong_records(Bucket.from_parquet(spark, data_dir).read())
     return write_table(overlong, workspace(spark, "quarantine"))
 

@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 import csv
-import inspect
 from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from importlib import import_module
 from pathlib import Path
 from typing import Any
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-import cohort_catalog
 from cohort_catalog.expected import expected_sql
 from cohort_catalog.storage import Location
 
@@ -22,19 +19,6 @@ from cohort_catalog.storage import Location
 AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def ready_made_queries() -> list[Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the packages' `queries` and `steps` modules."""
-    root = Path(cohort_catalog.__file__).parent
-    paths = sorted([*root.glob("*/queries.py"), *root.glob("*/steps.py")])
-    modules = [import_module(f"cohort_catalog.{path.parent.name}.{path.stem}") for path in paths]
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
-
 def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each of the folder's catalogue tables."""
     connection = duckdb.connect()

@@ -8,11 +8,12 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from cohort_catalog.expected import expected_sql, has_expected_sql
 from cohort_catalog.jobs.queries import publish_replace
+from cohort_catalog.ready_made import ready_made_queries
 from tests import awkward
-from tests.support import assert_matches_sql, duckdb_over, ready_made_queries
+from tests.support import assert_matches_sql, duckdb_over
 
-STATED = [query for query in ready_made_queries() if has_expected_sql(query)]
-UNSTATED = [query for query in ready_made_queries() if not has_expected_sql(query)]
+STATED = [query for query in ready_made_queries().values() if has_expected_sql(query)]
+UNSTATED = [query for query in ready_made_queries().values() if not has_expected_sql(query)]
 
 UNSCALABLE = {
     "a join without keys": r"CartesianProduct|BroadcastNestedLoopJoin",
