@@ -84,7 +84,7 @@ def approx_participants_by_variant(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_participants_by_subsection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the participants who were asked anything in each subsection, by merging those summaries."""
+    """Estimate the participants who were asked anything in each subsection, by merging variant summaries."""
     release = parquet_release(spark, data_dir)
     sketches = estimates.store_variant_sketches(release, workspace(spark, "sketches"))
     return estimates.participants_per_subsection(release, sketches)

@@ -87,7 +87,7 @@ def subsection_ids_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subsection_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each variable row with those two ids joined into one cell."""
+    """Each variable row with its two subsection ids joined into one cell."""
     listed = concat_ids("subsection_id", "alt_subsection_id").alias("subsections")
     return subsection_ids_by_role(spark, data_dir).select("row_pos", "variable_id", listed)
 
@@ -98,7 +98,7 @@ def variant_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variables_with_variant_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each variable row with its list. The lists of unknown variables are gone."""
+    """Each variable row with its variant list. The lists of unknown variables are gone."""
     release = parquet_release(spark, data_dir)
     return variables.with_variants(release.variable, release).select("row_pos", "variable_id", "variants")
 
@@ -120,7 +120,7 @@ def rekeyed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id that each of those facts gets, beside its position in the source file."""
+    """The id that each matched fact gets, beside its position in the source file."""
     release = parquet_release(spark, data_dir)
     facts = participants.numbered_facts(release, participants.numbered_participants(release))
     return facts.select("id", "ll_nr", "row_pos")
