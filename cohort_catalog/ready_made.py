@@ -1,9 +1,8 @@
-"""The ready-made queries: the public functions `(spark, data_dir)` of the `queries` and `steps` modules."""
+"""The catalogue's ready-made queries: the public functions `(spark, data_dir)` of its query modules."""
 
 from __future__ import annotations
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
@@ -11,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+QUERY_MODULES = (
+    "browse.queries", "cohort.queries", "history.queries", "jobs.queries", "learning.queries", "plans.queries",
+    "plans.steps", "quality.queries", "sinks.queries", "sources.queries", "streaming.queries",
+)
+
 
 def ready_made_queries() -> dict[str, Query]:
-    found = pkgutil.walk_packages(import_module(__package__).__path__, f"{__package__}.")
-    modules = [import_module(module.name) for module in found if module.name.endswith((".queries", ".steps"))]
+    modules = [import_module(f"{__package__}.{name}") for name in QUERY_MODULES]
     return {
         name: function
         for module in modules

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 import tempfile
 import uuid
@@ -13,6 +14,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _GLOB_CHARACTERS = re.compile(r"[\[\]{}*?\\]")
@@ -112,14 +115,17 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, data: bytes) -> None:
         """Create a small file, refusing to replace one."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def read_json(self) -> Any:
         return json.loads(self.read_start(self._fs.getFileStatus(self._path).getLen()))
 
@@ -152,7 +158,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cohort-catalog-")
     if context.getCheckpointDir() is None:
@@ -163,3 +169,10 @@ def shared_folder(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, label: str) -> Location:
     """A new folder under the shared folder, for the output of one run."""
     return (Location.of(spark, shared_folder(spark)) / "cohort_catalog").fresh(label)
+
+
+def output_folder(spark: SparkSession, label: str, chosen: str | None = None) -> Location:
+    """Where a query keeps what it writes: the `chosen` folder, or else a new `workspace`. The path is logged."""
+    folder = Location.of(spark, chosen) if chosen else workspace(spark, label)
+    log.info("writing %s to %s", label, folder)
+    return folder
