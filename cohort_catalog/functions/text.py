@@ -6,15 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def lower(text: str | Column) -> Column:
+    """Lower case by Unicode's rules. Spark's plain `lower` follows the locale of the JVM, where `I` may lose its dot."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def words(text: str | Column) -> Column:
     """The runs of letters and digits in a text, in lower case; null for null."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def mentions(term: str, *columns: str) -> Column:
     """Whether any column, as text, contains the term literally, ignoring case. Never null."""
-    needle = F.lower(F.lit(term))
-    found = [F.contains(F.lower(F.col(column).cast("string")), needle) for column in columns]
+    needle = lower(F.lit(term))
+    found = [F.contains(lower(F.col(column).cast("string")), needle) for column in columns]
     return F.greatest(*found, F.lit(False))
 
 
@@ -22,7 +27,7 @@ def plain_form(name: str) -> Column:
     """The name in Unicode form NFC, without outer spaces, in lower case."""
     # Spark has no function for Unicode normalisation, but it ships the ICU library for its collations.
     composed = F.expr(f"IF({name} IS NULL, NULL, java_method('com.ibm.icu.text.Normalizer', 'compose', {name}, false))")
-    return F.lower(F.trim(composed))
+    return lower(F.trim(composed))
 
 
 def code_text(column: str) -> Column:
