@@ -7,15 +7,11 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from cohort_catalog.session import n_compute_tasks
 from cohort_catalog.storage import workspace
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-NARROW_ROW_BYTES = 96
-# A key outside the heaviest thousand holds under a thousandth of the rows.
-MAX_SALTED_KEYS = 1000
-ROWS_PER_SALT = 100
 
 
 def pick(frame: DataFrame, *names: str, whole_row: str | None = None) -> DataFrame:
@@ -30,6 +26,14 @@ def pick(frame: DataFrame, *names: str, whole_row: str | None = None) -> DataFra
     return frame.toDF(*places).select(*chosen)
 
 
+def unpack(frame: DataFrame, **columns: Column) -> DataFrame:
+    """The columns that `pick` kept in the struct `row`, with these replaced or added."""
+    row = F.col("row")
+    for name, column in columns.items():
+        row = row.withField(name, column)
+    return frame.select(row.alias("row")).select("row.*")
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into a table in the shared folder, where losing an executor cannot touch it."""
     folder = workspace(frame.sparkSession, "corpus-step")
@@ -48,35 +52,19 @@ def stored_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored_measured(frame, F.count("*"))
 
 
-def stored_lookup(frame: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
-    """A `stored` table to join with: broadcast if its measured size allows, else shuffled.
+def stored_sized(frame: DataFrame, payload_bytes: Column | int = 0) -> tuple[DataFrame, bool]:
+    """A `stored` table, and whether its measured size allows a broadcast.
 
     `payload_bytes` is the size of a row's strings and arrays.
     """
-    table, n_bytes = stored_measured(frame, F.sum(F.lit(NARROW_ROW_BYTES) + payload_bytes))
-    return F.broadcast(table) if n_bytes <= MAX_BROADCAST_BYTES else table
-
-
-def salted_join(
-    rows: DataFrame, other: DataFrame, key: str, spread_by: str, how: str = "inner", sizes: DataFrame | None = None
-) -> DataFrame:
-    """Join on a non-null `key`, dealing the `rows` of each heavy key over many tasks by `spread_by`.
-
-    `sizes`, by default `other`, has one row per key with its `n_rows`. Only hashes of the heaviest
-    keys are broadcast. Their rows in `other` are copied once per salt; the result is the plain join's.
-    """
-    heaviest = (other if sizes is None else sizes).where(F.col("n_rows") > ROWS_PER_SALT)
-    heaviest = heaviest.select(F.xxhash64(key).alias("_heavy"), "n_rows").orderBy(F.desc("n_rows"), "_heavy")
-    n_salts = F.least(F.ceil(F.max("n_rows") / ROWS_PER_SALT), F.lit(n_compute_tasks(rows.sparkSession)))
-    salts = F.broadcast(heaviest.limit(MAX_SALTED_KEYS).groupBy("_heavy").agg(n_salts.alias("_n_salts")))
+    table, n_bytes = stored_measured(frame, F.sum(F.lit(_fixed_bytes(frame.schema)) + payload_bytes))
+    return table, n_bytes <= MAX_BROADCAST_BYTES
 
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.withColumn("_heavy", F.xxhash64(key)).join(salts, "_heavy", "left")
-        return marked.withColumn("_salt", salt).drop("_heavy", "_n_salts")
 
-    n = F.coalesce("_n_salts", F.lit(1))
-    copies = salted(other, F.explode(F.sequence(F.lit(0), n - 1)))
-    return salted(rows, F.pmod(F.xxhash64(spread_by), n)).join(copies, [key, "_salt"], how).drop("_salt")
+def stored_lookup(frame: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
+    """A `stored_sized` table to join with: broadcast if it may be, else shuffled."""
+    table, is_small = stored_sized(frame, payload_bytes)
+    return F.broadcast(table) if is_small else table
 
 
 def with_running_total(frame: DataFrame, order: Sequence[Column | str], amount: Column, name: str) -> DataFrame:
@@ -91,3 +79,8 @@ def with_running_total(frame: DataFrame, order: Sequence[Column | str], amount:
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = F.col("_before") + F.sum(amount).over(so_far) - amount
     return ranged.join(F.broadcast(before), "_range").withColumn(name, running).drop("_range", "_before")
+
+
+def _fixed_bytes(kind: DataType) -> int:
+    """The room that a value takes in a broadcast table, without the content of its strings and arrays."""
+    return 24 + sum(_fixed_bytes(field.dataType) for field in kind) if isinstance(kind, StructType) else 8

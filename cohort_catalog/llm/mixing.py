@@ -16,7 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_catalog.llm.frames import pick, salted_join, stored, stored_lookup, stored_measured, with_running_total
+from cohort_catalog.llm.frames import pick, stored, stored_lookup, stored_measured, with_running_total
+from cohort_catalog.llm.joins import lookup_join
+from cohort_catalog.llm.text import or_empty
 from cohort_catalog.session import n_compute_tasks
 
 _BIDS_PER_ROW = 1024
@@ -94,7 +96,8 @@ def plan_mix(
     seats = seats.withColumn("shard", F.expr(f"seat DIV {blocks_per_shard}"))
 
     shuffled = with_running_total(rows.drop("row"), ["stream", "draw", "row_nr"], F.col("size"), "position")
-    placed = salted_join(shuffled, sources, "stream", spread_by="row_nr").selectExpr(
+    name_bytes = F.octet_length(or_empty("stream.source"))
+    placed = lookup_join(shuffled, sources, "stream", spread_by="row_nr", payload_bytes=name_bytes).selectExpr(
         "row_nr", "doc_id", "stream", "size", "source_size", "target", "supply", "position - source_start AS offset"
     )
     placed = stored(placed)

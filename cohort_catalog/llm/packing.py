@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_catalog.llm.bins import best_fit_decreasing, lower_bound, offsets_in_bins
-from cohort_catalog.llm.frames import pick, stored_counted, stored_lookup, stored_measured, with_running_total
+from cohort_catalog.llm.frames import pick, stored_counted, stored_lookup, stored_measured, unpack, with_running_total
 from cohort_catalog.llm.tasks import Batches, map_batches, map_groups, slices
 from cohort_catalog.llm.tokenizing import Vocabulary, id_strings
 from cohort_catalog.operators.frames import union_all
@@ -96,9 +96,9 @@ def pack(pieces: DataFrame, capacity: int = 2048, partition_pieces: int = 8192,
 
     places = union_all([*settled, places])
     found = stored_lookup(places.selectExpr("item", "shiftleft(part, 32) + bin AS sequence_id", "offset"))
-    placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    placed = unpack(items.join(found, "item"), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
     certificates = places.where("speaks").selectExpr("part", "n_sequences", "lower_bound", f"NOT {_HAS_GAP} AS certified")
-    return Packing(items.join(found, "item").select(placed.alias("row")).select("row.*"), certificates)
+    return Packing(placed, certificates)
 
 
 def _stored_places(places: DataFrame) -> tuple[DataFrame, int]:

@@ -7,8 +7,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_catalog.llm import mixing, packing, quality, token_files, warc
+from cohort_catalog.llm import language_id, main_text, mixing, packing, quality, spotsigs, token_files, warc
 from cohort_catalog.llm.corpus import read_documents, read_pages
+from cohort_catalog.llm.language_model import fit_language_model
+from cohort_catalog.llm.line_dedup import dedup_lines
+from cohort_catalog.llm.near_dedup import Likeness, near_duplicates
 from cohort_catalog.llm.text import word_count
 from cohort_catalog.llm.tokenizing import Vocabulary
 from cohort_catalog.storage import output_folder
@@ -45,3 +48,37 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in as few sequences of 2048 tokens as can be found."""
     pieces = packing.cut_pieces(read_documents(spark, data_dir), Vocabulary.load("word_bpe_49k.json"))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).pieces
+
+
+def fused_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, under its `doc_id`, and of every page, under its `page_id`.
+
+    The text model learns from a sample of the documents' labels, which play no other part.
+    """
+    documents, absent = read_documents(spark, data_dir), F.lit(None).cast("long")
+    of_documents = language_id.document_evidence(documents, F.struct("doc_id", absent.alias("page_id")))
+    of_pages = language_id.page_evidence(read_pages(spark, data_dir), F.struct(absent.alias("doc_id"), "page_id"))
+    identified = language_id.identify_languages(of_documents.union(of_pages), fit_language_model(documents))
+    return identified.select("id.*", "language", "confidence", F.col("accepted").alias("kept"), "text_language")
+
+
+def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the class of the documents whose prose is 80% the same."""
+    return spotsigs.signature_classes(read_documents(spark, data_dir))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are within two edits of an earlier line of the corpus."""
+    return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by three-word shingles that are 85% the same."""
+    return near_duplicates(read_documents(spark, data_dir), Likeness(shingle_words=3, percent=85))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its menus, adverts, notices and comments."""
+    pages = read_pages(spark, data_dir)
+    model = main_text.fit_extractor(main_text.composed_pages(spark).union(main_text.self_labelled_pages(pages)))
+    return main_text.extract_main_text(pages, model)

@@ -20,7 +20,8 @@ from typing import Any, BinaryIO, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_catalog.llm.frames import pick, salted_join, stored
+from cohort_catalog.llm.frames import pick
+from cohort_catalog.llm.joins import lookup_join
 from cohort_catalog.llm.tasks import SLICE_BYTES, SLICE_ROWS, Batches, map_batches, new_file, open_file, slices
 from cohort_catalog.llm.text import or_empty
 from cohort_catalog.operators.frames import write_table
@@ -76,11 +77,12 @@ def page_chunks(
         F.octet_length(payload).alias("n_bytes"),
         F.sha1(payload).alias("digest"),
     )
-    copies = captures.where(F.col("n_bytes") >= min_revisit_bytes).groupBy("digest")
-    originals = stored(copies.agg(F.max("page").alias("original"), F.count("*").alias("n_rows")).where("n_rows > 1"))
-    records = salted_join(captures, originals, "digest", spread_by="page", how="left")
+    copies = captures.groupBy("digest")
+    originals = copies.agg(F.max("page").alias("original"), F.count("*").alias("n_rows")).where("n_rows > 1")
+    entry_bytes = F.length("digest") + F.octet_length("original.url")
+    records = lookup_join(captures, originals, "digest", spread_by="page", how="left", payload_bytes=entry_bytes)
 
-    is_revisit = F.coalesce(F.col("original") != F.col("page"), F.lit(False))
+    is_revisit = F.coalesce(F.col("original") != F.col("page"), F.lit(False)) & (F.col("n_bytes") >= min_revisit_bytes)
     records = records.withColumns({
         "record_id": _record_id(F.col("page")),
         "payload": F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")),
