@@ -16,13 +16,15 @@ from tokenizers import Tokenizer
 from cohort_catalog.llm.tasks import text_bytes
 
 ID_TYPE = np.dtype("<u4")
-MAX_MEMO_BYTES = 24 * 2**20
+MAX_MEMO_BYTES = 64 * 2**20
 
 _ID_LISTS = pa.large_list(pa.uint32())
 _WORDS_PER_CALL = 2048
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _INSIDE_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
-_PROBE = " It's one of the 12 345 cafés.\nIn New York:\n\n  a\tb ; 'll \r\n(c)   é ́ ΟΣ 你好 。\n "
+_IS_LETTER = np.array([byte < 0x80 and chr(byte).isalpha() for byte in range(256)])
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&)*,.:;?'))
+_PROBE = " It's one of the 12 345 cafés,or bars?! So.\nIn New York:\n\n  a\tb ; 'll \r\n(c)   é ́ ΟΣ 你好 。\n "
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ def id_strings(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 class _Encoder:
-    """Encodes word by word from a bounded memo, if the tokenizer never joins a word to the space after it.
+    """Encodes word by word from a bounded memo, if the tokenizer never joins a word to what follows it.
 
     That holds for byte-level and word-level BPE. It is tried on a probe; other tokenizers get whole texts.
     """
@@ -71,9 +73,8 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._forget()
-        probe_words = _split_after_words(*text_bytes(pa.array([_PROBE])))[0].to_pylist()
-        self._by_word = self._pre_tokens(_PROBE) == list(chain.from_iterable(map(self._pre_tokens, probe_words)))
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
+        self._by_word = self._keeps_words_apart()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = text_bytes(texts)
@@ -87,7 +88,8 @@ class _Encoder:
 
     def _remembered(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > MAX_MEMO_BYTES:
-            self._forget()
+            # The words that were met first are the common ones.
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
         asked_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         known = np.flatnonzero(asked_as >= 0)
         slots = np.full(len(words), -1)
@@ -106,8 +108,14 @@ class _Encoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
         return pa.chunked_array(parts, _ID_LISTS).combine_chunks()
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
+    def _keeps_words_apart(self) -> bool:
+        def words_of(text: str) -> list[str]:
+            return _split_after_words(*text_bytes(pa.array([text])))[0].to_pylist()
+
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(token.rstrip or token.single_word or len(words_of(f"xx{token.content}")) > 1 for token in added):
+            return False
+        return self._pre_tokens(_PROBE) == list(chain.from_iterable(map(self._pre_tokens, words_of(_PROBE))))
 
     def _pre_tokens(self, text: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -119,11 +127,15 @@ _encoder = lru_cache(maxsize=1)(_Encoder)
 
 
 def _split_after_words(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Cut where a blank or line feed follows a visible character. Also gives the part at which each text starts."""
+    """Cut where a blank or line feed follows a visible character, or punctuation a letter.
+
+    Also gives the part at which each text starts.
+    """
     spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     before = data[spaces - 1]
     visible = np.where(before < 0x80, before > ord(" "), ~np.isin(data[spaces - 2], _INSIDE_WIDE_SPACE))
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = _IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]]
     is_cut[spaces[visible]] = is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return _cut(data, cuts, pa.large_string()), np.searchsorted(cuts, bounds)
