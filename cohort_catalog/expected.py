@@ -12,7 +12,7 @@ from importlib.resources.abc import Traversable
 
 
 def has_expected_sql(query: Callable) -> bool:
-    return _statement(query).is_file()
+    return query.__module__.startswith(f"{__package__}.") and _statement(query).is_file()
 
 
 def expected_sql(query: Callable) -> str:
