@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from html import unescape
 from typing import NamedTuple
 
@@ -39,10 +40,11 @@ class Node(NamedTuple):
     n_linked: int = 0
 
 
-def parse(html: str) -> list[Node]:
+def parse(html: str, stands_apart: Callable[[str], bool] = lambda attributes: False) -> list[Node]:
     """The nodes in page order, the root first. Scripts, styles and comments leave nothing.
 
     In a block, character references are decoded and white space becomes one blank. `<br>` ends a block.
+    An inline element that opens a block becomes a node if its attributes say that it `stands_apart`.
     """
     builder, at = _Builder(), int(html.startswith("﻿"))
     while markup := _MARKUP.search(html, at):
@@ -53,12 +55,15 @@ def parse(html: str) -> list[Node]:
         tag = tag.lower()
         if tag == "a":
             builder.in_link = not closing and "href" in attributes.lower()
-        elif tag in _UNSHOWN:
+        if tag in _UNSHOWN:
             if not closing and not attributes.endswith("/"):
                 end = _UNSHOWN[tag].search(html, at)
                 at = end.end() if end else len(html)
-        elif tag and tag not in _INLINE:
-            builder.close(tag) if closing else builder.open(tag, attributes)
+        elif closing:
+            if tag not in _INLINE or builder.n_open[tag]:
+                builder.close(tag)
+        elif tag and (tag not in _INLINE or ("class" in attributes and builder.is_between_blocks() and stands_apart(attributes))):
+            builder.open(tag, attributes)
     builder.add_text(html[at:])
     builder.end_block()
     return builder.nodes
@@ -69,14 +74,17 @@ class _Builder:
         self.nodes = [Node(-1, 0, ROOT)]
         self.in_link = False
         self._path = [0]
-        self._n_open: Counter[str] = Counter()
+        self.n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._n_linked = 0
 
     def add_text(self, raw: str) -> None:
-        self._pieces.append(text := unescape(raw))
-        if self.in_link:
-            self._n_linked += len(text.strip())
+        if self._pieces or raw.strip():
+            self._pieces.append(text := unescape(raw))
+            self._n_linked += len(text.strip()) if self.in_link else 0
+
+    def is_between_blocks(self) -> bool:
+        return not self._pieces
 
     def end_block(self) -> None:
         if self._pieces:
@@ -91,19 +99,19 @@ class _Builder:
                 self._pop()
             self.nodes.append(Node(self._path[-1], len(self._path), tag, attributes))
             self._path.append(len(self.nodes) - 1)
-            self._n_open[tag] += 1
+            self.n_open[tag] += 1
         elif tag == "input":
             self.nodes.append(Node(self._path[-1], len(self._path), tag))
 
     def close(self, tag: str) -> None:
         self.end_block()
-        if self._n_open[tag]:
+        if self.n_open[tag]:
             while self._pop() != tag:
                 pass
 
     def _pop(self) -> str:
         tag = self.nodes[self._path.pop()].tag
-        self._n_open[tag] -= 1
+        self.n_open[tag] -= 1
         # A link that was left open does not outlast its paragraph, item or cell.
         self.in_link &= tag not in ("p", "li", "td", "div", "nav")
         return tag

@@ -51,6 +51,10 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"""(?<!\S)hidden(?![^\s=])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _CUE = re.compile("|".join(map(re.escape, (*BOILERPLATE_PHRASES, "advertisement", "sponsored", "newsletter"))))
 _MAX_CUE_CHARS = 250
+# How a section of reader comments is headed in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |readers?'? |user |leave a )?(?:comments?|repl(?:y|ies)|responses|kommentare|commentaires|comentarios)[\W\d]*", re.I
+)
 _STOPS = tuple(".!?…。！？\"”»:")
 
 
@@ -58,7 +62,7 @@ class Pages:
     """A bounded batch of parsed pages as one forest. Arrays have a value per node."""
 
     def __init__(self, htmls: Sequence[str | None]):
-        trees = [parse(html or "") for html in htmls]
+        trees = [parse(html or "", _is_intrusion) for html in htmls]
         sizes = np.array([len(tree) for tree in trees])
         parents, depths, tags, attributes, self.texts, n_linked = zip(*chain.from_iterable(trees))
         self.roots = np.cumsum(sizes) - sizes
@@ -67,6 +71,7 @@ class Pages:
         self.kinds = np.array([_KIND_OF.get(tag, 0) for tag in tags])
         self.purposes = np.array([_purpose(each) if each else 0 for each in attributes])
         self._n_linked = np.array(n_linked)
+        self.purposes[self._headed_as_comments()] = list(PURPOSES).index("comments")
 
     def of_kind(self, *kinds: str) -> np.ndarray:
         return np.isin(self.kinds, [list(KINDS).index(kind) for kind in kinds])
@@ -111,6 +116,12 @@ class Pages:
         ]
         return np.array(rows) + FEATURE_VALUES * np.arange(len(rows))[:, None]
 
+    def _headed_as_comments(self) -> list[int]:
+        """The elements whose first child is a heading that announces comments."""
+        numbers, parents = np.arange(len(self.page)), self.forest.parents
+        opening = self.of_kind("heading") & (parents == numbers - 1) & ~self.of_kind("page")[parents]
+        return [node - 1 for node in np.flatnonzero(opening[:-1]) if _COMMENTS_HEADING.fullmatch(self.texts[node + 1])]
+
     def _title(self) -> np.ndarray:
         """Scores that single out each page's title: the first `h1` in an article, or else its last `h1`."""
         numbers = np.arange(len(self.page))
@@ -140,3 +151,7 @@ def _purpose(attributes: str) -> int:
         return list(PURPOSES).index("hidden")
     words = _NAME_WORD.findall(" ".join(_NAMES.findall(attributes)))
     return max((_PURPOSE_OF.get(word.lower(), 0) for word in words), default=0)
+
+
+def _is_intrusion(attributes: str) -> bool:
+    return _purpose(attributes) == list(PURPOSES).index("intrusion")

@@ -25,7 +25,8 @@ class _Layout:
     def __init__(self, seed: int):
         self.main_text: list[str] = []
         self._random = Random(seed)
-        self._style = self._pick("semantic", "semantic", "named", "named", "anonymous")
+        self._style = self._pick("semantic", "semantic", "named", "named", "anonymous", "anonymous")
+        self._marks_article = self._chance(0.3)
 
     def page(self) -> str:
         article = self._article()
@@ -34,7 +35,8 @@ class _Layout:
             column = self._box(column, "content", "main")
         left, right = self._some(0.2, self._sidebar), self._some(0.4, self._sidebar)
         if self._chance(0.1):
-            middle = f"<table><tr><td>{left or self._menu()}</td><td>{column}</td><td>{right}</td></tr></table>"
+            rows = [self._some(0.5, self._header), f"{left or self._links(2)}<td>{column}<td>{right}", self._some(0.6, self._small_print)]
+            middle = f"<table>{''.join(f'<tr><td>{row}</tr>' for row in rows if row)}</table>"
         else:
             middle = self._wrapped(left + column + right)
         top = self._some(0.3, self._notice) + self._some(0.6, self._header, self._menu) + self._some(0.4, self._advert)
@@ -104,7 +106,7 @@ class _Layout:
         return self._box(f"<h3>{self._label(1, 3)}</h3>{self._links(10)}", "furniture", "aside")
 
     def _sidebar(self) -> str:
-        about = f"<h3>{self._label(1, 3)}</h3>{self._paragraphs(1, 2, 25 if self._style == 'anonymous' else 90)}"
+        about = f"<h3>{self._label(1, 3)}</h3>{self._paragraphs(1, 2, self._pick(25, 90))}"
         return self._box(self._pick(about, about + self._links(6), self._related()) + self._some(0.2, self._advert), "furniture", "aside")
 
     def _advert(self) -> str:
@@ -120,19 +122,23 @@ class _Layout:
         return f"<form>{plea}<label>{self._label(1, 8)}</label><input>{self._pick('', '<button>Go</button>')}</form>"
 
     def _footer(self) -> str:
-        text = self._pick("© ", "© ", "") + self._prose(2, 25)
-        return self._box(self._pick(text, f"<p>{text}</p>") + self._pick("", self._links(3)), "furniture", "footer")
+        return self._box(self._small_print(), "furniture", "footer")
+
+    def _small_print(self) -> str:
+        text = self._pick("© ", "© ", "") + self._pick(self._prose(2, 25), self._label(2, 6))
+        return self._pick(text, f"<p>{text}</p>") + self._pick("", self._links(3))
 
     def _comments(self) -> str:
         author = self._pick("", "<b>{}</b>", "<h4>{}</h4>", '<div><a href="/">{}</a></div>')
         reply, tag = self._pick("", '<a href="#">Reply</a>'), self._pick("div", "div", "article", "li")
-        purpose, n_words = self._pick("comments", "comments", "unnamed"), 30 if self._style == "anonymous" else 120
+        purpose, n_words = self._pick("comments", "comments", "unnamed"), self._pick(30, 120)
         posts = (author.format(self._label(1, 3)) + self._paragraphs(1, 2, n_words) + reply for _ in self._times(1, 5))
-        heading = self._pick("", f"<h3>{self._label(1, 2)}</h3>")
+        heading = self._pick("", "<h3>Comments</h3>", f"<h3>{self._label(1, 2)}</h3>")
         return self._box(heading + "".join(self._box(post, purpose, tag) for post in posts), "comments", "section")
 
     def _box(self, inner: str, purpose: str, semantic_tag: str) -> str:
-        tag = semantic_tag if self._style == "semantic" and self._chance(0.85) else "div"
+        is_semantic = self._chance(0.85) if self._style == "semantic" else semantic_tag == "article" and self._marks_article
+        tag = semantic_tag if is_semantic else "div"
         says_enough = tag in ("nav", "aside", "header", "footer") or (purpose == "content" and tag != "div")
         if self._style == "anonymous" or purpose == "unnamed" or self._chance(0.7 if says_enough else 0.03):
             return f"<{tag}>{inner}</{tag}>"

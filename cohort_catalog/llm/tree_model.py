@@ -78,9 +78,9 @@ def fit_tree_model(
     features: np.ndarray,
     states: np.ndarray,
     start: TreeModel,
-    steps: int = 60,
-    rate: float = 0.7,
-    penalty: float = 0.05,
+    steps: int = 40,
+    rate: float = 0.1,
+    penalty: float = 0.3,
 ) -> TreeModel:
     """Climb the L2-penalised likelihood of the given states by AdaGrad with momentum. It is concave."""
     observed = np.zeros((*start.edge_weights.shape[:2], len(states)))
