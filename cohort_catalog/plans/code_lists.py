@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from cohort_catalog.functions.text import lower
 from cohort_catalog.sources.release import Release
 
 
@@ -13,7 +13,7 @@ def age_group(release: Release) -> DataFrame:
 
 
 def gender_group(release: Release) -> DataFrame:
-    return release.gender.withColumnsRenamed({"gender_id": "id", "label": "name"}).withColumn("name", F.lower("name"))
+    return release.gender.withColumnsRenamed({"gender_id": "id", "label": "name"}).withColumn("name", lower("name"))
 
 
 def assessment(release: Release) -> DataFrame:

@@ -6,9 +6,10 @@ When a built table looks wrong, these show at which step its rows were lost, mer
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohort_catalog.functions.id_lists import concat_ids
+from cohort_catalog.functions.text import lower
+from cohort_catalog.operators.numbering import number_rows
 from cohort_catalog.operators.relational import drop_null_keys
 from cohort_catalog.plans import filing, participants, variables
 from cohort_catalog.plans.catalog import with_computed_columns
@@ -31,8 +32,8 @@ def distinct_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sorted_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges of the tree in the code-point order that their ids will follow."""
-    return distinct_paths(spark, data_dir).orderBy("section_name", "subsection_name")
+    """The edges of the tree with their `position` in the code-point order that their ids will follow."""
+    return number_rows(distinct_paths(spark, data_dir), ["section_name", "subsection_name"], "position")
 
 
 def paths_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,4 +135,4 @@ def filing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def searchable_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variable's name and label in the Unicode lower case that searches and gender names use."""
     rows = parquet_release(spark, data_dir).variable
-    return rows.select("row_pos", F.lower("variable_name").alias("name"), F.lower("label").alias("label"))
+    return rows.select("row_pos", lower("variable_name").alias("name"), lower("label").alias("label"))

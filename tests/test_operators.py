@@ -13,6 +13,8 @@ from cohort_catalog.operators.frames import local_table
 from cohort_catalog.operators.numbering import number_rows
 from cohort_catalog.operators.relational import count_per_key, first_per_key, lookup
 from cohort_catalog.operators.skew import salted_join
+from cohort_catalog.plans.code_lists import gender_group
+from cohort_catalog.sources.release import Release
 from tests.support import assert_same_rows, final_plan, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -83,3 +85,14 @@ def test_coverage_counts_match_checking_every_member(spark, tile):
     }
     assert complete["a"] > 0
     assert_same_rows(count_holding_all(member_frame, set_frame, **tile), list(complete.items()))
+
+
+def test_lower_case_does_not_follow_the_locale_of_the_jvm(spark):
+    locales = spark._jvm.java.util.Locale
+    labels, usual = local_table(spark, [("INDÉFINI",)], "label string").repartition(1), locales.getDefault()
+    lowered = gender_group(Release(spark, lambda source: labels))
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        assert lowered.first().name == "indéfini" and lowered.dtypes == [("name", "string")]
+    finally:
+        locales.setDefault(usual)
