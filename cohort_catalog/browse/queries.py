@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohort_catalog.browse import families, menu, search, views
 from cohort_catalog.operators.frames import write_table
 from cohort_catalog.sources.release import parquet_release
-from cohort_catalog.storage import workspace
+from cohort_catalog.storage import output_folder
 
 
 def expand_reference_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +30,9 @@ def resolve_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.reference_labels(parquet_release(spark, data_dir))
 
 
-def denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
+def denormalize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the bridge widened two references deep, so that later searches need no joins."""
-    return write_table(views.wide_bridge(parquet_release(spark, data_dir)), workspace(spark, "wide_bridge"))
+    return write_table(views.wide_bridge(parquet_release(spark, data_dir)), output_folder(spark, "wide_bridge", output_dir))
 
 
 def count_by_subsection(spark: SparkSession, data_dir: str) -> DataFrame:

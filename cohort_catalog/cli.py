@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
@@ -55,7 +56,9 @@ def _list_queries(options: argparse.Namespace) -> int:
 
 def _run_query(options: argparse.Namespace) -> int:
     """Run a ready-made query on a folder of input tables."""
-    result = ready_made_queries()[options.name](build_session(), options.data_dir)
+    query = ready_made_queries()[options.name]
+    writes = "output_dir" in inspect.signature(query).parameters
+    result = query(build_session(), options.data_dir, **({"output_dir": options.tables} if writes else {}))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -115,4 +118,5 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("data_dir", help="folder of raw_*.parquet and bucket_*.parquet tables")
     query.add_argument("--output", help="new folder for the whole result as Parquet; else its first rows are shown")
+    query.add_argument("--tables", help="folder for the tables, copies or stream state that the query keeps")
     return parser

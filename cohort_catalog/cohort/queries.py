@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohort_catalog.cohort import attendance, availability, counts, estimates
 from cohort_catalog.cohort.participation import EVERYONE
 from cohort_catalog.sources.release import parquet_release
-from cohort_catalog.storage import workspace
+from cohort_catalog.storage import output_folder
 
 
 def count_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,16 +77,16 @@ def variant_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.variant_sizes(parquet_release(spark, data_dir))
 
 
-def approx_participants_by_variant(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_participants_by_variant(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one mergeable summary per variant, and estimate its distinct participants from it."""
-    sketches = estimates.store_variant_sketches(parquet_release(spark, data_dir), workspace(spark, "sketches"))
+    sketches = estimates.store_variant_sketches(parquet_release(spark, data_dir), output_folder(spark, "sketches", output_dir))
     return sketches.select("variant_id", F.hll_sketch_estimate("sketch").alias("approx_participants"))
 
 
-def approx_participants_by_subsection(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_participants_by_subsection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the participants who were asked anything in each subsection, by merging variant summaries."""
     release = parquet_release(spark, data_dir)
-    sketches = estimates.store_variant_sketches(release, workspace(spark, "sketches"))
+    sketches = estimates.store_variant_sketches(release, output_folder(spark, "sketches", output_dir))
     return estimates.participants_per_subsection(release, sketches)
 
 

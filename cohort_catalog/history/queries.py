@@ -8,7 +8,7 @@ from cohort_catalog.history import crosswalks
 from cohort_catalog.history.changes import VariableHistory, variable_changes
 from cohort_catalog.sources.bucket import Bucket
 from cohort_catalog.sources.layout import VARIABLE, WHO
-from cohort_catalog.storage import workspace
+from cohort_catalog.storage import output_folder
 
 
 def release_diff_variables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,10 +16,10 @@ def release_diff_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     return variable_changes(Bucket.from_parquet(spark, data_dir).read(VARIABLE))
 
 
-def variable_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def variable_history_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the releases one by one into a new stored history of every version of each variable."""
     files = Bucket.from_parquet(spark, data_dir).read(VARIABLE)
-    history = VariableHistory(workspace(spark, "history"))
+    history = VariableHistory(output_folder(spark, "history", output_dir))
     for name in files.releases:
         history.merge(name, files.release(name))
     return history.table()

@@ -1,6 +1,6 @@
 """Build single catalogue tables from the Parquet release in a data folder.
 
-Each function writes its table as tab-separated text to a new workspace and returns it.
+Each function writes its table as tab-separated text to its `output_folder` and returns it.
 """
 
 from __future__ import annotations
@@ -13,81 +13,81 @@ from cohort_catalog.plans.catalog import published_columns, with_generated_key
 from cohort_catalog.session import concurrently, together
 from cohort_catalog.sinks.tsv import write_tsv
 from cohort_catalog.sources.release import parquet_release
-from cohort_catalog.storage import workspace
+from cohort_catalog.storage import output_folder
 
 
-def build_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_age_group(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The age bands that participants refer to."""
-    return _written("age_group", code_lists.age_group(parquet_release(spark, data_dir)))
+    return _written("age_group", code_lists.age_group(parquet_release(spark, data_dir)), output_dir)
 
 
-def build_gender_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_gender_group(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The genders that participants refer to, named in lower case."""
-    return _written("gender_group", code_lists.gender_group(parquet_release(spark, data_dir)))
+    return _written("gender_group", code_lists.gender_group(parquet_release(spark, data_dir)), output_dir)
 
 
-def build_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_assessment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The waves and modules of the study that variants refer to."""
-    return _written("assessment", code_lists.assessment(parquet_release(spark, data_dir)))
+    return _written("assessment", code_lists.assessment(parquet_release(spark, data_dir)), output_dir)
 
 
-def build_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_code_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The three code lists, written apart and returned together as `entity, id, name`."""
     builds = {"age_group": build_age_group, "gender_group": build_gender_group, "assessment": build_assessment}
-    tables = concurrently(spark, lambda build: build(spark, data_dir), builds.values())
+    tables = concurrently(spark, lambda build: build(spark, data_dir, output_dir), builds.values())
     return labelled("entity", dict(zip(builds, tables)))
 
 
-def build_variant(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_variant(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each version of a form or visit, with its assessment."""
-    return _written("variant", code_lists.variant(parquet_release(spark, data_dir)))
+    return _written("variant", code_lists.variant(parquet_release(spark, data_dir)), output_dir)
 
 
-def build_variable_enum(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_variable_enum(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The answer options, their labels exactly as stored."""
-    return _written("variable_enum", code_lists.variable_enum(parquet_release(spark, data_dir)))
+    return _written("variable_enum", code_lists.variable_enum(parquet_release(spark, data_dir)), output_dir)
 
 
-def build_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_section(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The sections that variables are filed under, numbered in name order."""
-    return _written("section", filing.section(parquet_release(spark, data_dir)))
+    return _written("section", filing.section(parquet_release(spark, data_dir)), output_dir)
 
 
-def build_sub_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_sub_section(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The subsections, numbered in name order, each with the link of its first row."""
-    return _written("sub_section", filing.sub_section(parquet_release(spark, data_dir)))
+    return _written("sub_section", filing.sub_section(parquet_release(spark, data_dir)), output_dir)
 
 
-def build_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The edges from sections to subsections that the catalogue is browsed by."""
     release = parquet_release(spark, data_dir)
     dimensions = together(spark, lambda: filing.section(release), lambda: filing.subsection_ids(release))
-    return _written("tree", filing.tree(release, *dimensions))
+    return _written("tree", filing.tree(release, *dimensions), output_dir)
 
 
-def build_subsection_variable(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_subsection_variable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The bridge between subsections and the variables filed under them in either role."""
     release = parquet_release(spark, data_dir)
-    return _written("subsection_variable", filing.subsection_variable(release, filing.subsection_ids(release)))
+    return _written("subsection_variable", filing.subsection_variable(release, filing.subsection_ids(release)), output_dir)
 
 
-def build_variable(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_variable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The variables, each with its list of variants and its subsection ids."""
     release = parquet_release(spark, data_dir)
     table = published_columns("variable", variables.variable(release, filing.subsection_ids(release)))
-    return _written("variable", materialize(table))
+    return _written("variable", materialize(table), output_dir)
 
 
-def build_who(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_who(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The participants, known by their position in the file instead of their private id."""
     numbered = participants.numbered_participants(parquet_release(spark, data_dir), *participants.PUBLISHED_NAMES)
-    return _written("who", participants.who(numbered))
+    return _written("who", participants.who(numbered), output_dir)
 
 
-def build_who_when(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_who_when(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The facts of who did which variant, without private ids, numbered by participant."""
     release = parquet_release(spark, data_dir)
-    return _written("who_when", participants.numbered_facts(release, participants.numbered_participants(release)))
+    return _written("who_when", participants.numbered_facts(release, participants.numbered_participants(release)), output_dir)
 
 
 def auto_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def auto_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_generated_key("variable_enum", options).select("row_pos", "id", "variable", "code")
 
 
-def _written(entity: str, table: DataFrame) -> DataFrame:
+def _written(entity: str, table: DataFrame, output_dir: str | None) -> DataFrame:
     table = published_columns(entity, table)
-    write_tsv(table, workspace(table.sparkSession, entity))
+    write_tsv(table, output_folder(table.sparkSession, entity, output_dir))
     return table

@@ -8,7 +8,7 @@ from cohort_catalog.quality import curation, dry_run, rules
 from cohort_catalog.sources.bucket import Bucket
 from cohort_catalog.sources.csv_files import complete_only
 from cohort_catalog.sources.release import parquet_release
-from cohort_catalog.storage import workspace
+from cohort_catalog.storage import output_folder
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +36,10 @@ def check_code_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return _violations(spark, data_dir, rules.CODE_LINKS)
 
 
-def validate_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the violations of each rule in every complete release of the bucket, publishing nothing."""
     bucket = Bucket.from_parquet(spark, data_dir)
-    return dry_run.validate_releases(bucket.open(complete_only(bucket.files())), workspace(spark, "violations"))
+    return dry_run.validate_releases(bucket.open(complete_only(bucket.files())), output_folder(spark, "violations", output_dir))
 
 
 def reconcile_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:

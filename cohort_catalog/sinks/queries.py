@@ -1,4 +1,4 @@
-"""Write the tables of a data folder to a new workspace, and report on them as they are read back."""
+"""Write the tables of a data folder to an `output_folder`, and report on them as they are read back."""
 
 from __future__ import annotations
 
@@ -14,33 +14,33 @@ from cohort_catalog.sinks.tsv import export_tsv, read_export
 from cohort_catalog.sources.bucket import Bucket
 from cohort_catalog.sources.csv_files import CsvFile
 from cohort_catalog.sources.release import parquet_release
-from cohort_catalog.storage import workspace
+from cohort_catalog.storage import output_folder
 
 
-def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and write all twelve tables of the Parquet release in one run, and count the rows written."""
-    bundle = _bundle(spark, data_dir)
+    bundle = _bundle(spark, data_dir, output_dir)
     return row_counts("entity", {entity: bundle.cells(entity) for entity in bundle.sizes})
 
 
-def sink_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ship the Parquet release as one bundle, and confirm the rows and empty cells of every column in it."""
-    return count_empty_cells(_bundle(spark, data_dir))
+    return count_empty_cells(_bundle(spark, data_dir, output_dir))
 
 
-def sink_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_tsv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the variables' free text, awkward values and all, and return what the files give back."""
     columns = ["row_pos AS id", "variable_name AS name", "label", "definition_en", "definition_nl", "subvariable_of"]
-    root = workspace(spark, "export")
+    root = output_folder(spark, "export", output_dir)
     export_tsv(parquet_release(spark, data_dir).variable.selectExpr(*columns), root)
     return read_export(root)
 
 
-def pass_through_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def pass_through_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the latest release's four tables that keep new source columns, and count the values in those."""
     bucket = Bucket.from_parquet(spark, data_dir)
     files = bucket.open([file for file in bucket.files(releases=bucket.releases()[-1:]) if file.source.passes_to])
-    folder = workspace(spark, "tables")
+    folder = output_folder(spark, "tables", output_dir)
 
     def write_and_count(file: CsvFile) -> DataFrame:
         entity = file.source.passes_to
@@ -52,5 +52,5 @@ def pass_through_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([nothing, *concurrently(spark, write_and_count, files.files)])
 
 
-def _bundle(spark: SparkSession, data_dir: str) -> Bundle:
-    return write_bundle(CatalogTables(parquet_release(spark, data_dir)), workspace(spark, "bundle"))
+def _bundle(spark: SparkSession, data_dir: str, output_dir: str | None) -> Bundle:
+    return write_bundle(CatalogTables(parquet_release(spark, data_dir)), output_folder(spark, "bundle", output_dir))

@@ -1,4 +1,4 @@
-"""Run each stream over all that a data folder holds, in a new workspace, and return its stored table."""
+"""Run each stream over all that a data folder holds, in its `output_folder`, and return its stored table."""
 
 from __future__ import annotations
 
@@ -8,36 +8,36 @@ from cohort_catalog.jobs.download import download
 from cohort_catalog.sources.bucket import Bucket
 from cohort_catalog.sources.layout import VARIABLE, WHATWHEN, WHOWHEN
 from cohort_catalog.sources.release import parquet_release
-from cohort_catalog.storage import workspace
+from cohort_catalog.storage import output_folder
 from cohort_catalog.streaming.job import arriving_lines, arriving_rows
 from cohort_catalog.streaming.links import AssessmentCounts, FactRekeying, VariantLists
 from cohort_catalog.streaming.releases import CurrentVariables, FactLanding
 
 
-def release_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the participation file of every release, each exactly once."""
-    source = download(Bucket.from_parquet(spark, data_dir), workspace(spark, "source"), WHOWHEN)
-    return FactLanding(workspace(spark, "landing"), source).catch_up(arriving_lines(source, WHOWHEN)).table()
+    source = download(Bucket.from_parquet(spark, data_dir), output_folder(spark, "source", output_dir), WHOWHEN)
+    return FactLanding(output_folder(spark, "landing", output_dir), source).catch_up(arriving_lines(source, WHOWHEN)).table()
 
 
-def stream_current_variables(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_variables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the variable files in upload order; a late older release never replaces a newer one."""
-    source = download(Bucket.from_parquet(spark, data_dir), workspace(spark, "source"), VARIABLE)
-    return CurrentVariables(workspace(spark, "variables"), source).catch_up(arriving_lines(source, VARIABLE)).table()
+    source = download(Bucket.from_parquet(spark, data_dir), output_folder(spark, "source", output_dir), VARIABLE)
+    return CurrentVariables(output_folder(spark, "variables", output_dir), source).catch_up(arriving_lines(source, VARIABLE)).table()
 
 
-def stream_rekey_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rekey_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace private ids on facts as they arrive, setting aside those of unknown participants."""
-    job = FactRekeying(workspace(spark, "facts"), parquet_release(spark, data_dir))
+    job = FactRekeying(output_folder(spark, "facts", output_dir), parquet_release(spark, data_dir))
     return job.catch_up(arriving_rows(spark, data_dir, WHOWHEN)).table()
 
 
-def stream_assessment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_assessment_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count facts and distinct participants per assessment as facts arrive."""
-    job = AssessmentCounts(workspace(spark, "counts"), parquet_release(spark, data_dir))
+    job = AssessmentCounts(output_folder(spark, "counts", output_dir), parquet_release(spark, data_dir))
     return job.catch_up(arriving_rows(spark, data_dir, WHOWHEN)).table()
 
 
-def stream_variant_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_variant_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert each variable's variant list as links arrive."""
-    return VariantLists(workspace(spark, "lists")).catch_up(arriving_rows(spark, data_dir, WHATWHEN)).table()
+    return VariantLists(output_folder(spark, "lists", output_dir)).catch_up(arriving_rows(spark, data_dir, WHATWHEN)).table()

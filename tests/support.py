@@ -72,6 +72,11 @@ def tsv_rows(folder: Location) -> tuple[list[str], list[list[str]]]:
     return parts[0][0], [row for part in parts for row in part[1:]]
 
 
+def as_cell(value: Any) -> str:
+    """A value as a tab-separated table holds it."""
+    return "" if value is None else str(value).lower() if isinstance(value, bool) else str(value)
+
+
 def local_path(location: Location) -> Path:
     return Path(str(location).removeprefix("file:"))
 

@@ -5,11 +5,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
+from cohort_catalog.model import ENTITIES
 from cohort_catalog.operators.frames import local_table
+from cohort_catalog.plans import queries
 from cohort_catalog.sinks.tsv import export_tsv, read_export
 from cohort_catalog.storage import CHECKPOINT_SETTING, workspace
 from tests import awkward
-from tests.support import assert_same_rows, local_path, settings, tsv_rows
+from tests.support import as_cell, assert_same_rows, local_path, settings, tsv_rows
 
 VALUES = st.none() | st.text() | st.text('\t\r\n"\\ #\0﻿ a') | st.sampled_from([*awkward.TEXTS, "NA"])
 
@@ -46,3 +48,17 @@ def test_workspaces_are_new_and_lie_in_the_shared_folder(spark, tmp_path):
         with settings(spark, {CHECKPOINT_SETTING: tmp_path}):
             first, second = (local_path(workspace(spark, "run")) for _ in range(2))
     assert first != second and first.is_relative_to(tmp_path)
+
+
+@pytest.mark.parametrize("entity", ENTITIES)
+def test_a_built_table_is_written_to_the_chosen_folder(spark, awkward_dir, work, entity):
+    table = getattr(queries, f"build_{entity}")(spark, awkward_dir, str(work))
+    header, rows = tsv_rows(work / entity)
+    assert header == ENTITIES[entity].columns
+    assert_same_rows(rows, [list(map(as_cell, row)) for row in table.collect()])
+
+
+def test_the_code_lists_are_written_apart(spark, awkward_dir, work):
+    together = queries.build_code_lists(spark, awkward_dir, str(work)).collect()
+    written = [(entity, *row) for entity, folder in work.subfolders().items() for row in tsv_rows(folder)[1]]
+    assert_same_rows(written, [list(map(as_cell, row)) for row in together])
