@@ -16,8 +16,12 @@ def has_expected_sql(query: Callable) -> bool:
 
 
 def expected_sql(query: Callable) -> str:
+    return with_shared_views(_statement(query).read_text(encoding="utf-8"))
+
+
+def with_shared_views(statement: str) -> str:
     views = files(__package__).joinpath("shared_views.sql").read_text(encoding="utf-8")
-    return f"{views}\nSELECT * FROM (\n{_statement(query).read_text(encoding='utf-8')}\n)"
+    return f"{views}\nSELECT * FROM (\n{statement}\n)"
 
 
 def _statement(query: Callable) -> Traversable:

@@ -1,4 +1,4 @@
-"""Run the jobs on the bucket in a data folder, each in a new workspace, and show what they leave behind."""
+"""Run the jobs on the bucket in a data folder, each in its `output_folder`, and show what they leave behind."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from cohort_catalog.jobs.archive import backfill, replay
-from cohort_catalog.jobs.download import describe_copies, download
+from cohort_catalog.jobs.download import copy_objects, describe_copies, download
+from cohort_catalog.jobs.erasure import erase_departed
 from cohort_catalog.jobs.publish import Catalog
 from cohort_catalog.jobs.refresh import Settings, refresh
 from cohort_catalog.jobs.status import RunReport, Status
@@ -17,12 +18,12 @@ from cohort_catalog.operators.frames import labelled, local_table
 from cohort_catalog.sinks.bundle import Bundle
 from cohort_catalog.sources.bucket import Bucket
 from cohort_catalog.sources.layout import SOURCE_FILES
-from cohort_catalog.storage import Location, workspace
+from cohort_catalog.storage import Location, output_folder
 
 
-def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def nightly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh from the latest release; give its verdict and, if it was published, each table's size."""
-    settings = _settings(spark, data_dir)
+    settings = _settings(spark, data_dir, output_dir)
     report = _run(spark, settings)
     entities = [] if report.release is None else ENTITIES
     verdicts = [(entity, report.release, report.status.value) for entity in entities]
@@ -31,40 +32,49 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, verdicts, "entity string, release string, status string").join(sizes, "entity", "left")
 
 
-def pinned_refresh(spark: SparkSession, data_dir: str, release: str = "2023-12_fix") -> DataFrame:
+def pinned_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None, release: str = "2023-12_fix") -> DataFrame:
     """Refresh from a named release, as for a rollback, and show the published variables."""
-    settings = _settings(spark, data_dir, release=release)
+    settings = _settings(spark, data_dir, output_dir, release=release)
     _run(spark, settings)
     return _published(spark, settings, "variable")
 
 
-def debug_transform(spark: SparkSession, data_dir: str, release: str = "2023-12") -> DataFrame:
+def debug_transform(spark: SparkSession, data_dir: str, output_dir: str | None = None, release: str = "2023-12") -> DataFrame:
     """Transform a broken release in debug mode, which never publishes, and show the participants written."""
-    settings = _settings(spark, data_dir, release=release, debug=True)
+    settings = _settings(spark, data_dir, output_dir, release=release, debug=True)
     bundle = _bundle(spark, settings, _run(spark, settings))
     return bundle.table("who") if bundle else _no_rows(spark, "who")
 
 
-def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rehearse recovery: stop an upload halfway, finish with the upload stage alone, show the published facts."""
-    settings = _settings(spark, data_dir)
+    settings = _settings(spark, data_dir, output_dir)
     if bundle := _bundle(spark, settings, _run(spark, replace(settings, upload=False))):
         _catalog(spark, settings).deliver(bundle, list(ENTITIES)[: len(ENTITIES) // 2])
         _run(spark, replace(settings, download=False, transform=False))
     return _published(spark, settings, "who_when")
 
 
-def download_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def download_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy every object of the latest release unchanged, and describe the copies."""
-    bucket, root = Bucket.from_parquet(spark, data_dir), workspace(spark, "source")
-    latest = bucket.releases()[-1:]
-    download(bucket, root, releases=latest)
-    return describe_copies(bucket, root, latest)
+    bucket, root = Bucket.from_parquet(spark, data_dir), output_folder(spark, "source", output_dir)
+    copies = copy_objects(bucket, bucket.listing(releases=bucket.releases()[-1:]), root)
+    return describe_copies(spark, copies).selectExpr(
+        "substring(object_key, instr(object_key, '/') + 1) AS path",
+        "substring_index(object_key, '/', 1) AS release",
+        "n_records",
+        "n_bytes",
+    )
+
+
+def erase_departed_participants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Copy the whole archive without those who have left the study, and count what went from each personal file."""
+    return erase_departed(Bucket.from_parquet(spark, data_dir), output_folder(spark, "erased", output_dir))
 
 
-def publish_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_replace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Offer every release for publishing in name order; show each verdict and what readers get after it."""
-    work = workspace(spark, "replay")
+    work = output_folder(spark, "replay", output_dir)
     source = download(Bucket.from_parquet(spark, data_dir), work / "source", *SOURCE_FILES.values())
     catalog = Catalog(work / "catalog")
     attempts, sizes = [], {}
@@ -83,9 +93,9 @@ def publish_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backfill_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Transform every complete release in one run, and give each written table's size and highest id."""
-    work = workspace(spark, "backfill")
+    work = output_folder(spark, "backfill", output_dir)
     source = download(Bucket.from_parquet(spark, data_dir), work / "source", *SOURCE_FILES.values())
     written = [
         (bundle.origin.release, entity, size.n_rows, size.max_id)
@@ -95,8 +105,8 @@ def backfill_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, written, "release string, entity string, n_rows bigint, max_id bigint")
 
 
-def _settings(spark: SparkSession, data_dir: str, **choices: Any) -> Settings:
-    work = workspace(spark, "refresh")
+def _settings(spark: SparkSession, data_dir: str, output_dir: str | None, **choices: Any) -> Settings:
+    work = output_folder(spark, "refresh", output_dir)
     return Settings(str(work / "source"), str(work / "target"), str(work / "catalog"), bucket_dir=data_dir, **choices)
 
 

@@ -51,7 +51,7 @@ def refresh(spark: SparkSession, settings: Settings) -> RunReport:
     release, status, stage = None, Status.SELECTED, "select"
     try:
         bucket = Bucket.from_parquet(spark, settings.bucket_dir) if settings.download else None
-        names = bucket.releases() if bucket else sorted({*source.subfolders(), *target.subfolders()})
+        names = bucket.releases() if bucket else sorted({*SourceFolder(source).releases(), *target.subfolders()})
         release = choose_release(names, settings.release)
         if release is None:
             raise Refused(Status.NO_RELEASE, f"no release matches {settings.release!r}")

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_catalog.operators.frames import local_table
-from cohort_catalog.operators.relational import count_per_key
 from cohort_catalog.sources.csv_files import RECORD_SCHEMA, CsvFile, CsvFiles
 from cohort_catalog.sources.layout import SOURCE_FILES, SourceFile
-from cohort_catalog.sources.store import LATEST, ReleaseStore
+from cohort_catalog.sources.store import ReleaseStore
 
 OBJECT_SCHEMA = "object_key string, last_modified timestamp_ntz, header_line string"
 
@@ -25,7 +23,12 @@ class Bucket(ReleaseStore):
     def __init__(self, objects: DataFrame, records: DataFrame):
         self.spark = objects.sparkSession
         self.records = records
-        self.objects = objects.where("contains(object_key, '/')").selectExpr(
+        # Unlike `objects`, these include the ones outside any release.
+        self.all_objects = objects
+
+    @property
+    def objects(self) -> DataFrame:
+        return self.all_objects.where("contains(object_key, '/')").selectExpr(
             "*",
             "substring_index(object_key, '/', 1) AS release",
             "substring(object_key, instr(object_key, '/') + 1) AS path",
@@ -58,24 +61,3 @@ class Bucket(ReleaseStore):
             return self.records_of([file.key for file in chosen if file.header_line is not None])
 
         return CsvFiles(self.spark, files, records)
-
-
-def resolve_settings(bucket: Bucket, settings: Sequence[str]) -> DataFrame:
-    """What each release setting would choose, as `setting, release, n_objects`; null if nothing."""
-    sizes = count_per_key(bucket.objects, "release", name="n_objects")
-    latest = sizes.orderBy(F.desc("release")).limit(1).withColumn("setting", F.lit(LATEST))
-    pinned = sizes.where(F.col("release") != LATEST).withColumn("setting", F.col("release"))
-    asked = local_table(bucket.spark, zip(settings), "setting string")
-    return asked.join(latest.union(pinned), "setting", "left").fillna(0, "n_objects")
-
-
-def last_releases(bucket: Bucket, how_many: int) -> DataFrame:
-    """The last releases by name, as `release, place, n_objects, n_records`; place 1 is the latest."""
-    objects = bucket.objects.join(count_per_key(bucket.records, "object_key"), "object_key", "left")
-    sizes = objects.groupBy("release").agg(
-        F.count("*").alias("n_objects"),
-        F.expr("coalesce(sum(n_rows) FILTER (WHERE header_line IS NOT NULL), 0) AS n_records"),
-    )
-    last = sizes.orderBy(F.desc("release")).limit(how_many)
-    placed = last.agg(F.expr("sort_array(collect_list(struct(*)), false) AS last")).selectExpr("posexplode(last)")
-    return placed.selectExpr("col.release", "pos + 1 AS place", "col.n_objects", "col.n_records")

@@ -9,10 +9,11 @@ from cohort_catalog.operators.frames import write_table
 from cohort_catalog.operators.numbering import number_rows
 from cohort_catalog.plans.code_lists import variable_enum
 from cohort_catalog.sources import faults
-from cohort_catalog.sources.bucket import Bucket, last_releases, resolve_settings
+from cohort_catalog.sources.bucket import Bucket
+from cohort_catalog.sources.inventory import last_releases, resolve_settings
 from cohort_catalog.sources.layout import ENUMERATION, SOURCE_FILES, VARIABLE
 from cohort_catalog.sources.store import LATEST
-from cohort_catalog.storage import workspace
+from cohort_catalog.storage import output_folder
 
 
 def release_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,34 +26,34 @@ def release_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_releases(Bucket.from_parquet(spark, data_dir), 5)
 
 
-def release_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read every record of the latest release's nine files from its folder, with its file and place."""
     bucket = Bucket.from_parquet(spark, data_dir)
-    source = download(bucket, workspace(spark, "source"), *SOURCE_FILES.values(), releases=bucket.releases()[-1:])
+    source = download(bucket, output_folder(spark, "source", output_dir), *SOURCE_FILES.values(), releases=bucket.releases()[-1:])
     records = number_rows(source.read().records(), ["record_pos"], "place", within=["object_key"])
     return records.selectExpr("object_key", "place + 1 AS record_nr", "record_text")
 
 
-def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read every release's variable file from its folder into typed rows, numbered in file order."""
-    source = download(Bucket.from_parquet(spark, data_dir), workspace(spark, "source"), VARIABLE)
+    source = download(Bucket.from_parquet(spark, data_dir), output_folder(spark, "source", output_dir), VARIABLE)
     rows = number_rows(source.read().rows(VARIABLE), ["row_pos"], "row_nr", within=["release"])
     return rows.select("release", "row_nr", *VARIABLE.columns)
 
 
-def scan_verbatim(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_verbatim(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read every release's answer options from its folder, keeping labels such as NA as text."""
-    source = download(Bucket.from_parquet(spark, data_dir), workspace(spark, "source"), ENUMERATION)
+    source = download(Bucket.from_parquet(spark, data_dir), output_folder(spark, "source", output_dir), ENUMERATION)
     return variable_enum(source.read().side_by_side()).select("release", "variable", "code", "label_nl", "label_en")
 
 
-def scan_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the records with too many fields.
 
     A read through `faults.strict` fails on any of them; `CsvFiles.rows` on its own keeps all other rows.
     """
     overlong = faults.overlong_records(Bucket.from_parquet(spark, data_dir).read())
-    return write_table(overlong, workspace(spark, "quarantine"))
+    return write_table(overlong, output_folder(spark, "quarantine", output_dir))
 
 
 def scan_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from cohort_catalog.sources.csv_files import CsvFile, CsvFiles
 from cohort_catalog.sources.layout import SourceFile
 
@@ -12,6 +14,17 @@ LATEST = "latest"
 
 
 class ReleaseStore(ABC):
+    spark: SparkSession
+
+    @property
+    @abstractmethod
+    def objects(self) -> DataFrame:
+        """Every object of every release, at any depth: `object_key, release, path, header_line`."""
+
+    @abstractmethod
+    def records_of(self, object_keys: Collection[str]) -> DataFrame:
+        """`object_key, record_pos, record_text` of some objects that have a header."""
+
     @abstractmethod
     def releases(self) -> list[str]:
         """The names of the releases, in code-point order."""

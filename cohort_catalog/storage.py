@@ -17,10 +17,12 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Starts the name of the folder that holds one upload of an object.
+UPLOAD_PREFIX = "upload="
 
 _GLOB_CHARACTERS = re.compile(r"[\[\]{}*?\\]")
-# What a file system would take for a hidden file, a step up or a URI scheme, and the escape itself.
-_UNSAFE_IN_NAME = re.compile(r"^[._]|[:%]")
+# What would be taken for a hidden file, a step up, a URI scheme or an upload, and the escape itself.
+_UNSAFE_IN_NAME = re.compile(r"^[._]|[:=%]")
 _EMPTY_NAME = "%"
 
 
@@ -31,7 +33,11 @@ class Entry(NamedTuple):
     name: str
     is_folder: bool
     n_bytes: int
-    modified_ms: int
+
+    @property
+    def key(self) -> str:
+        """The name as `Location.at_key` takes it."""
+        return "" if self.name == _EMPTY_NAME else unquote(self.name)
 
 
 class Location:
@@ -90,8 +96,7 @@ class Location:
 
     def subfolders(self) -> dict[str, Location]:
         """The child folders, under the names that `at_key` takes."""
-        folders = (entry for entry in self.entries() if entry.is_folder)
-        return {"" if entry.name == _EMPTY_NAME else unquote(entry.name): entry.location for entry in folders}
+        return {entry.key: entry.location for entry in self.entries() if entry.is_folder}
 
     def fresh(self, label: str) -> Location:
         """A child that no other run uses."""
@@ -105,9 +110,6 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
-    def set_modified(self, epoch_ms: int) -> None:
-        self._fs.setTimes(self._path, epoch_ms, -1)
-
     def read_start(self, n_bytes: int) -> bytes:
         stream = self._fs.open(self._path)
         try:
@@ -147,7 +149,7 @@ class Location:
     def _entry(self, status: Any) -> Entry:
         path = status.getPath()
         location = Location(self.spark, path, self._fs)
-        return Entry(location, path.getName(), status.isDirectory(), status.getLen(), status.getModificationTime())
+        return Entry(location, path.getName(), status.isDirectory(), status.getLen())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -171,8 +173,8 @@ def workspace(spark: SparkSession, label: str) -> Location:
     return (Location.of(spark, shared_folder(spark)) / "cohort_catalog").fresh(label)
 
 
-def output_folder(spark: SparkSession, label: str, chosen: str | None = None) -> Location:
-    """Where a query keeps what it writes: the `chosen` folder, or else a new `workspace`. The path is logged."""
-    folder = Location.of(spark, chosen) if chosen else workspace(spark, label)
-    log.info("writing %s to %s", label, folder)
+def output_folder(spark: SparkSession, label: str, output_dir: str | None = None) -> Location:
+    """Where a query keeps what it writes: `<output_dir>/<label>`, or else a new `workspace`. The path is logged."""
+    folder = Location.of(spark, output_dir) / label if output_dir else workspace(spark, label)
+    log.info("writing to %s", folder)
     return folder

@@ -23,8 +23,6 @@ class StreamJob(ABC):
     Spark replays the last batch after a stop, so `apply` must leave the same tables if it runs twice.
     """
 
-    output_mode = "append"
-
     def __init__(self, folder: Location):
         self.spark = folder.spark
         self.folder = folder
@@ -37,13 +35,9 @@ class StreamJob(ABC):
     def table(self) -> DataFrame:
         """The stored result so far."""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that Spark's own streaming operators do, ahead of `apply`."""
-        return stream
-
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume, with the arguments of `DataStreamWriter.trigger`."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = stream.writeStream.trigger(**trigger)
         return writer.option("checkpointLocation", str(self.folder / "checkpoint")).foreachBatch(self.apply).start()
 
     def catch_up(self, stream: DataFrame) -> Self:
@@ -53,7 +47,7 @@ class StreamJob(ABC):
 
 
 def arriving_lines(source: SourceFolder, file: SourceFile, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of one file of every release, oldest upload first."""
+    """The lines of one file of every release. Spark knows a file by its path, and misses one that is overwritten."""
     return scan_lines(_reader(source.spark, files_per_batch), f"{source.root.pattern}/*/{file.name}")
 
 

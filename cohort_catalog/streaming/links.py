@@ -17,12 +17,14 @@ from cohort_catalog.sinks.versions import VersionedFolder
 from cohort_catalog.sources.release import Release
 from cohort_catalog.storage import Location
 from cohort_catalog.streaming.job import StreamJob
-from cohort_catalog.streaming.tables import AppendTable, KeyedTable
+from cohort_catalog.streaming.tables import AppendTable, Bucketing
 
 _FACT_SCHEMA = "fact_pos bigint, ll_nr bigint, variant_id bigint"
 _UNMATCHED_SCHEMA = "fact_pos bigint, participant_id string, variant_id bigint"
 _COUNT_SCHEMA = "assessment_id bigint, n_rows bigint, n_participants bigint"
-_LIST_SCHEMA = "variable_id bigint, variants string, n_variants bigint"
+_COUNTED_SCHEMA = "participant_id string, assessment_id bigint, counted_in bigint"
+_SET_SCHEMA = "variable_id bigint, variant_ids array<bigint>"
+_PAIR = ("participant_id", "assessment_id")
 
 
 class FactRekeying(StreamJob):
@@ -56,55 +58,71 @@ class AssessmentCounts(StreamJob):
 
     Who has been counted is kept in a table rather than in streaming state. Stateful streams run
     without adaptive execution and drop duplicates only after the shuffle, so a participant with a
-    large share of the facts would hold up every batch.
+    large share of the facts would hold up every batch. That table, and the participants, who are
+    counted once when the stream first runs, are bucketed: only the batch is ever shuffled.
     """
 
     def __init__(self, folder: Location, release: Release):
         super().__init__(folder)
         self._release = release
-        self._counted = AppendTable(folder / "counted", "participant_id string, assessment_id bigint")
         self._versions = VersionedFolder(folder / "counts")
+        self._by_pair = Bucketing.of_stream(folder, _COUNTED_SCHEMA, *_PAIR)
+        by_id = Bucketing.of_stream(folder, "participant_id string, n_participants bigint", "participant_id")
+        by_id.write_once(by_id.dealt(participants_per_id(release)), folder, "participants")
+        self._participants = by_id.read(folder / "participants")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         current = self._versions.current()
         if current and current.details["batch_id"] >= batch_id:
             return
-        pair = ["participant_id", "assessment_id"]
-        visits = count_per_key(lookup(batch, variant_assessments(self._release), "variant_id", "inner"), *pair)
-        earlier = self._counted.read(before_batch=batch_id).withColumn("counted", F.lit(True))
-        known = visits.join(participants_per_id(self._release), "participant_id")
-        marked = materialize(known.join(earlier, pair, "left"))
-        self._counted.append(marked.where("counted IS NULL").select(pair), batch_id)
-
-        added = marked.selectExpr("assessment_id", "n_rows * n_participants", "IF(counted, 0, n_participants)")
+        visits = materialize(self.visits(batch, batch_id))
+        first_visits = visits.where("counted_in IS NULL").selectExpr(*_PAIR, f"{batch_id}L AS counted_in")
+        self._by_pair.write_once(self._by_pair.dealt(first_visits), self.folder / "counted", f"batch-{batch_id}")
+
+        added = visits.selectExpr("assessment_id", "n_rows * n_participants", "IF(counted_in IS NULL, n_participants, 0)")
         totals = self.table().union(added).groupBy("assessment_id")
         draft = self._versions.draft()
         totals.agg(*(F.sum(count).alias(count) for count in ("n_rows", "n_participants"))).write.parquet(str(draft))
         self._versions.commit(draft, batch_id=batch_id)
 
+    def visits(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """A batch's `n_rows` per known participant and assessment, and the earlier batch that it was `counted_in`."""
+        visits = count_per_key(lookup(batch, variant_assessments(self._release), "variant_id", "inner"), *_PAIR)
+        earlier = self._by_pair.read(self.folder / "counted").where(F.col("counted_in") < batch_id)
+        return visits.join(earlier, list(_PAIR), "left").join(self._participants, "participant_id")
+
     def table(self) -> DataFrame:
         current = self._versions.current()
         return stored_table(self.spark, [current.folder] if current else [], _COUNT_SCHEMA)
 
 
 class VariantLists(StreamJob):
-    """Keeps each variable's variant list. The sets live in streaming state; only changed lists are written."""
+    """Keeps each variable's set of variants in one bucketed table, into which every batch is merged.
 
-    output_mode = "update"
+    A union of sets is the same however often it is made, so a replayed batch changes nothing.
+    """
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self._lists = KeyedTable(folder / "lists", _LIST_SCHEMA, "variable_id")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        links = drop_null_keys(stream, "variable_id", "variant_id")
-        sets = links.groupBy("variable_id").agg(id_set("variant_id").alias("ids"))
-        return sets.select(
-            "variable_id", format_id_set(F.col("ids")).alias("variants"), F.expr("bigint(size(ids)) AS n_variants")
-        )
+        self._versions = VersionedFolder(folder / "lists")
+        self._by_variable = Bucketing.of_stream(folder, _SET_SCHEMA, "variable_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._lists.upsert(batch)
+        draft = self._versions.draft()
+        self._by_variable.write_once(self.merged(batch), self._versions.root, draft.name)
+        self._versions.commit(draft)
+
+    def merged(self, batch: DataFrame) -> DataFrame:
+        """The stored sets with those of a batch added, still lying in their buckets."""
+        links = drop_null_keys(batch, "variable_id", "variant_id")
+        arrived = self._by_variable.dealt(links.groupBy("variable_id").agg(id_set("variant_id").alias("arrived")))
+        united = "coalesce(array_union(variant_ids, arrived), variant_ids, arrived) AS variant_ids"
+        return self._sets().join(arrived, "variable_id", "full").selectExpr("variable_id", united)
 
     def table(self) -> DataFrame:
-        return self._lists.read()
+        listed = format_id_set(F.col("variant_ids")).alias("variants")
+        return self._sets().select("variable_id", listed, F.expr("bigint(size(variant_ids)) AS n_variants"))
+
+    def _sets(self) -> DataFrame:
+        current = self._versions.current()
+        return self._by_variable.read(current.folder) if current else stored_table(self.spark, [], _SET_SCHEMA)

@@ -1,11 +1,14 @@
-"""Streams of release files. Feed them `arriving_lines`; each file is read by its own header."""
+"""Streams of release files. Feed them `arriving_lines`; each file is read by its own header.
+
+A file that is downloaded again after a new upload replaces what its release had, whatever its size.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_catalog.operators.frames import materialize_measured, stored_table
+from cohort_catalog.operators.frames import stored_table
 from cohort_catalog.operators.relational import drop_null_keys, first_per_key
 from cohort_catalog.session import together
 from cohort_catalog.sinks.versions import VersionedFolder
@@ -13,10 +16,10 @@ from cohort_catalog.sources.folder import SourceFolder
 from cohort_catalog.sources.layout import VARIABLE, WHOWHEN
 from cohort_catalog.storage import Location
 from cohort_catalog.streaming.job import StreamJob
-from cohort_catalog.streaming.tables import AppendTable
+from cohort_catalog.streaming.tables import UploadTable
 
 _FACT_SCHEMA = "release string, participant_id string, variant_id bigint"
-_VARIABLE_SCHEMA = "id bigint, release string, name string, label string, subvariable_of bigint, row_pos bigint"
+_VARIABLE_SCHEMA = "id bigint, release string, name string, label string, subvariable_of bigint"
 
 
 class FactLanding(StreamJob):
@@ -25,19 +28,21 @@ class FactLanding(StreamJob):
     def __init__(self, folder: Location, source: SourceFolder):
         super().__init__(folder)
         self._source = source
-        self._facts = AppendTable(folder / "facts", _FACT_SCHEMA, partition_by="release")
-        self._overlong = AppendTable(folder / "quarantine", "release string, record_text string")
+        self._facts = UploadTable(folder / "facts", _FACT_SCHEMA)
+        self._overlong = UploadTable(folder / "quarantine", "release string, record_text string")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        files = self._source.open(self._source.files(WHOWHEN), lines=batch)
+        listed = self._source.files(WHOWHEN)
+        files = self._source.open(listed, lines=batch)
+        overlong = files.fields().where("overlong").select("release", "record_text")
         together(
             self.spark,
-            lambda: self._overlong.append(files.fields().where("overlong").select("release", "record_text"), batch_id),
-            lambda: self._facts.append(files.rows(WHOWHEN).drop("row_pos"), batch_id),
+            lambda: self._overlong.append(overlong, listed, batch_id),
+            lambda: self._facts.append(files.rows(WHOWHEN).drop("row_pos"), listed, batch_id),
         )
 
     def table(self) -> DataFrame:
-        return self._facts.read().select("release", "participant_id", "variant_id")
+        return self._facts.read()
 
     def quarantine(self) -> DataFrame:
         """The overlong records that were set aside."""
@@ -45,34 +50,36 @@ class FactLanding(StreamJob):
 
 
 class CurrentVariables(StreamJob):
-    """Keeps the variables of the last-named release that has any, whatever order releases arrive in."""
+    """Keeps the variables of the last-named release that has any, whatever order releases arrive in.
+
+    The rows of earlier releases are kept too, in case a new upload empties the last one.
+    """
 
     def __init__(self, folder: Location, source: SourceFolder):
         super().__init__(folder)
         self._source = source
+        self._arrived = UploadTable(folder / "arrived", f"{_VARIABLE_SCHEMA}, row_pos bigint")
         self._versions = VersionedFolder(folder / "variables")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self._source.open(self._source.files(VARIABLE), lines=batch).rows(VARIABLE)
-        arrived = drop_null_keys(rows, "variable_id").selectExpr(
-            "variable_id AS id", "release", "variable_name AS name", "label", "subvariable_of", "row_pos"
-        )
+        listed = self._source.files(VARIABLE)
+        rows = drop_null_keys(self._source.open(listed, lines=batch).rows(VARIABLE), "variable_id")
+        columns = ["variable_id AS id", "release", "variable_name AS name", "label", "subvariable_of", "row_pos"]
+        self._arrived.append(rows.selectExpr(*columns), listed, batch_id)
+
+        arrived = self._arrived.read()
+        snapshot, made_of = arrived.limit(0), None
+        for file in reversed(listed):
+            own = arrived.where(F.col("release") == file.release)
+            if n_rows := own.count():
+                snapshot, made_of = own, [file.release, file.upload, n_rows]
+                break
         current = self._versions.current()
-        held = current.details["release"] if current else ""
-        arrived, seen = materialize_measured(arrived.where(F.col("release") >= held), latest=F.max("release"))
-        if seen["latest"] is None:
-            return
-        snapshot = arrived.where(F.col("release") == seen["latest"])
-        if seen["latest"] == held:
-            # The parts of a large file may come in several batches.
-            snapshot = snapshot.union(self._stored())
-        draft = self._versions.draft()
-        first_per_key(snapshot.withColumn("place", F.col("row_pos")), ["id"], ["place"]).write.parquet(str(draft))
-        self._versions.commit(draft, release=seen["latest"])
+        if made_of != (current and current.details["made_of"]):
+            draft = self._versions.draft()
+            first_per_key(snapshot, ["id"], ["row_pos"]).write.parquet(str(draft))
+            self._versions.commit(draft, made_of=made_of)
 
     def table(self) -> DataFrame:
-        return self._stored().drop("row_pos")
-
-    def _stored(self) -> DataFrame:
         current = self._versions.current()
         return stored_table(self.spark, [current.folder] if current else [], _VARIABLE_SCHEMA)

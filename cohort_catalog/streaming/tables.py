@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_catalog.operators.frames import stored_table, union_all
-from cohort_catalog.operators.relational import first_per_key
+from cohort_catalog.operators.frames import local_lookup, local_table, stored_table
+from cohort_catalog.session import n_compute_tasks
 from cohort_catalog.sinks.versions import VersionedFolder
+from cohort_catalog.sources.folder import StoredFile
 from cohort_catalog.storage import Location
 
 
@@ -30,44 +36,88 @@ class AppendTable:
                 if not (parent / f"batch={batch_id}").exists():
                     written.move_to(parent / f"batch={batch_id}")
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         folders = [self._root] if self._root.entries() else []
-        rows = stored_table(self._root.spark, folders, f"{self._schema}, batch bigint")
-        return (rows if before_batch is None else rows.where(F.col("batch") < before_batch)).drop("batch")
+        return stored_table(self._root.spark, folders, f"{self._schema}, batch bigint").drop("batch")
 
 
-class KeyedTable:
-    """One row per key, replaced by upserts.
-
-    An upsert writes only its own rows, as a layer that hides the older rows of its keys. Every
-    `max_layers` upserts the layers are folded into one, so neither writing nor reading gets slower.
-    """
+class UploadTable:
+    """Rows from one file per release, in a folder per release. Only the rows of its newest upload are read."""
 
-    def __init__(self, root: Location, schema: str, key: str, max_layers: int = 8):
+    def __init__(self, root: Location, schema: str):
+        self._root = root
+        self._rows = AppendTable(root, f"{schema}, upload bigint", partition_by="release")
         self._versions = VersionedFolder(root)
-        self._schema = schema
-        self._key = key
-        self._max_layers = max_layers
 
-    def upsert(self, rows: DataFrame) -> None:
-        self._add_layer(rows, self._layers())
-        if len(self._layers()) > self._max_layers:
-            self._add_layer(self.read(), [])
+    def append(self, rows: DataFrame, files: Sequence[StoredFile], batch_id: int) -> None:
+        """Add rows that were read from some of `files`, the present listing of all releases."""
+        uploads = self._uploads() | {file.release: file.upload for file in files}
+        self._rows.append(rows.join(self._lookup(uploads), "release"), batch_id)
+        self._versions.commit(self._root, uploads=uploads)
 
     def read(self) -> DataFrame:
-        root = self._versions.root
-        folders = [root / name for name in self._layers()]
-        if len(folders) <= 1:
-            return stored_table(root.spark, folders, self._schema)
-        layers = (stored_table(root.spark, [folder], self._schema) for folder in folders)
-        stacked = union_all(layer.withColumn("age", F.lit(age)) for age, layer in enumerate(layers))
-        return first_per_key(stacked, [self._key], ["age"])
-
-    def _layers(self) -> list[str]:
-        version = self._versions.current()
-        return version.details["layers"] if version else []
-
-    def _add_layer(self, rows: DataFrame, older: list[str]) -> None:
-        draft = self._versions.draft()
-        rows.write.parquet(str(draft))
-        self._versions.commit(draft, layers=[draft.name, *older])
+        # A folder name cannot tell the empty name from null.
+        rows = self._rows.read().fillna("", "release")
+        return rows.join(self._lookup(self._uploads()), ["release", "upload"]).drop("upload")
+
+    def _uploads(self) -> dict[str, int]:
+        current = self._versions.current()
+        return current.details["uploads"] if current else {}
+
+    def _lookup(self, uploads: dict[str, int]) -> DataFrame:
+        return local_lookup(self._root.spark, uploads.items(), "release string, upload bigint")
+
+
+@dataclass(frozen=True)
+class Bucketing:
+    """Spark's bucketed layout for a stream's state, so that a join moves the batch and never the state.
+
+    Spark knows of buckets only through its catalog. A folder is entered there just while it is opened.
+    """
+
+    schema: str
+    keys: tuple[str, ...]
+    n_buckets: int
+
+    @classmethod
+    def of_stream(cls, folder: Location, schema: str, *keys: str) -> Bucketing:
+        """A stream keeps the number of buckets that suited the session in which it first ran."""
+        setting = folder / "buckets.json"
+        if not setting.exists():
+            setting.write_json(n_compute_tasks(folder.spark))
+        return cls(schema, keys, setting.read_json())
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows with one task per bucket."""
+        return rows.repartition(self.n_buckets, *self.keys)
+
+    def write_once(self, rows: DataFrame, parent: Location, name: str) -> None:
+        """Write `dealt` rows as the folder `name`, whole or not at all, unless an earlier try did."""
+        if (parent / name).exists():
+            return
+        with parent.staging() as staging, _catalog_entry(rows.sparkSession) as entry:
+            writer = rows.write.bucketBy(self.n_buckets, *self.keys)
+            writer.saveAsTable(entry, format="parquet", path=str(staging))
+            staging.move_to(parent / name)
+
+    def read(self, folder: Location) -> DataFrame:
+        """The rows in a folder and all folders below it."""
+        if not folder.entries():
+            return local_table(folder.spark, [], self.schema)
+        with _catalog_entry(folder.spark) as entry:
+            path = folder.pattern.replace("\\", "\\\\").replace("'", "\\'")
+            folder.spark.sql(
+                f"""CREATE TABLE {entry} ({self.schema}) USING parquet OPTIONS (recursiveFileLookup true)
+                    CLUSTERED BY ({", ".join(self.keys)}) INTO {self.n_buckets} BUCKETS LOCATION '{path}'"""
+            )
+            return folder.spark.table(entry)
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A new name for an external table. Dropping it afterwards leaves the files alone."""
+    name = f"cohort_catalog_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

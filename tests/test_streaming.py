@@ -1,10 +1,11 @@
 """Streams fed in many batches, with a crash and late arrivals, must end up as if fed in one."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohort_catalog.jobs.download import download
-from cohort_catalog.operators.frames import local_table
 from cohort_catalog.sources.bucket import Bucket
 from cohort_catalog.sources.faults import overlong_records
 from cohort_catalog.sources.layout import VARIABLE, WHATWHEN, WHOWHEN
@@ -13,9 +14,9 @@ from cohort_catalog.streaming import queries
 from cohort_catalog.streaming.job import arriving_lines, arriving_rows
 from cohort_catalog.streaming.links import AssessmentCounts, FactRekeying, VariantLists
 from cohort_catalog.streaming.releases import CurrentVariables, FactLanding
-from cohort_catalog.streaming.tables import KeyedTable
 from tests import awkward
-from tests.support import AS_IF_LARGE, assert_matches_sql, assert_same_rows, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_same_rows, final_plan, settings
+from tests.test_download import bucket_of
 
 
 def crash_after_second_batch(job, stream):
@@ -78,8 +79,46 @@ def test_file_streams_take_releases_in_parts_and_in_any_order(spark, awkward_dir
         assert_same_rows(job.quarantine(), overlong_records(bucket.read(file)).select("release", "record_text"))
 
 
-def test_a_keyed_table_keeps_the_last_row_of_each_key_across_folds(spark, work):
-    table = KeyedTable(work, "key int, value int", "key", max_layers=2)
-    for value in range(4):
-        table.upsert(local_table(spark, [(value, value), (value + 1, value)], "key int, value int"))
-    assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)])
+def test_a_new_upload_of_any_size_replaces_the_rows_of_its_release(spark, work):
+    def upload(day, small, large):
+        contents = {
+            f"{release}/{file.name}": [header, *(f"{number},{value}" for number, value in rows)]
+            for release, rows in (("r1", small), ("r2", large))
+            for file, header in ((WHOWHEN, "VARIANT_ID,PARTICIPANT_ID"), (VARIABLE, "VARIABLE_ID,LABEL"))
+        }
+        with settings(spark, AS_IF_LARGE):
+            source = download(bucket_of(spark, contents, datetime(2024, 1, day)), work / "source")
+        facts = FactLanding(work / "facts", source).catch_up(arriving_lines(source, WHOWHEN)).table()
+        assert_same_rows(facts.select("variant_id", "participant_id"), small + large)
+        variables = CurrentVariables(work / "variables", source).catch_up(arriving_lines(source, VARIABLE)).table()
+        assert_same_rows(variables.select("id", "label"), large or small)
+
+    small, large = [(1, "a"), (2, "b"), (3, "c")], [(number, "x") for number in range(2000)]
+    upload(1, small, large)
+    upload(2, [(1, "changed"), *small[2:]], [(0, "changed"), *large[2:]])
+    upload(3, small, [])
+
+
+@pytest.mark.parametrize(
+    ("query", "file", "make_job", "step"),
+    [
+        (queries.stream_assessment_counts, WHOWHEN, AssessmentCounts, lambda job, batch: job.visits(batch, 99)),
+        (queries.stream_variant_lists, WHATWHEN, lambda folder, release: VariantLists(folder), VariantLists.merged),
+    ],
+)
+def test_twenty_batches_with_a_replay_never_shuffle_the_state(spark, awkward_dir, work, tmp_path, query, file, make_job, step):
+    release, table = parquet_release(spark, awkward_dir), f"raw_{file.table}"
+    rows = getattr(release, file.table).collect()
+    for part in range(20):
+        awkward.write_rows(tmp_path / f"{table}.parquet" / f"{part}.parquet", table, rows[part::20])
+    stream = arriving_rows(spark, str(tmp_path), file, files_per_batch=1)
+    crash_after_second_batch(make_job(work / "the job", release), stream)
+    job = make_job(work / "the job", release).catch_up(stream)
+    assert_matches_sql(query, job.table(), awkward_dir)
+
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": 13}):
+        plan = final_plan(step(job, getattr(release, file.table))).splitlines()
+    state_scans = [at for at, line in enumerate(plan) if "Bucketed: true" in line]
+    assert len(state_scans) == (2 if file is WHOWHEN else 1)
+    for scan in state_scans:
+        assert " Sort " in next(line for line in reversed(plan[:scan]) if " Sort " in line or "Exchange" in line)
