@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohort_catalog.browse import families, menu, search, views
+from cohort_catalog.browse import families, filters, menu, search, views
 from cohort_catalog.operators.frames import write_table
 from cohort_catalog.sources.release import parquet_release
 from cohort_catalog.storage import output_folder
@@ -35,6 +35,20 @@ def denormalize(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return write_table(views.wide_bridge(parquet_release(spark, data_dir)), output_folder(spark, "wide_bridge", output_dir))
 
 
+def wide_bridge_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the wide bridge, and filter it five ways by fields of variants, parents and answer options."""
+    in_waves = filters.in_assessments(parquet_release(spark, data_dir), ["1A", "2A"])
+    asked, about_sleep, yes_or_no = filters.has_variant(in_waves), filters.parent_mentions("sleep"), filters.has_option("yes")
+    conditions = {
+        "assessment": asked,
+        "variant": filters.has_variant(in_waves, filters.name_mentions("intake")),
+        "parent": about_sleep,
+        "option": yes_or_no,
+        "combined": asked & (about_sleep | yes_or_no),
+    }
+    return filters.matching_rows(denormalize(spark, data_dir, output_dir), conditions)
+
+
 def count_by_subsection(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many variables each subsection holds, and how many of them assessment 2A asks."""
     return menu.subsection_sizes(parquet_release(spark, data_dir), ["2A"])

@@ -9,15 +9,21 @@ from cohort_catalog.cohort.participation import EVERYONE, facts, participants_pe
 from cohort_catalog.functions.id_lists import id_set
 from cohort_catalog.operators.coverage import count_holding_all, count_holding_any, count_holding_both
 from cohort_catalog.operators.frames import materialize, materialize_as_table
-from cohort_catalog.operators.relational import count_per_key, distinct_keys, lookup
+from cohort_catalog.operators.relational import count_per_key, distinct_keys, drop_null_keys, lookup
 from cohort_catalog.plans import filing, variables
 from cohort_catalog.sources.release import Release
 
+SUBSECTION_GRID_SCHEMA = """
+    subsection_id bigint, assessment_id bigint, subsection_name string, assessment_name string,
+    n_variables bigint, variant_ids array<bigint>, n_participants bigint
+"""
+
 
 def participants_per_variable(release: Release) -> DataFrame:
     """Each variable's `n_variants`, and the distinct `n_participants` who did at least one of them."""
     sets = materialize(variables.variable_ids(release).join(variables.variant_sets(release), "variable_id", "left"))
-    return _with_participants(release, sets, EVERYONE).selectExpr(
+    members = _members(release, _asking_variants(release)).selectExpr("0L AS group", "items")
+    return _with_participants(sets.withColumn("group", F.expr("0L")), members).selectExpr(
         "variable_id", "CAST(coalesce(array_size(variant_ids), 0) AS BIGINT) AS n_variants", "n_participants"
     )
 
@@ -27,7 +33,19 @@ def assessment_grid(release: Release, cohort: str) -> DataFrame:
     asked = lookup(release.whatwhen, variables.variant_assessments(release), "variant_id", "inner")
     cells = asked.groupBy("variable_id", "assessment_id").agg(id_set("variant_id").alias("variant_ids"))
     cells = materialize(cells.join(variables.variable_ids(release), "variable_id"))
-    return _with_participants(release, cells, cohort).select(*cells.columns, "n_participants")
+    return _with_participants_in_assessment(release, cells, cohort)
+
+
+def subsection_grid(wide_bridge: DataFrame, release: Release) -> DataFrame:
+    """Per subsection and assessment that asks any of it: its `n_variables`, `variant_ids` and `n_participants` in any."""
+    asked = wide_bridge.selectExpr("subsection_id", "subsection_name", "variable_id", "inline(variants)")
+    cells = drop_null_keys(asked, "assessment_id").groupBy("subsection_id", "assessment_id", "subsection_name").agg(
+        F.count_distinct("variable_id").alias("n_variables"), id_set("id").alias("variant_ids")
+    )
+    counted = _with_participants_in_assessment(release, materialize(cells), EVERYONE)
+    return lookup(counted, release.assessment.selectExpr("assessment_id", "name AS assessment_name"), "assessment_id").select(
+        "subsection_id", "assessment_id", "subsection_name", "assessment_name", "n_variables", "variant_ids", "n_participants"
+    )
 
 
 def complete_cases(release: Release) -> DataFrame:
@@ -57,10 +75,10 @@ def variant_overlaps(release: Release) -> DataFrame:
     return count_holding_both(_members(release, release.variant)).select("low", "high", "n_both")
 
 
-def _members(release: Release, variants: DataFrame, cohort: str = EVERYONE) -> DataFrame:
+def _members(release: Release, variants: DataFrame) -> DataFrame:
     """As `items`, each participant's share of the given variants. Stray ids would only widen the bitmaps."""
     done = lookup(release.whowhen, variants, "variant_id", "left_semi")
-    return with_variants(release.replace(whowhen=done), cohort).selectExpr("variant_ids AS items")
+    return with_variants(release.replace(whowhen=done)).selectExpr("variant_ids AS items")
 
 
 def _asking_variants(release: Release) -> DataFrame:
@@ -68,8 +86,16 @@ def _asking_variants(release: Release) -> DataFrame:
     return materialize_as_table(distinct_keys(release.whatwhen, "variant_id"))
 
 
-def _with_participants(release: Release, rows: DataFrame, cohort: str) -> DataFrame:
-    """Add `n_participants` for the rows' `variant_ids`. Rows with equal sets share one count."""
-    sets = rows.where("variant_ids IS NOT NULL").selectExpr("variant_ids AS items")
-    counts = count_holding_any(_members(release, _asking_variants(release), cohort), sets)
-    return lookup(rows, counts.toDF("variant_ids", "n_participants"), "variant_ids").fillna(0, "n_participants")
+def _with_participants_in_assessment(release: Release, cells: DataFrame, cohort: str) -> DataFrame:
+    """Within one assessment, people did few different combinations of variants. A cell meets only those."""
+    done = lookup(facts(release), variables.variant_assessments(release), "variant_id", "inner")
+    attended = done.groupBy("participant_id", F.col("assessment_id").alias("group")).agg(id_set("variant_id").alias("items"))
+    members = lookup(release.who.where(cohort), attended, "participant_id", "inner")
+    return _with_participants(cells.withColumn("group", F.col("assessment_id")), members).select(*cells.columns, "n_participants")
+
+
+def _with_participants(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Add `n_participants` for the rows' `group, variant_ids`. Rows with equal sets share one count."""
+    sets = rows.where("variant_ids IS NOT NULL").selectExpr("group", "variant_ids AS items")
+    counts = count_holding_any(members, sets).toDF("group", "variant_ids", "n_participants")
+    return lookup(rows, counts, ["group", "variant_ids"]).fillna(0, "n_participants")

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohort_catalog.cohort.participation import facts, participants_per_id, with_variants
+from cohort_catalog.cohort.participation import facts, participants_per_id
 from cohort_catalog.operators.frames import write_table
 from cohort_catalog.operators.relational import distinct_keys, drop_null_keys, stack_roles
+from cohort_catalog.operators.skew import salted_join
 from cohort_catalog.plans import filing, variables
 from cohort_catalog.session import n_compute_tasks
 from cohort_catalog.sources.release import Release
@@ -21,7 +22,9 @@ HLL_LOG_SIZE = 14
 
 def store_variant_sketches(release: Release, folder: Location) -> DataFrame:
     """Write and return `variant_id, sketch`: a HyperLogLog summary of at most 16 KB, free of participant ids."""
-    attendance = with_variants(release).selectExpr("row_pos", "explode(variant_ids) AS variant_id")
+    done = drop_null_keys(release.whowhen, "participant_id", "variant_id").withColumnRenamed("row_pos", "fact_pos")
+    # A sketch ignores repeats by itself, so the facts are not made distinct first.
+    attendance = salted_join(done, release.who.select("participant_id", "row_pos"), ["participant_id"], "fact_pos")
     sketch = F.hll_sketch_agg("row_pos", HLL_LOG_SIZE).alias("sketch")
     return write_table(attendance.groupBy("variant_id").agg(sketch), folder)
 

@@ -17,6 +17,8 @@ COMPARED_COLUMNS = (
     "section_name", "subsection_name", "alt_section_name", "alt_subsection_name",
 )
 
+# These are only compared, so their digests are shuffled in their place.
+_LONG_COLUMNS = ("definition_en", "definition_nl")
 _STATE = "struct(name, label, section_name, subsection_name)"
 _HISTORY_SCHEMA = """
     variable_id bigint, valid_from string, valid_to string,
@@ -33,7 +35,8 @@ def variable_changes(files: CsvFiles) -> DataFrame:
     sequence = local_lookup(
         files.spark, zip(names, [None, *names], [*names[1:], None]), "release string, previous string, next string"
     )
-    snapshots = first_variables(files.side_by_side(), f"struct({', '.join(COMPARED_COLUMNS)}) AS new")
+    compared = (f"unhex(md5({column})) AS {column}" if column in _LONG_COLUMNS else column for column in COMPARED_COLUMNS)
+    snapshots = first_variables(files.side_by_side(), f"struct({', '.join(compared)}) AS new")
     in_time = Window.partitionBy("variable_id").orderBy("release")
     timeline = snapshots.join(sequence, "release").withColumns(
         {

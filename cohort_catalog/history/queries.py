@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohort_catalog.history import crosswalks
 from cohort_catalog.history.changes import VariableHistory, variable_changes
+from cohort_catalog.history.churn import churn_per_variant
 from cohort_catalog.sources.bucket import Bucket
-from cohort_catalog.sources.layout import VARIABLE, WHO
+from cohort_catalog.sources.layout import VARIABLE, WHO, WHOWHEN
 from cohort_catalog.storage import output_folder
 
 
@@ -33,3 +34,8 @@ def subsection_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 def participant_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map participant numbers from the previous release to the latest."""
     return crosswalks.participants_to_latest(Bucket.from_parquet(spark, data_dir).read(WHO))
+
+
+def participation_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release and variant: the participations kept, gained and lost, and whether people came or went with them."""
+    return churn_per_variant(Bucket.from_parquet(spark, data_dir).read(WHO, WHOWHEN))

@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohort_catalog.cohort.availability import SUBSECTION_GRID_SCHEMA, subsection_grid
 from cohort_catalog.jobs.archive import backfill, replay
 from cohort_catalog.jobs.download import copy_objects, describe_copies, download
 from cohort_catalog.jobs.erasure import erase_departed
@@ -27,11 +28,20 @@ def nightly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     report = _run(spark, settings)
     entities = [] if report.release is None else ENTITIES
     verdicts = [(entity, report.release, report.status.value) for entity in entities]
-    published = _catalog(spark, settings).current()
+    published = report.succeeded and _catalog(spark, settings).current()
     sizes = published.row_counts() if published else local_table(spark, [], "entity string, n_rows bigint")
     return local_table(spark, verdicts, "entity string, release string, status string").join(sizes, "entity", "left")
 
 
+def serve_published_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the latest release, then tell from the catalogue alone how much data each subsection has per assessment."""
+    settings = _settings(spark, data_dir, output_dir)
+    if not _run(spark, settings).succeeded:
+        return local_table(spark, [], SUBSECTION_GRID_SCHEMA)
+    version = _catalog(spark, settings).current()
+    return subsection_grid(version.wide_bridge(), version.as_release())
+
+
 def pinned_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None, release: str = "2023-12_fix") -> DataFrame:
     """Refresh from a named release, as for a rollback, and show the published variables."""
     settings = _settings(spark, data_dir, output_dir, release=release)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cohort_catalog.learning.followup import return_chances
 from cohort_catalog.learning.sections import learn_sections, suggest_sections
-from cohort_catalog.operators.frames import write_table
 from cohort_catalog.sources.release import parquet_release
 from cohort_catalog.storage import output_folder
 
@@ -16,7 +15,7 @@ def suggest_section(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Suggest a section for each unfiled variable, and for a held-out fifth of the filed ones to measure by."""
     role = F.expr("CASE WHEN section_name IS NULL THEN 'unfiled' WHEN row_pos % 5 = 0 THEN 'test' ELSE 'train' END")
     rows = parquet_release(spark, data_dir).variable.withColumn("role", role)
-    model = write_table(learn_sections(rows.where("role = 'train'")), output_folder(spark, "section_model", output_dir))
+    model = learn_sections(rows.where("role = 'train'"), output_folder(spark, "section_model", output_dir))
     return suggest_sections(model, rows.where("role <> 'train'"), key=["row_pos", "variable_id", "role"])
 
 

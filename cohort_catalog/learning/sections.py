@@ -1,56 +1,79 @@
 """Suggest a variable's section from its wording, by naive Bayes.
 
-Each section's word shares are blended with those of all sections together. A word that a section
-never used then adds nothing to its score, so the model is a sparse table that is joined to the
-words of a variable: it need not fit in memory, however large the vocabulary grows.
+Each section's word shares are blended with those of all sections together. The model has one row per
+word, with a weight for every section, so it need not fit in memory however large the vocabulary grows.
+Sections are the top level of the menu, and are taken to be few.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_catalog.functions.text import words
-from cohort_catalog.operators.frames import materialize_measured
-from cohort_catalog.operators.relational import count_per_key, lookup
+from cohort_catalog.operators.frames import MAX_BROADCAST_BYTES, materialize, write_table
 from cohort_catalog.session import n_compute_tasks
+from cohort_catalog.storage import Location
 
 WORDING = ("variable_name", "label", "definition_en")
 OWN_SHARE = 0.5
+MAX_COMMON_WORDS = 20_000
 
-# Every row has this word, so its weight can carry how common a section is.
-_ANY_ROW = ""
 # Scores are summed as whole numbers, so that the order of summing cannot change a suggestion.
 _SCALE = 1_000_000
+_MAX_COMMON_WORD_BYTES = 64
 
 
-def learn_sections(filed: DataFrame) -> DataFrame:
-    """The model `word, section_name, weight`: by how much, in logs, a word speaks for a section."""
-    counts = count_per_key(_words(filed, "section_name"), "section_name", "word")
-    n_words = F.sum(F.when(F.col("word") != _ANY_ROW, F.col("n_rows")))
-    counts, seen = materialize_measured(counts, n_all=n_words)
-    per_word = counts.groupBy("word").agg(n_words.alias("n_word"))
-    per_section = counts.groupBy("section_name").agg(n_words.alias("n_section"))
+@dataclass(frozen=True)
+class SectionModel:
+    """By how much, in logs, each section is favoured at the outset, and by each of `word, n_rows, weights`."""
 
-    lift = f"(n_rows / n_section) / (n_word / {seen['n_all'] or 1})"
-    weight = f"IF(word = '{_ANY_ROW}', ln(n_rows), log1p({OWN_SHARE / (1 - OWN_SHARE)} * {lift}))"
-    weighed = lookup(lookup(counts, per_word, "word"), per_section, "section_name")
-    return weighed.selectExpr("word", "section_name", f"bigint({_SCALE} * {weight}) AS weight")
+    priors: dict[str, int]
+    words: DataFrame
 
 
-def suggest_sections(model: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def learn_sections(filed: DataFrame, folder: Location) -> SectionModel:
+    """Learn from rows with a `section_name`, and store the model in a new folder."""
+    spread = filed.select("section_name", *WORDING).repartition(n_compute_tasks(filed.sparkSession))
+    worded = materialize(spread.select("section_name", _words()))
+    sizes = sorted(worded.groupBy("section_name").agg(F.count("*"), F.sum(F.size("words"))).collect())
+    n_all = sum(n_words for _, _, n_words in sizes)
+
+    counts = worded.select("section_name", F.explode("words").alias("word")).groupBy("word", "section_name").count()
+    per_word = counts.groupBy("word").agg(
+        F.sum("count").alias("n_rows"), F.map_from_entries(F.collect_list(F.struct("section_name", "count"))).alias("counts")
+    )
+
+    def weight(section: Column, boost: Column) -> Column:
+        share = F.coalesce(F.try_element_at("counts", section), F.lit(0)) / F.col("n_rows")
+        return (_SCALE * F.log1p(boost * share)).cast("long")
+
+    sections = F.lit([section for section, _, _ in sizes]).cast("array<string>")
+    boosts = F.lit([OWN_SHARE / (1 - OWN_SHARE) * n_all / (n_words or 1) for _, _, n_words in sizes]).cast("array<double>")
+    table = write_table(per_word.select("word", "n_rows", F.zip_with(sections, boosts, weight).alias("weights")), folder)
+    priors = {section: int(_SCALE * math.log(n_rows)) for section, n_rows, _ in sizes}
+    (folder / "_priors.json").write_json(priors)
+    return SectionModel(priors, table)
+
+
+def suggest_sections(model: SectionModel, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The `suggested_section` for each row, beside the `key` columns that tell the rows apart.
 
-    A row without any known word gets the commonest section, and null only if the model is empty.
+    The commonest words are looked up in a broadcast of bounded size, so only rare words are shuffled and
+    none is hot. A row without any known word gets the commonest section, and null only if there is none.
     """
-    spread = rows.repartition(n_compute_tasks(rows.sparkSession), *key)
-    evidence = lookup(_words(spread, *key), model, "word")
-    scores = evidence.groupBy(*key, "section_name").agg(F.sum("weight").alias("score"))
-    return scores.groupBy(*key).agg(F.expr("max(struct(score, section_name)).section_name AS suggested_section"))
-
+    n_common = min(MAX_COMMON_WORDS, MAX_BROADCAST_BYTES // (8 * len(model.priors) + 2 * _MAX_COMMON_WORD_BYTES))
+    short = model.words.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
+    common = F.broadcast(short.orderBy(F.desc("n_rows"), "word").limit(n_common))
+    worded = materialize(rows.repartition(n_compute_tasks(rows.sparkSession), *key).select(*key, _words()))
+    used = worded.select(*key, F.explode_outer("words").alias("word"))
+    evidence = used.join(common, "word").union(used.join(common, "word", "left_anti").join(model.words, "word", "left"))
 
-def _words(rows: DataFrame, *keep: str) -> DataFrame:
-    own = F.array_distinct(words(F.concat_ws(" ", *WORDING)))
-    return rows.select(*keep, F.explode(F.array_append(own, _ANY_ROW)).alias("word"))
+    sums = (f"coalesce(sum(weights[{place}]), 0) + {prior}" for place, prior in enumerate(model.priors.values()))
+    scored = evidence.groupBy(*key).agg(F.expr(f"CAST(array({', '.join(sums)}) AS ARRAY<BIGINT>) AS scores"))
+    best = F.expr("int(array_position(scores, array_max(scores))) - 1")
+    return scored.select(*key, F.get(F.lit(list(model.priors)).cast("array<string>"), best).alias("suggested_section"))

@@ -5,7 +5,7 @@ Validation, search, label resolution and the shipped attribute table all follow
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 READ, COUNT_ONLY = "read", "count"
 
@@ -41,6 +41,8 @@ class Attribute:
     # The source lacks the value: publishing generates it, or computes it with this SQL expression.
     auto: bool = False
     expression: str | None = None
+    # The transform numbers the rows from 0, without gaps.
+    numbered: bool = False
     # An empty cell stands for the empty string rather than for null.
     never_null: bool = False
 
@@ -84,18 +86,22 @@ def _key(name: str = "id") -> Attribute:
     return Attribute(name, "int", required=True, key=True, lookup=True)
 
 
+def _numbered_key(name: str = "id") -> Attribute:
+    return replace(_key(name), numbered=True)
+
+
 _NAME_AS_LABEL = Attribute("name", "string", required=True, label=True, lookup=True)
 
 _ENTITIES = (
     Entity("age_group", (_key(), _NAME_AS_LABEL)),
     Entity("assessment", (_key(), _NAME_AS_LABEL)),
     Entity("gender_group", (_key(), _NAME_AS_LABEL)),
-    Entity("section", (_key(), Attribute("name", "string"))),
-    Entity("sub_section", (_key(), Attribute("name", "string"), Attribute("wiki", "string"))),
+    Entity("section", (_numbered_key(), Attribute("name", "string"))),
+    Entity("sub_section", (_numbered_key(), Attribute("name", "string"), Attribute("wiki", "string"))),
     Entity(
         "subsection_variable",
         (
-            _key(),
+            _numbered_key(),
             Attribute("subsection_id", "xref", required=True, target="sub_section"),
             Attribute("variable_id", "xref", required=True, target="variable"),
             Attribute("subsection_agg", "string", aggregateable=True, expression="CAST(subsection_id AS STRING)"),
@@ -104,7 +110,7 @@ _ENTITIES = (
     Entity(
         "tree",
         (
-            _key(),
+            _numbered_key(),
             Attribute("section_id", "xref", target="section"),
             Attribute("subsection_id", "xref", target="sub_section"),
         ),
@@ -138,7 +144,7 @@ _ENTITIES = (
     Entity(
         "who",
         (
-            _key("ll_nr"),
+            _numbered_key("ll_nr"),
             Attribute("gender_group", "int", required=True, codes="gender_group"),
             Attribute("age_group_at_1a", "int", codes="age_group"),
             Attribute("age_group_at_2a", "int", codes="age_group"),
@@ -154,7 +160,7 @@ _ENTITIES = (
     Entity(
         "who_when",
         (
-            _key(),
+            _numbered_key(),
             Attribute("ll_nr", "xref", required=True, target="who"),
             Attribute("variant_id", "xref", required=True, aggregateable=True, target="variant"),
         ),

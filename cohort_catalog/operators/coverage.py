@@ -2,6 +2,7 @@
 
 Joining members to sets would give a row for each member and set. Here the members become bitmaps
 instead, one per item, so a set costs one OR per 64 members and only counts are shuffled afterwards.
+Members with equal items are merged into one weighted profile, and meet only the sets of their group.
 Both sides are cut into tiles of bounded size: no task holds all members or all sets, and nothing
 that grows with them is broadcast. Items are taken to be a code list of bigints.
 """
@@ -9,9 +10,8 @@ that grows with them is broadcast. Items are taken to be a code list of bigints.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -31,34 +31,40 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BYTES_PER_TILE = 4 * 2**20
 SETS_PER_TILE = 5_000
 
+_WORDS_AT_ONCE = 256
+
 
 def count_holding_any(
     members: DataFrame, sets: DataFrame, bytes_per_tile: int = BYTES_PER_TILE, sets_per_tile: int = SETS_PER_TILE
 ) -> DataFrame:
-    """For each distinct `items` array of `sets`, the `n_members` whose own `items` include one of them."""
-    keyed = sets.select("items").distinct().selectExpr("monotonically_increasing_id() AS key", "items")
+    """For each distinct `group, items` of `sets`, the `n_members` of that `group` whose `items` include one of them."""
+    keyed = sets.select("group", "items").distinct().withColumn("key", F.monotonically_increasing_id())
     keyed, seen = materialize_measured(keyed, n_sets=F.count("*"))
-    whole = keyed.selectExpr("key", "items", "0 AS piece", "1 AS n_pieces")
+    whole = keyed.selectExpr("*", "0 AS piece", "1 AS n_pieces")
     counts = _count_tiles(members, whole, seen["n_sets"] // sets_per_tile + 1, bytes_per_tile)
-    totals = counts.groupBy("key").agg(F.sum("n_members").alias("n_members"))
-    return keyed.join(totals, "key").drop("key")
+    return keyed.join(counts.groupBy("key").agg(F.sum("n_members").alias("n_members")), "key").drop("key")
 
 
 def count_holding_all(
     members: DataFrame, sets: DataFrame, bytes_per_tile: int = BYTES_PER_TILE, sets_per_tile: int = SETS_PER_TILE
 ) -> DataFrame:
-    """For each `key` of `key, items` rows, the `n_members` who hold an item of every one of its sets.
+    """For every `key` of `key, items` rows, the `n_members` who hold an item of each of its sets; 0 if nobody does.
 
-    A key with more sets than fit a tile is worked on in pieces, whose bitmaps are then intersected.
+    A set is left out if it includes an item that its key demands anyway. A key with more sets than fit
+    a tile is worked on in pieces, whose bitmaps are then intersected.
     """
-    sets, seen = materialize_measured(sets.select("key", "items").distinct(), n_sets=F.count("*"))
+    sets = sets.select("key", "items").distinct()
+    demanded = sets.groupBy("key").agg(F.expr("collect_set(IF(size(items) = 1, items[0], NULL)) AS demanded"))
+    needed = lookup(sets, demanded, "key").where("size(items) = 1 OR NOT arrays_overlap(items, demanded)")
+    sets, seen = materialize_measured(needed.selectExpr("key", "0L AS group", "items"), n_sets=F.count("*"))
     sizes = count_per_key(sets, "key").selectExpr("key", f"(n_rows - 1) DIV {sets_per_tile} + 1 AS n_pieces")
     pieces = lookup(sets, sizes, "key").withColumn("piece", F.expr("pmod(xxhash64(items), n_pieces)"))
-    counts = materialize(_count_tiles(members, pieces, seen["n_sets"] // sets_per_tile + 1, bytes_per_tile))
+    everyone = members.selectExpr("0L AS group", "items")
+    counts = materialize(_count_tiles(everyone, pieces, seen["n_sets"] // sets_per_tile + 1, bytes_per_tile))
 
-    words = counts.selectExpr("key", "band", "posexplode(holders) AS (place, word)")
-    intersected = words.groupBy("key", "band", "place").agg(F.bit_count(F.bit_and("word")).alias("n_members"))
-    partial = counts.where("holders IS NULL").select("key", "n_members").union(intersected.select("key", "n_members"))
+    words = counts.selectExpr("key", "band", "posexplode(arrays_zip(holders, weights)) AS (place, word)")
+    intersected = words.groupBy("key", "band", "place").agg(F.expr("bit_count(bit_and(word.holders)) * max(word.weights)"))
+    partial = counts.selectExpr("key", "IF(holders IS NULL, n_members, 0) AS n_members").union(intersected.drop("band", "place"))
     return partial.groupBy("key").agg(F.sum("n_members").alias("n_members"))
 
 
@@ -81,30 +87,30 @@ def count_holding_both(members: DataFrame) -> DataFrame:
 
 
 def _count_tiles(members: DataFrame, sets: DataFrame, n_shards: int, bytes_per_tile: int) -> DataFrame:
-    """Meet each band of members with each shard of sets, giving `key, band, n_members, holders`."""
-    blocks = members.select("items").mapInArrow(_pack_blocks, "items array<bigint>, bits binary")
+    """Meet each band of a group's members with each shard of its sets: `key, band, n_members, holders, weights`."""
+    profiles = count_per_key(members, "group", F.sort_array("items").alias("items"), name="weight")
+    blocks = profiles.mapInArrow(_pack_blocks, "group bigint, items array<bigint>, bits binary, weight bigint")
     blocks, seen = materialize_measured(
         blocks.withColumn("block", F.monotonically_increasing_id()), n_bytes=F.sum(F.length("bits"))
     )
     n_bands = (seen["n_bytes"] or 0) // bytes_per_tile + 1
 
-    bands = blocks.selectExpr(
-        f"pmod(hash(block), {n_bands}) AS band", f"explode(sequence(0, {n_shards - 1})) AS shard", "items", "bits"
-    )
+    bands = blocks.selectExpr("*", f"pmod(hash(block), {n_bands}) AS band", f"explode(sequence(0, {n_shards - 1})) AS shard")
     shards = sets.selectExpr(
+        "group",
         f"explode(sequence(0, {n_bands - 1})) AS band",
         f"pmod(hash(key, piece), {n_shards}) AS shard",
         "key",
         "items",
         "n_pieces > 1 AS in_pieces",
     )
-    n_tasks = min(n_bands * n_shards, 4 * n_compute_tasks(members.sparkSession))
-    bands, shards = (side.repartition(n_tasks, "band", "shard").groupBy("band", "shard") for side in (bands, shards))
-    schema = f"key {dict(sets.dtypes)['key']}, band int, n_members bigint, holders array<bigint>"
+    tile, n_tasks = ["group", "band", "shard"], n_compute_tasks(members.sparkSession)
+    bands, shards = (side.repartition(n_tasks, *tile).groupBy(*tile) for side in (bands, shards))
+    schema = f"key {dict(sets.dtypes)['key']}, band int, n_members bigint, holders array<bigint>, weights array<bigint>"
     return bands.cogroup(shards).applyInArrow(_count_tile, schema)
 
 
-def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _bitmaps(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each batch of members: its items in ascending order, and a row of bits for who holds each."""
     for batch in batches:
         holdings = batch.column("items")
@@ -117,8 +123,12 @@ def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for items, bits in _bitmaps(batches):
-        yield pa.record_batch({"items": [items], "bits": [bits.tobytes()]})
+    """All bits of a block stand for equally many members: a profile is in one for each power of two in its weight."""
+    for batch in batches:
+        groups, weights = batch["group"].to_numpy(), batch["weight"].to_numpy()
+        for group, power in product(np.unique(groups), range(int(weights.max(initial=0)).bit_length())):
+            for items, bits in _bitmaps([batch.filter((groups == group) & (weights >> power & 1 == 1))]):
+                yield pa.record_batch({"group": [group], "items": [items], "bits": [bits.tobytes()], "weight": [2**power]})
 
 
 def _sum_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,41 +148,44 @@ def _count_tile(blocks: pa.Table, sets: pa.Table) -> pa.Table:
     sets = sets.sort_by("key")
     wanted = sets["items"].combine_chunks()
     items, rows = np.unique(wanted.flatten().to_numpy(), return_inverse=True)
-    rows_per_set = np.split(rows, np.cumsum(wanted.value_lengths().to_numpy()))
-    matrix = _join_blocks(blocks, items)
-
-    firsts, counts, pieces = [], [], []
-    for _, group in groupby(enumerate(sets["key"].to_pylist()), key=itemgetter(1)):
-        places = [place for place, _ in group]
-        holders = _holders_of_all(matrix, [rows_per_set[place] for place in places])
-        firsts.append(places[0])
-        counts.append(int(np.bitwise_count(holders).sum()))
-        pieces.append(holders.view(np.int64) if sets["in_pieces"][places[0]].as_py() else None)
-    keys = sets.select(["key", "band"]).take(pa.array(firsts, pa.int64()))
-    counted = keys.append_column("n_members", pa.array(counts, pa.int64()))
-    return counted.append_column("holders", pa.array(pieces, pa.list_(pa.int64())))
-
-
-def _join_blocks(blocks: pa.Table, items: np.ndarray) -> np.ndarray:
-    """One row of bits per item, running over the members of all the blocks."""
-    bitmaps = [np.zeros((len(items), 0), dtype=np.uint64)]
-    for held, bits in zip(blocks["items"].to_pylist(), blocks["bits"].to_pylist()):
-        block = np.frombuffer(bits, dtype=np.uint64).reshape(len(held), -1)
-        _, wanted_rows, block_rows = np.intersect1d(items, held, return_indices=True)
+    _, firsts = np.unique(sets["key"].combine_chunks().dictionary_encode().indices, return_index=True)
+    in_pieces = np.asarray(sets["in_pieces"], bool)[firsts]
+    matrix, weights = _join_blocks(blocks, items)
+
+    counts, bitmaps = np.zeros(len(firsts), np.int64), np.zeros((in_pieces.sum(), len(weights)), np.uint64)
+    for start in range(0, len(weights) if len(sets) else 0, _WORDS_AT_ONCE):
+        words = slice(start, start + _WORDS_AT_ONCE)
+        holders = np.bitwise_and.reduceat(_holders_of_any(matrix[:, words], rows, wanted.value_lengths().to_numpy()), firsts)
+        counts += np.bitwise_count(holders) @ weights[words]
+        bitmaps[:, words] = holders[in_pieces]
+
+    def per_piece(values: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(in_pieces)) * len(weights), values, mask=pa.array(~in_pieces))
+
+    keys = sets.select(["key", "band"]).take(firsts)
+    counted = [counts, per_piece(bitmaps.view(np.int64).ravel()), per_piece(np.tile(weights, len(bitmaps)))]
+    return pa.table([*keys.columns, *counted], ["key", "band", "n_members", "holders", "weights"])
+
+
+def _join_blocks(blocks: pa.Table, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row of bits per item, running over the members of all the blocks, and the weight of each word.
+
+    The blocks are taken in the same order by every shard, so that the bitmaps of a key's pieces line up.
+    """
+    bitmaps, weights = [np.zeros((len(items), 0), dtype=np.uint64)], []
+    for stored in blocks.sort_by("block").to_pylist():
+        block = np.frombuffer(stored["bits"], dtype=np.uint64).reshape(len(stored["items"]), -1)
+        _, wanted_rows, block_rows = np.intersect1d(items, stored["items"], return_indices=True)
         bitmaps.append(np.zeros((len(items), block.shape[1]), dtype=np.uint64))
         bitmaps[-1][wanted_rows] = block[block_rows]
-    return np.hstack(bitmaps)
-
-
-def _holders_of_all(matrix: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
-    """OR the rows within each set and AND the sets, skipping any that contains a smaller one."""
-    smallest, *others = sorted(sets, key=len)
-    holders, applied = np.bitwise_or.reduce(matrix[smallest]), [set(smallest.tolist())]
-    for rows in others:
-        own = set(rows.tolist())
-        if not any(map(own.issuperset, applied)):
-            holders &= np.bitwise_or.reduce(matrix[rows])
-            applied.append(own)
-            if not holders.any():
-                break
+        weights += [stored["weight"]] * block.shape[1]
+    return np.hstack(bitmaps), np.array(weights, np.int64)
+
+
+def _holders_of_any(matrix: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """OR the `rows` of each set: first the first row of every set, then the second of those that have one, and so on."""
+    holders, starts = np.zeros((len(lengths), matrix.shape[1]), np.uint64), np.cumsum(lengths) - lengths
+    for place in range(lengths.max()):
+        longer = np.flatnonzero(lengths > place)
+        holders[longer] |= matrix[rows[starts[longer] + place]]
     return holders

@@ -34,6 +34,10 @@ def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
     return _measured(materialize, frame, metrics)
 
 
+def materialize_table_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    return _measured(materialize_as_table, frame, metrics)
+
+
 def materialize_pass(frame: DataFrame, pass_nr: int, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize_measured` for the passes of a loop, counted from 1.
 

@@ -9,15 +9,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", nulls_by: str | None = None
+) -> DataFrame:
     """Join `table` to `rows` whose keys may be very unevenly spread, nulls included.
 
     Adaptive execution broadcasts a small `table` and otherwise splits hot keys over several tasks,
     but it only splits when both sides come straight out of a shuffle. A table that was just grouped
-    by the key would skip its shuffle, so it is made to keep it.
+    by the key would skip its shuffle, so it is made to keep it. Where the last key is mostly null,
+    name a column `nulls_by` to deal those rows over the tasks by, whatever the session's settings.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(_forget_partitioning(table, keys[-1]), keys, how)
+    table = _forget_partitioning(table, keys[-1])
+    if nulls_by is None:
+        return rows.join(table, keys, how)
+    dealt = rows.withColumn("_salt", F.when(F.isnull(keys[-1]), F.hash(nulls_by)).otherwise(0))
+    # A plain literal would be folded into a filter and would not count as a key.
+    return dealt.join(table.withColumn("_salt", F.explode(F.array(F.lit(0)))), [*keys, "_salt"], how).drop("_salt")
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

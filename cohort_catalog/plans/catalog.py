@@ -19,6 +19,7 @@ from cohort_catalog.sources.release import Release
 class CatalogTables(Mapping[str, DataFrame]):
     """The twelve tables by entity name, as `published_columns` leaves them. Nothing is validated.
 
+    A table whose key is generated from its order when it is published also keeps `row_pos`.
     A table, and the numberings it rests on, are built once, when first asked for. Threads may ask at
     the same time, so small tables can be written while the large ones are still being sorted.
     """
@@ -42,7 +43,8 @@ class CatalogTables(Mapping[str, DataFrame]):
         }
 
     def __getitem__(self, entity: str) -> DataFrame:
-        return published_columns(entity, self._builders[entity](), self._scope)
+        order = ("row_pos",) if ENTITIES[entity].key.auto else ()
+        return published_columns(entity, self._builders[entity](), (*self._scope, *order))
 
     def __iter__(self) -> Iterator[str]:
         return iter(ENTITIES)
@@ -72,17 +74,7 @@ def with_computed_columns(entity: str, table: DataFrame) -> DataFrame:
 
 
 def with_generated_key(entity: str, table: DataFrame) -> DataFrame:
-    """Add the key that an entity declares but its source lacks; the same rows give the same keys.
-
-    A row's `row_pos` is unique already. Rows that no longer have one are numbered in the
-    order of their values, where it cannot matter which of two equal rows comes first.
-    """
+    """Put the key first that an entity declares but its source lacks: each row's place by `row_pos`, as text."""
     key = ENTITIES[entity].key
-    if not key.auto:
-        return table
-    if "row_pos" in table.columns:
-        return table.withColumn(key.name, F.col("row_pos").cast("string"))
-    places = [f"column_{place}" for place in range(len(table.columns))]
-    told_apart = table.toDF(*places).withColumn("copy", F.monotonically_increasing_id())
-    numbered = number_rows(told_apart, [*places, "copy"], key.name)
-    return numbered.selectExpr(f"CAST({key.name} AS STRING)", *places).toDF(key.name, *table.columns)
+    numbered = number_rows(table.select("row_pos", F.struct("*").alias("row")), ["row_pos"], "place")
+    return numbered.select(F.col("place").cast("string").alias(key.name), "row.*")

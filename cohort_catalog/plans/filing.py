@@ -86,9 +86,12 @@ def subsection_variable(release: Release, subsections: DataFrame) -> DataFrame:
     return number_rows(members, order, within=release.scope)
 
 
-def with_id(rows: DataFrame, dimension: DataFrame, name: str, id_: str, scope: tuple[str, ...] = ()) -> DataFrame:
+def with_id(
+    rows: DataFrame, dimension: DataFrame, name: str, id_: str, scope: tuple[str, ...] = (), nulls_by: str | None = None
+) -> DataFrame:
     """Add as `id_` the id that a dimension gives the rows' `name` column; null if it has none."""
-    return lookup(rows, dimension.selectExpr(*scope, f"name AS {name}", f"id AS {id_}"), [*scope, name])
+    ids = dimension.selectExpr(*scope, f"name AS {name}", f"id AS {id_}")
+    return lookup(rows, ids, [*scope, name], nulls_by=nulls_by)
 
 
 def _numbered_names(release: Release, roles: tuple[str, str]) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from cohort_catalog.operators.frames import materialize
 from cohort_catalog.operators.numbering import number_rows
 from cohort_catalog.operators.relational import drop_null_keys
 from cohort_catalog.operators.skew import salted_join
@@ -45,5 +46,6 @@ def rekey(facts: DataFrame, participants: DataFrame, scope: tuple[str, ...] = ()
 
 def numbered_facts(release: Release, participants: DataFrame) -> DataFrame:
     """The `who_when` table: facts numbered by participant, then by their own `row_pos`."""
-    facts = rekey(release.whowhen, participants, release.scope)
+    # Sampling for the sort would otherwise run the join a second time.
+    facts = materialize(rekey(release.whowhen, participants, release.scope))
     return number_rows(facts, ["ll_nr", "row_pos"], within=release.scope)

@@ -25,8 +25,8 @@ def renamed(rows: DataFrame) -> DataFrame:
 
 
 def with_subsection_ids(release: Release, subsections: DataFrame) -> DataFrame:
-    primary = with_id(release.variable, subsections, "subsection_name", "subsection_id", release.scope)
-    return with_id(primary, subsections, "alt_subsection_name", "alt_subsection_id", release.scope)
+    primary = with_id(release.variable, subsections, "subsection_name", "subsection_id", release.scope, "row_pos")
+    return with_id(primary, subsections, "alt_subsection_name", "alt_subsection_id", release.scope, "row_pos")
 
 
 def with_variants(rows: DataFrame, release: Release) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohort_catalog.model import ENTITIES
 from cohort_catalog.operators.frames import local_table, row_counts, union_all
 from cohort_catalog.plans import code_lists
 from cohort_catalog.plans.catalog import CatalogTables
@@ -46,7 +47,7 @@ def pass_through_columns(spark: SparkSession, data_dir: str, output_dir: str | N
         entity = file.source.passes_to
         table = code_lists.BUILDERS[entity](files.release(file.release))
         export_tsv(spread_extras(entity, table, extra_names(file)), folder / entity)
-        return count_extra_values(file, read_export(folder / entity))
+        return count_extra_values(entity, ENTITIES[entity].columns + file.extra_columns, read_export(folder / entity))
 
     nothing = local_table(spark, [], "entity string, column_name string, value string, n_rows bigint")
     return union_all([nothing, *concurrently(spark, write_and_count, files.files)])

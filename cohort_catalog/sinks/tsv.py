@@ -10,8 +10,9 @@ import csv
 import io
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cohort_catalog.sinks.versions import VersionedFolder
 from cohort_catalog.storage import Location
@@ -40,14 +41,20 @@ def write_small_tsv(rows: Iterable[Iterable[object]], file: Location) -> None:
     file.write_text(text.getvalue())
 
 
-def read_tsv(folder: Location, schema: StructType) -> DataFrame:
-    """Read what `write_tsv` wrote. A wrong header or a value that does not fit fails the read."""
+def read_tsv(folder: Location, schema: StructType, check_header: bool = True) -> DataFrame:
+    """Read what `write_tsv` wrote. A value that does not fit fails the read, as does a wrong header if checked."""
     # Only text can hold line breaks; without any, a large file can be read in splits.
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    reader = folder.spark.read.options(**_DIALECT, multiLine=has_text, enforceSchema=False, mode="FAILFAST")
+    reader = folder.spark.read.options(**_DIALECT, multiLine=has_text, enforceSchema=not check_header, mode="FAILFAST")
     return reader.schema(schema).csv(folder.pattern)
 
 
+def written_order() -> Column:
+    """Selected straight from `read_tsv`, this sorts the rows as they were written."""
+    file = [F.length("_metadata.file_name").alias("n_digits"), "_metadata.file_name", "_metadata.file_block_start"]
+    return F.struct(*file, F.monotonically_increasing_id().alias("serial"))
+
+
 def export_tsv(frame: DataFrame, root: Location) -> Location:
     """Replace the export kept under `root`, and return the folder of the new files."""
     export = VersionedFolder(root)
@@ -57,7 +64,10 @@ def export_tsv(frame: DataFrame, root: Location) -> Location:
 
 
 def read_export(root: Location) -> DataFrame:
+    """The current export under the names of its header, also where these differ only in case."""
     version = VersionedFolder(root).current()
     if version is None:
         raise FileNotFoundError(f"nothing has been exported to {root}")
-    return read_tsv(version.folder, StructType.fromJson(version.details["schema"]))
+    schema = StructType.fromJson(version.details["schema"])
+    by_place = StructType([StructField(f"column_{place}", field.dataType) for place, field in enumerate(schema)])
+    return read_tsv(version.folder, by_place, check_header=False).toDF(*schema.names)

@@ -111,16 +111,24 @@ class CsvFiles:
         Missing, cut off and misfit cells and absent columns are null. A file whose unlisted columns
         are kept has their text in `extras`, in the order of its own `extra_columns`.
         """
+        return self.judged_rows(source).where("NOT overlong").drop("overlong", "n_misfits")
+
+    def judged_rows(self, source: SourceFile) -> DataFrame:
+        """The same with the `overlong` records still among them, and the `n_misfits` of each of the others."""
         of_source = self.only({file.key for file in self.files if file.source is source})
-        texts, typed = [], []
+        texts, typed, misfits = [], [], []
         for index, (column, spark_type) in enumerate(source.columns.items()):
-            texts.append(f"get(fields, listed_places[{index}]) AS {column}")
-            typed.append(f"{cells.to_type(column, spark_type, source.marks)} AS {column}")
+            texts.append(f"get(fields, listed_places[{index}]) AS {column}_cell")
+            typed.append(f"{cells.to_type(f'{column}_cell', spark_type, source.marks)} AS {column}")
+            if spark_type != TEXT:
+                misfits.append(f"int({column} IS NULL AND NOT {cells.is_missing(f'{column}_cell', source.marks)})")
+        extras = []
         if source.passes_to:
             texts.append("transform(extra_places, place -> get(fields, place)) AS extras")
-            typed.append(f"transform(extras, cell -> {cells.to_text('cell', source.marks)}) AS extras")
-        kept = of_source.fields().where("NOT overlong")
-        return kept.selectExpr("release", "record_pos AS row_pos", *texts).selectExpr("release", "row_pos", *typed)
+            extras.append(f"transform(extras, cell -> {cells.to_text('cell', source.marks)}) AS extras")
+        rows = of_source.fields().selectExpr("release", "record_pos AS row_pos", "overlong", *texts).selectExpr("*", *typed)
+        n_misfits = f"IF(overlong, 0, {' + '.join(misfits)}) AS n_misfits"
+        return rows.selectExpr("release", "row_pos", *source.columns, *extras, "overlong", n_misfits)
 
     def side_by_side(self) -> Release:
         """All the releases in one set of tables, told apart by their `release` column."""

@@ -10,7 +10,9 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic import dataframe as classic
 
 from cohort_catalog.expected import expected_sql
 from cohort_catalog.storage import Location
@@ -85,3 +87,22 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan as it stands after adaptive execution has run it."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plan of every frame that is checkpointed, collected or written meanwhile."""
+    seen = []
+
+    def recording(action: Callable) -> Callable:
+        def record(frame: DataFrame, *arguments: Any) -> Any:
+            seen.append(frame._jdf.queryExecution().executedPlan().toString())
+            return action(frame, *arguments)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(classic.DataFrame, "checkpoint", recording(classic.DataFrame.checkpoint))
+        patch.setattr(classic.DataFrame, "collect", recording(classic.DataFrame.collect))
+        patch.setattr(classic.DataFrame, "write", property(recording(classic.DataFrame.write.fget)))
+        yield seen

@@ -1,16 +1,18 @@
-"""Every ready-made query against its SQL statement, on realistic, awkward and empty tables."""
+"""Every ready-made query against its SQL statement, on realistic, awkward and empty tables.
+
+The awkward tables are made to behave like large ones.
+"""
 
 import re
 from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
 
 from cohort_catalog.expected import expected_sql, has_expected_sql
 from cohort_catalog.jobs.queries import publish_replace
 from cohort_catalog.ready_made import ready_made_queries
 from tests import awkward
-from tests.support import assert_matches_sql, duckdb_over
+from tests.support import AS_IF_LARGE, assert_matches_sql, duckdb_over, recorded_plans
 
 STATED = [query for query in ready_made_queries().values() if has_expected_sql(query)]
 UNSTATED = [query for query in ready_made_queries().values() if not has_expected_sql(query)]
@@ -24,29 +26,19 @@ UNSCALABLE = {
 
 @pytest.fixture(scope="module")
 def plans():
-    """The physical plan of every frame that is checkpointed, collected or written meanwhile."""
-    seen = []
-
-    def recording(action):
-        def record(frame, *arguments):
-            seen.append(frame._jdf.queryExecution().executedPlan().toString())
-            return action(frame, *arguments)
-
-        return record
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint))
-        patch.setattr(DataFrame, "collect", recording(DataFrame.collect))
-        patch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+    with recorded_plans() as seen:
         yield seen
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, plans):
     """The selected comparisons, started ahead of their tests: one small query leaves most cores idle."""
+    as_if_large, awkward_dir = spark.newSession(), request.getfixturevalue("awkward_dir")
+    for setting in AS_IF_LARGE.items():
+        as_if_large.conf.set(*setting)
 
     def compare(query, folder):
-        assert_matches_sql(query, query(spark, folder), folder)
+        assert_matches_sql(query, query(as_if_large if folder == awkward_dir else spark, folder), folder)
 
     selected = [item.callspec.params for item in request.session.items if item.obj is test_query_matches_its_sql]
     pool = ThreadPoolExecutor(4)

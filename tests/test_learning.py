@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cohort_catalog.learning import queries
+from cohort_catalog.learning import queries, sections
 from cohort_catalog.learning.followup import return_chances
 from cohort_catalog.learning.sections import learn_sections, suggest_sections
 from cohort_catalog.operators.frames import local_table
@@ -40,19 +40,20 @@ def test_suggestions_beat_the_commonest_section_on_held_out_rows(spark, request,
     assert np.mean([(own == suggested) - (own == commonest) for own, suggested in held_out]) >= 0.35
 
 
-def test_suggestions_do_not_depend_on_partitioning(spark, awkward_dir):
+def test_suggestions_depend_neither_on_partitioning_nor_on_which_words_are_broadcast(spark, awkward_dir, monkeypatch):
     first = queries.suggest_section(spark, awkward_dir).collect()
+    monkeypatch.setattr(sections, "MAX_COMMON_WORDS", 3)
     with settings(spark, AS_IF_LARGE):
         assert_same_rows(queries.suggest_section(spark, awkward_dir), first)
 
 
-def test_rows_without_known_words_get_the_commonest_section_if_there_is_one(spark):
+def test_rows_without_known_words_get_the_commonest_section_if_there_is_one(spark, work):
     filed = local_table(
         spark, [(1, "meal", None, None, "Diet"), (2, None, None, None, "Diet"), (3, "nap_q1", "", "", "Sleep")], WORDED
     )
     rows = local_table(spark, [(4, None, "A NAP", None), (5, "new", None, None), (6, None, None, None)], WORDED)
     for training, expected in [(filed, ["Sleep", "Diet", "Diet"]), (filed.limit(0), [None] * 3)]:
-        suggested = suggest_sections(learn_sections(training), rows, ["row_pos"]).orderBy("row_pos")
+        suggested = suggest_sections(learn_sections(training, work.fresh("model")), rows, ["row_pos"]).orderBy("row_pos")
         assert [row.suggested_section for row in suggested.collect()] == expected
 
 

@@ -8,13 +8,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cohort_catalog.operators.coverage import count_holding_all, count_holding_any
+from cohort_catalog.cohort.availability import complete_cases
+from cohort_catalog.operators.coverage import SETS_PER_TILE, count_holding_all, count_holding_any
 from cohort_catalog.operators.frames import local_table
 from cohort_catalog.operators.numbering import number_rows
 from cohort_catalog.operators.relational import count_per_key, first_per_key, lookup
 from cohort_catalog.operators.skew import salted_join
 from cohort_catalog.plans.code_lists import gender_group
-from cohort_catalog.sources.release import Release
+from cohort_catalog.plans.variables import with_subsection_ids
+from cohort_catalog.sources.release import Release, parquet_release
 from tests.support import assert_same_rows, final_plan, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -69,7 +71,7 @@ def test_a_salted_join_equals_a_plain_one_but_spreads_hot_keys(spark, how):
 @pytest.mark.parametrize("tile", [{}, {"bytes_per_tile": 400, "sets_per_tile": 5}])
 def test_coverage_counts_match_checking_every_member(spark, tile):
     random = Random(5)
-    members = [random.sample(range(-3, 12), random.randrange(12)) for _ in range(700)]
+    members = [random.sample(range(-3, 12), random.randrange(12)) for _ in range(700)] + [[1, 2, 3]] * 333
     sets = [
         (random.choice("aaaaaabcd"), sorted(random.sample(range(-3, 15), random.randrange(1, 9)))) for _ in range(40)
     ]
@@ -78,7 +80,9 @@ def test_coverage_counts_match_checking_every_member(spark, tile):
     set_frame = local_table(spark, sets, "key string, items array<bigint>")
 
     holders = {tuple(items): {nr for nr, own in enumerate(members) if set(own) & set(items)} for _, items in sets}
-    assert_same_rows(count_holding_any(member_frame, set_frame, **tile), [(k, len(v)) for k, v in holders.items()])
+    by_parity = member_frame.withColumn("group", F.expr("size(items) % 2L")), set_frame.selectExpr("*", "explode(array(0L, 2L)) AS group")
+    n_even = [(0, items, sum(len(members[nr]) % 2 == 0 for nr in found)) for items, found in holders.items()]
+    assert_same_rows(count_holding_any(*by_parity, **tile), n_even + [(2, items, 0) for items in holders])
     complete = {
         key: len(set.intersection(*(holders[tuple(items)] for other, items in sets if other == key)))
         for key in Counter(key for key, _ in sets)
@@ -96,3 +100,21 @@ def test_lower_case_does_not_follow_the_locale_of_the_jvm(spark):
         assert lowered.first().name == "indéfini" and lowered.dtypes == [("name", "string")]
     finally:
         locales.setDefault(usual)
+
+
+def test_a_subsection_with_more_sets_than_a_tile_and_no_participants_has_no_complete_cases(spark, empty_dir):
+    nobody, variables = parquet_release(spark, empty_dir), spark.range(SETS_PER_TILE + 1)
+    release = nobody.replace(
+        variable=variables.selectExpr("id AS variable_id", "'large' AS subsection_name", "string(NULL) AS alt_subsection_name"),
+        whatwhen=variables.selectExpr("id AS variable_id", "explode(array(id % 100, 100 + id DIV 100)) AS variant_id"),
+    )
+    assert_same_rows(complete_cases(release), [("large", SETS_PER_TILE + 1, 0)])
+
+
+def test_variables_without_an_alternative_subsection_are_spread_without_adaptive_execution(spark):
+    names = "string(id % 500) AS subsection_name", "IF(id % 50 = 0, string(id % 7), NULL) AS alt_subsection_name"
+    release = Release(spark, lambda source: spark.range(40_000).selectExpr("id AS row_pos", *names))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        filed = with_subsection_ids(release, spark.range(500).selectExpr("id", "string(id) AS name"))
+        assert largest_task_share(filed) < 0.2
+        assert filed.where("alt_subsection_id = row_pos % 7").count() == 800

@@ -15,7 +15,12 @@ def source_and_published(spark, sample_dir, tmp_path_factory):
     work = Location.of(spark, tmp_path_factory.mktemp("site"))
     report = refresh(spark, Settings(*(str(work / name) for name in ("source", "target", "catalog")), sample_dir))
     source = SourceFolder(work / "source").read().release(report.release)
-    return source, Catalog(work / "catalog").current().as_release()
+    return source, Catalog(work / "catalog").current()
+
+
+def test_the_wide_bridge_is_stored_with_the_version(source_and_published):
+    source, version = source_and_published
+    assert_same_rows(version.wide_bridge(), views.wide_bridge(source))
 
 
 @pytest.mark.parametrize(
@@ -29,7 +34,8 @@ def source_and_published(spark, sample_dir, tmp_path_factory):
     ],
 )
 def test_a_report_gives_the_same_on_both(source_and_published, report):
-    on_source, on_published = (report(release).collect() for release in source_and_published)
+    source, version = source_and_published
+    on_source, on_published = (report(release).collect() for release in (source, version.as_release()))
     assert on_source
     assert_same_rows(on_published, on_source)
 
