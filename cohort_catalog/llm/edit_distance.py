@@ -51,6 +51,26 @@ def alphabet_keys(text: Column, max_edits: int, seed: int) -> Column:
     return let(F.transform(F.split(text, ""), lambda character: F.hash(character, F.lit(seed))), keys)
 
 
+def parities(text: Column) -> Column:
+    """Two words of bits: whether each class of `singles` and of `pairs` of characters occurs an odd number of times."""
+
+    def flipped(bits: Column) -> Column:
+        one = F.lit(1).cast("long")
+        return F.aggregate(bits, one, lambda word, bit: word.bitwiseXOR(F.call_function("shiftleft", one, bit)))
+
+    def both(codes: Column) -> Column:
+        pairs = F.transform(codes, lambda code, at: F.hash(code, F.get(codes, at + 1)))
+        return F.struct(flipped(codes).alias("singles"), flipped(pairs).alias("pairs"))
+
+    return let(F.transform(F.split(text, ""), lambda character: F.ascii(character)), both)
+
+
+def parities_allow(a: Column, b: Column, max_edits: int) -> Column:
+    """False if the `parities` of two texts prove them further apart. An edit changes two singles and four pairs."""
+    n_singles, n_pairs = (F.bit_count(a[word].bitwiseXOR(b[word])) for word in ("singles", "pairs"))
+    return (n_singles <= 2 * max_edits) & (n_pairs <= 4 * max_edits)
+
+
 def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     """Whether the Levenshtein distance, in code points, is at most `max_edits`.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_catalog.llm.edit_distance import alphabet_keys, probe_keys, segment_keys, within_edits
+from cohort_catalog.llm.edit_distance import alphabet_keys, parities, parities_allow, probe_keys, segment_keys, within_edits
 from cohort_catalog.llm.frames import pick, stored, stored_lookup, stored_measured, unpack
 from cohort_catalog.llm.joins import lookup_join, salted_join, with_both_values
 from cohort_catalog.llm.text import document_key, has_word, let, lines
@@ -19,7 +19,7 @@ from cohort_catalog.session import n_compute_tasks
 
 CROWD_SPLITS = 2
 
-_ENTRY = ("bucket", "indexed", "line", "length", "first")
+_ENTRY = ("bucket", "indexed", "line", "length", "first", "parities")
 
 
 def dedup_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20, crowd: int = 16) -> DataFrame:
@@ -74,7 +74,9 @@ def _occurrences(rows: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
 def _near_lines(rows: DataFrame, distinct: DataFrame, max_edits: int, crowd: int) -> DataFrame:
     """The distinct lines that are close to a different line whose `first` place is earlier."""
     keyed = distinct.select("line", "length", "first", F.posexplode("keys").alias("key_nr", "bucket"))
-    entries, crowded = _in_shared_buckets(keyed.withColumn("indexed", F.col("key_nr") <= max_edits), crowd)
+    unknown = F.lit(None).cast("struct<singles: long, pairs: long>")
+    keyed = keyed.withColumns({"indexed": F.col("key_nr") <= max_edits, "parities": unknown})
+    entries, crowded = _in_shared_buckets(keyed, crowd)
     texts = stored(_texts(rows, entries))
     is_crowded = F.col("n_rows") > crowd
 
@@ -83,9 +85,10 @@ def _near_lines(rows: DataFrame, distinct: DataFrame, max_edits: int, crowd: int
         if crowded:
             entries, crowded = _in_shared_buckets(_split(entries.where(is_crowded), texts, max_edits, seed), crowd)
             sparse.append(entries.where(~is_crowded))
-    pairs = _candidates(_side(union_all(sparse), "later").join(_side(union_all(sparse), "earlier"), "bucket"))
-    found = _confirmed(pairs, texts, max_edits)
-    return (found.union(_near_in_crowds(entries.where(is_crowded), texts, max_edits)) if crowded else found).distinct()
+    met = _side(union_all(sparse), "later").join(_side(union_all(sparse), "earlier"), "bucket")
+    if crowded:
+        return _near_with_crowds(met, entries.where(is_crowded), texts, max_edits).distinct()
+    return _confirmed(met, texts, max_edits).distinct()
 
 
 def _in_shared_buckets(entries: DataFrame, crowd: int) -> tuple[DataFrame, bool]:
@@ -110,34 +113,41 @@ def _texts(rows: DataFrame, entries: DataFrame) -> DataFrame:
 def _split(entries: DataFrame, texts: DataFrame, max_edits: int, seed: int) -> DataFrame:
     """Split buckets by the alphabet. Variants of one passage share segments, however often these are cut."""
     own = texts.join(entries.select("line").distinct(), "line").repartition(n_compute_tasks(texts.sparkSession))
-    keys = own.select("line", alphabet_keys(F.col("text"), max_edits, seed).alias("keys"))
-    return entries.join(keys, "line").withColumn("key", F.explode_outer("keys")).withColumn("bucket", F.xxhash64("bucket", "key"))
+    text = F.col("text")
+    keys = stored(own.select("line", alphabet_keys(text, max_edits, seed).alias("keys"), parities(text).alias("parities")))
+    split = entries.drop("parities").join(keys, "line").withColumn("key", F.explode_outer("keys"))
+    return split.withColumn("bucket", F.xxhash64("bucket", "key"))
 
 
-def _near_in_crowds(entries: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+def _near_with_crowds(met: DataFrame, crowds: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     """Crowds that do not split are mostly close to their earliest line. Only the lines that are not meet the rest."""
-    later, earlier = _side(entries, "later"), _side(entries, "earlier")
+    earlier = _side(crowds, "earlier")
     earliest = stored(earlier.groupBy("bucket").agg(F.min("earlier").alias("earlier"), F.count("*").alias("n_rows")))
-    settled = stored(_confirmed(_candidates(salted_join(later, earliest, "bucket", spread_by="later")), texts, max_edits))
-    unsettled = _side(entries.join(settled, "line", "left_anti"), "later")
-    pairs = _candidates(salted_join(earlier, unsettled, "bucket", spread_by="earlier", sizes=earliest))
-    return settled.union(_confirmed(pairs, texts, max_edits))
+    with_earliest = salted_join(_side(crowds, "later"), earliest, "bucket", spread_by="later").drop("n_rows")
+    settled = stored(_confirmed(met.unionByName(with_earliest), texts, max_edits))
+    unsettled = _side(crowds.join(settled, "line", "left_anti"), "later")
+    with_rest = salted_join(earlier, unsettled, "bucket", spread_by="earlier", sizes=earliest)
+    return settled.union(_confirmed(with_rest, texts, max_edits))
 
 
 def _side(entries: DataFrame, name: str) -> DataFrame:
-    return entries.select("bucket", F.struct("first", "line", "length", "indexed").alias(name))
+    return entries.select("bucket", F.struct("first", "line", "length", "indexed", "parities").alias(name))
 
 
-def _candidates(met: DataFrame) -> DataFrame:
-    """The meetings in which the shorter line is there with a segment of its own."""
-    probed = "(earlier.indexed AND earlier.length <= later.length) OR (later.indexed AND later.length <= earlier.length)"
-    return met.where(f"earlier.first < later.first AND ({probed})")
+def _confirmed(met: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """The later `line` of each pair that is really within `max_edits`.
 
-
-def _confirmed(candidates: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    """The later `line` of each pair that is really within `max_edits`."""
-    close = candidates.where(F.abs(F.col("later.length") - F.col("earlier.length")) <= max_edits)
-    pairs = with_both_values(close.selectExpr("later.line AS a", "earlier.line AS b"), texts)
+    The cheap conditions become part of the join that made the pairs, so those that fail are never emitted.
+    """
+    later, earlier = F.col("later"), F.col("earlier")
+    surplus = later["length"] - earlier["length"]
+    candidates = met.where(
+        (earlier["first"] < later["first"])
+        & (F.abs(surplus) <= max_edits)
+        & ((earlier["indexed"] & (surplus >= 0)) | (later["indexed"] & (surplus <= 0)))
+        & F.coalesce(parities_allow(later["parities"], earlier["parities"], max_edits), F.lit(True))
+    )
+    pairs = with_both_values(candidates.selectExpr("later.line AS a", "earlier.line AS b"), texts)
     return pairs.where(within_edits(F.col("a_value"), F.col("b_value"), max_edits)).selectExpr("a AS line")
 
 

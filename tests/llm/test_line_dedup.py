@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from cohort_catalog.llm.edit_distance import alphabet_keys, probe_keys, segment_keys, within_edits
+from cohort_catalog.llm.edit_distance import alphabet_keys, parities, parities_allow, probe_keys, segment_keys, within_edits
 from cohort_catalog.llm.line_dedup import dedup_lines
 from cohort_catalog.operators.frames import local_table
 from tests.llm.corpus import CLASHING, ODD_TEXTS, prose, reworded, table, words_of
@@ -39,6 +39,7 @@ def test_the_bit_parallel_test_equals_levenshtein_and_no_filter_loses_a_close_pa
         return found | (F.length(longer) < F.length(shorter)) | (F.length(shorter) < 20)
 
     passes = probes(a, b) & probes(b, a) & F.arrays_overlap(alphabet_keys(a, max_edits, 1), alphabet_keys(b, max_edits, 1))
+    passes &= parities_allow(parities(a), parities(b), max_edits)
     verdicts = pairs.select(F.levenshtein(a, b) <= max_edits, within_edits(a, b, max_edits), passes).distinct().collect()
     assert {(True, True, True), (False, False, False)} <= set(verdicts) <= {(True,) * 3, (False,) * 3, (False, False, True)}
 
