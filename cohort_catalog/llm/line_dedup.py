@@ -60,7 +60,12 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20, c
 
 def _occurrences(rows: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Every line with a word: its `place`, a 128-bit hash, and its `keys`, those of its own segments first."""
-    found = rows.select("document", F.posexplode(lines("text")).alias("line_nr", "text"))
+
+    def placed(document: Column) -> Column:
+        return F.transform(lines("text"), lambda line, line_nr: F.struct(document, line_nr, line))
+
+    # Beside the generator instead of in it, the document's key would be hashed again for every line.
+    found = rows.select(F.inline(let(F.col("document"), placed)).alias("document", "line_nr", "text"))
     text, length = F.col("text"), F.col("length")
     keys = F.array_union(segment_keys(text, length, max_edits), probe_keys(text, length, max_edits))
     return found.where(has_word(text)).withColumn("length", F.length(text)).select(
