@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from cohort_catalog.storage import workspace
+from cohort_catalog.llm.text import document_key
+from cohort_catalog.storage import Location, workspace
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+_scratch: ContextVar[Location | None] = ContextVar("scratch", default=None)
+
 
 def pick(frame: DataFrame, *names: str, whole_row: str | None = None) -> DataFrame:
     """The first column of each exact name, whatever else the frame holds.
@@ -26,6 +30,11 @@ def pick(frame: DataFrame, *names: str, whole_row: str | None = None) -> DataFra
     return frame.toDF(*places).select(*chosen)
 
 
+def keyed_documents(documents: DataFrame) -> DataFrame:
+    """Each row's `text`, its key as `document`, and the whole `row`."""
+    return pick(documents, "doc_id", "text", whole_row="row").select(document_key().alias("document"), "text", "row")
+
+
 def unpack(frame: DataFrame, **columns: Column) -> DataFrame:
     """The columns that `pick` kept in the struct `row`, with these replaced or added."""
     row = F.col("row")
@@ -36,7 +45,8 @@ def unpack(frame: DataFrame, **columns: Column) -> DataFrame:
 
 def stored(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into a table in the shared folder, where losing an executor cannot touch it."""
-    folder = workspace(frame.sparkSession, "corpus-step")
+    scratch = _scratch.get()
+    folder = scratch.fresh("step") if scratch else workspace(frame.sparkSession, "corpus-step")
     frame.write.option("parquet.compression.codec.zstd.level", 1).parquet(str(folder), compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.pattern)
 
@@ -67,6 +77,19 @@ def stored_lookup(frame: DataFrame, payload_bytes: Column | int = 0) -> DataFram
     return F.broadcast(table) if is_small else table
 
 
+def distilled(
+    spark: SparkSession, build: Callable[[], DataFrame], store: Callable[[DataFrame], DataFrame] = stored
+) -> DataFrame:
+    """Store what `build` returns, and then remove the tables that it `stored` on the way."""
+    with workspace(spark, "corpus-scratch").staging() as scratch:
+        outer = _scratch.set(scratch)
+        try:
+            result = build()
+        finally:
+            _scratch.reset(outer)
+        return store(result)
+
+
 def with_running_total(frame: DataFrame, order: Sequence[Column | str], amount: Column, name: str) -> DataFrame:
     """Add the sum of `amount` over all earlier rows in `order`. Rows that tie must be interchangeable.
 

@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohort_catalog.functions.text import lower
 from cohort_catalog.llm.frames import pick, stored, stored_lookup, unpack
 from cohort_catalog.llm.joins import lookup_join
 from cohort_catalog.llm.language_model import LanguageModel
 from cohort_catalog.llm.tasks import Batches, map_batches, slices
 from cohort_catalog.llm.text import document_key, let, or_empty
-from cohort_catalog.functions.text import lower
 
 # Country suffixes under which one language predominates.
 SUFFIXES = {
@@ -111,10 +111,15 @@ def keep_identified(documents: DataFrame, model: LanguageModel, fusion: Fusion =
     """The accepted rows of `documents` (`doc_id, text, source, lang`) with all columns, `lang` as identified."""
     key = F.struct(document_key().alias("document"), "source", "lang")
     rows = pick(documents, "doc_id", "text", "source", "lang", whole_row="row").withColumn("id", key)
-    verdicts = identify_languages(document_evidence(rows, F.col("id")), model, fusion)
-    changes = verdicts.where("NOT accepted OR NOT language <=> id.lang").select("id", "accepted", "language").distinct()
-    marked = rows.join(stored_lookup(changes, F.octet_length(or_empty("id.source"))), "id", "left")
-    return unpack(marked.where("accepted IS NOT FALSE"), lang=F.when(F.col("accepted"), F.col("language")).otherwise(F.col("lang")))
+
+    def find_changes() -> DataFrame:
+        verdicts = identify_languages(document_evidence(rows, F.col("id")), model, fusion)
+        return verdicts.where("NOT accepted OR NOT language <=> id.lang").select("id", "accepted", "language").distinct()
+
+    name_bytes = F.octet_length(F.concat_ws("", "id.source", "id.lang", "language"))
+    changes = distilled(documents.sparkSession, find_changes, lambda found: stored_lookup(found, name_bytes))
+    accepted = rows.join(changes, "id", "left").where("accepted IS NOT FALSE")
+    return unpack(accepted, lang=F.when(F.col("accepted"), F.col("language")).otherwise(F.col("lang")))
 
 
 def _scored(items: DataFrame, model: LanguageModel) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_catalog.llm.edit_distance import alphabet_keys, parities, parities_allow, probe_keys, segment_keys, within_edits
-from cohort_catalog.llm.frames import pick, stored, stored_lookup, stored_measured, unpack
+from cohort_catalog.llm.frames import distilled, keyed_documents, stored, stored_lookup, stored_measured, unpack
 from cohort_catalog.llm.joins import lookup_join, salted_join, with_both_values
-from cohort_catalog.llm.text import document_key, has_word, let, lines
+from cohort_catalog.llm.text import has_word, let, lines
 from cohort_catalog.operators.frames import union_all
 from cohort_catalog.session import n_compute_tasks
 
@@ -33,7 +33,22 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20, c
     whole. Null ids come last, and equal ids are ordered by a hash of the text. Rows equal in id and text are
     one document, and all get its result. Other columns are kept, unless they have the name of a count.
     """
-    rows = pick(documents, "doc_id", "text", whole_row="row").select(document_key().alias("document"), "text", "row")
+    rows = keyed_documents(documents)
+    removals = distilled(
+        documents.sparkSession,
+        lambda: _removals(rows, max_edits, min_chars, crowd),
+        lambda found: stored_lookup(found, 4 * F.size("removed")),
+    )
+    return unpack(
+        rows.join(removals, "document", "left"),
+        text=F.when(F.isnull("removed"), F.col("text")).otherwise(let(lines("text"), _without_removed)),
+        n_exact_lines=F.expr("bigint(coalesce(array_size(removed) - n_near, 0))"),
+        n_near_lines=F.expr("bigint(coalesce(n_near, 0))"),
+    )
+
+
+def _removals(rows: DataFrame, max_edits: int, min_chars: int, crowd: int) -> DataFrame:
+    """Per `document` that loses any: the numbers of the `removed` lines, and the `n_near` that are no exact repeat."""
     occurrences = stored(_occurrences(rows, max_edits, min_chars))
     distinct = occurrences.groupBy("line_hash").agg(
         F.min("place").alias("first"),
@@ -43,19 +58,12 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20, c
     distinct = stored(distinct.withColumn("line", F.monotonically_increasing_id()))
 
     near = stored_lookup(_near_lines(rows, distinct, max_edits, crowd).withColumn("near", F.lit(True)))
-    repeated = distinct.join(near, "line", "left").where("n_rows > 1 OR near").select("line_hash", "first", "near", "n_rows")
-    removals = lookup_join(occurrences, repeated, "line_hash", spread_by="place").where("near OR place <> first")
-    removals = removals.groupBy(F.col("place.document").alias("document")).agg(
+    repeated = distinct.join(near, "line", "left").where("n_rows > 1 OR near").drop("line", "length", "keys")
+    removed = lookup_join(occurrences, repeated, "line_hash", spread_by="place").where("near OR place <> first")
+    return removed.groupBy(F.col("place.document").alias("document")).agg(
         F.collect_set("place.line_nr").alias("removed"),
         F.size(F.collect_set(F.expr("IF(place = first, place.line_nr, NULL)"))).alias("n_near"),
     )
-    marked = rows.join(stored_lookup(removals, 4 * F.size("removed")), "document", "left")
-    return unpack(
-        marked,
-        text=F.when(F.isnull("removed"), F.col("text")).otherwise(let(lines("text"), _without_removed)),
-        n_exact_lines=F.expr("bigint(coalesce(array_size(removed) - n_near, 0))"),
-        n_near_lines=F.expr("bigint(coalesce(n_near, 0))"),
-    )
 
 
 def _occurrences(rows: DataFrame, max_edits: int, min_chars: int) -> DataFrame:

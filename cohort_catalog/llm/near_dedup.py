@@ -23,10 +23,9 @@ from xxhash import xxh3_128_digest
 
 from cohort_catalog.llm import hyperminhash
 from cohort_catalog.llm.classes import components_of, distinct_sets, with_class, with_component
-from cohort_catalog.llm.frames import pick, stored, stored_counted, stored_lookup, stored_measured
+from cohort_catalog.llm.frames import distilled, keyed_documents, stored, stored_counted, stored_lookup, stored_measured
 from cohort_catalog.llm.joins import lookup_join
 from cohort_catalog.llm.tasks import Batches, map_batches, map_groups, slices
-from cohort_catalog.llm.text import document_key
 from cohort_catalog.operators.relational import count_per_key
 
 # A document takes up at least this much of a tile, which bounds the pairs in it as well as the bytes.
@@ -59,7 +58,7 @@ def near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> Da
     equal ids are told apart by text. A null id is a class's least only if it has no other. An empty table
     gives no rows. Other columns are ignored.
     """
-    return _classes(_keyed(documents), likeness).selectExpr(
+    return distilled(documents.sparkSession, lambda: _classes(keyed_documents(documents), likeness)).selectExpr(
         "document.doc_id",
         "n_shingles",
         "first.doc_id AS component_id",
@@ -70,9 +69,13 @@ def near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Exactly one row, with all its columns, of each class of `near_duplicates`, even where that row repeats."""
-    rows = _keyed(documents)
-    copies = count_per_key(_classes(rows, likeness).where("class_size > 1"), "document", F.expr("document = first AS stays"))
-    copies = stored_lookup(copies.where("NOT stays OR n_rows > 1"))
+    rows = keyed_documents(documents)
+
+    def find_copies() -> DataFrame:
+        in_groups = _classes(rows, likeness).where("class_size > 1").selectExpr("document", "document = first AS stays")
+        return count_per_key(in_groups, "document", "stays").where("NOT stays OR n_rows > 1")
+
+    copies = distilled(documents.sparkSession, find_copies, stored_lookup)
     staying = rows.join(copies, "document", "left_anti").select("row")
     if not copies.where("stays").isEmpty():
         repeated = rows.join(copies.where("stays"), "document").groupBy("document")
@@ -80,10 +83,6 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     return staying.select("row.*")
 
 
-def _keyed(documents: DataFrame) -> DataFrame:
-    return pick(documents, "doc_id", "text", whole_row="row").select(document_key().alias("document"), "text", "row")
-
-
 def _classes(rows: DataFrame, likeness: Likeness) -> DataFrame:
     schema = f"document {dict(rows.dtypes)['document']}, n_shingles long, digest binary, registers binary, bands array<long>"
     sketches = map_batches(rows.select("document", "text"), partial(_sketch, likeness), schema)

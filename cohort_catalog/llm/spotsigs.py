@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohort_catalog.functions.text import lower
 from cohort_catalog.llm.classes import components_of, distinct_sets, with_class, with_component
-from cohort_catalog.llm.frames import pick, stored, stored_lookup
+from cohort_catalog.llm.frames import distilled, keyed_documents, stored, stored_lookup
 from cohort_catalog.llm.joins import lookup_join, salted_join, with_both_values
-from cohort_catalog.llm.text import document_key, let, or_empty
-from cohort_catalog.functions.text import lower
+from cohort_catalog.llm.text import let, or_empty
 from cohort_catalog.operators.relational import count_per_key
 
 # Articles, auxiliaries and the commonest conjunctions and prepositions of English, German, French and Spanish.
@@ -86,7 +86,11 @@ def signature_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame
     Null and empty texts are equal. Repeated rows get the same answer each, and rows with equal ids are told
     apart by text. A null id is a class's least only if it has no other. Other columns are ignored.
     """
-    rows = pick(documents, "doc_id", "text").select(document_key().alias("document"), spot_signatures("text").alias("signatures"))
+    return distilled(documents.sparkSession, lambda: _classes(keyed_documents(documents), threshold))
+
+
+def _classes(texts: DataFrame, threshold: float) -> DataFrame:
+    rows = texts.select("document", spot_signatures("text").alias("signatures"))
     rows = rows.withColumns({"digest": fingerprint(F.col("signatures")), "n": F.size("signatures")})
     rows = stored(rows.withColumn("row_nr", F.monotonically_increasing_id()))
     sets = distinct_sets(rows)
