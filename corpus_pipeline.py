@@ -7,11 +7,13 @@ passes through every stage as an empty table, and texts of any length are proces
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_catalog.llm.corpus import DOCUMENT_COLUMNS, read_documents
-from cohort_catalog.llm.frames import pick, stored
+from cohort_catalog.llm.frames import distilled, pick
 from cohort_catalog.llm.language_id import keep_identified
 from cohort_catalog.llm.language_model import fit_language_model
 from cohort_catalog.llm.line_dedup import dedup_lines
@@ -80,5 +82,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages, storing each result as Parquet in the shared folder."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = distilled(spark, partial(stage, spark, docs, sf_dir))
     return docs
