@@ -11,7 +11,7 @@ from cohort_catalog.operators.components import connected_components
 
 
 def distinct_sets(rows: DataFrame) -> DataFrame:
-    """Per `digest` of rows with `row_nr, document`: the row that stands for them as `node`, and the `first` document."""
+    """Per `digest` of rows with `row_nr, document`: the `node`, a row that stands for all, and the `first` document."""
     merged = F.min("row_nr").alias("node"), F.min("document").alias("first"), F.count("*").alias("n_rows")
     return stored(rows.groupBy("digest").agg(*merged))
 
@@ -41,5 +41,5 @@ def with_class(rows: DataFrame, sets: DataFrame, components: DataFrame) -> DataF
     members = shared.selectExpr("digest", "component", "n_rows AS n_copies")
     labels = lookup_join(members, classes, "component", spread_by="digest")
     labels = labels.selectExpr("digest", "first", "class_size", "n_copies AS n_rows")
-    labelled = lookup_join(rows, labels, "digest", spread_by="row_nr", how="left", payload_bytes=F.octet_length("digest"))
-    return labelled.withColumns({"first": F.coalesce("first", "document"), "class_size": F.coalesce("class_size", F.lit(1))})
+    labelled = lookup_join(rows, labels, "digest", "row_nr", "left", payload_bytes=F.octet_length("digest"))
+    return labelled.withColumn("first", F.coalesce("first", "document")).fillna(1, "class_size")

@@ -12,9 +12,10 @@ ROOT, TEXT = "#root", "#text"
 
 # Groups of elements as the HTML standard has them.
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd link mark meta nobr picture q rp rt "
-    "ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp rt "
+    "ruby s samp small span strike strong sub sup time tt u var".split()
 )
+_WITHOUT_EFFECT = frozenset("img link meta source wbr".split())
 _NO_CHILDREN = frozenset("area base br col embed head hr html input param track".split())
 _UNSHOWN = {
     tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?", re.I)
@@ -25,7 +26,9 @@ _CLOSED_BY = {
     "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr"),
 }
 _MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--.*?(?:-->|\Z)|[!?][^>]*+>?)""", re.S
+    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
+    r"|!--.*?(?:-->|\Z)|[!?][^>]*+>?)",
+    re.S,
 )
 
 
@@ -62,7 +65,10 @@ def parse(html: str, stands_apart: Callable[[str], bool] = lambda attributes: Fa
         elif closing:
             if tag not in _INLINE or builder.n_open[tag]:
                 builder.close(tag)
-        elif tag and (tag not in _INLINE or ("class" in attributes and builder.is_between_blocks() and stands_apart(attributes))):
+        elif tag in _INLINE:
+            if "class" in attributes and builder.is_between_blocks() and stands_apart(attributes):
+                builder.open(tag, attributes)
+        elif tag and tag not in _WITHOUT_EFFECT:
             builder.open(tag, attributes)
     builder.add_text(html[at:])
     builder.end_block()

@@ -79,7 +79,8 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}")
     pair = F.when(F.length(a) >= F.length(b), F.array(a, b)).otherwise(F.array(b, a))
-    middles = let(let(pair, lambda texts: _trimmed(texts, F.left, F.right)), lambda texts: _trimmed(texts, F.right, F.left))
+    ends = let(pair, lambda texts: _trimmed(texts, F.left, F.right))
+    middles = let(ends, lambda texts: _trimmed(texts, F.right, F.left))
     characters = F.transform(middles, lambda text: F.array_remove(F.split(text, ""), ""))
     distance = let(characters, lambda both: _banded_distance(both[0], both[1], max_edits))
     return (F.abs(F.length(a) - F.length(b)) <= max_edits) & (distance <= max_edits)
@@ -105,7 +106,8 @@ def _trimmed(texts: Column, side: Callable, other_side: Callable) -> Column:
 
     def extended(n_shared: Column, power: Column) -> Column:
         trial = n_shared + F.call_function("shiftleft", F.lit(1), power)
-        return F.when((trial <= F.length(shorter)) & (side(longer, trial) == side(shorter, trial)), trial).otherwise(n_shared)
+        is_shared = (trial <= F.length(shorter)) & (side(longer, trial) == side(shorter, trial))
+        return F.when(is_shared, trial).otherwise(n_shared)
 
     def remainders(n_shared: Column) -> Column:
         return F.transform(texts, lambda text: other_side(text, F.length(text) - n_shared))
@@ -141,7 +143,8 @@ def _banded_distance(longer: Column, shorter: Column, max_edits: int) -> Column:
             gains, losses = either(falls, F.bitwise_not(either(level, rises))), level.bitwiseAND(rises)
             below = F.shiftright(level, 1)
             distance = before["distance"] + 1 - F.getbit(level, max_edits + surplus)
-            return state(either(losses, F.bitwise_not(either(below, gains))), below.bitwiseAND(gains), distance, column + 1)
+            next_rises = either(losses, F.bitwise_not(either(below, gains)))
+            return state(next_rises, below.bitwiseAND(gains), distance, column + 1)
 
         equal = either(*(
             F.when(F.get(longer, column + (bit - max_edits)) == character, F.lit(1 << bit).cast("long")).otherwise(0)

@@ -98,7 +98,7 @@ def with_running_total(frame: DataFrame, order: Sequence[Column | str], amount:
     """
     ranged = stored(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     totals = ranged.groupBy("_range").agg(F.sum(amount).alias("_total"))
-    before = totals.select("_range", (F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")).alias("_before"))
+    before = totals.selectExpr("_range", "sum(_total) OVER (ORDER BY _range) - _total AS _before")
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = F.col("_before") + F.sum(amount).over(so_far) - amount
     return ranged.join(F.broadcast(before), "_range").withColumn(name, running).drop("_range", "_before")

@@ -70,7 +70,9 @@ def band_keys(registers: np.ndarray, width: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def estimate_jaccard(own: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def estimate_jaccard(
+    own: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The similarity of one non-empty sketch to each of some others, and the number of buckets it rests on.
 
     The matches that unrelated sets of these sizes would show, because registers are short, are taken off.

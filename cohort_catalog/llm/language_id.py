@@ -53,7 +53,7 @@ _INVISIBLE = r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z)|[^<>
 
 @dataclass(frozen=True)
 class Fusion:
-    """`smoothing` is the weight, in rows, of the level above. The reliabilities hold until the corpus says otherwise."""
+    """`smoothing` is the weight, in rows, of the level above. The reliabilities hold until the corpus knows better."""
 
     min_confidence: float = 0.65
     smoothing: float = 5.0
@@ -74,17 +74,20 @@ def identify_languages(items: DataFrame, model: LanguageModel, fusion: Fusion =
     """
     n_classes = len(model.languages) + 1
     scored = stored(_scored(items, model))
-    pairs = stored(scored.groupBy("host", "declared").agg(_sum("vote", n_classes).alias("votes"), F.count("*").alias("n_rows")))
+    summed = _sum("vote", n_classes).alias("votes"), F.count("*").alias("n_rows")
+    pairs = stored(scored.groupBy("host", "declared").agg(*summed))
     corpus = pairs.agg(_sum("votes", n_classes)).first()[0]
     corpus = F.array(*(F.lit(votes or 0.0) for votes in corpus))
 
-    codes = pairs.groupBy("declared").agg(_sum("votes", n_classes).alias("declared_votes"), F.sum("n_rows").alias("n_rows"))
+    codes = pairs.groupBy("declared").agg(
+        _sum("votes", n_classes).alias("declared_votes"), F.sum("n_rows").alias("n_rows")
+    )
     known = lookup_join(scored, codes, "declared", spread_by="draw", payload_bytes=8 * n_classes).drop("n_rows")
     hosts = _host_votes(pairs, n_classes)
     known = lookup_join(known, hosts, "host", spread_by="draw", payload_bytes=2 * F.length("host") + 24 * n_classes)
 
     context = _times(_host_prior(corpus, model, fusion), _markup_likelihood(corpus, model, fusion))
-    fused = known.select("id", "has_letter", "likelihood", _normalised(_times(F.col("likelihood"), context)).alias("posterior"))
+    fused = known.withColumn("posterior", _normalised(_times(F.col("likelihood"), context)))
     language, confidence = _likeliest("posterior", model), F.array_max("posterior")
     accepted = language.isNotNull() & (confidence >= fusion.min_confidence) if model.languages else F.col("has_letter")
     return fused.select(
@@ -99,7 +102,8 @@ def identify_languages(items: DataFrame, model: LanguageModel, fusion: Fusion =
 def page_evidence(pages: DataFrame, key: Column) -> DataFrame:
     """The input of `identify_languages` for raw pages (`url, html`), each known by `key`."""
     declared = F.coalesce(*(F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in _DECLARATIONS))
-    return pages.select(key.alias("id"), F.regexp_replace("html", _INVISIBLE, " ").alias("text"), "url", declared.alias("declared"))
+    visible = F.regexp_replace("html", _INVISIBLE, " ")
+    return pages.select(key.alias("id"), visible.alias("text"), "url", declared.alias("declared"))
 
 
 def document_evidence(documents: DataFrame, key: Column) -> DataFrame:
@@ -114,7 +118,8 @@ def keep_identified(documents: DataFrame, model: LanguageModel, fusion: Fusion =
 
     def find_changes() -> DataFrame:
         verdicts = identify_languages(document_evidence(rows, F.col("id")), model, fusion)
-        return verdicts.where("NOT accepted OR NOT language <=> id.lang").select("id", "accepted", "language").distinct()
+        changed = verdicts.where("NOT accepted OR NOT language <=> id.lang")
+        return changed.select("id", "accepted", "language").distinct()
 
     name_bytes = F.octet_length(F.concat_ws("", "id.source", "id.lang", "language"))
     changes = distilled(documents.sparkSession, find_changes, lambda found: stored_lookup(found, name_bytes))
@@ -139,7 +144,8 @@ def _scored(items: DataFrame, model: LanguageModel) -> DataFrame:
             has_letter = pc.match_substring_regex(batch["text"], r"\pL").fill_null(False)
             yield [batch["id"], batch["host"], batch["declared"], has_letter, likelihoods]
 
-    schema = StructType([*rows.drop("text").schema, *StructType.fromDDL("has_letter boolean, likelihood array<double>")])
+    added = StructType.fromDDL("has_letter boolean, likelihood array<double>")
+    schema = StructType([*rows.drop("text").schema, *added])
     vote = F.transform("likelihood", lambda share: F.when(F.col("has_letter"), share).otherwise(0.0))
     return map_batches(rows, score, schema).withColumns({"vote": vote, "draw": F.monotonically_increasing_id()})
 
@@ -153,14 +159,16 @@ def _host_votes(pairs: DataFrame, n_classes: int) -> DataFrame:
     }))
     with_levels = hosts
     for level in ("domain", "suffix"):
-        sums = hosts.groupBy(level).agg(_sum("host_votes", n_classes).alias(f"{level}_votes"), F.count("*").alias("n_rows"))
+        votes = _sum("host_votes", n_classes).alias(f"{level}_votes")
+        sums = hosts.groupBy(level).agg(votes, F.count("*").alias("n_rows"))
         payload = F.length(level) + 8 * n_classes
         with_levels = lookup_join(with_levels, sums, level, spread_by="host", payload_bytes=payload).drop("n_rows")
     return with_levels.drop("domain").withColumnRenamed("n_items", "n_rows")
 
 
 def _host_prior(corpus: Column, model: LanguageModel, fusion: Fusion) -> Column:
-    suggestions = F.create_map(*(F.lit(each) for language, suffixes in SUFFIXES.items() for suffix in suffixes for each in (suffix, language)))
+    entries = (f"'{suffix}', '{language}'" for language, suffixes in SUFFIXES.items() for suffix in suffixes)
+    suggestions = F.expr(f"map({', '.join(entries)})")
     suggested = _hint(F.try_element_at(suggestions, "suffix"), fusion.suffix_reliability, model)
     prior = _normalised(_times(F.transform(_of_others(corpus), lambda votes: votes + 1), suggested))
     for level in ("suffix", "domain", "host"):
@@ -178,7 +186,8 @@ def _markup_likelihood(corpus: Column, model: LanguageModel, fusion: Fusion) ->
 def _hint(code: Column, reliability: float, model: LanguageModel) -> Column:
     """How likely a hint for `code` is under each class. A code that the model lacks speaks for the last class."""
     fits = [*(code == language for language in model.languages), ~code.isin("", *model.languages)]
-    return F.array(*(F.when(fit, reliability).otherwise((1 - reliability) / max(1, len(model.languages))) for fit in fits))
+    by_mistake = (1 - reliability) / max(1, len(model.languages))
+    return F.array(*(F.when(fit, reliability).otherwise(by_mistake) for fit in fits))
 
 
 def _sum(votes: str, n_classes: int) -> Column:
@@ -199,11 +208,13 @@ def _times(left: Column, right: Column) -> Column:
 
 def _normalised(weights: Column) -> Column:
     def shares(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda a, b: a + b, lambda whole: F.transform(values, lambda value: value / whole))
+        whole = F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+        return let(whole, lambda divisor: F.transform(values, lambda value: value / divisor))
 
     return let(weights, shares)
 
 
 def _likeliest(shares: str, model: LanguageModel) -> Column:
     languages = F.array(*map(F.lit, model.languages)).cast("array<string>")
-    return F.when(F.col("has_letter"), F.get(languages, (F.array_position(shares, F.array_max(shares)) - 1).cast("int")))
+    best = (F.array_position(shares, F.array_max(shares)) - 1).cast("int")
+    return F.when(F.col("has_letter"), F.get(languages, best))

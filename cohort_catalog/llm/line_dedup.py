@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_catalog.llm.edit_distance import alphabet_keys, parities, parities_allow, probe_keys, segment_keys, within_edits
+from cohort_catalog.llm.edit_distance import (
+    alphabet_keys,
+    parities,
+    parities_allow,
+    probe_keys,
+    segment_keys,
+    within_edits,
+)
 from cohort_catalog.llm.frames import distilled, keyed_documents, stored, stored_lookup, stored_measured, unpack
 from cohort_catalog.llm.joins import lookup_join, salted_join, with_both_values
 from cohort_catalog.llm.text import has_word, let, lines
@@ -108,17 +115,21 @@ def _in_shared_buckets(entries: DataFrame, crowd: int) -> tuple[DataFrame, bool]
     """The entries that meet another line, with their bucket's `n_rows`; and whether any bucket is crowded."""
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n_rows"), F.bool_or("indexed").alias("has_segment"))
     shared = buckets.where("n_rows > 1 AND has_segment").drop("has_segment")
-    kept, largest = stored_measured(lookup_join(entries.select(*_ENTRY), shared, "bucket", spread_by="line"), F.max("n_rows"))
+    kept = lookup_join(entries.select(*_ENTRY), shared, "bucket", spread_by="line")
+    kept, largest = stored_measured(kept, F.max("n_rows"))
     return kept, largest > crowd
 
 
 def _texts(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """`line, text` for the lines that have an entry, read from the documents where they first occur."""
     wanted = entries.groupBy(F.col("first.document").alias("document"))
-    wanted = stored_lookup(wanted.agg(F.collect_set(F.struct("line", "first.line_nr")).alias("wanted")), 32 * F.size("wanted"))
+    wanted = wanted.agg(F.collect_set(F.struct("line", "first.line_nr")).alias("wanted"))
+    wanted = stored_lookup(wanted, 32 * F.size("wanted"))
 
     def chosen(all_lines: Column) -> Column:
-        return F.transform("wanted", lambda each: F.struct(each["line"].alias("line"), all_lines[each["line_nr"]].alias("text")))
+        return F.transform(
+            "wanted", lambda each: F.struct(each["line"].alias("line"), all_lines[each["line_nr"]].alias("text"))
+        )
 
     return rows.join(wanted, "document").select(F.inline(let(lines("text"), chosen))).dropDuplicates(["line"])
 
@@ -127,7 +138,8 @@ def _split(entries: DataFrame, texts: DataFrame, max_edits: int, seed: int) -> D
     """Split buckets by the alphabet. Variants of one passage share segments, however often these are cut."""
     own = texts.join(entries.select("line").distinct(), "line").repartition(n_compute_tasks(texts.sparkSession))
     text = F.col("text")
-    keys = stored(own.select("line", alphabet_keys(text, max_edits, seed).alias("keys"), parities(text).alias("parities")))
+    keys = alphabet_keys(text, max_edits, seed).alias("keys")
+    keys = stored(own.select("line", keys, parities(text).alias("parities")))
     split = entries.drop("parities").join(keys, "line").withColumn("key", F.explode_outer("keys"))
     return split.withColumn("bucket", F.xxhash64("bucket", "key"))
 

@@ -66,11 +66,12 @@ def composed_pages(spark: SparkSession, n_pages: int = 800, first_seed: int = 0)
     def compose(batches: Batches) -> Iterator:
         return (zip(*map(compose_page, batch["id"].to_pylist())) for batch in batches if batch.num_rows)
 
-    return map_batches(spark.range(first_seed, first_seed + n_pages, numPartitions=n_pages // 400 + 1), compose, _LABELLED)
+    seeds = spark.range(first_seed, first_seed + n_pages, numPartitions=n_pages // 400 + 1)
+    return map_batches(seeds, compose, _LABELLED)
 
 
 def self_labelled_pages(pages: DataFrame, max_pages: int = 200) -> DataFrame:
-    """Of `max_pages` drawn by hash, those whose markup is their label: one `<article>` with the title and no furniture."""
+    """Of `max_pages` drawn by hash, those whose markup labels them: one `<article>`, with the title, no furniture."""
 
     def label(batches: Batches) -> Iterator[list]:
         for batch in slices(batches, "html"):
@@ -100,7 +101,8 @@ def _texts(parsed: Pages, chosen: np.ndarray) -> list[str]:
 def _states(parsed: Pages, main_texts: list[str]) -> np.ndarray:
     """Content starts at the lowest element that holds all of the main text. What holds none of it is furniture."""
     wanted = [set(text.split("\n")) - {""} for text in main_texts]
-    n_wanted = parsed.forest.subtree_sums(np.array([text in wanted[page] for text, page in zip(parsed.texts, parsed.page)]))
+    is_wanted = np.array([text in wanted[page] for text, page in zip(parsed.texts, parsed.page)])
+    n_wanted = parsed.forest.subtree_sums(is_wanted)
     holds_all = (n_wanted == parsed.of_page(n_wanted)) & ~parsed.of_kind("text", "paragraph")
     has_child_with_all = np.isin(np.arange(len(n_wanted)), parsed.forest.parents[holds_all])
     return np.select([n_wanted == 0, has_child_with_all], [FURNITURE, FRAME], CONTENT)

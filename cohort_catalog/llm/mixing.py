@@ -127,7 +127,8 @@ def _with_targets(sources: DataFrame, total_share: float, max_epochs: float) ->
     while True:
         full = F.col("weight") * level >= ceiling
         unplaced = F.sum("source_size") * total_share - F.sum(F.when(full, ceiling).otherwise(0.0))
-        raised, n_open = sources.agg(F.try_divide(unplaced, F.sum(F.when(~full, F.col("weight")))), F.count_if(~full)).first()
+        open_weight = F.sum(F.when(~full, F.col("weight")))
+        raised, n_open = sources.agg(F.try_divide(unplaced, open_weight), F.count_if(~full)).first()
         if not n_open or raised is None or raised <= level * (1 + 1e-12):
             break
         level = raised
@@ -143,7 +144,8 @@ def _apportion(sources: DataFrame, n_seats: int, block_tokens: int) -> DataFrame
     runs = offers.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(_BIDS_PER_ROW))))
     runs = runs.repartition(n_compute_tasks(sources.sparkSession), "stream", "first")
     blocks = F.sequence("first", F.least("last", F.col("first") + _BIDS_PER_ROW - 1))
-    bids = runs.withColumn("block", F.explode(blocks)).selectExpr("stream", "block", "target / (2 * block + 1) AS quotient")
+    bids = runs.withColumn("block", F.explode(blocks))
+    bids = bids.selectExpr("stream", "block", "target / (2 * block + 1) AS quotient")
     ranked = with_running_total(bids, [F.desc("quotient"), "stream"], F.lit(1), "seat")
     return ranked.where(F.col("seat") < n_seats).drop("quotient")
 

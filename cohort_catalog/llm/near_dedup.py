@@ -84,7 +84,8 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
 
 
 def _classes(rows: DataFrame, likeness: Likeness) -> DataFrame:
-    schema = f"document {dict(rows.dtypes)['document']}, n_shingles long, digest binary, registers binary, bands array<long>"
+    key_type = dict(rows.dtypes)["document"]
+    schema = f"document {key_type}, n_shingles long, digest binary, registers binary, bands array<long>"
     sketches = map_batches(rows.select("document", "text"), partial(_sketch, likeness), schema)
     sketches = stored(sketches.withColumn("row_nr", F.monotonically_increasing_id()))
     sketches = sketches.withColumn("digest", F.expr("IF(n_shingles > 0, digest, binary(string(row_nr)))"))
@@ -108,12 +109,14 @@ def _classes(rows: DataFrame, likeness: Likeness) -> DataFrame:
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     """The distinct `leader, node, n_shingles` of all buckets with several nodes."""
     entries = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
-    entries = stored(lookup_join(entries, count_per_key(entries, "bucket").where("n_rows > 1"), "bucket", spread_by="node"))
+    shared = count_per_key(entries, "bucket").where("n_rows > 1")
+    entries = stored(lookup_join(entries, shared, "bucket", spread_by="node"))
     connections = entries.groupBy("node").agg(F.sum(F.col("n_rows") - 1).alias("n_connections"))
     leaders = entries.join(connections, "node").groupBy("bucket").agg(
         F.max(F.struct("n_connections", "node"))["node"].alias("leader"), F.count("*").alias("n_rows")
     )
-    return lookup_join(entries.drop("n_rows"), leaders, "bucket", spread_by="node").select("leader", "node", "n_shingles").distinct()
+    following = lookup_join(entries.drop("n_rows"), leaders, "bucket", spread_by="node")
+    return following.select("leader", "node", "n_shingles").distinct()
 
 
 def _members(rows: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -151,12 +154,14 @@ def _able_to_link(neighbours: DataFrame, members: DataFrame, likeness: Likeness)
     partner, and that `reach` must cover the smallest set that could be one.
     """
     tiles = neighbours.select("leader", "tile", "node").join(members.select("node", "text"), "node")
-    held = map_groups(tiles, ["leader", "tile"], partial(_count_holders, likeness), "leader long, shingle long, node long, n long")
+    schema = "leader long, shingle long, node long, n long"
+    held = map_groups(tiles, ["leader", "tile"], partial(_count_holders, likeness), schema)
     private = held.groupBy("leader", "shingle").agg(F.min("node").alias("node"), F.sum("n").alias("n")).where("n = 1")
     counted = neighbours.join(count_per_key(private, "leader", "node", name="n_private"), ["leader", "node"], "left")
     n_shared = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
     reach = F.floor(n_shared * (100 + likeness.percent) / likeness.percent) - F.col("n_shingles")
-    counted = stored(counted.withColumn("reach", F.when(100 * n_shared >= likeness.percent * F.col("n_shingles"), reach)))
+    shares_enough = 100 * n_shared >= likeness.percent * F.col("n_shingles")
+    counted = stored(counted.withColumn("reach", F.when(shares_enough, reach)))
     summarised = _per_leader(
         counted,
         smallest=F.min(F.when(F.isnotnull("reach"), F.col("n_shingles"))),
@@ -167,11 +172,12 @@ def _able_to_link(neighbours: DataFrame, members: DataFrame, likeness: Likeness)
 
 def _tile_pairs(neighbours: DataFrame, likeness: Likeness) -> DataFrame:
     """Tile the members that are `apart` and the others separately; each tile of the first kind meets every tile."""
-    sized = _per_leader(neighbours, n_apart=_n_tiles(likeness, F.col("apart")), n_main=_n_tiles(likeness, ~F.col("apart")))
+    apart = F.col("apart")
+    sized = _per_leader(neighbours, n_apart=_n_tiles(likeness, apart), n_main=_n_tiles(likeness, ~apart))
     tile = "IF(apart, pmod(xxhash64(node), n_apart), n_apart + pmod(xxhash64(node), n_main)) AS tile"
     partner = "explode(sequence(0, n_apart + IF(apart, n_main, 0) - 1)) AS partner"
     paired = sized.where("n_apart > 0").selectExpr("leader", "node", "component", tile, partner)
-    return paired.selectExpr("leader", "node", "component", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
+    return paired.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
 
 
 def _sketch(likeness: Likeness, batches: Batches) -> Iterator[list]:

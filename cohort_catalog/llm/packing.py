@@ -97,7 +97,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, partition_pieces: int = 8192,
     places = union_all([*settled, places])
     found = stored_lookup(places.selectExpr("item", "shiftleft(part, 32) + bin AS sequence_id", "offset"))
     placed = unpack(items.join(found, "item"), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
-    certificates = places.where("speaks").selectExpr("part", "n_sequences", "lower_bound", f"NOT {_HAS_GAP} AS certified")
+    certified = f"NOT {_HAS_GAP} AS certified"
+    certificates = places.where("speaks").selectExpr("part", "n_sequences", "lower_bound", certified)
     return Packing(placed, certificates)
 
 
@@ -140,5 +141,7 @@ def _certified(capacity: int, items: np.ndarray, lengths: np.ndarray, parts: np.
     n_sequences, bounds, speaks = np.zeros_like(bins), np.zeros_like(bins), np.zeros(len(bins), bool)
     for part in np.unique(parts):
         own = np.flatnonzero(parts == part)
-        n_sequences[own], bounds[own], speaks[own[0]] = len(np.unique(bins[own])), lower_bound(lengths[own], capacity), True
+        n_sequences[own] = len(np.unique(bins[own]))
+        bounds[own] = lower_bound(lengths[own], capacity)
+        speaks[own[0]] = True
     return [items, lengths, parts, bins, offsets_in_bins(lengths, bins), n_sequences, bounds, speaks]

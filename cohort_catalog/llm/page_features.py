@@ -41,7 +41,7 @@ PURPOSES = {
     "hidden": "",
 }
 FEATURE_VALUES = 128
-N_FEATURES = 13 * FEATURE_VALUES
+N_FEATURES = 14 * FEATURE_VALUES
 N_EDGE_FEATURES = 2
 
 _KIND_OF = {tag: place for place, tags in enumerate(KINDS.values()) for tag in tags.split()}
@@ -53,7 +53,9 @@ _CUE = re.compile("|".join(map(re.escape, (*BOILERPLATE_PHRASES, "advertisement"
 _MAX_CUE_CHARS = 250
 # How a section of reader comments is headed in English, German, French and Spanish.
 _COMMENTS_HEADING = re.compile(
-    r"(?:\d+ |readers?'? |user |leave a )?(?:comments?|repl(?:y|ies)|responses|kommentare|commentaires|comentarios)[\W\d]*", re.I
+    r"(?:\d+ |readers?'? |user |leave a )?"
+    r"(?:comments?|repl(?:y|ies)|responses|kommentare|commentaires|comentarios)[\W\d]*",
+    re.I,
 )
 _STOPS = tuple(".!?…。！？\"”»:")
 
@@ -94,27 +96,32 @@ class Pages:
         links = np.digitize(self.link_share(), (0.01, 0.15, 0.35, 0.6, 0.85))
         shape = np.where(is_text, 0, 1 + np.digitize(n_blocks, (1, 2, 4, 9)))
         stops = sums(np.array([text.endswith(_STOPS) for text in self.texts])) / np.maximum(n_blocks, 1)
-        cues = sums(np.array([0 < len(text) <= _MAX_CUE_CHARS and bool(_CUE.search(text.lower())) for text in self.texts]))
+        has_cue = [0 < len(text) <= _MAX_CUE_CHARS and bool(_CUE.search(text.lower())) for text in self.texts]
+        cues = sums(np.array(has_cue))
         controls = sums(self.of_kind("control")) > 0
         to_title, to_prose = self._place_of(self._title()), self._place_of(self._richest(own_prose))
         holds_article = sums(self.of_kind("article", "main")) > self.of_kind("article", "main")
         central = (to_title == 0) + 2 * (to_prose == 0)
-        rows = [
-            self.kinds,
-            self.purposes * 4 + central,
-            self.kinds * 4 + central,
-            (self.purposes * 2 + holds_article) * 7 + share,
-            shape * 6 + links,
-            shape * 8 + np.digitize(prose, (1, 12, 30, 80, 200, 600, 2000)),
-            (shape * 2 + (prose == prose[parents])) * 7 + share,
-            (to_title * 4 + to_prose) * 6 + shape,
-            (central * 4 + central[parents]) * 6 + shape,
-            shape * 3 + np.digitize(stops, (0.01, 0.6)),
-            shape * 3 + np.digitize(cues / np.maximum(n_blocks, 1), (0.001, 0.3)),
-            (controls * 4 + central) * 6 + shape,
-            self.kinds * 6 + shape,
-        ]
-        return np.array(rows) + FEATURE_VALUES * np.arange(len(rows))[:, None]
+        in_article = self.forest.inherited(self.of_kind("article")) | (sums(self.of_kind("article")) > 0)
+        beside_article = ~in_article & (self.of_page(sums(self.of_kind("article") & (to_title == 0))) > 0)
+        # Each value numbers a combination of a few small categories.
+        values = {
+            "kind": self.kinds,
+            "purpose, and whether it holds the title or the prose": self.purposes * 4 + central,
+            "kind, and the same": self.kinds * 4 + central,
+            "purpose and size": (self.purposes * 2 + holds_article) * 7 + share,
+            "links": shape * 6 + links,
+            "length": shape * 8 + np.digitize(prose, (1, 12, 30, 80, 200, 600, 2000)),
+            "share of the parent and the page": (shape * 2 + (prose == prose[parents])) * 7 + share,
+            "position": (to_title * 4 + to_prose) * 6 + shape,
+            "position within the parent": (central * 4 + central[parents]) * 6 + shape,
+            "final stops": shape * 3 + np.digitize(stops, (0.01, 0.6)),
+            "stock phrases": shape * 3 + np.digitize(cues / np.maximum(n_blocks, 1), (0.001, 0.3)),
+            "form controls": (controls * 4 + central) * 6 + shape,
+            "kind and number of blocks": self.kinds * 6 + shape,
+            "beside a marked article": beside_article * 6 + shape,
+        }
+        return np.array(list(values.values())) + FEATURE_VALUES * np.arange(len(values))[:, None]
 
     def _headed_as_comments(self) -> list[int]:
         """The elements whose first child is a heading that announces comments."""
@@ -142,7 +149,8 @@ class Pages:
         numbers = np.arange(len(scores))
         is_best = (scores > 0) & (scores == np.maximum.reduceat(scores, self.roots)[self.page])
         best = np.minimum.reduceat(np.where(is_best, numbers, len(scores)), self.roots)[self.page]
-        return np.select([best == len(scores), self.forest.subtree_sums(numbers == best) > 0, numbers < best], [3, 0, 1], 2)
+        holds_best = self.forest.subtree_sums(numbers == best) > 0
+        return np.select([best == len(scores), holds_best, numbers < best], [3, 0, 1], 2)
 
 
 @lru_cache(maxsize=2048)

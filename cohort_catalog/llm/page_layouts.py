@@ -30,17 +30,20 @@ class _Layout:
 
     def page(self) -> str:
         article = self._article()
-        column = self._some(0.15, self._menu, self._advert) + article + self._some(0.3, self._related, self._comments, self._advert)
+        above = self._some(0.15, self._menu, self._advert)
+        column = above + article + self._some(0.3, self._related, self._comments, self._advert)
         if self._chance(0.5):
             column = self._box(column, "content", "main")
         left, right = self._some(0.2, self._sidebar), self._some(0.4, self._sidebar)
         if self._chance(0.1):
-            rows = [self._some(0.5, self._header), f"{left or self._links(2)}<td>{column}<td>{right}", self._some(0.6, self._small_print)]
+            cells = f"{left or self._links(2)}<td>{column}<td>{right}"
+            rows = [self._some(0.5, self._header), cells, self._some(0.6, self._small_print)]
             middle = f"<table>{''.join(f'<tr><td>{row}</tr>' for row in rows if row)}</table>"
         else:
             middle = self._wrapped(left + column + right)
         top = self._some(0.3, self._notice) + self._some(0.6, self._header, self._menu) + self._some(0.4, self._advert)
-        bottom = self._some(0.2, self._form, self._advert) + self._some(0.8, self._footer) + self._some(0.15, self._notice)
+        bottom = self._some(0.2, self._form, self._advert) + self._some(0.8, self._footer)
+        bottom += self._some(0.15, self._notice)
         body = article if self._chance(0.06) else self._wrapped(top + middle + bottom)
         name = f' class="{self._pick(*_MISLEADING_NAMES)}"' if self._chance(0.2) else ""
         return body if self._chance(0.1) else f"<html><body{name}>{body}</body></html>"
@@ -53,8 +56,10 @@ class _Layout:
         n_parts = self._pick(1, 1, 1, 1, 2, 3)
         parts = [self._part(tag) for _ in range(n_parts)]
         if n_parts > 1 or self._chance(0.25):
-            parts = [self._box(part, self._pick("content", "unnamed"), "section") + self._some(0.2, self._inset) for part in parts]
-        whole = title + "".join(parts) + (self._some(0.2, self._comments, self._footer) if self._style != "anonymous" else "")
+            boxed = (self._box(part, self._pick("content", "unnamed"), "section") for part in parts)
+            parts = [box + self._some(0.2, self._inset) for box in boxed]
+        ending = self._some(0.2, self._comments, self._footer) if self._style != "anonymous" else ""
+        whole = title + "".join(parts) + ending
         return whole if self._chance(0.08) and tag == "p" else self._box(whole, "content", "article")
 
     def _part(self, tag: str) -> str:
@@ -89,7 +94,8 @@ class _Layout:
 
     def _inset(self) -> str:
         """Furniture inside an article. Bare prose could not be told from it, so that always has a name."""
-        named = f'<{(tag := self._pick("div", "div", "p"))} class="{self._name("intrusion")}">{self._prose(2, 40)}</{tag}>'
+        tag = self._pick("div", "div", "p")
+        named = f'<{tag} class="{self._name("intrusion")}">{self._prose(2, 40)}</{tag}>'
         aside = f"<aside>{self._paragraphs(1, 2, 60)}</aside>"
         hidden = f"<div hidden>{self._paragraphs(1, 2, 60)}</div>"
         return self._pick(named, named, aside, hidden, self._related(), self._menu(), self._form())
@@ -107,10 +113,12 @@ class _Layout:
 
     def _sidebar(self) -> str:
         about = f"<h3>{self._label(1, 3)}</h3>{self._paragraphs(1, 2, self._pick(25, 90))}"
-        return self._box(self._pick(about, about + self._links(6), self._related()) + self._some(0.2, self._advert), "furniture", "aside")
+        inner = self._pick(about, about + self._links(6), self._related()) + self._some(0.2, self._advert)
+        return self._box(inner, "furniture", "aside")
 
     def _advert(self) -> str:
-        text = self._pick(self._prose(2, 25), self._paragraphs(1, 1, 30), f'Sponsored: <a href="/">{self._prose(2, 12)}</a>')
+        sponsored = f'Sponsored: <a href="/">{self._prose(2, 12)}</a>'
+        text = self._pick(self._prose(2, 25), self._paragraphs(1, 1, 30), sponsored)
         return self._box(text, "intrusion", "div")
 
     def _notice(self) -> str:
@@ -137,7 +145,8 @@ class _Layout:
         return self._box(heading + "".join(self._box(post, purpose, tag) for post in posts), "comments", "section")
 
     def _box(self, inner: str, purpose: str, semantic_tag: str) -> str:
-        is_semantic = self._chance(0.85) if self._style == "semantic" else semantic_tag == "article" and self._marks_article
+        is_marked = semantic_tag == "article" and self._marks_article
+        is_semantic = self._chance(0.85) if self._style == "semantic" else is_marked
         tag = semantic_tag if is_semantic else "div"
         says_enough = tag in ("nav", "aside", "header", "footer") or (purpose == "content" and tag != "div")
         if self._style == "anonymous" or purpose == "unnamed" or self._chance(0.7 if says_enough else 0.03):

@@ -71,7 +71,7 @@ def clean_lines(documents: DataFrame, rules: QualityRules = QualityRules()) -> D
         "doc_id",
         let(words("text"), _word_measures).alias("by_word"),
         _n_matches(F.col("text"), _SYMBOL).alias("n_symbols"),
-        let(F.filter(lines("text"), has_word), lambda full: F.size(full) - F.size(F.array_distinct(full))).alias("dups"),
+        let(F.filter(lines("text"), has_word), lambda own: F.size(own) - F.size(F.array_distinct(own))).alias("dups"),
         let(F.transform(lines("text"), lambda line: _judged(line, rules)), _cleaning).alias("cleaning"),
     )
     n_words, n_repeat_words = F.col("by_word.n_words"), F.col("by_word.n_repeat_words")
@@ -163,7 +163,8 @@ def _n_words_in_repeats(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))))
+        fresh = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
+        return total(fresh)
 
     placed = F.transform(windows, lambda window, at: F.struct(window.alias("hash"), at.alias("start")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)

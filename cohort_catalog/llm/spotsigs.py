@@ -31,7 +31,7 @@ ANCHORS = (
 
 
 def spot_signatures(text: Column | str, anchors: Sequence[str] = ANCHORS, chain: int = 3, distance: int = 1) -> Column:
-    """The distinct signatures of a whole text as ascending hashes: an anchor and every `distance`-th content word after it.
+    """A whole text's distinct signatures as ascending hashes: an anchor and every `distance`-th content word after it.
 
     Case and punctuation are ignored. In a text without any spot, every word serves as an anchor. A text without
     words, null and the empty text included, has one signature, the hash of itself. So no set is ever empty.
@@ -69,7 +69,7 @@ def length_partition(n_signatures: Column, threshold: float) -> Column:
 
 
 def pruned_jaccard(a: Column, b: Column, threshold: float) -> Column:
-    """The Jaccard similarity of two sets of signatures; 0, without reading them, if their lengths rule out `threshold`."""
+    """The Jaccard similarity of two sets of signatures; 0, unread, if their lengths rule out `threshold`."""
     shorter, longer = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
     adjacent = length_partition(longer, threshold) - length_partition(shorter, threshold) <= 1
     similarity = let(F.size(F.array_intersect(a, b)), lambda n_common: n_common / (shorter + longer - n_common))
@@ -113,7 +113,11 @@ def _classes(texts: DataFrame, threshold: float) -> DataFrame:
     pairs = met.where(within_reach).selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b")
     components = components_of(_confirmed(pairs, members, threshold), known=components)
     return with_class(rows.drop("signatures"), sets, components).selectExpr(
-        "document.doc_id", "digest AS fingerprint", "bigint(n) AS n_signatures", "first.doc_id AS class_id", "class_size"
+        "document.doc_id",
+        "digest AS fingerprint",
+        "bigint(n) AS n_signatures",
+        "first.doc_id AS class_id",
+        "class_size",
     )
 
 
@@ -131,9 +135,11 @@ def _index(nodes: DataFrame, threshold: float) -> DataFrame:
     shared = lookup_join(held, count_per_key(held, "signature").where("n_rows > 1"), "signature", spread_by="node")
     common_first = F.sort_array(F.collect_list(F.struct("n_rows", "signature")), asc=False)["signature"]
     ordered = shared.groupBy("node", "n").agg(common_first.alias("ordered"))
-    placed = ordered.select("node", "n", F.posexplode("ordered").alias("place", "signature")).withColumn("n_left", F.col("place") + 1)
+    placed = ordered.select("node", "n", F.posexplode("ordered").alias("place", "signature"))
+    placed = placed.withColumn("n_left", F.col("place") + 1)
     own = length_partition(F.col("n"), threshold)
-    probing = placed.where(F.col("n_left") / F.col("n") >= threshold).withColumn("partition", F.explode(F.array(own, own + 1)))
+    prefixes = placed.where(F.col("n_left") / F.col("n") >= threshold)
+    probing = prefixes.withColumn("partition", F.explode(F.array(own, own + 1)))
     return probing.select(F.xxhash64("signature", "partition").alias("bucket"), "node", "n", "n_left")
 
 

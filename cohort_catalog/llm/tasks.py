@@ -29,7 +29,9 @@ SLICE_ROWS = 4096
 Batches = Iterator[pa.RecordBatch]
 
 
-def map_batches(frame: DataFrame, work: Callable[[Batches], Iterable[Sequence[Any]]], schema: str | StructType) -> DataFrame:
+def map_batches(
+    frame: DataFrame, work: Callable[[Batches], Iterable[Sequence[Any]]], schema: str | StructType
+) -> DataFrame:
     """Run `work` over each partition's batches. It yields lists of columns, in the order of `schema`."""
     arrow_schema = _prepare(frame.sparkSession, schema)
 
@@ -39,7 +41,9 @@ def map_batches(frame: DataFrame, work: Callable[[Batches], Iterable[Sequence[An
     return frame.mapInArrow(run, schema)
 
 
-def map_groups(frame: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Sequence[Any]], schema: str) -> DataFrame:
+def map_groups(
+    frame: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Sequence[Any]], schema: str
+) -> DataFrame:
     """Run `work` on each group, whose size the caller has bounded. It returns a list of columns."""
     arrow_schema = _prepare(frame.sparkSession, schema)
     groups = frame.repartition(n_compute_tasks(frame.sparkSession), *keys).groupBy(*keys)

@@ -65,7 +65,8 @@ def write_token_files(
                         break
                 n_documents = writer.finish()
             id_range = first["doc_id"][0].as_py(), batch["doc_id"][-1].as_py()
-            yield [[value] for value in (TaskContext.get().partitionId(), number, name, n_documents, writer.n_ids, *id_range)]
+            part = TaskContext.get().partitionId()
+            yield [[value] for value in (part, number, name, n_documents, writer.n_ids, *id_range)]
 
     order = F.asc_nulls_last("doc_id"), F.col("tie")
     texts = pick(documents, "doc_id", "text").withColumn("tie", F.xxhash64("text"))

@@ -97,7 +97,8 @@ class _Encoder:
         new = np.flatnonzero(slots < 0)
         slots[new] = len(self._words) + np.arange(len(new))
         unseen = words.take(new)
-        self._ids, self._words = pa.concat_arrays([self._ids, self._tokenized(unseen)]), pa.concat_arrays([self._words, unseen])
+        ids = self._tokenized(unseen)
+        self._words, self._ids = pa.concat_arrays([self._words, unseen]), pa.concat_arrays([self._ids, ids])
         return self._ids.take(slots)
 
     def _tokenized(self, texts: pa.Array) -> pa.Array:

@@ -167,7 +167,7 @@ def page_records(chunks: DataFrame) -> DataFrame:
     declared_digest = F.substring_index(header("WARC-Payload-Digest"), ":", -1)
     return chunks.where("is_last").select(
         header(PAGE_ID).cast("long").alias("page_id"),
-        F.when(is_revisit, header(FULL_PAYLOAD_LENGTH).cast("long")).otherwise(F.col("bytes_so_far")).alias("payload_bytes"),
+        F.coalesce(header(FULL_PAYLOAD_LENGTH).cast("long"), "bytes_so_far").alias("payload_bytes"),
         F.when(is_revisit, declared_digest).otherwise(F.col("sha1_so_far")).alias("payload_digest"),
         header("WARC-Type").alias("record_type"),
         F.when(is_revisit, header(REFERS_TO_PAGE_ID).cast("long")).alias("refers_to"),
@@ -183,7 +183,8 @@ def read_chunks(stream: BinaryIO, archive: str, chunk_bytes: int) -> Iterator[Ch
         if version.isspace():
             continue
         headers = _read_head(stream, MAX_HEAD_BYTES).decode(errors="replace").rstrip("\r\n")
-        fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in headers.split("\n"))}
+        named = (line.partition(":") for line in headers.split("\n"))
+        fields = {name.lower(): value.strip() for name, _, value in named}
         if not version.startswith(b"WARC/") or not fields.get("content-length", "").isdecimal():
             raise ValueError(f"{archive} has no whole record header at {version[:40]!r}")
         length = int(fields["content-length"])
@@ -198,7 +199,8 @@ def read_chunks(stream: BinaryIO, archive: str, chunk_bytes: int) -> Iterator[Ch
             so_far += wanted
             is_last, head = so_far == size, None if chunk_nr else http_head
             matches = _matches_declared(fields, digest.digest()) if is_last else None
-            yield Chunk(archive, record_id, chunk_nr, is_last, headers, head, size, data, so_far, digest.hexdigest(), matches)
+            progress = so_far, digest.hexdigest(), matches
+            yield Chunk(archive, record_id, chunk_nr, is_last, headers, head, size, data, *progress)
 
 
 def _header_safe(url: Column) -> Column:

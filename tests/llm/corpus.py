@@ -35,7 +35,8 @@ ODD_TEXTS = [
 
 def table(spark: SparkSession, rows: Sequence[tuple], schema: str = TEXTS) -> DataFrame:
     """The rows in several partitions, with extra columns of `CLASHING` names."""
-    return local_table(spark, rows, schema).repartition(3).select("*", *(F.lit("extra").alias(name) for name in CLASHING))
+    extras = (F.lit("extra").alias(name) for name in CLASHING)
+    return local_table(spark, rows, schema).repartition(3).select("*", *extras)
 
 
 def words_of(text: str | None) -> list[str]:
@@ -48,7 +49,8 @@ def word(random: Random, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
 
 def prose(random: Random, n_words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
     """Sentences of random words, about a third of them common English ones."""
-    words = [random.choice(["the", "of", "is"]) if random.random() < 0.3 else word(random, letters) for _ in range(n_words)]
+    common = ["the", "of", "is"]
+    words = [random.choice(common) if random.random() < 0.3 else word(random, letters) for _ in range(n_words)]
     return " ".join(each + "." * (place % 12 == 11) for place, each in enumerate(words)).rstrip(".") + "."
 
 

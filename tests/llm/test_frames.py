@@ -15,7 +15,8 @@ def test_columns_are_picked_by_exact_name_and_the_others_are_carried(spark):
     frame = spark.sql("SELECT 1 AS TEXT, 2 AS text, 3 AS row, 4 AS `a.b`")
     picked = pick(frame, "text", whole_row="row")
     assert picked.first().text == 2
-    assert unpack(picked, more=F.col("text") + 3).first().asDict() == {"TEXT": 1, "text": 2, "row": 3, "a.b": 4, "more": 5}
+    carried = unpack(picked, more=F.col("text") + 3)
+    assert carried.first().asDict() == {"TEXT": 1, "text": 2, "row": 3, "a.b": 4, "more": 5}
 
 
 def test_running_totals_cross_ranges_and_ties(spark, as_if_large):
@@ -29,6 +30,6 @@ def test_running_totals_cross_ranges_and_ties(spark, as_if_large):
 def test_a_salted_join_equals_a_plain_one_and_spreads_a_key_with_a_third_of_the_rows(spark, as_if_large, how):
     rows = spark.range(6000).selectExpr("IF(id % 3 = 0, 7, id % 500) AS key", "id")
     groups = count_per_key(rows, "key").where("key < 400")
-    joined = salted_join(rows, groups, "key", spread_by="id", how=how).withColumn("task", F.spark_partition_id()).collect()
+    joined = salted_join(rows, groups, "key", "id", how).withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows([row[:-1] for row in joined], rows.join(groups, "key", how))
     assert len({row.task for row in joined if row.key == 7}) >= 4

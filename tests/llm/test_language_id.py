@@ -37,7 +37,7 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 
 def test_markup_suffix_and_neighbours_settle_what_the_text_leaves_open(spark, model, too_large_to_broadcast):
     hosts = {"de": "https://news.eins.co.uk/", "fr": "https://news.deux.co.uk/"}
-    clear = [("clear", text_in(language, seed), url, language) for language, url in hosts.items() for seed in range(150)]
+    clear = [("clear", text_in(code, seed), url, code) for code, url in hosts.items() for seed in range(150)]
     cases = {
         "host": (SHARED, "HTTP://user@News.Deux.co.uk:80/x", None, "fr"),
         "domain": (SHARED, "shop.eins.co.uk", None, "de"),
@@ -72,7 +72,8 @@ def test_pages_give_their_visible_text_and_declared_language(spark):
 
 def test_rejected_documents_go_and_wrong_labels_are_mended(spark, model):
     german, french = text_in("de", 70), text_in("fr", 71)
-    rows = [(1, german, "de", "a", 1)] * 2 + [(1, french, "de", None, 2), (None, german, None, "a", None), (3, None, "de", "a", 0)]
+    rows = [(1, german, "de", "a", 1)] * 2
+    rows += [(1, french, "de", None, 2), (None, german, None, "a", None), (3, None, "de", "a", 0)]
     kept = keep_identified(table(spark, rows, DOCUMENTS), model)
     assert kept.columns[5:] == list(CLASHING)
     assert_same_rows(kept.drop(*CLASHING), [*rows[:2], (1, french, "fr", None, 2), (None, german, "de", "a", None)])

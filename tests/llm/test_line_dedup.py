@@ -5,7 +5,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from cohort_catalog.llm.edit_distance import alphabet_keys, parities, parities_allow, probe_keys, segment_keys, within_edits
+from cohort_catalog.llm.edit_distance import (
+    alphabet_keys,
+    parities,
+    parities_allow,
+    probe_keys,
+    segment_keys,
+    within_edits,
+)
 from cohort_catalog.llm.line_dedup import dedup_lines
 from cohort_catalog.operators.frames import local_table
 from tests.llm.corpus import CLASHING, ODD_TEXTS, prose, reworded, table, words_of
@@ -30,18 +37,22 @@ def close(a, b, max_edits):
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 3, 5])
 def test_the_bit_parallel_test_equals_levenshtein_and_no_filter_loses_a_close_pair(spark, max_edits):
     random = Random(max_edits)
-    texts = ["".join(random.choices(random.choice(["ab", "abé😀 "]), k=random.choice([0, 1, 3, 9, *range(20, 90)]))) for _ in range(2500)]
-    pairs = local_table(spark, [(text, edited(random, text, random.randint(0, max_edits + 3))) for text in texts], "a string, b string")
+    lengths = random.choices([0, 1, 3, 9, *range(20, 90)], k=2500)
+    texts = ["".join(random.choices(random.choice(["ab", "abé😀 "]), k=length)) for length in lengths]
+    twins = [edited(random, text, random.randint(0, max_edits + 3)) for text in texts]
+    pairs = local_table(spark, zip(texts, twins), "a string, b string")
     a, b = F.col("a"), F.col("b")
 
     def probes(longer, shorter):
-        found = F.arrays_overlap(probe_keys(longer, F.length(longer), max_edits), segment_keys(shorter, F.length(shorter), max_edits))
+        indexed = segment_keys(shorter, F.length(shorter), max_edits)
+        found = F.arrays_overlap(probe_keys(longer, F.length(longer), max_edits), indexed)
         return found | (F.length(longer) < F.length(shorter)) | (F.length(shorter) < 20)
 
-    passes = probes(a, b) & probes(b, a) & F.arrays_overlap(alphabet_keys(a, max_edits, 1), alphabet_keys(b, max_edits, 1))
+    passes = probes(a, b) & probes(b, a)
+    passes &= F.arrays_overlap(alphabet_keys(a, max_edits, 1), alphabet_keys(b, max_edits, 1))
     passes &= parities_allow(parities(a), parities(b), max_edits)
-    verdicts = pairs.select(F.levenshtein(a, b) <= max_edits, within_edits(a, b, max_edits), passes).distinct().collect()
-    assert {(True, True, True), (False, False, False)} <= set(verdicts) <= {(True,) * 3, (False,) * 3, (False, False, True)}
+    verdicts = set(pairs.select(F.levenshtein(a, b) <= max_edits, within_edits(a, b, max_edits), passes).collect())
+    assert verdicts - {(False, False, True)} == {(True, True, True), (False, False, False)}
 
 
 def corpus():
@@ -55,7 +66,8 @@ def corpus():
         "", " ", "Yes.", "Yet.",
     ]
     pool += [edited(random, line, random.randint(1, 3)) for line in pool[:90]]
-    rows = [(doc_id, "\n".join(random.choices(pool, k=random.randint(1, 9)))) for doc_id in random.sample(range(999), 120)]
+    doc_ids = random.sample(range(999), 120)
+    rows = [(doc_id, "\n".join(random.choices(pool, k=random.randint(1, 9)))) for doc_id in doc_ids]
     return [*rows, *ODD_TEXTS, (1000, long_line), (1001, f"x{long_line[:-1]}"), (1002, f"xx{long_line[:-1]}")]
 
 
@@ -66,7 +78,7 @@ def expected_rows(rows):
         for line in (row[1] or "").split("\n"):
             if words_of(line) and line in seen:
                 n_exact += 1
-            elif any(min(len(line), len(other)) >= 20 and abs(len(line) - len(other)) <= 2 and close(line, other, 2) for other in seen):
+            elif any(min(len(line), len(other)) >= 20 and close(line, other, 2) for other in seen):
                 n_near += 1
             else:
                 kept.append(line)

@@ -18,7 +18,7 @@ from tests.support import assert_same_rows
 # A made-up article, and made-up sites around it.
 TITLE = "Ferry service resumes"
 FIRST = "The ferry across the estuary ran again on Monday, after three weeks in which storms kept it in the harbour."
-SECOND = "Commuters had faced a detour of forty miles. The operator says that season tickets will be extended by a month."
+SECOND = "Commuters had faced a detour of forty miles. The operator says season tickets will be extended by a month."
 OPINION = "I have taken this ferry for twenty years and cannot remember a longer break. " * 4
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/sport">Sport</a></ul>'
@@ -38,7 +38,8 @@ SITES = {
         <div>&copy; The Daily Tide</div>""",
     "table": f"<table><tr><td>{LINKS}<td><h1>{TITLE}</h1>{BODY}<tr><td>&copy; The Daily Tide</table>",
     "headed comments": f"<div><h1>{TITLE}</h1>{BODY}</div><div><h3>Reader comments</h3><p>{OPINION}<p>{OPINION}</div>",
-    "inline advert": f"<article><h1>{TITLE}</h1><p>{FIRST}</p> <span class=sponsored>Buy a boat.</span><p>{SECOND}</article>",
+    "inline advert": f"""<article><h1>{TITLE}</h1><p>{FIRST}</p>
+        <span class=sponsored>Buy a boat.</span><p>{SECOND}</article>""",
     "page in a form": f"<form><input><div id=nav>{LINKS}</div><div id=content><h1>{TITLE}</h1>{BODY}</div></form>",
     "bare": f"<h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}",
 }
@@ -72,12 +73,16 @@ def test_blocks_are_decoded_and_broken_markup_is_repaired():
 
 
 def test_the_article_is_found_in_hand_written_sites(spark, model):
-    assert dict(zip(SITES, extracted(spark, model, SITES.values()))) == dict.fromkeys(SITES, f"{TITLE}\n{FIRST}\n{SECOND}")
+    found = dict(zip(SITES, extracted(spark, model, SITES.values())))
+    assert found == dict.fromkeys(SITES, f"{TITLE}\n{FIRST}\n{SECOND}")
 
 
 def test_held_out_layouts_are_extracted_accurately(spark, model):
     htmls, wanted = zip(*map(compose_page, range(10_000, 10_300)))
-    found, wanted = ({(nr, line) for nr, text in enumerate(texts) for line in text.split("\n")} for texts in (extracted(spark, model, htmls), wanted))
+    found, wanted = (
+        {(nr, line) for nr, text in enumerate(texts) for line in text.split("\n")}
+        for texts in (extracted(spark, model, htmls), wanted)
+    )
     assert len(found & wanted) >= 0.97 * max(len(found), len(wanted))
 
 

@@ -18,7 +18,8 @@ def sized_rows():
     random = Random(1)
     sources = ["hot"] * 8 + ["Zed", "a", "é", "", None]
     rows = [(doc_id, random.choice(sources), random.randint(1, 300)) for doc_id in range(400)]
-    return rows + [(400, "a", 20_000), (401, "wordless", 0), (402, "a", None), (None, "a", 9), (403, "é", 50), (403, "é", 50)]
+    odd = [(400, "a", 20_000), (401, "wordless", 0), (402, "a", None), (None, "a", 9), (403, "é", 50), (403, "é", 50)]
+    return rows + odd
 
 
 def expected_targets(rows, share=1.5):
@@ -40,7 +41,7 @@ def mixed(spark, rows, **options):
     return plan_mix(documents, cyclic_weights(documents, (3, 1, 2)), total_share=1.5, **options)
 
 
-def test_seats_go_to_the_highest_quotients_and_are_filled_from_the_sources(spark, without_python, too_large_to_broadcast):
+def test_seats_go_to_the_highest_quotients_and_are_filled(spark, without_python, too_large_to_broadcast):
     rows = sized_rows()
     sizes, targets = expected_targets(rows)
     mix = mixed(spark, rows, shard_tokens=10_000, blocks_per_shard=BLOCKS_PER_SHARD)

@@ -23,11 +23,12 @@ def expected_rows(rows, width, percent):
     sets = [shingles(text, width) for _, text in rows]
 
     def linked(a, b):
-        n_common = len(sets[a] & sets[b]) if 2 * min(len(sets[a]), len(sets[b])) > max(len(sets[a]), len(sets[b])) else 0
+        n_common = len(sets[a] & sets[b])
         return n_common and 100 * n_common >= percent * (len(sets[a]) + len(sets[b]) - n_common)
 
     groups = classes(len(rows), linked)
-    return [(row[0], len(own), least_id(rows, group), row[0] == least_id(rows, group), len(group)) for row, own, group in zip(rows, sets, groups)]
+    least = [least_id(rows, group) for group in groups]
+    return [(row[0], len(sets[at]), least[at], row[0] == least[at], len(groups[at])) for at, row in enumerate(rows)]
 
 
 def corpus():
@@ -68,7 +69,8 @@ def test_estimates_are_unbiased_and_pairs_at_the_threshold_share_a_band(size):
 def test_the_collision_correction_matches_what_unrelated_sets_show():
     registers = sketched(np.random.default_rng(0).integers(0, 2**64, (200, 5000), np.uint64))
     matches = [np.count_nonzero(registers[:at] == registers[at], axis=1) for at in range(1, 200)]
-    assert np.concatenate(matches).mean() == pytest.approx(hyperminhash.expected_collisions(5000, np.array([5000]))[0], rel=0.15)
+    expected = hyperminhash.expected_collisions(5000, np.array([5000]))[0]
+    assert np.concatenate(matches).mean() == pytest.approx(expected, rel=0.15)
 
 
 @pytest.mark.parametrize("texts", [[None], ["", " "], [text for _, text in ODD_TEXTS]])
@@ -80,7 +82,8 @@ def test_short_and_absent_texts_have_their_shingles(texts):
 
 def test_small_tiles_and_salting_lose_no_link(spark, too_large_to_broadcast):
     rows = corpus()
-    assert_same_rows(near_duplicates(table(spark, rows), Likeness(3, 85, tile_shingles=12_000)), expected_rows(rows, 3, 85))
+    found = near_duplicates(table(spark, rows), Likeness(3, 85, tile_shingles=12_000))
+    assert_same_rows(found, expected_rows(rows, 3, 85))
 
 
 def test_the_classes_of_the_sample_are_exact(spark, sample_dir):
@@ -92,7 +95,8 @@ def test_one_row_of_each_class_stays(spark):
     rows = corpus()
     staying = drop_near_duplicates(table(spark, rows))
     assert staying.columns == ["doc_id", "text", *CLASHING]
-    assert_same_rows(staying.drop(*CLASHING), list({row for row, result in zip(rows, expected_rows(rows, 5, 80)) if result[3]}))
+    firsts = {row for row, result in zip(rows, expected_rows(rows, 5, 80)) if result[3]}
+    assert_same_rows(staying.drop(*CLASHING), list(firsts))
 
 
 def test_an_empty_table_gives_no_rows(spark):

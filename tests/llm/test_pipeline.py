@@ -35,7 +35,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     results = [planted_corpus()]
     for _, stage in STAGES:
         result = stage(spark, table(spark, results[-1], DOCUMENTS), "")
-        assert stage is STAGES[-1][1] or result.schema.simpleString() == local_table(spark, [], DOCUMENTS).schema.simpleString()
+        assert stage is STAGES[-1][1] or result.dtypes == local_table(spark, [], DOCUMENTS).dtypes
         results.append(result.collect())
     given, identified, without_lines, distinct, mixed = (Counter(row[0] for row in rows) for rows in results[:5])
 

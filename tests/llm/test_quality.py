@@ -38,8 +38,9 @@ def test_the_sample_is_measured_without_a_shuffle(spark, sample_dir):
 
 def test_faulty_lines_go_and_so_does_a_document_that_loses_too_much(spark):
     body = f'{prose(Random(3), 90)}\n\nShe said: "Read more."\n{prose(Random(4), 60)} and no final stop'
-    faults = ["Home | News | About us", "» Read more", "© Example. All rights reserved.", "no stop here", "BUY!!! $$$ ***."]
-    rows = [(1, body), (2, "\n".join([*faults[:2], body, *faults[2:]])), (3, "\n".join([body, "tag | " * 20 + "x" * 600]))]
+    faults = ["Home | News | About us", "» Read more", "All rights reserved.", "no stop here", "BUY!!! $$$ ***."]
+    framed = "\n".join([*faults[:2], body, *faults[2:]])
+    rows = [(1, body), (2, framed), (3, "\n".join([body, "tag | " * 20 + "x" * 600]))]
     clean, framed, drowned, absent = clean_lines(table(spark, [*rows, (4, None)])).orderBy("doc_id").collect()
     assert (clean.kept, clean.lost_share, clean.clean_text) == (True, 0, body)
     assert (framed.kept, framed.clean_text) == (True, body)

@@ -15,7 +15,8 @@ from tests.support import assert_same_rows
 def signatures(text, chain=3, distance=1):
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
     following = [[word for word in words[at + 1 : at + 60] if word not in ANCHORS] for at in range(len(words))]
-    spots = {(word, *after[distance - 1 :: distance][:chain]) for word, after in zip(words, following) if word in ANCHORS}
+    chains = ((word, *after[distance - 1 :: distance][:chain]) for word, after in zip(words, following))
+    spots = {each for each in chains if each[0] in ANCHORS}
     everywhere = {tuple(words[at::distance][: chain + 1]) for at in range(min(len(words), 500))}
     return {spot for spot in spots if len(spot) > 1} or everywhere or {text or ""}
 
@@ -29,7 +30,8 @@ def test_likeness_is_the_jaccard_of_the_chains_unless_the_lengths_rule_it_out(sp
     random = Random(11)
     texts = [prose(random, random.randint(5, 200)) for _ in range(60)]
     odd = [*(text for _, text in ODD_TEXTS), "the of the", "!!!", "no anchors anywhere here at all"]
-    pairs = [(text, reworded(random, text, 3)[: random.randint(1, 1500)]) for text in texts] + [(a, b) for a in odd for b in odd]
+    pairs = [(text, reworded(random, text, 3)[: random.randint(1, 1500)]) for text in texts]
+    pairs += [(a, b) for a in odd for b in odd]
     own, other = (spot_signatures(name, chain=chain, distance=distance) for name in "ab")
     compared = local_table(spark, pairs, "a string, b string").withColumns({"own": own, "other": other})
     own, other = F.col("own"), F.col("other")
@@ -43,7 +45,8 @@ def test_likeness_is_the_jaccard_of_the_chains_unless_the_lengths_rule_it_out(sp
 
 def test_a_frame_of_menus_does_not_change_the_fingerprint(spark):
     article = f"{prose(Random(12), 80)} Three last words."
-    texts = local_table(spark, [(article,), (f"Home | News | Sport\n{article.upper()}\nContact Imprint",)], "text string")
+    framed = f"Home | News | Sport\n{article.upper()}\nContact Imprint"
+    texts = local_table(spark, [(article,), (framed,)], "text string")
     assert texts.select(fingerprint(spot_signatures("text"))).distinct().count() == 1
 
 

@@ -34,7 +34,8 @@ def ids_of(binary):
 
 def corpus():
     random = Random(5)
-    return [*((nr * 3 - 50, prose(random, random.randint(1, 400))) for nr in range(150)), *ODD_TEXTS, (700, prose(random, 30_000))]
+    usual = [(nr * 3 - 50, prose(random, random.randint(1, 400))) for nr in range(150)]
+    return [*usual, *ODD_TEXTS, (700, prose(random, 30_000))]
 
 
 def jumbles():
@@ -69,7 +70,8 @@ def test_a_tokenizer_that_looks_across_words_is_given_whole_texts():
 def test_ids_take_exactly_their_bits(bits):
     ids = np.append(np.random.default_rng(bits).integers(0, 2**bits, 95), 2**bits - 1)
     packed = pack_bits(ids, bits)
-    assert packed == sum(value << (place * bits) for place, value in enumerate(ids.tolist())).to_bytes(12 * bits, "little")
+    as_one_number = sum(value << (place * bits) for place, value in enumerate(ids.tolist()))
+    assert packed == as_one_number.to_bytes(12 * bits, "little")
     assert unpack_bits(packed, bits).tolist() == ids.tolist()
 
 
@@ -103,7 +105,8 @@ def fewest_bins(lengths, capacity, loads=()):
     if not lengths:
         return len(loads)
     first, *rest = lengths
-    options = {(*loads[:at], load + first, *loads[at + 1 :]) for at, load in enumerate(loads) if load + first <= capacity}
+    fitting = [at for at, load in enumerate(loads) if load + first <= capacity]
+    options = {(*loads[:at], loads[at] + first, *loads[at + 1 :]) for at in fitting}
     return min(fewest_bins(rest, capacity, option) for option in {*options, (*loads, first)})
 
 
@@ -146,7 +149,8 @@ def test_only_long_documents_are_cut_and_every_token_is_placed(spark):
 
 def test_exchanges_between_partitions_with_gaps_save_sequences(spark, too_large_to_broadcast):
     random = Random(8)
-    pieces = table(spark, [(None, "old"), *((random.randint(15, 60), "old") for _ in range(3000))], "length long, offset string")
+    lengths = [None, *(random.randint(15, 60) for _ in range(3000))]
+    pieces = table(spark, [(length, "old") for length in lengths], "length long, offset string")
     n_sequences = []
     for exchanges in (0, 2):
         packing = pack(pieces, 100, partition_pieces=150, exchanges=exchanges)

@@ -45,7 +45,8 @@ def foreign_record(payload, digest_of=None):
 
 def test_pages_come_back_with_one_response_per_large_payload(spark, work, too_large_to_broadcast):
     folder = work / "an archive"
-    manifest = warc.write_archives(warc.page_chunks(table(spark, ROWS, PAGES), DATE, chunk_bytes=777), folder, 5000).collect()
+    written = warc.page_chunks(table(spark, ROWS, PAGES), DATE, chunk_bytes=777)
+    manifest = warc.write_archives(written, folder, archive_bytes=5000).collect()
     assert len(manifest) > 8 and sum(row.n_records for row in manifest) == len(ROWS)
     for row in manifest:
         content = gzip.decompress((local_path(folder) / row.file).read_bytes())
@@ -65,7 +66,8 @@ def test_pages_come_back_with_one_response_per_large_payload(spark, work, too_la
 
 def test_archives_of_other_tools_are_read_checked_and_rewritten_chunk_by_chunk(spark, work, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "a.warc").write_bytes(foreign_record(b"\xff\x00" * 40) + foreign_record(b"tampered", b"original"))
+    plain = foreign_record(b"\xff\x00" * 40) + foreign_record(b"tampered", b"original")
+    (tmp_path / "in" / "a.warc").write_bytes(plain)
     (tmp_path / "in" / "b.warc.gz").write_bytes(gzip.compress(foreign_record(b"")))
     shuffled = warc.read_archives(work / "in", chunk_bytes=7).repartition(4)
     with pytest.raises(PySparkException, match="missing or out of order"):
