@@ -52,7 +52,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 3, 1, 2 in turn over 150% of the words. A document comes as often as it is taken, at most twice.
+    """Weigh the sources 3, 1, 2 in turn over 150% of the words. A document comes as often as it is taken, up to twice.
 
     Null is the last source. Null and wordless texts go. Repeated rows and null ids count as separate documents.
     """
