@@ -32,13 +32,15 @@ def resolve_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def denormalize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the bridge widened two references deep, so that later searches need no joins."""
-    return write_table(views.wide_bridge(parquet_release(spark, data_dir)), output_folder(spark, "wide_bridge", output_dir))
+    wide_bridge = views.wide_bridge(parquet_release(spark, data_dir))
+    return write_table(wide_bridge, output_folder(spark, "wide_bridge", output_dir))
 
 
 def wide_bridge_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the wide bridge, and filter it five ways by fields of variants, parents and answer options."""
     in_waves = filters.in_assessments(parquet_release(spark, data_dir), ["1A", "2A"])
-    asked, about_sleep, yes_or_no = filters.has_variant(in_waves), filters.parent_mentions("sleep"), filters.has_option("yes")
+    asked = filters.has_variant(in_waves)
+    about_sleep, yes_or_no = filters.parent_mentions("sleep"), filters.has_option("yes")
     conditions = {
         "assessment": asked,
         "variant": filters.has_variant(in_waves, filters.name_mentions("intake")),

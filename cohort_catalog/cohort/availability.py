@@ -37,14 +37,16 @@ def assessment_grid(release: Release, cohort: str) -> DataFrame:
 
 
 def subsection_grid(wide_bridge: DataFrame, release: Release) -> DataFrame:
-    """Per subsection and assessment that asks any of it: its `n_variables`, `variant_ids` and `n_participants` in any."""
+    """Per subsection and assessment that asks any of it: `n_variables, variant_ids`, and `n_participants` in any."""
     asked = wide_bridge.selectExpr("subsection_id", "subsection_name", "variable_id", "inline(variants)")
     cells = drop_null_keys(asked, "assessment_id").groupBy("subsection_id", "assessment_id", "subsection_name").agg(
         F.count_distinct("variable_id").alias("n_variables"), id_set("id").alias("variant_ids")
     )
     counted = _with_participants_in_assessment(release, materialize(cells), EVERYONE)
-    return lookup(counted, release.assessment.selectExpr("assessment_id", "name AS assessment_name"), "assessment_id").select(
-        "subsection_id", "assessment_id", "subsection_name", "assessment_name", "n_variables", "variant_ids", "n_participants"
+    names = release.assessment.selectExpr("assessment_id", "name AS assessment_name")
+    return lookup(counted, names, "assessment_id").select(
+        "subsection_id", "assessment_id", "subsection_name", "assessment_name",
+        "n_variables", "variant_ids", "n_participants",
     )
 
 
@@ -89,9 +91,10 @@ def _asking_variants(release: Release) -> DataFrame:
 def _with_participants_in_assessment(release: Release, cells: DataFrame, cohort: str) -> DataFrame:
     """Within one assessment, people did few different combinations of variants. A cell meets only those."""
     done = lookup(facts(release), variables.variant_assessments(release), "variant_id", "inner")
-    attended = done.groupBy("participant_id", F.col("assessment_id").alias("group")).agg(id_set("variant_id").alias("items"))
+    attended = done.groupBy("participant_id", "assessment_id").agg(id_set("variant_id").alias("items"))
     members = lookup(release.who.where(cohort), attended, "participant_id", "inner")
-    return _with_participants(cells.withColumn("group", F.col("assessment_id")), members).select(*cells.columns, "n_participants")
+    grouped = (rows.withColumn("group", F.col("assessment_id")) for rows in (cells, members))
+    return _with_participants(*grouped).select(*cells.columns, "n_participants")
 
 
 def _with_participants(rows: DataFrame, members: DataFrame) -> DataFrame:

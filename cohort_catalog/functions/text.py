@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def lower(text: str | Column) -> Column:
-    """Lower case by Unicode's rules. Spark's plain `lower` follows the locale of the JVM, where `I` may lose its dot."""
+    """Lower case by Unicode's rules. Spark's plain `lower` follows the JVM's locale, where `I` may lose its dot."""
     return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 

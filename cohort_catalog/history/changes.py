@@ -35,7 +35,7 @@ def variable_changes(files: CsvFiles) -> DataFrame:
     sequence = local_lookup(
         files.spark, zip(names, [None, *names], [*names[1:], None]), "release string, previous string, next string"
     )
-    compared = (f"unhex(md5({column})) AS {column}" if column in _LONG_COLUMNS else column for column in COMPARED_COLUMNS)
+    compared = (f"unhex(md5({name})) AS {name}" if name in _LONG_COLUMNS else name for name in COMPARED_COLUMNS)
     snapshots = first_variables(files.side_by_side(), f"struct({', '.join(compared)}) AS new")
     in_time = Window.partitionBy("variable_id").orderBy("release")
     timeline = snapshots.join(sequence, "release").withColumns(

@@ -36,7 +36,8 @@ def erase_departed(bucket: Bucket, root: Location) -> DataFrame:
 
     member_files = [key for key in places if key.partition("/")[2] == WHO.name]
     departed = _departed(identified.where(F.col("object_key").isin(member_files)))
-    judged = materialize(salted_join(identified, departed, ["participant_id"], "record_pos", "left").drop("participant_id"))
+    judged = salted_join(identified, departed, ["participant_id"], "record_pos", "left")
+    judged = materialize(judged.drop("participant_id"))
     remaining = judged.where("departed IS NULL").drop("departed")
     impersonal = bucket.records.where(~F.col("object_key").isin(*places))
     copies = copy_objects(Bucket(bucket.all_objects, remaining.unionByName(impersonal)), bucket.all_objects, root)

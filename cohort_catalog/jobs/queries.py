@@ -34,7 +34,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def serve_published_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the latest release, then tell from the catalogue alone how much data each subsection has per assessment."""
+    """Publish the latest release, and tell from the catalogue alone what data each subsection has per assessment."""
     settings = _settings(spark, data_dir, output_dir)
     if not _run(spark, settings).succeeded:
         return local_table(spark, [], SUBSECTION_GRID_SCHEMA)
@@ -42,14 +42,18 @@ def serve_published_catalog(spark: SparkSession, data_dir: str, output_dir: str
     return subsection_grid(version.wide_bridge(), version.as_release())
 
 
-def pinned_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None, release: str = "2023-12_fix") -> DataFrame:
+def pinned_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, release: str = "2023-12_fix"
+) -> DataFrame:
     """Refresh from a named release, as for a rollback, and show the published variables."""
     settings = _settings(spark, data_dir, output_dir, release=release)
     _run(spark, settings)
     return _published(spark, settings, "variable")
 
 
-def debug_transform(spark: SparkSession, data_dir: str, output_dir: str | None = None, release: str = "2023-12") -> DataFrame:
+def debug_transform(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, release: str = "2023-12"
+) -> DataFrame:
     """Transform a broken release in debug mode, which never publishes, and show the participants written."""
     settings = _settings(spark, data_dir, output_dir, release=release, debug=True)
     bundle = _bundle(spark, settings, _run(spark, settings))

@@ -45,7 +45,8 @@ def learn_sections(filed: DataFrame, folder: Location) -> SectionModel:
 
     counts = worded.select("section_name", F.explode("words").alias("word")).groupBy("word", "section_name").count()
     per_word = counts.groupBy("word").agg(
-        F.sum("count").alias("n_rows"), F.map_from_entries(F.collect_list(F.struct("section_name", "count"))).alias("counts")
+        F.sum("count").alias("n_rows"),
+        F.map_from_entries(F.collect_list(F.struct("section_name", "count"))).alias("counts"),
     )
 
     def weight(section: Column, boost: Column) -> Column:
@@ -53,8 +54,10 @@ def learn_sections(filed: DataFrame, folder: Location) -> SectionModel:
         return (_SCALE * F.log1p(boost * share)).cast("long")
 
     sections = F.lit([section for section, _, _ in sizes]).cast("array<string>")
-    boosts = F.lit([OWN_SHARE / (1 - OWN_SHARE) * n_all / (n_words or 1) for _, _, n_words in sizes]).cast("array<double>")
-    table = write_table(per_word.select("word", "n_rows", F.zip_with(sections, boosts, weight).alias("weights")), folder)
+    odds = OWN_SHARE / (1 - OWN_SHARE)
+    boosts = F.lit([odds * n_all / (n_words or 1) for _, _, n_words in sizes]).cast("array<double>")
+    weights = F.zip_with(sections, boosts, weight).alias("weights")
+    table = write_table(per_word.select("word", "n_rows", weights), folder)
     priors = {section: int(_SCALE * math.log(n_rows)) for section, n_rows, _ in sizes}
     (folder / "_priors.json").write_json(priors)
     return SectionModel(priors, table)

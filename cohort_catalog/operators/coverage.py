@@ -63,8 +63,9 @@ def count_holding_all(
     counts = materialize(_count_tiles(everyone, pieces, seen["n_sets"] // sets_per_tile + 1, bytes_per_tile))
 
     words = counts.selectExpr("key", "band", "posexplode(arrays_zip(holders, weights)) AS (place, word)")
-    intersected = words.groupBy("key", "band", "place").agg(F.expr("bit_count(bit_and(word.holders)) * max(word.weights)"))
-    partial = counts.selectExpr("key", "IF(holders IS NULL, n_members, 0) AS n_members").union(intersected.drop("band", "place"))
+    n_in_all = F.expr("bit_count(bit_and(word.holders)) * max(word.weights)")
+    intersected = words.groupBy("key", "band", "place").agg(n_in_all).drop("band", "place")
+    partial = counts.selectExpr("key", "IF(holders IS NULL, n_members, 0) AS n_members").union(intersected)
     return partial.groupBy("key").agg(F.sum("n_members").alias("n_members"))
 
 
@@ -95,7 +96,9 @@ def _count_tiles(members: DataFrame, sets: DataFrame, n_shards: int, bytes_per_t
     )
     n_bands = (seen["n_bytes"] or 0) // bytes_per_tile + 1
 
-    bands = blocks.selectExpr("*", f"pmod(hash(block), {n_bands}) AS band", f"explode(sequence(0, {n_shards - 1})) AS shard")
+    bands = blocks.selectExpr(
+        "*", f"pmod(hash(block), {n_bands}) AS band", f"explode(sequence(0, {n_shards - 1})) AS shard"
+    )
     shards = sets.selectExpr(
         "group",
         f"explode(sequence(0, {n_bands - 1})) AS band",
@@ -128,7 +131,8 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups, weights = batch["group"].to_numpy(), batch["weight"].to_numpy()
         for group, power in product(np.unique(groups), range(int(weights.max(initial=0)).bit_length())):
             for items, bits in _bitmaps([batch.filter((groups == group) & (weights >> power & 1 == 1))]):
-                yield pa.record_batch({"group": [group], "items": [items], "bits": [bits.tobytes()], "weight": [2**power]})
+                block = {"group": [group], "items": [items], "bits": [bits.tobytes()], "weight": [2**power]}
+                yield pa.record_batch(block)
 
 
 def _sum_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,12 +159,14 @@ def _count_tile(blocks: pa.Table, sets: pa.Table) -> pa.Table:
     counts, bitmaps = np.zeros(len(firsts), np.int64), np.zeros((in_pieces.sum(), len(weights)), np.uint64)
     for start in range(0, len(weights) if len(sets) else 0, _WORDS_AT_ONCE):
         words = slice(start, start + _WORDS_AT_ONCE)
-        holders = np.bitwise_and.reduceat(_holders_of_any(matrix[:, words], rows, wanted.value_lengths().to_numpy()), firsts)
+        per_set = _holders_of_any(matrix[:, words], rows, wanted.value_lengths().to_numpy())
+        holders = np.bitwise_and.reduceat(per_set, firsts)
         counts += np.bitwise_count(holders) @ weights[words]
         bitmaps[:, words] = holders[in_pieces]
 
     def per_piece(values: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(in_pieces)) * len(weights), values, mask=pa.array(~in_pieces))
+        offsets = np.append(0, np.cumsum(in_pieces)) * len(weights)
+        return pa.ListArray.from_arrays(offsets, values, mask=pa.array(~in_pieces))
 
     keys = sets.select(["key", "band"]).take(firsts)
     counted = [counts, per_piece(bitmaps.view(np.int64).ravel()), per_piece(np.tile(weights, len(bitmaps)))]
@@ -183,7 +189,7 @@ def _join_blocks(blocks: pa.Table, items: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _holders_of_any(matrix: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """OR the `rows` of each set: first the first row of every set, then the second of those that have one, and so on."""
+    """OR the `rows` of each set: the first row of every set, then the second of those that have one, and so on."""
     holders, starts = np.zeros((len(lengths), matrix.shape[1]), np.uint64), np.cumsum(lengths) - lengths
     for place in range(lengths.max()):
         longer = np.flatnonzero(lengths > place)

@@ -68,7 +68,8 @@ def build_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def build_subsection_variable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The bridge between subsections and the variables filed under them in either role."""
     release = parquet_release(spark, data_dir)
-    return _written("subsection_variable", filing.subsection_variable(release, filing.subsection_ids(release)), output_dir)
+    bridge = filing.subsection_variable(release, filing.subsection_ids(release))
+    return _written("subsection_variable", bridge, output_dir)
 
 
 def build_variable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,7 +88,8 @@ def build_who(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def build_who_when(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The facts of who did which variant, without private ids, numbered by participant."""
     release = parquet_release(spark, data_dir)
-    return _written("who_when", participants.numbered_facts(release, participants.numbered_participants(release)), output_dir)
+    facts = participants.numbered_facts(release, participants.numbered_participants(release))
+    return _written("who_when", facts, output_dir)
 
 
 def auto_id(spark: SparkSession, data_dir: str) -> DataFrame:

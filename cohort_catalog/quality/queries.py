@@ -39,7 +39,8 @@ def check_code_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the violations of each rule in every complete release of the bucket, publishing nothing."""
     bucket = Bucket.from_parquet(spark, data_dir)
-    return dry_run.validate_releases(bucket.open(complete_only(bucket.files())), output_folder(spark, "violations", output_dir))
+    files = bucket.open(complete_only(bucket.files()))
+    return dry_run.validate_releases(files, output_folder(spark, "violations", output_dir))
 
 
 def reconcile_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:

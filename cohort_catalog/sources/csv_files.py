@@ -126,7 +126,8 @@ class CsvFiles:
         if source.passes_to:
             texts.append("transform(extra_places, place -> get(fields, place)) AS extras")
             extras.append(f"transform(extras, cell -> {cells.to_text('cell', source.marks)}) AS extras")
-        rows = of_source.fields().selectExpr("release", "record_pos AS row_pos", "overlong", *texts).selectExpr("*", *typed)
+        rows = of_source.fields().selectExpr("release", "record_pos AS row_pos", "overlong", *texts)
+        rows = rows.selectExpr("*", *typed)
         n_misfits = f"IF(overlong, 0, {' + '.join(misfits)}) AS n_misfits"
         return rows.selectExpr("release", "row_pos", *source.columns, *extras, "overlong", n_misfits)
 

@@ -31,8 +31,9 @@ def last_releases(store: ReleaseStore, how_many: int | None, *measures: Column)
     objects = store.objects
     listed = objects.select("release", "object_key", "header_line").collect()
     names = sorted({each.release for each in listed}, reverse=True)[:how_many]
-    places = local_table(store.spark, [(name, place) for place, name in enumerate(names, 1)], "release string, place int")
-    records = store.records_of([each.object_key for each in listed if each.release in names and each.header_line is not None])
+    places = local_table(store.spark, enumerate(names, 1), "place int, release string")
+    filled = [each.object_key for each in listed if each.release in names and each.header_line is not None]
+    records = store.records_of(filled)
     counted = objects.join(count_per_key(records, "object_key"), "object_key", "left").join(places, "release")
     n_records = F.expr("coalesce(sum(n_rows), 0) AS n_records")
     return counted.groupBy("release", "place").agg(F.count("*").alias("n_objects"), *measures, n_records)

@@ -29,8 +29,10 @@ def release_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read every record of the latest release's nine files from its folder, with its file and place."""
     bucket = Bucket.from_parquet(spark, data_dir)
-    source = download(bucket, output_folder(spark, "source", output_dir), *SOURCE_FILES.values(), releases=bucket.releases()[-1:])
-    records = number_rows(source.read().records(), ["record_pos"], "place", within=["object_key"])
+    root = output_folder(spark, "source", output_dir)
+    latest = bucket.releases()[-1:]
+    source = download(bucket, root, *SOURCE_FILES.values(), releases=latest)
+    records = number_rows(source.read(releases=latest).records(), ["record_pos"], "place", within=["object_key"])
     return records.selectExpr("object_key", "place + 1 AS record_nr", "record_text")
 
 

@@ -79,7 +79,8 @@ class AssessmentCounts(StreamJob):
         first_visits = visits.where("counted_in IS NULL").selectExpr(*_PAIR, f"{batch_id}L AS counted_in")
         self._by_pair.write_once(self._by_pair.dealt(first_visits), self.folder / "counted", f"batch-{batch_id}")
 
-        added = visits.selectExpr("assessment_id", "n_rows * n_participants", "IF(counted_in IS NULL, n_participants, 0)")
+        n_new = "IF(counted_in IS NULL, n_participants, 0)"
+        added = visits.selectExpr("assessment_id", "n_rows * n_participants", n_new)
         totals = self.table().union(added).groupBy("assessment_id")
         draft = self._versions.draft()
         totals.agg(*(F.sum(count).alias(count) for count in ("n_rows", "n_participants"))).write.parquet(str(draft))

@@ -17,13 +17,15 @@ from cohort_catalog.streaming.releases import CurrentVariables, FactLanding
 def release_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the participation file of every release, each exactly once."""
     source = download(Bucket.from_parquet(spark, data_dir), output_folder(spark, "source", output_dir), WHOWHEN)
-    return FactLanding(output_folder(spark, "landing", output_dir), source).catch_up(arriving_lines(source, WHOWHEN)).table()
+    job = FactLanding(output_folder(spark, "landing", output_dir), source)
+    return job.catch_up(arriving_lines(source, WHOWHEN)).table()
 
 
 def stream_current_variables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the variable files in upload order; a late older release never replaces a newer one."""
     source = download(Bucket.from_parquet(spark, data_dir), output_folder(spark, "source", output_dir), VARIABLE)
-    return CurrentVariables(output_folder(spark, "variables", output_dir), source).catch_up(arriving_lines(source, VARIABLE)).table()
+    job = CurrentVariables(output_folder(spark, "variables", output_dir), source)
+    return job.catch_up(arriving_lines(source, VARIABLE)).table()
 
 
 def stream_rekey_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,4 +42,5 @@ def stream_assessment_counts(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_variant_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert each variable's variant list as links arrive."""
-    return VariantLists(output_folder(spark, "lists", output_dir)).catch_up(arriving_rows(spark, data_dir, WHATWHEN)).table()
+    job = VariantLists(output_folder(spark, "lists", output_dir))
+    return job.catch_up(arriving_rows(spark, data_dir, WHATWHEN)).table()

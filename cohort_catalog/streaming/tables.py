@@ -8,7 +8,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohort_catalog.operators.frames import local_lookup, local_table, stored_table
 from cohort_catalog.session import n_compute_tasks

@@ -53,7 +53,8 @@ def test_rows_without_known_words_get_the_commonest_section_if_there_is_one(spar
     )
     rows = local_table(spark, [(4, None, "A NAP", None), (5, "new", None, None), (6, None, None, None)], WORDED)
     for training, expected in [(filed, ["Sleep", "Diet", "Diet"]), (filed.limit(0), [None] * 3)]:
-        suggested = suggest_sections(learn_sections(training, work.fresh("model")), rows, ["row_pos"]).orderBy("row_pos")
+        model = learn_sections(training, work.fresh("model"))
+        suggested = suggest_sections(model, rows, ["row_pos"]).orderBy("row_pos")
         assert [row.suggested_section for row in suggested.collect()] == expected
 
 

@@ -80,7 +80,10 @@ def test_coverage_counts_match_checking_every_member(spark, tile):
     set_frame = local_table(spark, sets, "key string, items array<bigint>")
 
     holders = {tuple(items): {nr for nr, own in enumerate(members) if set(own) & set(items)} for _, items in sets}
-    by_parity = member_frame.withColumn("group", F.expr("size(items) % 2L")), set_frame.selectExpr("*", "explode(array(0L, 2L)) AS group")
+    by_parity = (
+        member_frame.selectExpr("*", "size(items) % 2L AS group"),
+        set_frame.selectExpr("*", "explode(array(0L, 2L)) AS group"),
+    )
     n_even = [(0, items, sum(len(members[nr]) % 2 == 0 for nr in found)) for items, found in holders.items()]
     assert_same_rows(count_holding_any(*by_parity, **tile), n_even + [(2, items, 0) for items in holders])
     complete = {
@@ -105,7 +108,7 @@ def test_lower_case_does_not_follow_the_locale_of_the_jvm(spark):
 def test_a_subsection_with_more_sets_than_a_tile_and_no_participants_has_no_complete_cases(spark, empty_dir):
     nobody, variables = parquet_release(spark, empty_dir), spark.range(SETS_PER_TILE + 1)
     release = nobody.replace(
-        variable=variables.selectExpr("id AS variable_id", "'large' AS subsection_name", "string(NULL) AS alt_subsection_name"),
+        variable=variables.selectExpr("id AS variable_id", "'large' AS subsection_name", "NULL AS alt_subsection_name"),
         whatwhen=variables.selectExpr("id AS variable_id", "explode(array(id % 100, 100 + id DIV 100)) AS variant_id"),
     )
     assert_same_rows(complete_cases(release), [("large", SETS_PER_TILE + 1, 0)])

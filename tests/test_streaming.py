@@ -106,7 +106,9 @@ def test_a_new_upload_of_any_size_replaces_the_rows_of_its_release(spark, work):
         (queries.stream_variant_lists, WHATWHEN, lambda folder, release: VariantLists(folder), VariantLists.merged),
     ],
 )
-def test_twenty_batches_with_a_replay_never_shuffle_the_state(spark, awkward_dir, work, tmp_path, query, file, make_job, step):
+def test_twenty_batches_with_a_replay_never_shuffle_the_state(
+    spark, awkward_dir, work, tmp_path, query, file, make_job, step
+):
     release, table = parquet_release(spark, awkward_dir), f"raw_{file.table}"
     rows = getattr(release, file.table).collect()
     for part in range(20):
