@@ -92,7 +92,8 @@ def _classes(rows: DataFrame, likeness: Likeness) -> DataFrame:
 
     sets = distinct_sets(sketches)
     nodes = sketches.withColumnRenamed("row_nr", "node")
-    neighbours = stored(_neighbourhoods(nodes.where("n_shingles > 0").join(sets.select("node"), "node")))
+    distinct = nodes.where("n_shingles > 0").join(stored_lookup(sets.select("node")), "node")
+    neighbours = stored(_neighbourhoods(distinct))
     members = _members(rows, nodes.join(stored_lookup(neighbours.select("node").distinct()), "node"))
 
     tiled, most_tiles = stored_measured(_tiled(neighbours, likeness), F.max("n_tiles"))
@@ -126,7 +127,7 @@ def _members(rows: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _links(meetings: DataFrame, tile: list[str], members: DataFrame, likeness: Likeness) -> DataFrame:
-    tiles = meetings.select("leader", *tile, "node", "component").join(members, "node")
+    tiles = members.join(stored_lookup(meetings.select("leader", *tile, "node", "component")), "node")
     return map_groups(tiles, ["leader", *tile], partial(_link_tile, likeness), _LINKS)
 
 
@@ -153,7 +154,7 @@ def _able_to_link(neighbours: DataFrame, members: DataFrame, likeness: Likeness)
     A shingle that no other member has is in no intersection. What is left of a set bounds the size of any
     partner, and that `reach` must cover the smallest set that could be one.
     """
-    tiles = neighbours.select("leader", "tile", "node").join(members.select("node", "text"), "node")
+    tiles = members.select("node", "text").join(stored_lookup(neighbours.select("leader", "tile", "node")), "node")
     schema = "leader long, shingle long, node long, n long"
     held = map_groups(tiles, ["leader", "tile"], partial(_count_holders, likeness), schema)
     private = held.groupBy("leader", "shingle").agg(F.min("node").alias("node"), F.sum("n").alias("n")).where("n = 1")
