@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohort_catalog.functions.text import lower
-from cohort_catalog.llm.frames import pick, stored, stored_lookup, unpack
+from cohort_catalog.llm.frames import distilled, pick, stored, stored_lookup, unpack
 from cohort_catalog.llm.joins import lookup_join
 from cohort_catalog.llm.language_model import LanguageModel
 from cohort_catalog.llm.tasks import Batches, map_batches, slices
