@@ -80,3 +80,7 @@ def suggest_sections(model: SectionModel, rows: DataFrame, key: Sequence[str]) -
     scored = evidence.groupBy(*key).agg(F.expr(f"CAST(array({', '.join(sums)}) AS ARRAY<BIGINT>) AS scores"))
     best = F.expr("int(array_position(scores, array_max(scores))) - 1")
     return scored.select(*key, F.get(F.lit(list(model.priors)).cast("array<string>"), best).alias("suggested_section"))
+
+
+def _words() -> Column:
+    return F.array_distinct(words(F.concat_ws(" ", *WORDING))).alias("words")
