@@ -67,9 +67,9 @@ class AssessmentCounts(StreamJob):
         self._release = release
         self._versions = VersionedFolder(folder / "counts")
         self._by_pair = Bucketing.of_stream(folder, _COUNTED_SCHEMA, *_PAIR)
-        by_id = Bucketing.of_stream(folder, "participant_id string, n_participants bigint", "participant_id")
-        by_id.write_once(by_id.dealt(participants_per_id(release)), folder, "participants")
-        self._participants = by_id.read(folder / "participants")
+        self._by_id = Bucketing.of_stream(folder, "participant_id string, n_participants bigint", "participant_id")
+        self._by_id.write_once(self._by_id.dealt(participants_per_id(release)), folder, "participants")
+        self._participants = self._by_id.read(folder / "participants")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         current = self._versions.current()
@@ -77,7 +77,7 @@ class AssessmentCounts(StreamJob):
             return
         visits = materialize(self.visits(batch, batch_id))
         first_visits = visits.where("counted_in IS NULL").selectExpr(*_PAIR, f"{batch_id}L AS counted_in")
-        self._by_pair.write_once(self._by_pair.dealt(first_visits), self.folder / "counted", f"batch-{batch_id}")
+        self._by_pair.write_once(first_visits, self.folder / "counted", f"batch-{batch_id}")
 
         n_new = "IF(counted_in IS NULL, n_participants, 0)"
         added = visits.selectExpr("assessment_id", "n_rows * n_participants", n_new)
@@ -90,7 +90,8 @@ class AssessmentCounts(StreamJob):
         """A batch's `n_rows` per known participant and assessment, and the earlier batch that it was `counted_in`."""
         visits = count_per_key(lookup(batch, variant_assessments(self._release), "variant_id", "inner"), *_PAIR)
         earlier = self._by_pair.read(self.folder / "counted").where(F.col("counted_in") < batch_id)
-        return visits.join(earlier, list(_PAIR), "left").join(self._participants, "participant_id")
+        known = self._by_id.dealt(visits).join(self._participants, "participant_id")
+        return self._by_pair.dealt(known).join(earlier, list(_PAIR), "left")
 
     def table(self) -> DataFrame:
         current = self._versions.current()

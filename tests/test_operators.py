@@ -107,8 +107,9 @@ def test_lower_case_does_not_follow_the_locale_of_the_jvm(spark):
 
 def test_a_subsection_with_more_sets_than_a_tile_and_no_participants_has_no_complete_cases(spark, empty_dir):
     nobody, variables = parquet_release(spark, empty_dir), spark.range(SETS_PER_TILE + 1)
+    filing = "'large' AS subsection_name", "string(NULL) AS alt_subsection_name"
     release = nobody.replace(
-        variable=variables.selectExpr("id AS variable_id", "'large' AS subsection_name", "NULL AS alt_subsection_name"),
+        variable=variables.selectExpr("id AS variable_id", *filing),
         whatwhen=variables.selectExpr("id AS variable_id", "explode(array(id % 100, 100 + id DIV 100)) AS variant_id"),
     )
     assert_same_rows(complete_cases(release), [("large", SETS_PER_TILE + 1, 0)])
