@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohort_catalog.llm.frames import pick
 from cohort_catalog.llm.tasks import Batches, map_batches, slices, text_bytes
+from cohort_catalog.llm.text import draw
 from cohort_catalog.operators.frames import local_lookup
 
 TRIGRAM_BITS = 16
@@ -50,7 +51,7 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 5000, max_l
     sizes = sorted(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect())
     shares = [(language, place, rows_per_language / n_rows) for place, (language, n_rows) in enumerate(sizes)]
     drawn = rows.join(local_lookup(rows.sparkSession, shares, "lang string, place long, share double"), "lang")
-    drawn = drawn.where(F.pmod(F.xxhash64("text"), F.lit(2**40)) < F.col("share") * 2**40).select("place", "text")
+    drawn = drawn.where(draw("text") < F.col("share")).select("place", "text")
     n_cells = len(sizes) * N_TRIGRAMS
 
     def count(batches: Batches) -> Iterator[list]:

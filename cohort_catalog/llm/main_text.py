@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohort_catalog.llm.frames import pick
+from cohort_catalog.llm.frames import pick, stored
 from cohort_catalog.llm.page_features import N_EDGE_FEATURES, N_FEATURES, PURPOSES, Pages
 from cohort_catalog.llm.page_layouts import compose_page
 from cohort_catalog.llm.tasks import Batches, map_batches, slices
+from cohort_catalog.llm.text import draw
 from cohort_catalog.llm.tree_model import TreeModel, fit_tree_model
 
 STATES = FRAME, CONTENT, FURNITURE = range(3)
@@ -51,7 +52,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 1000) -> TreeModel:
 
     A block is labelled as content if it is a line of the main text. Rows with a null are not used.
     """
-    rows = _sample(pick(labelled, "html", "main_text").dropna(), max_pages).collect()
+    rows = _sample(stored(pick(labelled, "html", "main_text").dropna()), max_pages).collect()
     n_states = len(STATES)
     untrained = TreeModel(np.zeros((n_states, N_FEATURES)), np.zeros((n_states, n_states, N_FEATURES)), N_EDGE_FEATURES)
     if not rows:
@@ -88,8 +89,11 @@ def self_labelled_pages(pages: DataFrame, max_pages: int = 200) -> DataFrame:
 
 
 def _sample(pages: DataFrame, max_pages: int) -> DataFrame:
+    """The pages with the lowest hashes. Only about twice as many as are wanted ever leave their tasks."""
+    share = 2 * max_pages / max(pages.count(), 1)
     moderate = pages.where(F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES)
-    return moderate.withColumn("draw", F.xxhash64("html")).orderBy("draw").limit(max_pages).drop("draw")
+    drawn = moderate.withColumn("draw", draw("html")).where(F.col("draw") < share)
+    return drawn.orderBy("draw").limit(max_pages).drop("draw")
 
 
 def _texts(parsed: Pages, chosen: np.ndarray) -> list[str]:

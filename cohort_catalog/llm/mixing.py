@@ -107,33 +107,32 @@ def plan_mix(
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give the sources, in code-point order with null last, the weights of `cycle` over and over."""
-    sources = stored(pick(documents, "source").distinct())
+    sources = pick(documents, "source").distinct()
     ranked = with_running_total(sources, [F.asc_nulls_last("source")], F.lit(1), "rank")
     weights = F.array(*(F.lit(float(weight)) for weight in cycle))
     return ranked.select("source", F.get(weights, (F.col("rank") % len(cycle)).cast("int")).alias("weight"))
 
 
 def _sources(rows: DataFrame, weights: DataFrame) -> DataFrame:
-    sizes = stored(rows.groupBy("stream").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows")))
+    sizes = rows.groupBy("stream").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows"))
     sizes = with_running_total(sizes, ["stream"], F.col("source_size"), "source_start")
     weights = pick(weights, "source", "weight").select(F.struct("source").alias("stream"), "weight")
     return stored(sizes.join(weights, "stream", "left").withColumn("weight", F.greatest("weight", F.lit(0.0))))
 
 
-def _with_targets(sources: DataFrame, total_share: float, max_epochs: float) -> tuple[DataFrame, float]:
+def _with_targets(sources: DataFrame, total_share: float, max_epochs: float) -> tuple[DataFrame, int]:
     """Raise the tokens per unit of weight until the budget is placed. Also returns the sum of the targets."""
     ceiling = F.col("source_size") * float(max_epochs)
     level = 0.0
     while True:
-        full = F.col("weight") * level >= ceiling
+        target = F.least(F.col("weight") * level, ceiling)
+        full = target >= ceiling
         unplaced = F.sum("source_size") * total_share - F.sum(F.when(full, ceiling).otherwise(0.0))
         open_weight = F.sum(F.when(~full, F.col("weight")))
-        raised, n_open = sources.agg(F.try_divide(unplaced, open_weight), F.count_if(~full)).first()
-        if not n_open or raised is None or raised <= level * (1 + 1e-12):
-            break
+        raised, n_placed = sources.agg(F.try_divide(unplaced, open_weight), F.sum(F.round(target).cast("long"))).first()
+        if raised is None or raised <= level * (1 + 1e-12):
+            return sources.withColumns({"target": target, "supply": F.floor(ceiling)}), n_placed or 0
         level = raised
-    targets = sources.withColumns({"target": F.least(F.col("weight") * level, ceiling), "supply": F.floor(ceiling)})
-    return stored_measured(targets, F.sum(F.round("target").cast("long")))
 
 
 def _apportion(sources: DataFrame, n_seats: int, block_tokens: int) -> DataFrame:

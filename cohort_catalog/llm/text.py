@@ -40,6 +40,11 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
 
 
+def draw(text: Column | str) -> Column:
+    """A number from 0 up to 1 that depends only on the text, to choose training rows by."""
+    return F.pmod(F.xxhash64(text), F.lit(2**52)) / 2**52
+
+
 def document_key() -> Column:
     """Identifies a document by `doc_id` and `text`, so that null and repeated ids can be joined on.
 
