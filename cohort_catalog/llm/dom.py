@@ -30,6 +30,8 @@ _MARKUP = re.compile(
     r"|!--.*?(?:-->|\Z)|[!?][^>]*+>?)",
     re.S,
 )
+# Python refuses to convert a number of thousands of digits. No character has such a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Node(NamedTuple):
@@ -49,7 +51,7 @@ def parse(html: str, stands_apart: Callable[[str], bool] = lambda attributes: Fa
     In a block, character references are decoded and white space becomes one blank. `<br>` ends a block.
     An inline element that opens a block becomes a node if its attributes say that it `stands_apart`.
     """
-    builder, at = _Builder(), int(html.startswith("﻿"))
+    builder, at = _Builder(), int(html.startswith("\N{BYTE ORDER MARK}"))
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
             builder.add_text(html[at : markup.start()])
@@ -86,7 +88,8 @@ class _Builder:
 
     def add_text(self, raw: str) -> None:
         if self._pieces or raw.strip():
-            self._pieces.append(text := unescape(raw))
+            text = unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw
+            self._pieces.append(text)
             self._n_linked += len(text.strip()) if self.in_link else 0
 
     def is_between_blocks(self) -> bool:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_catalog.llm.frames import pick, stored, stored_lookup, stored_measured, with_running_total
+from cohort_catalog.llm.frames import pick, stored, stored_lookup, with_running_total
 from cohort_catalog.llm.joins import lookup_join
 from cohort_catalog.llm.text import or_empty
 from cohort_catalog.session import n_compute_tasks

@@ -70,6 +70,7 @@ def test_blocks_are_decoded_and_broken_markup_is_repaired():
     page = """<title>t</title><script>x = "</p><p>"</script><!-- <p>c</p> --><p title="a > b">1 <B>t</B>wo &amp;lt;
         &#233;&#x1F600; a < b<p>open<br>next</div></p><svg/><ul><li>x<li>y</ul>end<a href="""
     assert [node.text for node in parse(page) if node.text] == ["1 two &lt; é😀 a < b", "open", "next", "x", "y", "end"]
+    assert parse(f"&#{'9' * 5000};")[-1].text == "\N{REPLACEMENT CHARACTER}"
 
 
 def test_the_article_is_found_in_hand_written_sites(spark, model):
