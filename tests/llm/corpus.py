@@ -24,7 +24,7 @@ ODD_TEXTS = [
     (9003, " \t\r\n\x0b\x0c "),
     (9004, "One"),
     (9005, "one"),
-    (9006, "Ünïcode stays 😀 whole here ΟΔΟΣ\r\nnext\x00line"),
+    (9006, "Ünïcode\u00a0stays 😀 whole\u2028here ΟΔΟΣ\r\nnext\x00line"),
     (None, "a row without an id"),
     (9007, "a row that comes twice over"),
     (9007, "a row that comes twice over"),

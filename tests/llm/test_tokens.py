@@ -40,7 +40,7 @@ def corpus():
 
 def jumbles():
     random = Random(6)
-    bits = [*"  \n\t\r.,!'\"é́Σİ7× \u0085 　\x1c😀", "'s", "the", "Word", "<|endoftext|>"]
+    bits = [*"  \n\t\r.,!'\"é\u0301Σİ7×\u00a0\u0085\u2003\u3000\x1c😀", "'s", "the", "Word", "<|endoftext|>"]
     return [None, *("".join(random.choices(bits, k=random.randrange(40))) for _ in range(1500))]
 
 
