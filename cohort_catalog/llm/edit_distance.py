@@ -15,23 +15,15 @@ MAX_EDITS = 30
 
 
 def segment_keys(text: Column, length: Column, max_edits: int) -> Column:
-    """Keys of `max_edits + 1` disjoint segments of a text, of which so many edits leave one intact.
+    """Distinct keys: first those of the text's own `max_edits + 1` segments, then those of shifted substrings.
 
-    See Li et al., "Pass-Join" (2011). Here neighbouring lengths share a segment width, and the width is
-    part of the key, so a text has to probe two indexes at most rather than one per length.
+    So many edits leave one segment intact. The keys therefore include one of an own segment of every text
+    that is within `max_edits` and not longer. See Li et al., "Pass-Join" (2011). Here neighbouring lengths
+    share a segment width, which is part of the key, so a text probes two indexes at most, not one per length.
     """
-    return _keys(text, _width(length, max_edits), max_edits, lambda _: [0])
-
-
-def probe_keys(text: Column, length: Column, max_edits: int) -> Column:
-    """Keys that include a `segment_keys` key of every text that is within `max_edits` and not longer."""
-
-    def shifts(segment: int) -> range:
-        return range(-min(segment, max_edits - segment), segment + 1)
-
     own, shortest = _width(length, max_edits), _width(length - max_edits, max_edits)
-    below = F.when(shortest < own, _keys(text, shortest, max_edits, shifts)).otherwise(F.array())
-    return F.concat(_keys(text, own, max_edits, shifts), below)
+    below = F.when(shortest < own, _keys(text, shortest, max_edits)).otherwise(F.array())
+    return F.array_union(_keys(text, own, max_edits), below)
 
 
 def alphabet_keys(text: Column, max_edits: int, seed: int) -> Column:
@@ -90,14 +82,20 @@ def _width(length: Column, max_edits: int) -> Column:
     return (F.floor(length / (2 * (max_edits + 1))) * 2).cast("int")
 
 
-def _keys(text: Column, width: Column, max_edits: int, shifts: Callable) -> Column:
+def _keys(text: Column, width: Column, max_edits: int) -> Column:
     """The last segment is taken from the end of the text, where it never has to be shifted."""
-    leading = [
-        F.xxhash64(width, F.lit(segment), F.substr(text, width * segment + shift + 1, width))
+
+    def key(segment: int, shift: int = 0) -> Column:
+        part = F.right(text, width) if segment == max_edits else F.substr(text, width * segment + shift + 1, width)
+        return F.xxhash64(width, F.lit(segment), part)
+
+    shifted = (
+        key(segment, shift)
         for segment in range(max_edits)
-        for shift in shifts(segment)
-    ]
-    return F.array(*leading, F.xxhash64(width, F.lit(max_edits), F.right(text, width)))
+        for shift in range(-min(segment, max_edits - segment), segment + 1)
+        if shift
+    )
+    return F.array(*map(key, range(max_edits + 1)), *shifted)
 
 
 def _trimmed(texts: Column, side: Callable, other_side: Callable) -> Column:

@@ -10,14 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_catalog.llm.edit_distance import (
-    alphabet_keys,
-    parities,
-    parities_allow,
-    probe_keys,
-    segment_keys,
-    within_edits,
-)
+from cohort_catalog.llm.edit_distance import alphabet_keys, parities, parities_allow, segment_keys, within_edits
 from cohort_catalog.llm.frames import distilled, keyed_documents, stored, stored_lookup, stored_measured, unpack
 from cohort_catalog.llm.joins import lookup_join, salted_join, with_both_values
 from cohort_catalog.llm.text import has_word, let, lines
@@ -77,7 +70,7 @@ def _occurrences(rows: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Every line with a word: its `place`, a 128-bit hash, and its `keys`, those of its own segments first."""
     found = rows.select("document", F.posexplode(lines("text")).alias("line_nr", "text"))
     text, length = F.col("text"), F.col("length")
-    keys = F.array_union(segment_keys(text, length, max_edits), probe_keys(text, length, max_edits))
+    keys = segment_keys(text, length, max_edits)
     return found.where(has_word(text)).withColumn("length", F.length(text)).select(
         F.struct("document", "line_nr").alias("place"),
         F.struct(F.xxhash64(text).alias("high"), F.xxhash64(length, text).alias("low")).alias("line_hash"),

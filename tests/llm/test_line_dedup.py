@@ -5,14 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from cohort_catalog.llm.edit_distance import (
-    alphabet_keys,
-    parities,
-    parities_allow,
-    probe_keys,
-    segment_keys,
-    within_edits,
-)
+from cohort_catalog.llm.edit_distance import alphabet_keys, parities, parities_allow, segment_keys, within_edits
 from cohort_catalog.llm.line_dedup import dedup_lines
 from cohort_catalog.operators.frames import local_table
 from tests.llm.corpus import CLASHING, ODD_TEXTS, prose, reworded, table, words_of
@@ -44,8 +37,8 @@ def test_the_bit_parallel_test_equals_levenshtein_and_no_filter_loses_a_close_pa
     a, b = F.col("a"), F.col("b")
 
     def probes(longer, shorter):
-        indexed = segment_keys(shorter, F.length(shorter), max_edits)
-        found = F.arrays_overlap(probe_keys(longer, F.length(longer), max_edits), indexed)
+        indexed = F.slice(segment_keys(shorter, F.length(shorter), max_edits), 1, max_edits + 1)
+        found = F.arrays_overlap(segment_keys(longer, F.length(longer), max_edits), indexed)
         return found | (F.length(longer) < F.length(shorter)) | (F.length(shorter) < 20)
 
     passes = probes(a, b) & probes(b, a)
