@@ -59,6 +59,8 @@ def slices(batches: Batches, column: str) -> Batches:
             end = min(int(np.searchsorted(bounds, bounds[start] + SLICE_BYTES)), start + SLICE_ROWS, batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
+        # An executor keeps idle Python workers, and each would hold on to the most memory that it ever used.
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

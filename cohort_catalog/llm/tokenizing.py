@@ -24,7 +24,7 @@ _WORDS_PER_CALL = 2048
 _INSIDE_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 _IS_LETTER = np.array([byte < 0x80 and chr(byte).isalpha() for byte in range(256)])
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&)*,.:;?'))
-_PROBE = " It's one of the 12 345 cafés,or bars?! So.\nIn New York:\n\n  a\tb ; 'll \r\n(c) \u00a0 e\u0301 \u0301 ΟΣ 你好 。\n "
+_PROBE = " It's 12 345 cafés,or bars?! So.\nIn New York:\n\n  a\tb ; 'll \r\n(c) \u00a0 e\u0301 \u0301 ΟΣ 你好 。\n "
 
 
 @dataclass(frozen=True)
