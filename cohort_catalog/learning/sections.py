@@ -39,12 +39,14 @@ class SectionModel:
 def learn_sections(filed: DataFrame, folder: Location) -> SectionModel:
     """Learn from rows with a `section_name`, and store the model in a new folder."""
     spread = filed.select("section_name", *WORDING).repartition(n_compute_tasks(filed.sparkSession))
-    worded = materialize(spread.select("section_name", _words()))
-    sizes = sorted(worded.groupBy("section_name").agg(F.count("*"), F.sum(F.size("words"))).collect())
+    # Every row also counts once under the null word.
+    used = spread.select("section_name", F.explode(F.array_append(_words(), None)).alias("word"))
+    counts = materialize(used.groupBy("word", "section_name").count())
+    totals = (F.expr(f"sum(IF(word {test}, count, 0))") for test in ("IS NULL", "IS NOT NULL"))
+    sizes = sorted(counts.groupBy("section_name").agg(*totals).collect())
     n_all = sum(n_words for _, _, n_words in sizes)
 
-    counts = worded.select("section_name", F.explode("words").alias("word")).groupBy("word", "section_name").count()
-    per_word = counts.groupBy("word").agg(
+    per_word = counts.where("word IS NOT NULL").groupBy("word").agg(
         F.sum("count").alias("n_rows"),
         F.map_from_entries(F.collect_list(F.struct("section_name", "count"))).alias("counts"),
     )
@@ -72,7 +74,8 @@ def suggest_sections(model: SectionModel, rows: DataFrame, key: Sequence[str]) -
     n_common = min(MAX_COMMON_WORDS, MAX_BROADCAST_BYTES // (8 * len(model.priors) + 2 * _MAX_COMMON_WORD_BYTES))
     short = model.words.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
     common = F.broadcast(short.orderBy(F.desc("n_rows"), "word").limit(n_common))
-    worded = materialize(rows.repartition(n_compute_tasks(rows.sparkSession), *key).select(*key, _words()))
+    spread = rows.repartition(n_compute_tasks(rows.sparkSession), *key)
+    worded = materialize(spread.select(*key, _words().alias("words")))
     used = worded.select(*key, F.explode_outer("words").alias("word"))
     evidence = used.join(common, "word").union(used.join(common, "word", "left_anti").join(model.words, "word", "left"))
 
@@ -83,4 +86,4 @@ def suggest_sections(model: SectionModel, rows: DataFrame, key: Sequence[str]) -
 
 
 def _words() -> Column:
-    return F.array_distinct(words(F.concat_ws(" ", *WORDING))).alias("words")
+    return F.array_distinct(words(F.concat_ws(" ", *WORDING)))

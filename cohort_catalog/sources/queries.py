@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohort_catalog.jobs.download import download
-from cohort_catalog.operators.frames import write_table
+from cohort_catalog.operators.frames import materialize, write_table
 from cohort_catalog.operators.numbering import number_rows
 from cohort_catalog.plans.code_lists import variable_enum
 from cohort_catalog.sources import faults
@@ -39,7 +39,8 @@ def release_scan(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def scan_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read every release's variable file from its folder into typed rows, numbered in file order."""
     source = download(Bucket.from_parquet(spark, data_dir), output_folder(spark, "source", output_dir), VARIABLE)
-    rows = number_rows(source.read().rows(VARIABLE), ["row_pos"], "row_nr", within=["release"])
+    # Sampling for the sort would otherwise parse every record a second time.
+    rows = number_rows(materialize(source.read().rows(VARIABLE)), ["row_pos"], "row_nr", within=["release"])
     return rows.select("release", "row_nr", *VARIABLE.columns)
 
 
