@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohort_catalog.operators.frames import materialize
 from cohort_catalog.operators.relational import count_per_key, distinct_keys, lookup, nest
+from cohort_catalog.operators.skew import salted_join
 from cohort_catalog.plans import filing, variables
 from cohort_catalog.plans.catalog import with_computed_columns
 from cohort_catalog.session import together
@@ -55,6 +57,7 @@ def _variables_per_section(members: DataFrame, paths: DataFrame) -> DataFrame:
     filed_as = "struct(min(subsection_name), max(subsection_name), IF(count(*) > 2, variable_id, NULL)) AS filed_as"
     alike = members.groupBy("variable_id").agg(F.expr(filed_as)).groupBy("filed_as")
     stand_ins = alike.agg(F.min("variable_id").alias("variable_id"), F.count("*").alias("n_alike"))
-    reached = members.join(stand_ins, "variable_id").join(paths, "subsection_name")
+    filed = materialize(members.join(stand_ins, "variable_id").select("subsection_name", "variable_id", "n_alike"))
+    reached = salted_join(filed, paths, ["subsection_name"], spread_by="variable_id")
     distinct = reached.selectExpr("section_name AS name", "variable_id", "n_alike").distinct()
     return distinct.groupBy("name").agg(F.sum("n_alike").alias("n_variables"))

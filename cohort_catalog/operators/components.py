@@ -2,7 +2,7 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
 grows with the logarithm of a component's size, and no step holds a component or even one node's
-neighbours in a single task.
+neighbours in a single task: the links of a hub are salted, whatever the session's adaptive settings are.
 """
 
 from __future__ import annotations
@@ -12,16 +12,17 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_catalog.operators.frames import materialize, materialize_pass
-from cohort_catalog.operators.relational import lookup
+from cohort_catalog.operators.frames import materialize, materialize_measured, materialize_pass
+from cohort_catalog.operators.skew import salted_lookup
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each `node` with the lowest node, `component`, that undirected `a, b` edges connect it to."""
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
-    links = materialize(links)
+    # No step adds to the number of links.
+    links, given = materialize_measured(links, max_links=F.count("*"))
     for pass_nr in count(1):
-        relinked = _small_star(materialize(_large_star(links)))
+        relinked = _small_star(materialize(_large_star(links, **given)), **given)
         links, seen = materialize_pass(relinked, pass_nr, moved=F.count_if("moved"))
         if not seen["moved"]:
             break
@@ -33,15 +34,17 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, max_links: int) -> DataFrame:
     """Link each node's higher neighbours to its lowest neighbour instead."""
     below = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return lookup(links, below, "low").selectExpr("high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved")
+    return salted_lookup(links, below, "low", "high", max_links).selectExpr(
+        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
+    )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, max_links: int) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    relinked = lookup(links, _lowest_neighbours(links), "high").selectExpr(
+    relinked = salted_lookup(links, _lowest_neighbours(links), "high", "low", max_links).selectExpr(
         "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved"
     )
     return relinked.groupBy("high", "low").agg(F.max("moved").alias("moved"))

@@ -2,7 +2,7 @@
 
 Everything here rests on jump tables: table k maps a node to its ancestor 2**k steps up. Any
 distance is a sum of such jumps, so no list of ancestor-descendant pairs is ever built, which for
-one long chain would be quadratic.
+one long chain would be quadratic. Every join on an ancestor is salted, since most nodes may share one.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_catalog.operators.frames import materialize, materialize_pass, union_all
-from cohort_catalog.operators.relational import distinct_keys, drop_null_keys, lookup
+from cohort_catalog.operators.frames import materialize, materialize_measured, materialize_pass, union_all
+from cohort_catalog.operators.relational import distinct_keys, drop_null_keys
+from cohort_catalog.operators.skew import can_be_hot, salted_lookup
 
 
 class _Jumps(NamedTuple):
@@ -32,17 +33,21 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     Returns `node, top, depth, top_parent`: the last known node of the chain, the steps to it and
     the parent it names, which is null or unknown. All three are null if the chain runs into a loop.
     """
-    nodes = materialize(nodes)
-    *levels, last = _jump_tables(nodes, until=_outruns_every_chain)
+    nodes, n_links = _with_link_count(nodes)
+    *levels, last = _jump_tables(nodes, n_links, until=_outruns_every_chain)
     endless = last.select("node")
 
+    def at_top(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        # Sampling for hot keys would otherwise repeat the climb so far.
+        return salted_lookup(materialize(rows) if can_be_hot(n_links) else rows, table, "top", "node", n_links, how)
+
     climbers = nodes.where("parent IS NOT NULL").join(endless, "node", "left_anti")
     climbers = climbers.selectExpr("node", "node AS top", "0 AS depth")
     for power, level in reversed(list(enumerate(levels))):
-        climbers = climbers.join(level.selectExpr("node AS top", "ancestor"), "top", "left").selectExpr(
+        climbers = at_top(climbers, level.selectExpr("node AS top", "ancestor"), "left").selectExpr(
             "node", "coalesce(ancestor, top) AS top", f"depth + IF(ancestor IS NULL, 0, {2**power}) AS depth"
         )
-    arrived = climbers.join(nodes.selectExpr("node AS top", "parent AS top_parent"), "top")
+    arrived = at_top(climbers, nodes.selectExpr("node AS top", "parent AS top_parent"), "inner")
     roots = nodes.where("parent IS NULL").selectExpr("node", "node AS top", "0 AS depth", "parent AS top_parent")
     return roots.unionByName(arrived).unionByName(endless, allowMissingColumns=True)
 
@@ -53,11 +58,11 @@ def subtree_totals(nodes: DataFrame, items: DataFrame) -> DataFrame:
     Returns `node, n_descendants, n_items`: the other nodes below it, and the distinct items of the
     node and those together. A node on a loop has everything else on and below that loop under it.
     """
-    nodes = materialize(nodes)
-    *levels, last = _jump_tables(nodes, until=_circles_every_loop)
+    nodes, n_links = _with_link_count(nodes)
+    *levels, last = _jump_tables(nodes, n_links, until=_circles_every_loop)
     # Each remaining jump lands on a loop, and a jump from there passes the loop's lowest id.
     landings = last.selectExpr("node AS ancestor", "lowest AS loop")
-    endless = last.drop("lowest").join(landings, "ancestor")
+    endless = salted_lookup(last.drop("lowest"), landings, "ancestor", "node", n_links, "inner")
     on_loop = endless.selectExpr("ancestor AS node", "loop").distinct()
 
     held = drop_null_keys(items, "item").selectExpr("node", "item", "0L AS n_nodes")
@@ -73,7 +78,13 @@ def subtree_totals(nodes: DataFrame, items: DataFrame) -> DataFrame:
         gathered = _merge(handed_up).union(own.where(f"longest = {power - 1}").drop("longest"))
     off_loop = _totals(gathered, "node").join(on_loop, "node", "left_anti")
     whole_loops = _totals(_merge(own.join(endless, "node"), "loop"), "loop")
-    return off_loop.unionByName(lookup(on_loop, whole_loops, "loop").drop("loop"))
+    return off_loop.unionByName(salted_lookup(on_loop, whole_loops, "loop", "node", n_links).drop("loop"))
+
+
+def _with_link_count(nodes: DataFrame) -> tuple[DataFrame, int]:
+    """The stored nodes, and how many have a parent. No jump table has more rows."""
+    nodes, seen = materialize_measured(nodes, n_links=F.count("parent"))
+    return nodes, seen["n_links"]
 
 
 def _longest_jumps(nodes: DataFrame, levels: list[DataFrame]) -> DataFrame:
@@ -90,25 +101,25 @@ def _totals(entries: DataFrame, key: str) -> DataFrame:
     return entries.groupBy(key).agg(F.expr("sum(n_nodes) - 1 AS n_descendants"), F.count("item").alias("n_items"))
 
 
-def _jump_tables(nodes: DataFrame, until: Callable[[_Jumps, _Jumps], bool]) -> Iterator[DataFrame]:
+def _jump_tables(nodes: DataFrame, n_links: int, until: Callable[[_Jumps, _Jumps], bool]) -> Iterator[DataFrame]:
     """Ever longer jumps, up to the first that passes a test against the one twice as long."""
-    for jumps, further in pairwise(_doubling_jumps(nodes)):
+    for jumps, further in pairwise(_doubling_jumps(nodes, n_links)):
         yield jumps.table
         if until(jumps, further):
             return
 
 
-def _doubling_jumps(nodes: DataFrame) -> Iterator[_Jumps]:
+def _doubling_jumps(nodes: DataFrame, n_links: int) -> Iterator[_Jumps]:
     """Jumps of 1, 2, 4, ... steps. A node drops out once its chain is shorter than the jump."""
-    links = nodes.selectExpr("node", "parent AS ancestor", "parent AS lowest")
-    table = links.join(nodes.selectExpr("node AS ancestor"), "ancestor", "left_semi")
+    links = drop_null_keys(nodes, "parent").selectExpr("node", "parent AS ancestor", "parent AS lowest")
+    table = salted_lookup(links, nodes.selectExpr("node AS ancestor"), "ancestor", "node", n_links, "inner")
     for pass_nr in count(1):
         table, seen = materialize_pass(
             table, pass_nr, n_rows=F.count("*"), lowest_total=F.expr("sum(CAST(lowest AS DECIMAL(28, 0)))")
         )
         yield _Jumps(table, **seen)
         onward = table.selectExpr("node AS ancestor", "ancestor AS next", "lowest AS next_lowest")
-        table = table.join(onward, "ancestor").selectExpr(
+        table = salted_lookup(table, onward, "ancestor", "node", seen["n_rows"], "inner").selectExpr(
             "node", "next AS ancestor", "least(lowest, next_lowest) AS lowest"
         )
 

@@ -10,7 +10,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_catalog.operators.relational import count_per_key
+from cohort_catalog.operators.relational import count_per_key, lookup
 
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 100_000
@@ -36,6 +36,20 @@ def salted_join(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, max_rows: int, how: str = "left"
+) -> DataFrame:
+    """A `salted_join` for `rows` that are known to be at most `max_rows`. Too few to hold a hot key need no sample."""
+    if can_be_hot(max_rows):
+        return salted_join(rows, table, [key], spread_by, how)
+    return lookup(rows, table, key, how)
+
+
+def can_be_hot(n_rows: int) -> bool:
+    """Whether a key with all of so many rows would be dealt over several tasks."""
+    return n_rows > ROWS_PER_SALT
+
+
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """An expression for the number of salts that a row's key needs, or None if every key needs one."""
     sampled_per_salt = ROWS_PER_SALT * SAMPLE_SHARE

@@ -12,6 +12,7 @@ from typing import Any
 import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.classic import dataframe as classic
 
 from cohort_catalog.expected import expected_sql
@@ -83,6 +84,11 @@ def local_path(location: Location) -> Path:
     return Path(str(location).removeprefix("file:"))
 
 
+def largest_task_share(frame: DataFrame) -> float:
+    sizes = [size for _, size in frame.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as it stands after adaptive execution has run it."""
     frame.collect()

@@ -1,4 +1,4 @@
-"""Hierarchies and connected components against brute force, and on one very long chain."""
+"""Hierarchies and connected components against brute force, on one very long chain and on one huge family."""
 
 from random import Random
 
@@ -7,7 +7,7 @@ import pytest
 from cohort_catalog.operators.components import connected_components
 from cohort_catalog.operators.frames import local_table
 from cohort_catalog.operators.hierarchy import chain_ends, subtree_totals
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, largest_task_share, recorded_plans, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -73,3 +73,23 @@ def test_one_very_long_chain_takes_few_passes(spark):
     assert chain_ends(chain).where("top = 0 AND depth = node").count() == length
     totals = subtree_totals(chain, chain.selectExpr("node", "node DIV 5000 AS item"))
     assert totals.where(f"n_descendants = {length - 1} - node AND n_items = 4 - node DIV 5000").count() == length
+
+
+def test_a_huge_family_is_spread_over_tasks_without_adaptive_execution(spark):
+    size = 400_000
+    family = spark.range(size).selectExpr("id AS node", "nullif(least(id - 1, 2), -1) AS parent")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ends = chain_ends(family).where("top = 0 AND depth = least(node, 3) AND top_parent IS NULL")
+        assert ends.count() == size and largest_task_share(ends) < 0.55
+        looped = subtree_totals(family.fillna(2), family.selectExpr("node", "node % 5 AS item"))
+        assert_same_rows(looped.groupBy("n_descendants", "n_items").count(), [(size - 1, 5, 3), (0, 1, size - 3)])
+
+
+def test_hubs_with_the_lowest_and_the_highest_id_are_salted(spark):
+    size = 300_000
+    nodes = spark.range(size).toDF("node")
+    edges = nodes.selectExpr("node AS a", f"node % 2 * {size - 1} AS b")
+    with recorded_plans() as plans:
+        assert connected_components(nodes, edges).where("component = node % 2").count() == size
+    on_low, on_high, *_ = (line for plan in plans for line in plan.splitlines() if "SortMergeJoin" in line)
+    assert "_salt" in on_low and "_salt" in on_high
