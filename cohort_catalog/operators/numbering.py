@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_catalog.operators.frames import local_lookup, materialize_measured
+from cohort_catalog.operators.relational import count_per_key
 
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str = "id", within: Sequence[str] = ()) -> DataFrame:
@@ -40,6 +41,21 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str = "id", within
     return ranged.select((F.col("_serial") + shift).alias(name), *frame.columns)
 
 
+def number_in_blocks(
+    frame: DataFrame, block: Column, order: Sequence[str], name: str, within: Sequence[str]
+) -> DataFrame:
+    """`number_rows` for rows that come in blocks of bounded size, such as a file's splits, which follow `order`.
+
+    The blocks serve as ranges, so nothing is sampled, checkpointed or collected. Only a count per block meets
+    in one task. `frame` is read twice, and must put each row in the same block both times.
+    """
+    blocked, keys = frame.withColumn("_block", block), [*within, "_block"]
+    n_before = F.sum("_size").over(Window.partitionBy(*within).orderBy("_block")) - F.col("_size")
+    offsets = count_per_key(blocked, *keys, name="_size").select(*keys, n_before.alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    return blocked.join(offsets, keys).select((F.col("_before") + place).alias(name), *frame.columns)
+
+
 def _shifts(ranged: DataFrame, within: Sequence[str]) -> dict[tuple, int]:
     """What to add to `_serial` in each stretch of rows that share a group and a range."""
     stretches = ranged.groupBy(*within, "_range").agg(F.min("_serial").alias("first"), F.count("*"))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohort_catalog.jobs.download import download
-from cohort_catalog.operators.frames import materialize, write_table
-from cohort_catalog.operators.numbering import number_rows
+from cohort_catalog.operators.frames import write_table
+from cohort_catalog.operators.numbering import number_in_blocks
 from cohort_catalog.plans.code_lists import variable_enum
 from cohort_catalog.sources import faults
 from cohort_catalog.sources.bucket import Bucket
 from cohort_catalog.sources.inventory import last_releases, resolve_settings
 from cohort_catalog.sources.layout import ENUMERATION, SOURCE_FILES, VARIABLE
+from cohort_catalog.sources.lines import split_of
 from cohort_catalog.sources.store import LATEST
 from cohort_catalog.storage import output_folder
 
@@ -32,15 +33,15 @@ def release_scan(spark: SparkSession, data_dir: str, output_dir: str | None = No
     root = output_folder(spark, "source", output_dir)
     latest = bucket.releases()[-1:]
     source = download(bucket, root, *SOURCE_FILES.values(), releases=latest)
-    records = number_rows(source.read(releases=latest).records(), ["record_pos"], "place", within=["object_key"])
-    return records.selectExpr("object_key", "place + 1 AS record_nr", "record_text")
+    records = source.read(releases=latest).records()
+    placed = number_in_blocks(records, split_of("record_pos"), ["record_pos"], "place", within=["object_key"])
+    return placed.selectExpr("object_key", "place + 1 AS record_nr", "record_text")
 
 
 def scan_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read every release's variable file from its folder into typed rows, numbered in file order."""
     source = download(Bucket.from_parquet(spark, data_dir), output_folder(spark, "source", output_dir), VARIABLE)
-    # Sampling for the sort would otherwise parse every record a second time.
-    rows = number_rows(materialize(source.read().rows(VARIABLE)), ["row_pos"], "row_nr", within=["release"])
+    rows = number_in_blocks(source.read().rows(VARIABLE), split_of("row_pos"), ["row_pos"], "row_nr", ["release"])
     return rows.select("release", "row_nr", *VARIABLE.columns)
 
 

@@ -11,22 +11,17 @@ from pyspark.sql import functions as F
 from cohort_catalog.cohort.availability import complete_cases
 from cohort_catalog.operators.coverage import SETS_PER_TILE, count_holding_all, count_holding_any
 from cohort_catalog.operators.frames import local_table
-from cohort_catalog.operators.numbering import number_rows
+from cohort_catalog.operators.numbering import number_in_blocks, number_rows
 from cohort_catalog.operators.relational import count_per_key, first_per_key, lookup
 from cohort_catalog.operators.skew import salted_join
 from cohort_catalog.plans.code_lists import gender_group
 from cohort_catalog.plans.variables import with_subsection_ids
 from cohort_catalog.sources.release import Release, parquet_release
-from tests.support import assert_same_rows, final_plan, settings
+from tests.support import assert_same_rows, final_plan, largest_task_share, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-def largest_task_share(frame):
-    sizes = [row.n_rows for row in count_per_key(frame.select(F.spark_partition_id().alias("task")), "task").collect()]
-    return max(sizes) / sum(sizes)
-
-
 @given(st.sets(st.tuples(st.sampled_from(["", "a", "b"]), st.text(max_size=3)), min_size=40), st.integers(1, 9))
 def test_numbers_are_gap_free_in_code_point_order_whatever_the_partitioning(spark, rows, n_partitions):
     frame = local_table(spark, rows, "grp string, name string").repartition(n_partitions)
@@ -40,6 +35,15 @@ def test_numbering_spreads_a_dominant_value_over_tasks(spark):
     assert largest_task_share(number_rows(rows, ["owner", "position"], "nr")) < 0.2
 
 
+def test_numbering_in_blocks_equals_sorting_and_spreads_one_large_file(spark):
+    rows = spark.range(30_000).where("id % 7 > 0 AND id NOT BETWEEN 900 AND 2500").repartition(5)
+    rows = rows.selectExpr("IF(id % 10 = 0, 'small', 'large') AS file", "id AS position")
+    numbered = number_in_blocks(rows, F.expr("position DIV 300"), ["position"], "nr", ["file"])
+    assert_same_rows(numbered, number_rows(rows, ["position"], "nr", ["file"]))
+    assert largest_task_share(numbered.where("nr >= 0")) < 0.3
+    assert "rangepartitioning" not in final_plan(numbered)
+
+
 def test_the_first_row_wins_even_with_a_null_value(spark):
     values = [("a", 2, "x"), ("a", 1, None), ("b", 5, "y"), (None, 0, "z")]
     rows = local_table(spark, values, "k string, at int, v string")
