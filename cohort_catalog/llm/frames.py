@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextvars import ContextVar
-from typing import Any
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,15 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 _scratch: ContextVar[Location | None] = ContextVar("scratch", default=None)
 
+Stored = TypeVar("Stored")
+
+
+class Sized(NamedTuple):
+    """A `stored` table, and whether its measured size allows a broadcast."""
+
+    table: DataFrame
+    is_small: bool
+
 
 def pick(frame: DataFrame, *names: str, whole_row: str | None = None) -> DataFrame:
     """The first column of each exact name, whatever else the frame holds.
@@ -62,13 +71,10 @@ def stored_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored_measured(frame, F.count("*"))
 
 
-def stored_sized(frame: DataFrame, payload_bytes: Column | int = 0) -> tuple[DataFrame, bool]:
-    """A `stored` table, and whether its measured size allows a broadcast.
-
-    `payload_bytes` is the size of a row's strings and arrays.
-    """
+def stored_sized(frame: DataFrame, payload_bytes: Column | int = 0) -> Sized:
+    """Store and measure a table. `payload_bytes` is the size of a row's strings and arrays."""
     table, n_bytes = stored_measured(frame, F.sum(F.lit(_fixed_bytes(frame.schema)) + payload_bytes))
-    return table, n_bytes <= MAX_BROADCAST_BYTES
+    return Sized(table, n_bytes <= MAX_BROADCAST_BYTES)
 
 
 def stored_lookup(frame: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
@@ -78,8 +84,8 @@ def stored_lookup(frame: DataFrame, payload_bytes: Column | int = 0) -> DataFram
 
 
 def distilled(
-    spark: SparkSession, build: Callable[[], DataFrame], store: Callable[[DataFrame], DataFrame] = stored
-) -> DataFrame:
+    spark: SparkSession, build: Callable[[], DataFrame], store: Callable[[DataFrame], Stored] = stored
+) -> Stored:
     """Store what `build` returns, and then remove the tables that it `stored` on the way."""
     with workspace(spark, "corpus-scratch").staging() as scratch:
         outer = _scratch.set(scratch)

@@ -1,17 +1,19 @@
-"""Joins that stay balanced when one key holds a large share of the rows, whatever the session's settings."""
+"""Joins that stay balanced when one key holds a large share of the rows, and that move as little text as they can."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_catalog.llm.frames import stored, stored_sized
+from cohort_catalog.llm.frames import Sized, stored, stored_sized
 from cohort_catalog.operators.relational import count_per_key
 from cohort_catalog.session import n_compute_tasks
 
 # A key outside the heaviest thousand holds under a thousandth of the rows.
 MAX_SALTED_KEYS = 1000
 ROWS_PER_SALT = 100
+# A sieve has at most so many rows of 64 bits, which take about 20 MB as a broadcast.
+SIEVE_WORDS = 2**19
 
 
 def salted_join(
@@ -44,6 +46,31 @@ def lookup_join(
     return rows.join(F.broadcast(table), key, how) if is_small else salted_join(rows, table, key, spread_by, how)
 
 
+def sieved_join(rows: DataFrame, other: Sized, key: str, how: str = "inner") -> DataFrame:
+    """An `inner`, `left` or `left_anti` join of long `rows` to a table that concerns only some of them.
+
+    If the table is too large to broadcast, a bitmap of its hashed keys is broadcast instead. A row whose bit
+    is clear has no partner and is not shuffled; the others are joined exactly. A table with more keys than
+    the bitmap has bits would let most rows through, and is joined plainly. `key` has one type on both sides.
+    """
+    if other.is_small:
+        return rows.join(F.broadcast(other.table), key, how)
+    if other.table.count() > 64 * SIEVE_WORDS:
+        return rows.join(other.table, key, how)
+
+    place = F.pmod(F.xxhash64(key), F.lit(64 * SIEVE_WORDS))
+    word = F.shiftright(place, 6).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    sieve = other.table.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(sieve), "_word", "left")
+    is_set = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    joined = marked.where(is_set).select(*rows.columns).join(other.table, key, how)
+    if how == "inner":
+        return joined
+    unmatched = (name if name in rows.columns else F.lit(None).alias(name) for name in joined.columns)
+    return joined.union(marked.where(~is_set).select(*unmatched))
+
+
 def with_both_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """The distinct pairs `a, b` with their `a_value` and `b_value`, from a table of key and value."""
     pairs = joined = stored(pairs.distinct())

@@ -11,8 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_catalog.llm.edit_distance import alphabet_keys, parities, parities_allow, segment_keys, within_edits
-from cohort_catalog.llm.frames import distilled, keyed_documents, stored, stored_lookup, stored_measured, unpack
-from cohort_catalog.llm.joins import lookup_join, salted_join, with_both_values
+from cohort_catalog.llm.frames import (
+    distilled,
+    keyed_documents,
+    stored,
+    stored_lookup,
+    stored_measured,
+    stored_sized,
+    unpack,
+)
+from cohort_catalog.llm.joins import lookup_join, salted_join, sieved_join, with_both_values
 from cohort_catalog.llm.text import has_word, let, lines
 from cohort_catalog.operators.frames import union_all
 from cohort_catalog.session import n_compute_tasks
@@ -37,10 +45,10 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20, c
     removals = distilled(
         documents.sparkSession,
         lambda: _removals(rows, max_edits, min_chars, crowd),
-        lambda found: stored_lookup(found, 4 * F.size("removed")),
+        lambda found: stored_sized(found, 4 * F.size("removed")),
     )
     return unpack(
-        rows.join(removals, "document", "left"),
+        sieved_join(rows, removals, "document", "left"),
         text=F.when(F.isnull("removed"), F.col("text")).otherwise(let(lines("text"), _without_removed)),
         n_exact_lines=F.expr("bigint(coalesce(array_size(removed) - n_near, 0))"),
         n_near_lines=F.expr("bigint(coalesce(n_near, 0))"),
@@ -112,14 +120,14 @@ def _texts(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """`line, text` for the lines that have an entry, read from the documents where they first occur."""
     wanted = entries.groupBy(F.col("first.document").alias("document"))
     wanted = wanted.agg(F.collect_set(F.struct("line", "first.line_nr")).alias("wanted"))
-    wanted = stored_lookup(wanted, 32 * F.size("wanted"))
+    holders = sieved_join(rows, stored_sized(wanted, 32 * F.size("wanted")), "document")
 
     def chosen(all_lines: Column) -> Column:
         return F.transform(
             "wanted", lambda each: F.struct(each["line"].alias("line"), all_lines[each["line_nr"]].alias("text"))
         )
 
-    return rows.join(wanted, "document").select(F.inline(let(lines("text"), chosen))).dropDuplicates(["line"])
+    return holders.select(F.inline(let(lines("text"), chosen))).dropDuplicates(["line"])
 
 
 def _split(entries: DataFrame, texts: DataFrame, max_edits: int, seed: int) -> DataFrame:

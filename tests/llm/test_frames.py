@@ -5,8 +5,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from cohort_catalog.llm.frames import pick, unpack, with_running_total
-from cohort_catalog.llm.joins import salted_join
+from cohort_catalog.llm import joins
+from cohort_catalog.llm.frames import Sized, pick, unpack, with_running_total
+from cohort_catalog.llm.joins import salted_join, sieved_join
 from cohort_catalog.operators.relational import count_per_key
 from tests.support import assert_same_rows
 
@@ -33,3 +34,21 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_a_key_with_a_third_of_the_
     joined = salted_join(rows, groups, "key", "id", how).withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows([row[:-1] for row in joined], rows.join(groups, "key", how))
     assert len({row.task for row in joined if row.key == 7}) >= 4
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("sieve_words", [1, 3, joins.SIEVE_WORDS])
+def test_a_sieved_join_equals_a_plain_one_however_full_the_sieve(spark, as_if_large, monkeypatch, how, sieve_words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", sieve_words)
+    rows = spark.range(2000).selectExpr("id", "IF(id % 97 = 1, NULL, struct(nullif(id % 900, 0) AS nr)) AS key")
+    other = spark.range(150).selectExpr("struct(nullif(id % 140 * 7, 0) AS nr) AS key", "array(id) AS found")
+    sieved, plain = sieved_join(rows, Sized(other, False), "key", how), rows.join(other, "key", how)
+    assert sieved.dtypes == plain.dtypes
+    assert_same_rows(sieved, plain)
+
+
+def test_rows_that_the_sieve_rules_out_stay_in_their_task(spark, as_if_large):
+    rows, other = spark.range(5000, numPartitions=1), spark.range(0, 5000, 50).selectExpr("id", "true AS found")
+    joined = sieved_join(rows, Sized(other, False), "id", "left").withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in joined if row.found}) > 1
+    assert len({row.task for row in joined if not row.found}) == 1
