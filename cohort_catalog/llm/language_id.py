@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohort_catalog.functions.text import lower
-from cohort_catalog.llm.frames import distilled, pick, stored, stored_lookup, unpack
-from cohort_catalog.llm.joins import lookup_join
+from cohort_catalog.llm.frames import distilled, pick, stored, stored_sized, unpack
+from cohort_catalog.llm.joins import lookup_join, sieved_join
 from cohort_catalog.llm.language_model import LanguageModel
 from cohort_catalog.llm.tasks import Batches, map_batches, slices
 from cohort_catalog.llm.text import document_key, let, or_empty
@@ -122,8 +122,8 @@ def keep_identified(documents: DataFrame, model: LanguageModel, fusion: Fusion =
         return changed.select("id", "accepted", "language").distinct()
 
     name_bytes = F.octet_length(F.concat_ws("", "id.source", "id.lang", "language"))
-    changes = distilled(documents.sparkSession, find_changes, lambda found: stored_lookup(found, name_bytes))
-    accepted = rows.join(changes, "id", "left").where("accepted IS NOT FALSE")
+    changes = distilled(documents.sparkSession, find_changes, lambda found: stored_sized(found, name_bytes))
+    accepted = sieved_join(rows, changes, "id", "left").where("accepted IS NOT FALSE")
     return unpack(accepted, lang=F.when(F.col("accepted"), F.col("language")).otherwise(F.col("lang")))
 
 

@@ -23,8 +23,16 @@ from xxhash import xxh3_128_digest
 
 from cohort_catalog.llm import hyperminhash
 from cohort_catalog.llm.classes import components_of, distinct_sets, with_class, with_component
-from cohort_catalog.llm.frames import distilled, keyed_documents, stored, stored_counted, stored_lookup, stored_measured
-from cohort_catalog.llm.joins import lookup_join
+from cohort_catalog.llm.frames import (
+    distilled,
+    keyed_documents,
+    stored,
+    stored_counted,
+    stored_lookup,
+    stored_measured,
+    stored_sized,
+)
+from cohort_catalog.llm.joins import lookup_join, sieved_join
 from cohort_catalog.llm.tasks import Batches, map_batches, map_groups, slices
 from cohort_catalog.operators.relational import count_per_key
 
@@ -75,10 +83,11 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
         in_groups = _classes(rows, likeness).where("class_size > 1").selectExpr("document", "document = first AS stays")
         return count_per_key(in_groups, "document", "stays").where("NOT stays OR n_rows > 1")
 
-    copies = distilled(documents.sparkSession, find_copies, stored_lookup)
-    staying = rows.join(copies, "document", "left_anti").select("row")
-    if not copies.where("stays").isEmpty():
-        repeated = rows.join(copies.where("stays"), "document").groupBy("document")
+    copies = distilled(documents.sparkSession, find_copies, stored_sized)
+    staying = sieved_join(rows, copies, "document", "left_anti").select("row")
+    repeats = copies._replace(table=copies.table.where("stays"))
+    if not repeats.table.isEmpty():
+        repeated = sieved_join(rows, repeats, "document").groupBy("document")
         staying = staying.union(repeated.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row"))
     return staying.select("row.*")
 
@@ -122,7 +131,7 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
 
 def _members(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """The sketch and text of some nodes. No other text is stored."""
-    texts = rows.join(stored_lookup(nodes.select("document", "node")), "document").select("node", "text")
+    texts = sieved_join(rows, stored_sized(nodes.select("document", "node")), "document").select("node", "text")
     return stored(texts.dropDuplicates(["node"]).join(nodes.select("node", "registers", "bands", "n_shingles"), "node"))
 
 
