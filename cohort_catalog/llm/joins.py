@@ -46,29 +46,28 @@ def lookup_join(
     return rows.join(F.broadcast(table), key, how) if is_small else salted_join(rows, table, key, spread_by, how)
 
 
+def in_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner `lookup_join` for `groups` that hold few of the rows. The rest is sieved out before any shuffle."""
+    table, is_small = stored_sized(groups)
+    if is_small:
+        return rows.join(F.broadcast(table), key)
+    candidates, _ = _sieve(rows, table, key)
+    return salted_join(candidates, table, key, spread_by)
+
+
 def sieved_join(rows: DataFrame, other: Sized, key: str, how: str = "inner") -> DataFrame:
     """An `inner`, `left` or `left_anti` join of long `rows` to a table that concerns only some of them.
 
-    If the table is too large to broadcast, a bitmap of its hashed keys is broadcast instead. A row whose bit
-    is clear has no partner and is not shuffled; the others are joined exactly. A table with more keys than
-    the bitmap has bits would let most rows through, and is joined plainly. `key` has one type on both sides.
+    A small table is broadcast. Otherwise only the rows that may have a partner are shuffled.
     """
     if other.is_small:
         return rows.join(F.broadcast(other.table), key, how)
-    if other.table.count() > 64 * SIEVE_WORDS:
-        return rows.join(other.table, key, how)
-
-    place = F.pmod(F.xxhash64(key), F.lit(64 * SIEVE_WORDS))
-    word = F.shiftright(place, 6).alias("_word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    sieve = other.table.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    marked = rows.select("*", word).join(F.broadcast(sieve), "_word", "left")
-    is_set = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
-    joined = marked.where(is_set).select(*rows.columns).join(other.table, key, how)
+    candidates, ruled_out = _sieve(rows, other.table, key)
+    joined = candidates.join(other.table, key, how)
     if how == "inner":
         return joined
-    unmatched = (name if name in rows.columns else F.lit(None).alias(name) for name in joined.columns)
-    return joined.union(marked.where(~is_set).select(*unmatched))
+    padded = (name if name in rows.columns else F.lit(None).alias(name) for name in joined.columns)
+    return joined.union(ruled_out.select(*padded))
 
 
 def with_both_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -78,3 +77,20 @@ def with_both_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
         own = values.toDF(side, f"{side}_value")
         joined = salted_join(joined, own, side, spread_by=other, sizes=count_per_key(pairs, side))
     return joined
+
+
+def _sieve(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be in a stored table, and those whose key cannot be. Its type is the same in both.
+
+    They are told apart by a broadcast bitmap of the table's hashed keys. With more keys than bits it would
+    rule out too little to pay, so then every row counts as a candidate.
+    """
+    if table.count() > 64 * SIEVE_WORDS:
+        return rows, rows.where("false")
+    place = F.pmod(F.xxhash64(key), F.lit(64 * SIEVE_WORDS))
+    word = F.shiftright(place, 6).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    bitmap = table.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_set = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return marked.where(is_set).select(*rows.columns), marked.where(~is_set).select(*rows.columns)

@@ -20,7 +20,7 @@ from cohort_catalog.llm.frames import (
     stored_sized,
     unpack,
 )
-from cohort_catalog.llm.joins import lookup_join, salted_join, sieved_join, with_both_values
+from cohort_catalog.llm.joins import in_groups, salted_join, sieved_join, with_both_values
 from cohort_catalog.llm.text import has_word, let, lines
 from cohort_catalog.operators.frames import union_all
 from cohort_catalog.session import n_compute_tasks
@@ -67,7 +67,7 @@ def _removals(rows: DataFrame, max_edits: int, min_chars: int, crowd: int) -> Da
 
     near = stored_lookup(_near_lines(rows, distinct, max_edits, crowd).withColumn("near", F.lit(True)))
     repeated = distinct.join(near, "line", "left").where("n_rows > 1 OR near").drop("line", "length", "keys")
-    removed = lookup_join(occurrences, repeated, "line_hash", spread_by="place").where("near OR place <> first")
+    removed = in_groups(occurrences, repeated, "line_hash", spread_by="place").where("near OR place <> first")
     return removed.groupBy(F.col("place.document").alias("document")).agg(
         F.collect_set("place.line_nr").alias("removed"),
         F.size(F.collect_set(F.expr("IF(place = first, place.line_nr, NULL)"))).alias("n_near"),
@@ -111,7 +111,7 @@ def _in_shared_buckets(entries: DataFrame, crowd: int) -> tuple[DataFrame, bool]
     """The entries that meet another line, with their bucket's `n_rows`; and whether any bucket is crowded."""
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n_rows"), F.bool_or("indexed").alias("has_segment"))
     shared = buckets.where("n_rows > 1 AND has_segment").drop("has_segment")
-    kept = lookup_join(entries.select(*_ENTRY), shared, "bucket", spread_by="line")
+    kept = in_groups(entries.select(*_ENTRY), shared, "bucket", spread_by="line")
     kept, largest = stored_measured(kept, F.max("n_rows"))
     return kept, largest > crowd
 

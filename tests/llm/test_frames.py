@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohort_catalog.llm import joins
 from cohort_catalog.llm.frames import Sized, pick, unpack, with_running_total
-from cohort_catalog.llm.joins import salted_join, sieved_join
+from cohort_catalog.llm.joins import in_groups, salted_join, sieved_join
 from cohort_catalog.operators.relational import count_per_key
 from tests.support import assert_same_rows
 
@@ -52,3 +52,9 @@ def test_rows_that_the_sieve_rules_out_stay_in_their_task(spark, as_if_large):
     joined = sieved_join(rows, Sized(other, False), "id", "left").withColumn("task", F.spark_partition_id()).collect()
     assert len({row.task for row in joined if row.found}) > 1
     assert len({row.task for row in joined if not row.found}) == 1
+
+
+def test_sieving_and_salting_together_lose_no_row_of_a_group(spark, too_large_to_broadcast):
+    rows = spark.range(6000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id ELSE id % 50 END AS key", "id")
+    groups = count_per_key(rows, "key").where("n_rows > 1")
+    assert_same_rows(in_groups(rows, groups, "key", "id"), rows.join(groups, "key"))
