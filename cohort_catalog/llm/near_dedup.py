@@ -32,7 +32,7 @@ from cohort_catalog.llm.frames import (
     stored_measured,
     stored_sized,
 )
-from cohort_catalog.llm.joins import lookup_join, sieved_join
+from cohort_catalog.llm.joins import in_groups, lookup_join, sieved_join
 from cohort_catalog.llm.tasks import Batches, map_batches, map_groups, slices
 from cohort_catalog.operators.relational import count_per_key
 
@@ -103,7 +103,7 @@ def _classes(rows: DataFrame, likeness: Likeness) -> DataFrame:
     nodes = sketches.withColumnRenamed("row_nr", "node")
     distinct = nodes.where("n_shingles > 0").join(stored_lookup(sets.select("node")), "node")
     neighbours = stored(_neighbourhoods(distinct))
-    members = _members(rows, nodes.join(stored_lookup(neighbours.select("node").distinct()), "node"))
+    members = _members(rows, sieved_join(nodes, stored_sized(neighbours.select("node").distinct()), "node"))
 
     tiled, most_tiles = stored_measured(_tiled(neighbours, likeness), F.max("n_tiles"))
     with_leaders = tiled.withColumn("tile", F.expr("explode(IF(node = leader, sequence(0, n_tiles - 1), array(tile)))"))
@@ -120,7 +120,7 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     """The distinct `leader, node, n_shingles` of all buckets with several nodes."""
     entries = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = count_per_key(entries, "bucket").where("n_rows > 1")
-    entries = stored(lookup_join(entries, shared, "bucket", spread_by="node"))
+    entries = stored(in_groups(entries, shared, "bucket", spread_by="node"))
     connections = entries.groupBy("node").agg(F.sum(F.col("n_rows") - 1).alias("n_connections"))
     leaders = entries.join(connections, "node").groupBy("bucket").agg(
         F.max(F.struct("n_connections", "node"))["node"].alias("leader"), F.count("*").alias("n_rows")
