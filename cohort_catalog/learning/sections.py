@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohort_catalog.functions.text import words
@@ -30,10 +30,15 @@ _MAX_COMMON_WORD_BYTES = 64
 
 @dataclass(frozen=True)
 class SectionModel:
-    """By how much, in logs, each section is favoured at the outset, and by each of `word, n_rows, weights`."""
+    """By how much, in logs, each section is favoured at the outset, and by each of `word, n_rows, weights`.
+
+    `n_words` and `n_bytes` are the measured size of `words`.
+    """
 
     priors: dict[str, int]
     words: DataFrame
+    n_words: int
+    n_bytes: int
 
 
 def learn_sections(filed: DataFrame, folder: Location) -> SectionModel:
@@ -59,25 +64,21 @@ def learn_sections(filed: DataFrame, folder: Location) -> SectionModel:
     odds = OWN_SHARE / (1 - OWN_SHARE)
     boosts = F.lit([odds * n_all / (n_words or 1) for _, _, n_words in sizes]).cast("array<double>")
     weights = F.zip_with(sections, boosts, weight).alias("weights")
-    table = write_table(per_word.select("word", "n_rows", weights), folder)
+    n_bytes = F.expr("coalesce(sum(octet_length(word) + 8 * size(weights)), 0) AS n_bytes")
+    weighted = per_word.select("word", "n_rows", weights)
+    table = write_table(weighted.observe(size := Observation(), F.count("*").alias("n_words"), n_bytes), folder)
     priors = {section: int(_SCALE * math.log(n_rows)) for section, n_rows, _ in sizes}
     (folder / "_priors.json").write_json(priors)
-    return SectionModel(priors, table)
+    return SectionModel(priors, table, **size.get)
 
 
 def suggest_sections(model: SectionModel, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The `suggested_section` for each row, beside the `key` columns that tell the rows apart.
 
-    The commonest words are looked up in a broadcast of bounded size, so only rare words are shuffled and
-    none is hot. A row without any known word gets the commonest section, and null only if there is none.
+    A row without any known word gets the commonest section, and null only if there is none.
     """
-    n_common = min(MAX_COMMON_WORDS, MAX_BROADCAST_BYTES // (8 * len(model.priors) + 2 * _MAX_COMMON_WORD_BYTES))
-    short = model.words.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
-    common = F.broadcast(short.orderBy(F.desc("n_rows"), "word").limit(n_common))
     spread = rows.repartition(n_compute_tasks(rows.sparkSession), *key)
-    worded = materialize(spread.select(*key, _words().alias("words")))
-    used = worded.select(*key, F.explode_outer("words").alias("word"))
-    evidence = used.join(common, "word").union(used.join(common, "word", "left_anti").join(model.words, "word", "left"))
+    evidence = _weighted_words(model, spread.select(*key, _words().alias("word")))
 
     sums = (f"coalesce(sum(weights[{place}]), 0) + {prior}" for place, prior in enumerate(model.priors.values()))
     scored = evidence.groupBy(*key).agg(F.expr(f"CAST(array({', '.join(sums)}) AS ARRAY<BIGINT>) AS scores"))
@@ -85,5 +86,20 @@ def suggest_sections(model: SectionModel, rows: DataFrame, key: Sequence[str]) -
     return scored.select(*key, F.get(F.lit(list(model.priors)).cast("array<string>"), best).alias("suggested_section"))
 
 
+def _weighted_words(model: SectionModel, worded: DataFrame) -> DataFrame:
+    """Expand each row's list in `word`, and give the known words their `weights`.
+
+    The commonest words are looked up in a broadcast of bounded size. Only a model that has more than
+    these needs a shuffle, and then of rare words alone, so that none is hot.
+    """
+    if model.n_words <= MAX_COMMON_WORDS and model.n_bytes <= MAX_BROADCAST_BYTES:
+        return worded.withColumn("word", F.explode_outer("word")).join(F.broadcast(model.words), "word", "left")
+    n_common = min(MAX_COMMON_WORDS, MAX_BROADCAST_BYTES // (8 * len(model.priors) + 2 * _MAX_COMMON_WORD_BYTES))
+    short = model.words.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
+    common = F.broadcast(short.orderBy(F.desc("n_rows"), "word").limit(n_common))
+    used = materialize(worded).withColumn("word", F.explode_outer("word"))
+    return used.join(common, "word").union(used.join(common, "word", "left_anti").join(model.words, "word", "left"))
+
+
 def _words() -> Column:
     return F.array_distinct(words(F.concat_ws(" ", *WORDING)))
