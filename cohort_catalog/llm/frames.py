@@ -1,4 +1,4 @@
-"""Intermediate tables, and the joins and sums that stay balanced when one key dominates."""
+"""Choosing columns, storing and measuring intermediate tables, and running totals over many tasks."""
 
 from __future__ import annotations
 
@@ -52,11 +52,15 @@ def unpack(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select(row.alias("row")).select("row.*")
 
 
+def write_compressed(frame: DataFrame, folder: Location) -> None:
+    frame.write.option("parquet.compression.codec.zstd.level", 1).parquet(str(folder), compression="zstd")
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into a table in the shared folder, where losing an executor cannot touch it."""
     scratch = _scratch.get()
     folder = scratch.fresh("step") if scratch else workspace(frame.sparkSession, "corpus-step")
-    frame.write.option("parquet.compression.codec.zstd.level", 1).parquet(str(folder), compression="zstd")
+    write_compressed(frame, folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.pattern)
 
 
