@@ -7,21 +7,30 @@ passes through every stage as an empty table, and texts of any length are proces
 
 from __future__ import annotations
 
+import argparse
+import json
+import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_catalog.llm.corpus import DOCUMENT_COLUMNS, read_documents
-from cohort_catalog.llm.frames import distilled, pick
+from cohort_catalog.llm.frames import pick
 from cohort_catalog.llm.language_id import keep_identified
 from cohort_catalog.llm.language_model import fit_language_model
 from cohort_catalog.llm.line_dedup import dedup_lines
 from cohort_catalog.llm.mixing import cyclic_weights, plan_mix
 from cohort_catalog.llm.near_dedup import drop_near_duplicates
 from cohort_catalog.llm.packing import cut_pieces, pack
+from cohort_catalog.llm.stages import run_stages, stage_sizes
 from cohort_catalog.llm.text import has_word, word_count
 from cohort_catalog.llm.tokenizing import Vocabulary
+from cohort_catalog.session import build_session
+from cohort_catalog.storage import Location, output_folder
+
+RESULTS = "corpus"
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,9 +87,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, storing each result as Parquet in the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = distilled(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take the folder's documents through all stages, storing each result as Parquet.
+
+    The results go to `<output_dir>/corpus/<stage>`, or else to a new folder in the shared one. A run that is
+    given the same `output_dir` again goes on after the last stage that was finished.
+    """
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return run_stages(read_documents(spark, sf_dir), stages, output_folder(spark, RESULTS, output_dir))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print the number of rows after each stage as JSON."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="where to keep the result of each stage")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("cohort_catalog").setLevel(logging.INFO)
+
+    spark = build_session()
+    run(spark, options.data_dir, options.output_dir)
+    print(json.dumps(stage_sizes(Location.of(spark, options.output_dir) / RESULTS)))
+
+
+if __name__ == "__main__":
+    main()
