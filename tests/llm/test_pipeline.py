@@ -1,11 +1,12 @@
 """The pipeline, stage by stage, on a corpus with planted cases."""
 
+import json
 from collections import Counter
 from random import Random
 
 from cohort_catalog.llm.corpus import DOCUMENT_COLUMNS
 from cohort_catalog.operators.frames import local_table
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run
 from tests.llm.corpus import DOCUMENTS, prose, reworded, table, words_of
 from tests.support import assert_same_rows
 
@@ -53,6 +54,9 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     assert all(piece.offset + piece.length <= 2048 and len(piece.ids) == 4 * piece.length for piece in results[5])
 
 
-def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
+def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path, capsys):
     local_table(spark, [], DOCUMENTS).select(*DOCUMENT_COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).collect() == []
+
+    main([str(tmp_path), str(tmp_path / "results")])
+    assert json.loads(capsys.readouterr().out) == {name: 0 for name, _ in STAGES}
