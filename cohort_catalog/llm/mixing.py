@@ -70,13 +70,14 @@ def plan_mix(
     blocks_per_shard: int = 2**14,
     seed: int = 0,
 ) -> Mix:
-    """Mix `documents` (`doc_id, source, size`) by `weights`, which has one `weight` per `source`.
+    """Mix `documents` (`doc_id, source, size`) by `weights`, which has a `weight` per `source`.
 
     The sources share `total_share` times all tokens by weight. None gives more than `max_epochs` times
     its size; the excess goes to the others. Shards hold at most about `shard_tokens`.
 
     Null is a source like any other. A source without a positive weight gives nothing, nor does a document
     of null or zero size. Repeated rows and rows with null or equal ids count as separate documents.
+    Of several weights for one source the highest counts, and NaN counts as none.
     Equal quotients go to the source that sorts first. Other columns, whatever their names, are kept in `rows`.
     """
     rows = pick(documents, "doc_id", "source", "size", whole_row="row").select(
@@ -116,7 +117,8 @@ def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def _sources(rows: DataFrame, weights: DataFrame) -> DataFrame:
     sizes = rows.groupBy("stream").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows"))
     sizes = with_running_total(sizes, ["stream"], F.col("source_size"), "source_start")
-    weights = pick(weights, "source", "weight").select(F.struct("source").alias("stream"), "weight")
+    weight = F.max(F.nanvl(F.col("weight").cast("double"), F.lit(0.0))).alias("weight")
+    weights = pick(weights, "source", "weight").groupBy(F.struct("source").alias("stream")).agg(weight)
     return stored(sizes.join(weights, "stream", "left").withColumn("weight", F.greatest("weight", F.lit(0.0))))
 
 

@@ -81,6 +81,13 @@ def test_the_choice_depends_on_the_seed_and_not_on_the_partitioning(spark):
     assert first == taken(documents.repartition(5), 0) != taken(documents, 1)
 
 
+def test_repeated_and_undefined_weights_do_not_multiply_documents(spark):
+    documents = local_table(spark, [(1, "a", 100), (2, None, 100), (3, "c", 100)], SIZED)
+    given = [("a", 2.0), ("a", 2.0), (None, 1.0), (None, 0.5), ("c", float("nan"))]
+    mix = plan_mix(documents, local_table(spark, given, "source string, weight double"), total_share=0.5)
+    assert_same_rows(mix.usage().select("doc_id", "taken"), [(1, 100), (2, 50), (3, 0)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 0)]])
 def test_nothing_is_taken_from_nothing(spark, rows):
     assert [row.taken for row in mixed(spark, rows).usage().collect()] == [0] * len(rows)
