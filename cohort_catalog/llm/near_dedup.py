@@ -80,8 +80,8 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     rows = keyed_documents(documents)
 
     def find_copies() -> DataFrame:
-        in_groups = _classes(rows, likeness).where("class_size > 1").selectExpr("document", "document = first AS stays")
-        return count_per_key(in_groups, "document", "stays").where("NOT stays OR n_rows > 1")
+        grouped = _classes(rows, likeness).where("class_size > 1").selectExpr("document", "document = first AS stays")
+        return count_per_key(grouped, "document", "stays").where("NOT stays OR n_rows > 1")
 
     copies = distilled(documents.sparkSession, find_copies, stored_sized)
     staying = sieved_join(rows, copies, "document", "left_anti").select("row")
